@@ -1,0 +1,42 @@
+"""The few file operations that jobs need beside Spark's readers and writers, on any Hadoop URI."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on whichever file system the session is configured for."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.uri = uri.rstrip("/")
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.uri}/{name}")
+
+    def absolute_uri(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents if they are absent."""
+        self._files.mkdirs(self._path)
+
+    def mark(self, name: str) -> None:
+        """Put an empty file called ``name`` into the folder."""
+        self._files.create((self / name)._path).close()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs below the folder that match the glob ``pattern``, in order."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return sorted(status.getPath().toString() for status in found)
+
+    def remove(self) -> None:
+        """Delete the path and all below it. Only for paths that the caller has just made."""
+        self._files.delete(self._path, True)
