@@ -40,3 +40,7 @@ class Folder:
     def remove(self) -> None:
         """Delete the path and all below it. Only for paths that the caller has just made."""
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, but when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -12,17 +12,17 @@ KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add the struct ``name`` with ``fields``; null unless ``text`` is one complete JSON object.
+    """Add the struct ``name``: null unless ``text`` is one complete JSON object that fits ``fields``.
 
     ``from_json`` stops reading at the end of the first value, so it would accept trailing junk.
     Here the text is parsed inside a frame whose end is only reached if there is none.
     """
     framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    frame = f"_values ARRAY<STRUCT<{fields}>>, _closed BOOLEAN, _corrupt STRING"
-    # Filters are not pushed through a generator, so each text is parsed only once.
-    parsed = rows.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
-    whole = F.col("_closed") & F.isnull("_corrupt") & (F.array_size("_values") == 1)
-    return parsed.select(*rows.columns, F.when(whole, F.get("_values", 0)).alias(name))
+    schema = f"_values ARRAY<STRUCT<{fields}>>, _closed BOOLEAN, _corrupt STRING"
+    frame = F.col(name)
+    is_whole = frame["_closed"] & frame["_corrupt"].isNull() & (F.array_size(frame["_values"]) == 1)
+    parsed = rows.withColumn(name, F.from_json(framed, schema, _STRICT_JSON))
+    return parsed.withColumn(name, F.when(is_whole, F.get(frame["_values"], 0)))
 
 
 def json_line(*fields: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugeflow.functions.moments import pooled_mean, pooled_squares, sample_deviation
 from gaugeflow.operators.readings import measured, once_each
-from gaugeflow.runtime import materialize
+from gaugeflow.runtime import broadcast_if_small, materialize
 from gaugeflow.skewsafe.groups import split_by_size
 
 _RANGE = pa.schema(
@@ -70,7 +70,7 @@ def _clip_in_passes(histograms: DataFrame, deviations: float) -> DataFrame:
         if ranges.where(has_outliers).isEmpty():
             return ranges
         survivors = (
-            histograms.join(ranges.where(has_outliers), "sensor_id")
+            histograms.join(broadcast_if_small(ranges.where(has_outliers)), "sensor_id")
             .where(value.between(F.col("range_min"), F.col("range_max")))
             .where(F.abs(value - mean) <= reach)
             .withColumns({"rounds": F.col("rounds") + 1, "total": F.col("kept") + F.col("dropped")})

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import DAY, HOUR, floor_time, micros, micros_between, utc_date
-from gaugeflow.operators.readings import hourly_medians, sensor_series
+from gaugeflow.functions.numbers import finite_or_null
+from gaugeflow.operators.readings import sensor_series, with_hour
 from gaugeflow.runtime import materialize
 from gaugeflow.schemas import SENSOR_COLUMNS
 
@@ -34,7 +35,10 @@ _EXAMPLES_PER_TASK = 100_000
 
 def day_features(readings: DataFrame) -> DataFrame:
     """The ``FEATURES`` per ``sensor_id`` and UTC ``day`` with readings."""
-    return _own_behaviour(readings).join(_against_peers(readings), _DAY_KEY, "left")
+    hourly = materialize(_hourly_sums(readings), "hourly-sums")
+    days = _own_behaviour(hourly).join(_against_peers(hourly), _DAY_KEY, "left")
+    # Rounded, so that the order in which Spark happened to add cannot move a split of a tree.
+    return days.withColumns({name: F.round(finite_or_null(F.col(name)), 6) for name in FEATURES})
 
 
 def inspected_days(inspections: DataFrame, features: DataFrame) -> DataFrame:
@@ -73,54 +77,63 @@ def area_under_roc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="fault_score").evaluate(judged)
 
 
-def _own_behaviour(readings: DataFrame) -> DataFrame:
-    """Features from the steps between a sensor's consecutive readings."""
-    recent = F.collect_list(F.struct("event_time", "value"))
-    before, earlier = (F.try_element_at("recent", F.lit(back)) for back in (-1, -2))
-    midnight = floor_time("event_time", DAY)
-    steps = sensor_series(readings).with_trailing(2, recent=recent).rows.select(
-        "sensor_id",
-        "value",
-        utc_date("event_time").alias("day"),
-        (F.col("value") - before["value"]).alias("step"),
-        (before["value"] - earlier["value"]).alias("step_before"),
-        micros_between(F.greatest(before["event_time"], midnight), "event_time").alias("pause"),
-        (micros(DAY) - micros_between(midnight, "event_time")).alias("rest_of_day"),
+def _hourly_sums(readings: DataFrame) -> DataFrame:
+    """Per sensor, place and hour, sums over the readings and the steps between consecutive ones."""
+    steps = sensor_series(readings, "sensor_type", "location").with_trailing(
+        2, before_at=F.last("event_time"), before=F.last("value"), earlier=F.first("value")
     )
-    step = F.col("step")
+    midnight = floor_time("event_time", DAY)
+    step, step_before = F.col("value") - F.col("before"), F.col("before") - F.col("earlier")
     # Logarithms keep single error codes from dominating; they are null for steps of 0.
     log_step = F.log(F.abs(step))
-    quartiles = F.percentile_approx("value", [0.25, 0.75], 1000)
-    days = steps.groupBy(*_DAY_KEY).agg(
-        F.avg((step == 0).cast("double")).alias("repeat_share"),
+    return with_hour(steps.rows).groupBy(*SENSOR_COLUMNS, "window_start").agg(
+        F.avg("value").alias("value"),
+        F.count(step).alias("steps"),
+        F.count(log_step).alias("moves"),
+        F.count_if(step * step_before < 0).alias("reversals"),
+        F.sum(log_step).alias("log_steps"),
+        F.sum(log_step * log_step).alias("log_step_squares"),
+        F.max(micros_between(F.greatest("before_at", midnight), "event_time")).alias("pause"),
+        F.min(micros(DAY) - micros_between(midnight, "event_time")).alias("rest_of_day"),
+    )
+
+
+def _own_behaviour(hourly: DataFrame) -> DataFrame:
+    """Features from the steps between a sensor's consecutive readings."""
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.try_divide(F.sum(part), F.sum(whole))
+
+    log_step = ratio("log_steps", "moves")
+    days = hourly.groupBy("sensor_id", utc_date("window_start").alias("day")).agg(
+        (1 - ratio("moves", "steps")).alias("repeat_share"),
         (F.greatest(F.max("pause"), F.min("rest_of_day")) / micros(HOUR)).alias("longest_pause"),
-        F.avg((step * F.col("step_before") < 0).cast("double")).alias("reversal_share"),
-        F.avg(log_step).alias("log_step"),
-        (F.avg(log_step) - F.log(quartiles[1] - quartiles[0])).alias("roughness"),
-        F.stddev_pop(log_step).alias("roughness_spread"),
+        ratio("reversals", "steps").alias("reversal_share"),
+        log_step.alias("log_step"),
+        (log_step - F.log(F.stddev_pop("value"))).alias("roughness"),
+        (ratio("log_step_squares", "moves") - log_step * log_step).alias("roughness_spread"),
     )
     return days.withColumn("roughness_rise", _against_own_past("log_step")).drop("log_step")
 
 
-def _against_peers(readings: DataFrame) -> DataFrame:
-    """Features from how a sensor's hourly medians depart from those of like sensors nearby."""
-    hourly = hourly_medians(readings, SENSOR_COLUMNS)
+def _against_peers(hourly: DataFrame) -> DataFrame:
+    """Features from how a sensor's hourly means depart from those of like sensors nearby."""
     place = ["location", "sensor_type", "window_start"]
-    middles = F.percentile_approx("value", [0.49, 0.51], 1000)
-    levels = (
+    together = (
         hourly.groupBy(*place)
-        .agg(((middles[0] + middles[1]) / 2).alias("level"), F.count("*").alias("sensors"))
+        .agg(F.sum("value").alias("total"), F.count("*").alias("sensors"))
         .where(F.col("sensors") > 1)
     )
-    offset = F.col("value") - F.col("level")
+    others = (F.col("total") - F.col("value")) / (F.col("sensors") - 1)
+    offset = F.col("value") - others
     days = (
-        hourly.join(levels, place)
+        hourly.join(together, place)
         .groupBy("sensor_id", utc_date("window_start").alias("day"))
         .agg(
-            F.median(offset).alias("offset"),
+            F.avg(offset).alias("offset"),
             F.regr_slope(offset, F.unix_micros("window_start") / micros(DAY)).alias("slope"),
             F.stddev_pop(offset).alias("scatter"),
-            F.stddev_pop("level").alias("swing"),
+            F.stddev_pop(others).alias("swing"),
         )
     )
     return days.select(

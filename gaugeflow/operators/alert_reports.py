@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.instants import DAY, HOUR, micros_between, shift_time, utc_date
 from gaugeflow.operators.alerts import HIGH, LOW, NORMAL, range_state, with_rules
 from gaugeflow.operators.readings import measured, once_each, sensor_series
-from gaugeflow.skewsafe.series import Series
+from gaugeflow.skewsafe.series import Series, at_end, at_start
 
 WIDEN_PERCENTS = (-20, -10, 0, 10, 20, 50)
 
@@ -35,23 +35,22 @@ def episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``ended_at`` is the time of the reading after the run, null while the run lasts.
     """
+    extent = {
+        "started_at": (at_start, "event_time"),
+        "last_alert_at": (at_end, "event_time"),
+        "ended_at": (at_end, "next_at"),
+    }
+    values = {"least": (F.min, "value"), "greatest": (F.max, "value")}
     runs = _states(readings, rules).runs(
         F.col("state"),
-        {
-            "first": (F.min, F.struct("event_time", "reading_id")),
-            "last": (F.max, F.struct("event_time", "reading_id", "next_at")),
-            "least": (F.min, "value"),
-            "greatest": (F.max, "value"),
-        },
+        {"first_reading_id": (at_start, "reading_id"), **extent, **values},
         keep=F.col("label") != NORMAL,
     )
     return runs.select(
         "sensor_id",
-        F.col("first.reading_id").alias("first_reading_id"),
+        "first_reading_id",
         F.col("label").alias("alert_type"),
-        F.col("first.event_time").alias("started_at"),
-        F.col("last.event_time").alias("last_alert_at"),
-        F.col("last.next_at").alias("ended_at"),
+        *extent,
         F.col("length").alias("readings"),
         _worst(F.col("label"), F.col("least"), F.col("greatest")),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.functions.documents import with_json_object
+from gaugeflow.functions.evaluation import computed_once, let
 from gaugeflow.functions.instants import second_label
 from gaugeflow.operators.messages import MALFORMED_JSON, MISSING_FIELD, accepted
 
@@ -43,7 +44,8 @@ def parse_snapshots(snapshots: DataFrame, fields: Sequence[str] = tuple(_DOCUMEN
     if "document" in snapshots.columns:
         return snapshots
     schema = ", ".join(f"{field} {_DOCUMENT[field]}" for field in fields)
-    return with_json_object(snapshots, "document", F.col("payload"), schema)
+    parsed = with_json_object(snapshots, "document", F.col("payload"), schema)
+    return parsed.select(*snapshots.columns, computed_once("document"))
 
 
 def status_rows(snapshots: DataFrame) -> DataFrame:
@@ -89,8 +91,7 @@ def apps_by_id(snapshots: DataFrame) -> DataFrame:
     """What a lookup by id finds in each snapshot: the first entry, active before completed."""
     named = F.filter("apps", lambda app: app["id"].isNotNull() & app["name"].isNotNull())
     listed = _with_apps(snapshots, [ACTIVE, COMPLETED])
-    firsts = first_entry_per_id(listed, "apps", named)
-    return firsts.select(*SNAPSHOT_COLUMNS, F.inline("apps")).select(
+    return listed.select(*SNAPSHOT_COLUMNS, F.inline(first_entry_per_id(named))).select(
         *SNAPSHOT_COLUMNS,
         *("id", "app_list", "name", "state", "cores", "memory_per_executor", "submitted_time"),
     )
@@ -117,18 +118,19 @@ def describe_apps(apps: DataFrame) -> DataFrame:
     )
 
 
-def first_entry_per_id(rows: DataFrame, name: str, entries: Column) -> DataFrame:
-    """Set the array ``name`` to the first of the ``entries`` for each of their non-null ids.
+def first_entry_per_id(entries: Column) -> Column:
+    """The first of the array ``entries`` for each of their non-null ids.
 
     The entries are sorted inside their row, so there is neither a shuffle nor a quadratic search.
     """
-    numbered = F.transform(
-        entries, lambda entry, at: F.struct(entry["id"].alias("id"), at, entry.alias("entry"))
-    )
-    firsts = F.filter("_by_id", lambda item, at: ~item["id"].eqNullSafe(F.get("_by_id", at - 1)["id"]))
-    # The generator keeps the sort from being repeated for every entry.
-    by_id = rows.withColumn("_by_id", F.explode(F.array(F.sort_array(numbered))))
-    return by_id.withColumn(name, firsts["entry"]).drop("_by_id")
+
+    def numbered(entry: Column, position: Column) -> Column:
+        return F.struct(entry["id"].alias("id"), position, entry.alias("entry"))
+
+    def firsts(by_id: Column) -> Column:
+        return F.filter(by_id, lambda item, at: ~item["id"].eqNullSafe(F.get(by_id, at - 1)["id"]))
+
+    return let(F.sort_array(F.transform(entries, numbered)), firsts)["entry"]
 
 
 def _with_apps(snapshots: DataFrame, lists: Sequence[str]) -> DataFrame:

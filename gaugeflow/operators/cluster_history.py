@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.instants import HOUR, floor_time
 from gaugeflow.operators import cluster
 from gaugeflow.runtime import materialize
-from gaugeflow.skewsafe.series import Series
+from gaugeflow.skewsafe.series import Series, at_end, at_start
 
 _POLL_ORDER = ("captured_at", "snapshot_id")
 
@@ -65,17 +65,14 @@ def worker_periods(snapshots: DataFrame) -> DataFrame:
     # The cluster's count of polls draws ahead of the worker's whenever the worker is absent.
     counted = sightings.with_rank(name="sighting")
     absences = (F.col("rank") - F.col("sighting")).alias("absences")
-    periods = counted.runs(
-        F.struct("state", absences),
-        {"first": (F.min, F.struct(*_POLL_ORDER)), "last": (F.max, F.struct("rank", "next_at"))},
-    )
+    validity = {"valid_from": (at_start, "captured_at"), "valid_to": (at_end, "next_at")}
+    periods = counted.runs(F.struct("state", absences), {"first_snapshot_id": (at_start, "snapshot_id"), **validity})
     return periods.select(
         "cluster_id",
         "worker_id",
-        F.col("first.snapshot_id").alias("first_snapshot_id"),
+        "first_snapshot_id",
         "label.state",
-        F.col("first.captured_at").alias("valid_from"),
-        F.col("last.next_at").alias("valid_to"),
+        *validity,
         F.col("length").alias("snapshots"),
     )
 
@@ -85,7 +82,7 @@ def _worker_states(snapshots: DataFrame) -> DataFrame:
     listed = cluster.parse_snapshots(snapshots, ["workers"]).where(F.isnotnull("document.workers"))
     stated = F.filter("document.workers", lambda w: w["id"].isNotNull() & w["state"].isNotNull())
     states = F.transform(
-        "workers", lambda w: F.struct(w["id"].alias("worker_id"), w["state"].alias("state"))
+        cluster.first_entry_per_id(stated),
+        lambda worker: F.struct(worker["id"].alias("worker_id"), worker["state"].alias("state")),
     )
-    firsts = cluster.first_entry_per_id(listed, "workers", stated)
-    return materialize(firsts.select(*cluster.SNAPSHOT_COLUMNS, states.alias("workers")), "polls")
+    return materialize(listed.select(*cluster.SNAPSHOT_COLUMNS, states.alias("workers")), "polls")

@@ -71,7 +71,7 @@ def latest_nearby(
     both = measured(readings, "location", "event_time").where(F.col("sensor_type").isin(subject, context))
     used = both.withColumn("is_subject", F.col("sensor_type") == subject)
     order = ("event_time", "is_subject", "reading_id")
-    line = Series.of(once_each(used, "location", *order, "value"), ["location"], order, shaped_like=used)
+    line = Series.of_distinct(used.select("location", *order, "value"), ["location"], order)
     offered = F.when(~F.col("is_subject"), F.struct("event_time", "reading_id", "value"))
     is_fresh = micros_between("latest.event_time", "event_time") <= micros(max_age)
     match = F.when(is_fresh, F.col("latest"))

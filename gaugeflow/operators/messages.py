@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.documents import json_line, with_json_object
+from gaugeflow.functions.evaluation import computed_once
 from gaugeflow.functions.instants import iso_text, parse_instant
-from gaugeflow.functions.numbers import finite_or_null, is_finite, parse_decimal
+from gaugeflow.functions.numbers import finite_or_null, parse_decimal
 from gaugeflow.schemas import ENVELOPE, PAYLOAD_FIELDS, SENSOR_COLUMNS
 
 MALFORMED_JSON = "malformed_json"
@@ -20,11 +21,11 @@ MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 BAD_TIMESTAMP = "bad_timestamp"
 
-# As a variant, the value keeps its JSON type, which tells 35.5 from "35.5".
 _PAYLOAD = (
-    "sensor_id STRING, sensor_type STRING, location STRING, value VARIANT, unit STRING, "
+    "sensor_id STRING, sensor_type STRING, location STRING, value {value_type}, unit STRING, "
     "timestamp STRING"
 )
+_TEXT_FIELDS = tuple(name for name in PAYLOAD_FIELDS if name != "value")
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -33,57 +34,37 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     ``value`` is null unless it is a JSON number, and all are null unless the payload is one
     complete JSON object.
     """
-    raw = F.col("value")
-    is_number = ~F.schema_of_variant(raw).isin("STRING", "BOOLEAN")
-    return (
-        _with_fields(messages)
-        .select(*messages.columns, "_fields.*")
-        .withColumns(
-            {
-                "value": F.when(is_number, raw.try_cast("double")),
-                "event_time": parse_instant(F.col("timestamp")),
-            }
-        )
-    )
+    timed = _with_event_time(_with_fields(messages))
+    return timed.select(*messages.columns, computed_once(*PAYLOAD_FIELDS, "event_time"))
 
 
-def validate_readings(messages: DataFrame, fail_on_invalid: bool = False) -> DataFrame:
+def validate_readings(messages: DataFrame, fail_on_invalid: bool = False, timed: bool = False) -> DataFrame:
     """Add the six payload fields to valid messages and a ``reject_reason`` to the others.
 
     A valid payload is a JSON object with all six fields and a finite value, quoted or not. With
+    ``timed``, its timestamp must also be readable and is added as ``event_time``. With
     ``fail_on_invalid``, computing the result raises an error that names an invalid message.
     """
-    raw = F.col("_fields.value")
-    kind = F.col("_kind")
-    number = F.when(kind == "STRING", parse_decimal(raw.try_cast("string"))).when(
-        kind != "BOOLEAN", raw.try_cast("double")
-    )
-    absent = [F.isnull(f"_fields.{name}") for name in PAYLOAD_FIELDS]
+    fields, parsed = list(PAYLOAD_FIELDS), _with_fields(messages)
+    absent = [*map(F.isnull, _TEXT_FIELDS), F.isnull("value") & F.isnull("_value_text")]
     reason = (
-        F.when(F.isnull("_fields"), MALFORMED_JSON)
-        .when(functools.reduce(operator.or_, absent) | (kind == "VOID"), MISSING_FIELD)
-        .when(~is_finite("_number").eqNullSafe(True), BAD_VALUE)
+        F.when(~F.col("_is_object"), MALFORMED_JSON)
+        .when(functools.reduce(operator.or_, absent), MISSING_FIELD)
+        .when(F.isnull("_number"), BAD_VALUE)
     )
+    if timed:
+        fields, parsed = [*fields, "event_time"], _with_event_time(parsed)
+        reason = reason.when(F.isnull("event_time"), BAD_TIMESTAMP)
+    number = finite_or_null(F.coalesce("value", parse_decimal(F.col("_value_text"))))
     judged = (
-        _with_fields(messages)
-        .withColumn("_kind", F.schema_of_variant(raw))
-        .withColumn("_number", number)
-        .withColumn("reject_reason", reason)
+        parsed.withColumn("_number", number)
+        .withColumns({"reject_reason": reason, "value": F.col("_number")})
+        .select(*messages.columns, computed_once(*fields, "reject_reason"))
     )
-    if fail_on_invalid:
-        judged = judged.where(F.assert_true(F.isnull("reject_reason"), _complaint()).isNull())
     is_valid = F.isnull("reject_reason")
-    sources = {name: f"_fields.{name}" for name in PAYLOAD_FIELDS} | {"value": "_number"}
-    fields = [F.when(is_valid, F.col(source)).alias(name) for name, source in sources.items()]
-    return judged.select(*messages.columns, _computed_once(*fields, "reject_reason"))
-
-
-def validate_timed_readings(messages: DataFrame) -> DataFrame:
-    """Like ``validate_readings``, but also require a readable time and add it as ``event_time``."""
-    event_time = parse_instant(F.col("timestamp")).alias("event_time")
-    reason = F.coalesce("reject_reason", F.when(F.isnull("event_time"), BAD_TIMESTAMP))
-    timed = validate_readings(messages).select("*", _computed_once(event_time))
-    return timed.withColumn("reject_reason", reason)
+    if fail_on_invalid:
+        judged = judged.where(F.assert_true(is_valid, _complaint()).isNull())
+    return judged.withColumns({name: F.when(is_valid, F.col(name)) for name in fields})
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -103,7 +84,7 @@ def without_valid_payloads(judged: DataFrame) -> DataFrame:
 
 def usable_readings(messages: DataFrame) -> DataFrame:
     """The readings of the valid messages that have a readable time."""
-    return accepted(validate_timed_readings(messages))
+    return accepted(validate_readings(messages, timed=True))
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -123,13 +104,27 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add the payload's fields. A value that is not a number goes into ``_value_text``.
+
+    Nearly all payloads parse with a numeric value. Only the others are parsed a second time.
+    """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return with_json_object(messages, "_fields", text, _PAYLOAD)
+    retried = F.when(F.isnull("_typed"), text)
+    parsed = with_json_object(messages, "_typed", text, _PAYLOAD.format(value_type="DOUBLE"))
+    parsed = with_json_object(parsed, "_loose", retried, _PAYLOAD.format(value_type="STRING"))
+    fields = {name: F.coalesce(f"_typed.{name}", f"_loose.{name}") for name in _TEXT_FIELDS}
+    return parsed.withColumns(
+        {
+            **fields,
+            "value": F.col("_typed.value"),
+            "_value_text": F.col("_loose.value"),
+            "_is_object": F.isnotnull("_typed") | F.isnotnull("_loose"),
+        }
+    )
 
 
-def _computed_once(*columns: Column | str) -> Column:
-    """Emit ``columns`` through a generator, so that later filters reuse them instead of a copy."""
-    return F.inline(F.array(F.struct(*columns)))
+def _with_event_time(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("event_time", parse_instant(F.col("timestamp")))
 
 
 def _complaint() -> Column:

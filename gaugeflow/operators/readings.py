@@ -37,8 +37,8 @@ def once_each(readings: DataFrame, *columns: str) -> DataFrame:
 def sensor_series(readings: DataFrame, *columns: str) -> Series:
     """Each sensor's measured readings in time order, with ``value`` and ``columns``."""
     used = measured(readings, "sensor_id", "event_time")
-    distinct = once_each(used, "sensor_id", "event_time", "value", *columns)
-    return Series.of(distinct, ["sensor_id"], TIME_ORDER, shaped_like=used)
+    points = used.select("sensor_id", *TIME_ORDER, "value", *columns)
+    return Series.of_distinct(points, ["sensor_id"], TIME_ORDER)
 
 
 def with_hour(readings: DataFrame) -> DataFrame:
@@ -58,9 +58,8 @@ def medians(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Measured readings that have all keys are used.
     """
-    used = measured(readings, *keys)
-    distinct = once_each(used, *keys, "value")
-    ranked = Series.of(distinct, keys, ["value", "reading_id"], shaped_like=used).with_rank().rows
+    used = measured(readings, *keys).select(*keys, "value", "reading_id")
+    ranked = Series.of_distinct(used, keys, ["value", "reading_id"]).with_rank().rows
     return ranked.where(holds_percentile(50)).select(*keys, "value", F.col("total").alias("readings"))
 
 

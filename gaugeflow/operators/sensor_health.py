@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.instants import DAY, HOUR, SECOND, micros, micros_between
 from gaugeflow.functions.numbers import floor_divide
 from gaugeflow.operators.readings import measured, once_each, sensor_series
-from gaugeflow.skewsafe.series import Series
+from gaugeflow.skewsafe.series import Series, at_end, at_start
 
 # Earlier times come from clocks that were reset.
 EARLIEST_PLAUSIBLE = datetime(2000, 1, 1, tzinfo=UTC)
@@ -54,7 +54,7 @@ def outages(
     times = timed.select("sensor_id", F.col("event_time").alias("outage_end"))
     pause = micros_between("outage_start", "outage_end")
     pauses = (
-        Series.of(times.distinct(), ["sensor_id"], ["outage_end"], shaped_like=times)
+        Series.of_distinct(times, ["sensor_id"], ["outage_end"])
         .with_previous(outage_start="outage_end")
         # No interval is below a second. This keeps the bulk of a busy sensor out of the join.
         .rows.where(pause > tolerated_intervals * micros(SECOND))
@@ -72,19 +72,13 @@ def outages(
 
 def stuck_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The runs of at least ``min_readings`` in which a sensor reported the very same value."""
-    runs = sensor_series(readings).runs(
-        F.col("value"),
-        {"first": (F.min, F.struct("event_time", "reading_id")), "stuck_to": (F.max, "event_time")},
-        keep=F.col("length") >= min_readings,
-    )
-    return runs.select(
-        "sensor_id",
-        F.col("first.reading_id").alias("first_reading_id"),
-        F.col("first.event_time").alias("stuck_from"),
-        "stuck_to",
-        F.col("label").alias("value"),
-        F.col("length").alias("readings"),
-    )
+    extent = {
+        "first_reading_id": (at_start, "reading_id"),
+        "stuck_from": (at_start, "event_time"),
+        "stuck_to": (at_end, "event_time"),
+    }
+    runs = sensor_series(readings).runs(F.col("value"), extent, keep=F.col("length") >= min_readings)
+    return runs.select("sensor_id", *extent, F.col("label").alias("value"), F.col("length").alias("readings"))
 
 
 def linear_trends(readings: DataFrame, min_readings: int = 10) -> DataFrame:

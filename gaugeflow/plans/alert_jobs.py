@@ -62,6 +62,8 @@ def anomaly_alerts_tail(
     running = job.start(spark, every=SECOND / 5)
     try:
         replay.deliver_before(stopped_at)
+        # The first wait can end on a look at the topic that began before the delivery.
+        running.processAllAvailable()
         running.processAllAvailable()
     finally:
         running.stop()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import messages, sketches, topic_health
 from gaugeflow.operators.readings import describe_readings, once_each
-from gaugeflow.runtime import materialize, scratch_folder, spread
+from gaugeflow.runtime import scratch_folder, spread
 from gaugeflow.schemas import MESSAGE_ID, PAYLOAD_FIELDS, SENSOR_COLUMNS
 from gaugeflow.sources.dataset import Dataset
 from gaugeflow.sources.topics import FolderTopic
@@ -17,20 +17,21 @@ def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(*MESSAGE_ID, "broker_time", *PAYLOAD_FIELDS, "event_time")
 
 
-def validate_readings(
-    spark: SparkSession, folder: str, output: str | None = None, fail_on_invalid: bool = False
-) -> DataFrame:
-    """Every message as a valid reading or with the reason for its rejection.
+def sort_messages(raw: DataFrame, output: str, fail_on_invalid: bool = False) -> DataFrame:
+    """Sort messages, in one pass, into the new folders ``output/verdict=valid`` and ``=quarantined``.
 
-    One pass sorts them into ``output/verdict=valid`` and ``output/verdict=quarantined``, where the
-    rejected ones keep their raw payload.
+    Quarantined messages keep their raw payload. Returns all that was written.
     """
-    output = output or scratch_folder(spark, "validated")
-    judged = messages.validate_readings(Dataset(spark, folder).messages(), fail_on_invalid)
-    verdict = F.when(F.isnull("reject_reason"), "valid").otherwise("quarantined")
-    stored = messages.without_valid_payloads(judged).withColumn("verdict", verdict)
+    judged = messages.without_valid_payloads(messages.validate_readings(raw, fail_on_invalid))
+    stored = judged.withColumn("verdict", F.when(F.isnull("reject_reason"), "valid").otherwise("quarantined"))
     stored.write.partitionBy("verdict").parquet(output)
-    return spark.read.schema(stored.schema).parquet(output).select(*MESSAGE_ID, *PAYLOAD_FIELDS, "reject_reason")
+    return raw.sparkSession.read.schema(stored.schema).parquet(output)
+
+
+def validate_readings(spark: SparkSession, folder: str, fail_on_invalid: bool = False) -> DataFrame:
+    """Every message as a valid reading, or with the reason for which it was quarantined."""
+    raw, output = Dataset(spark, folder).messages(), scratch_folder(spark, "validated")
+    return sort_messages(raw, output, fail_on_invalid).select(*MESSAGE_ID, *PAYLOAD_FIELDS, "reject_reason")
 
 
 def encode_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +70,12 @@ def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return topic_health.lateness(Dataset(spark, folder).messages())
 
 
-def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensors that were sending per hour, per day and overall, from stored hourly sketches."""
+def approx_active_sensors(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The sensors that were sending per hour, per day and overall, from sketches in ``store``."""
+    store = store or scratch_folder(spark, "sender-sketches")
     hourly = sketches.hourly_sender_sketches(Dataset(spark, folder).envelopes())
-    return sketches.active_senders(materialize(hourly, "sender-sketches"))
+    hourly.write.parquet(store)
+    return sketches.active_senders(spark.read.schema(hourly.schema).parquet(store))
 
 
 def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:

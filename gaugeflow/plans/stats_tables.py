@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators import history, stats
+from gaugeflow.operators.merge import latest_per_key, merge_rows
 from gaugeflow.runtime import materialize, scratch_folder
 from gaugeflow.sources import catalog, console
 from gaugeflow.sources.batch_log import BatchLog
@@ -44,6 +45,13 @@ def stats_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
+def stats_merge_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: what one plain ``MERGE`` of the newest loaded rows would make of the stored ones."""
+    data = Dataset(spark, folder)
+    newest = latest_per_key(data.stats_batches(), schemas.STATS_KEY, by="batch_id")
+    return merge_rows(data.stored_stats(), newest.drop("batch_id", "unit"), schemas.STATS_KEY)
+
+
 def stats_append_evolve(spark: SparkSession, folder: str) -> DataFrame:
     """A log to which each load has been appended in turn; later loads bring the column ``unit``."""
     log = BatchLog(scratch_folder(spark, "stats-log"), f"{schemas.STATS}, unit STRING", "window_start")

@@ -20,6 +20,18 @@ FROM loads
 QUALIFY batch_id = max(batch_id) OVER (PARTITION BY {STATS_KEY})
 """
 
+STATS_MERGE_REPLACE = f"""
+WITH {STORED}, {LOADS},
+newest AS (
+    SELECT * EXCLUDE (batch_id, unit)
+    FROM loads
+    QUALIFY batch_id = max(batch_id) OVER (PARTITION BY {STATS_KEY})
+)
+SELECT * FROM stored ANTI JOIN newest USING ({STATS_KEY})
+UNION ALL BY NAME
+SELECT newest.* FROM newest LEFT JOIN stored USING ({STATS_KEY})
+"""
+
 STATS_APPEND_EVOLVE = f"WITH {LOADS} SELECT *, window_start::DATE AS window_date FROM loads"
 
 STATS_TABLE_COMPACTION = f"""

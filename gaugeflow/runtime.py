@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugeflow.folders import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -24,7 +27,7 @@ class Setting:
 
 # A key with more rows than this is cut into segments that are processed by different tasks.
 SEGMENT_ROWS = Setting("spark.gaugeflow.segmentRows", 50_000)
-# The most rows that an iterative solver may hold in the memory of one task.
+# The most rows of a group, or of a broadcast table, that a task may hold in memory.
 IN_TASK_ROWS = Setting("spark.gaugeflow.inTaskRows", 250_000)
 
 
@@ -52,12 +55,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
+    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
+
+    They are written to a new folder, which is deleted when the application ends.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    Folder(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored ``table`` and mark it for broadcast if it is within ``IN_TASK_ROWS``.
+
+    A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(table) if table.count() <= IN_TASK_ROWS.of(table.sparkSession) else table
+
+
 def spread(scan: DataFrame, *identity: str) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly per-row work.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.runtime import IN_TASK_ROWS, materialize
+from gaugeflow.runtime import IN_TASK_ROWS, broadcast_if_small, materialize
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -15,10 +15,10 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     need a Spark job for every iteration.
     """
     rows = materialize(rows, "groups")
-    sizes = rows.groupBy(*keys).count()
-    large = sizes.where(F.col("count") > IN_TASK_ROWS.of(rows.sparkSession)).select(*keys)
-    if large.isEmpty():
+    limit = IN_TASK_ROWS.of(rows.sparkSession)
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    if rows.count() <= limit or large.isEmpty():
         return rows, None
-    large = materialize(large, "large-keys")
+    large = broadcast_if_small(materialize(large, "large-keys"))
     large_rows = materialize(rows.join(large, list(keys), "left_semi"), "large-groups")
     return rows.join(large, list(keys), "left_anti"), large_rows

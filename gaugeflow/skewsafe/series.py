@@ -25,6 +25,7 @@ _PROBES_PER_SEGMENT = 20
 
 _SEGMENT = "_segment"
 _IS_HOT = "_is_hot"
+_PLACE = "_place"
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -49,13 +50,31 @@ class Series:
         """Plan the segments of ``rows``, whose ``order`` columns are unique within a key.
 
         Planning scans its input twice. Where ``rows`` is costly to compute, pass as ``shaped_like``
-        a cheaper frame with about the same keys and order, such as the rows before deduplication.
+        a cheaper frame with the same keys and order.
         """
-        keys, order = tuple(keys), tuple(order)
         cuts = _plan_cuts(rows if shaped_like is None else shaped_like, keys, order)
-        if cuts is None:
-            return cls(rows, keys, order, has_hot_keys=False)
-        return cls(_assign_segments(rows, cuts, keys, order), keys, order, has_hot_keys=True)
+        return cls._cut(rows, cuts, keys, order)
+
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+        """Like ``of``, where rows that tie in ``order`` are copies that count once.
+
+        Copies lie side by side in the order, so they are dropped without a shuffle of their own.
+        Only if a row has enough copies to fill a segment are they combined map-side first.
+        """
+        cuts = _plan_cuts(rows, keys, order)
+        if cuts is not None and pc.any(cuts["_has_hot_row"]).as_py():
+            return cls._cut(rows.distinct(), cuts, keys, order)
+        series, position = cls._cut(rows, cuts, keys, order), F.struct(*order)
+        is_copy = position.eqNullSafe(F.lag(position).over(series._window()))
+        marked = series._rows.withColumn("_is_copy", is_copy)
+        return replace(series, _rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, cuts: pa.Table | None, keys: Sequence[str], order: Sequence[str]) -> "Series":
+        if cuts is not None:
+            rows = _assign_segments(rows, cuts.select([*keys, "_cuts"]), keys, order)
+        return cls(rows, tuple(keys), tuple(order), has_hot_keys=cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
@@ -112,25 +131,22 @@ class Series:
     ) -> DataFrame:
         """One row for each longest run of consecutive rows with an equal, non-null ``label``.
 
-        Each measure is an aggregate that can be applied to its own results (``F.min``, ``F.max`` or
-        ``F.sum``) and its argument. The result has the keys, ``label``, ``length`` and the
-        measures, for the runs that satisfy ``keep``.
+        Each measure is an aggregate that can be applied to its own results (``F.min``, ``F.max``,
+        ``F.sum``, ``at_start`` or ``at_end``) and its argument. The result has the keys, ``label``,
+        ``length`` and the measures, for the runs that satisfy ``keep``.
         """
-        measures = {"length": (F.sum, F.lit(1)), **measures}
+        result = [*self.keys, "label", "length", *measures]
+        measures = {"length": (F.sum, F.lit(1)), _PLACE: (F.min, _PLACE), **measures}
         keep = F.lit(True) if keep is None else keep
-        result = [*self.keys, "label", *measures]
         window = self._window()
-        edge = F.lag(F.lit(0)).over(window).isNull() | F.lead(F.lit(0)).over(window).isNull()
-        at_cut = F.col(_IS_HOT) & edge if self.has_hot_keys else F.lit(False)
-        marked = self._rows.withColumns(
-            {
-                "label": label,
-                "_starts": ~label.eqNullSafe(F.lag(label).over(window)),
-                "_at_cut": at_cut,
-            }
-        )
+        number, at_cut = F.row_number().over(window), F.lit(False)
+        if self.has_hot_keys:
+            at_cut = F.col(_IS_HOT) & ((number == 1) | F.lead(_SEGMENT).over(window).isNull())
+            number = F.shiftleft(F.col(_SEGMENT).cast("bigint"), 32) + number
+        starts = ~label.eqNullSafe(F.lag(label).over(window))
         pieces = (
-            marked.withColumn("_piece", F.count_if("_starts").over(_up_to_here(window)))
+            self._rows.withColumns({"label": label, "_starts": starts, "_at_cut": at_cut, _PLACE: number})
+            .withColumn("_piece", F.count_if("_starts").over(_up_to_here(window)))
             .groupBy(*self._groups, "_piece", "label")
             .agg(
                 F.max("_at_cut").alias("_at_cut"),
@@ -144,7 +160,8 @@ class Series:
 
     @property
     def _groups(self) -> tuple[str, ...]:
-        return (*self.keys, _SEGMENT) if self.has_hot_keys else self.keys
+        # With the flag among them, a filter on it passes through the windows to the scan.
+        return (*self.keys, _IS_HOT, _SEGMENT) if self.has_hot_keys else self.keys
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._groups).orderBy(*self.order)
@@ -202,6 +219,16 @@ class Series:
         return join_null_safe(self._rows, F.broadcast(carry), self._groups, "left")
 
 
+def at_start(value: Column | str) -> Column:
+    """The measure of ``Series.runs`` for ``value`` in a run's first row."""
+    return F.min_by(value, _PLACE)
+
+
+def at_end(value: Column | str) -> Column:
+    """The measure of ``Series.runs`` for ``value`` in a run's last row."""
+    return F.max_by(value, _PLACE)
+
+
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -221,13 +248,14 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa
     if count <= segment_rows:
         return None
     stride = min(_PROBES_PER_SEGMENT, segment_rows)
+    positions = F.sort_array(F.collect_set("_position"))
     cuts = (
         rows.select(*keys, F.struct(*order).alias("_position"))
         .sample(stride / segment_rows, seed=0)
         .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
         .where(F.pmod("_probe", stride) == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        .agg(positions.alias("_cuts"), (F.count("*") > F.size(positions)).alias("_has_hot_row"))
         .toArrow()
     )
     return cuts if cuts.num_rows else None
@@ -257,7 +285,7 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], measures: Sequence[Colu
     whole runs already and stay in a group per segment.
     """
     grouped = pieces.withColumn("_group", F.when(~F.col("_at_cut"), F.col(_SEGMENT)))
-    along = Window.partitionBy(*keys, "_group").orderBy(_SEGMENT, "_piece")
+    along = Window.partitionBy(*keys, "_group").orderBy(_PLACE)
     follows_cut = F.lag(_SEGMENT).over(along) != F.col(_SEGMENT)
     continues = follows_cut & (F.lag("label").over(along) == F.col("label"))
     return (

@@ -1,6 +1,6 @@
 """Alerts as JSON lines in one folder per day."""
 
-import itertools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,8 @@ from gaugeflow.functions.documents import KEEP_NULL_FIELDS
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators.alerts import DOCUMENT_FIELDS, alert_document, alert_json
 from gaugeflow.sources.batch_log import no_rows
-from gaugeflow.sources.folders import Folder
-from gaugeflow.sources.partitions import arranged_by_partition
+from gaugeflow.folders import Folder
+from gaugeflow.sources.partitions import replacing_partitions
 
 MEBIBYTE = 1 << 20
 
@@ -20,8 +20,6 @@ _STORED = (
     "unit STRING, alertType STRING, threshold DOUBLE, timestamp STRING, detectedAt STRING, "
     "day DATE, batch_id BIGINT"
 )
-# The field names alone are longer than this.
-_SHORTEST_LINE = 128
 
 
 def line_size() -> Column:
@@ -47,9 +45,8 @@ class AlertFiles:
         documents = alerts.select(
             *alert_document(), utc_date(self.dated_by).alias("day"), F.lit(batch_id).alias("batch_id")
         )
-        with arranged_by_partition(documents, "day") as arranged:
-            writer = arranged.write.mode("overwrite").partitionBy("day", "batch_id")
-            writer.options(maxRecordsPerFile=lines_per_file, **KEEP_NULL_FIELDS).json(self.path)
+        writer = replacing_partitions(documents, "day", "batch_id")
+        writer.options(maxRecordsPerFile=lines_per_file, **KEEP_NULL_FIELDS).json(self.path)
 
     def is_empty(self, spark: SparkSession) -> bool:
         return not Folder(spark, self.path).matching("day=*")
@@ -65,7 +62,12 @@ class AlertFiles:
 
     def _lines_per_file(self, alerts: DataFrame) -> int:
         """How many of the longest lines fit into a file. Spark caps files by lines, not bytes."""
-        sizes = alerts.select(line_size().alias("size"))
-        longest = sizes.orderBy(F.desc("size")).take(self.max_bytes // _SHORTEST_LINE)
-        filled = itertools.accumulate(row.size for row in longest)
-        return max(1, sum(size <= self.max_bytes for size in filled))
+        sizes = alerts.groupBy(line_size().alias("size")).count()
+        lines, room = 0, self.max_bytes
+        # Lines of more different sizes than this cannot fit into one file.
+        for size, count in sizes.orderBy(F.desc("size")).take(math.isqrt(2 * self.max_bytes)):
+            fitting = min(count, room // size)
+            lines, room = lines + fitting, room - fitting * size
+            if fitting < count:
+                break
+        return max(1, lines)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import DAY, utc_date
 from gaugeflow.schemas import column_names
-from gaugeflow.sources.folders import Folder
-from gaugeflow.sources.partitions import replace_partitions
+from gaugeflow.folders import Folder
+from gaugeflow.sources.partitions import arranged_by_partition, replacing_partitions
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,12 @@ class BatchLog:
 
     def append_as_delivered(self, rows: DataFrame, batch_id: int) -> None:
         """Like ``append``, but store whatever columns ``rows`` have; see ``read_evolved``."""
-        folders = {"day": utc_date(self.dated_by)} if self.dated_by else {}
-        folders["batch_id"] = F.lit(batch_id)
-        replace_partitions(rows.withColumns(folders), self.path, *folders)
+        batch = rows.withColumn("batch_id", F.lit(batch_id))
+        if not self.dated_by:
+            replacing_partitions(batch, "batch_id").parquet(self.path)
+            return
+        with arranged_by_partition(batch.withColumn("day", utc_date(self.dated_by)), "day") as dated:
+            replacing_partitions(dated, "day", "batch_id").parquet(self.path)
 
     def is_empty(self, spark: SparkSession) -> bool:
         return not Folder(spark, self.path).matching("*=*")

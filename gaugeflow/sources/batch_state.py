@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.schemas import column_names
 from gaugeflow.sources.batch_log import no_rows
-from gaugeflow.sources.folders import Folder
-from gaugeflow.sources.partitions import replace_partitions
+from gaugeflow.folders import Folder
+from gaugeflow.sources.partitions import arranged_by_partition, replacing_partitions
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,8 @@ class BatchState:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         version = {"version": F.lit(batch_id).cast("bigint"), "side": F.lit(batch_id % 2)}
-        replace_partitions(rows.select(*column_names(self.schema)).withColumns(version), self.path, "side")
+        stored = rows.select(*column_names(self.schema)).withColumns(version)
+        replacing_partitions(stored, "side").parquet(self.path)
 
     def is_empty(self, spark: SparkSession) -> bool:
         return not Folder(spark, self.path).matching("side=*")
@@ -55,7 +56,8 @@ class DailyTable:
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the days that they fall on."""
         dated = rows.select(*column_names(self.schema), utc_date(self.dated_by).alias("day"))
-        replace_partitions(dated, self.path, "day")
+        with arranged_by_partition(dated, "day") as arranged:
+            replacing_partitions(arranged, "day").parquet(self.path)
 
     def is_empty(self, spark: SparkSession) -> bool:
         return not Folder(spark, self.path).matching("day=*")

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from gaugeflow.sources.folders import Folder
+from gaugeflow.folders import Folder
 
 
 def namespace_of(table: str) -> str:
@@ -45,6 +45,7 @@ def create_parquet_table(
     was_left = folder.exists()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted_name(table)} ({schema}) USING parquet "
+        "OPTIONS (partitionOverwriteMode 'dynamic') "
         f"PARTITIONED BY ({', '.join(partition_by)}) "
         + (f"LOCATION {_literal(folder.uri)}" if was_left else "")
     )
@@ -71,10 +72,16 @@ def list_tables(spark: SparkSession, namespace: str) -> list[str]:
 def drop_partitions(
     spark: SparkSession, table: str, partitions: Sequence[Mapping[str, str | None]]
 ) -> None:
-    """Drop the ``partitions``, each given by its columns' values."""
-    if partitions:
-        specs = ", ".join(map(_partition_spec, partitions))
-        spark.sql(f"ALTER TABLE {quoted_name(table)} DROP IF EXISTS {specs}")
+    """Empty and drop the ``partitions``, each given by its columns' values.
+
+    Dropping alone would leave an external table's files, and its rows would come back with them.
+    """
+    name = quoted_name(table)
+    for values in partitions:
+        spec = "PARTITION (" + ", ".join(f"{k} = {_literal(v)}" for k, v in values.items()) + ")"
+        nothing = f"SELECT * EXCEPT ({', '.join(values)}) FROM {name} WHERE false"
+        spark.sql(f"INSERT OVERWRITE {name} {spec} {nothing}")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -86,10 +93,6 @@ def _described(spark: SparkSession, subject: str) -> dict[str, str]:
     return {row[0]: row[1] for row in spark.sql(f"DESCRIBE {subject}").collect()}
 
 
-def _partition_spec(values: Mapping[str, str | None]) -> str:
-    return "PARTITION (" + ", ".join(f"{k} = {_literal(v)}" for k, v in values.items()) + ")"
-
-
 def _literal(text: str | None) -> str:
     if text is None:
         return "NULL"

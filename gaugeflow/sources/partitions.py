@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from gaugeflow.runtime import session_settings
 
-_WRITE_SETTINGS = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+_REBALANCE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Opening a file costs more than filling a small one, so tiny partitions stay in parallel tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -17,15 +16,15 @@ _WRITE_SETTINGS = {
 
 @contextmanager
 def arranged_by_partition(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Arrange ``rows`` for a write inside the block, which overwrites only their own partitions.
+    """Arrange ``rows`` for a write inside the block.
 
     Rebalancing gives a small partition one file and splits a large one among many tasks.
     """
-    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+    with session_settings(rows.sparkSession, _REBALANCE_SETTINGS):
         yield rows.hint("rebalance", *partition_by)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write ``rows`` as Parquet below ``path``, in place of what their partitions held."""
-    with arranged_by_partition(rows, *partition_by) as arranged:
-        arranged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def replacing_partitions(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that puts ``rows`` in place of what their own partitions held, and of no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*partition_by)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators.merge import latest_per_key, merge_rows, upsert_rows
-from gaugeflow.runtime import cached, scratch_folder
+from gaugeflow.runtime import cached, scratch_folder, session_settings
 from gaugeflow.sources import catalog
-from gaugeflow.sources.folders import Folder
+from gaugeflow.folders import Folder
 from gaugeflow.sources.partitions import arranged_by_partition
 
 PARTITION_COLUMNS = ("window_date", "sensor_type")
@@ -77,30 +77,33 @@ class StatsTable:
         """Add ``rows`` as they are, whatever their keys."""
         self._insert(self._to_stored(rows), overwrite=False)
 
-    def upsert(self, updates: DataFrame, null_safe: bool = True) -> None:
+    def upsert(self, updates: DataFrame, null_safe: bool = True, check_keys: bool = True) -> None:
         """Overwrite the rows that share a key with ``updates`` and insert the others.
 
         By default this is ``upsert_rows``, which can safely be repeated. ``null_safe=False`` gives
-        ``merge_rows``. Only the partitions of ``updates`` are read and written.
+        ``merge_rows``. Only the partitions of ``updates`` are read and written. The updates are
+        scanned several times, so cache them if they are costly. Those that hold a key twice are
+        refused; turn ``check_keys`` off for the result of a group-by, which cannot.
         """
-        spark = updates.sparkSession
-        self._complete_rewrites(spark)
-        with cached(updates.select(*self.columns)) as batch:
-            touched = self._partitions_of(batch)
-            if touched is None:
-                return
-            stored = self._read_partitions(spark, touched)
-            if stored.inputFiles():
-                self._rewrite((upsert_rows if null_safe else merge_rows)(stored, batch, self.keys))
-            else:
-                self._insert(self._to_stored(batch), overwrite=True)
+        spark, updates = updates.sparkSession, updates.select(*self.columns)
+        rewrites = self._complete_rewrites(spark)
+        touched = self._partitions_of(updates, check_keys)
+        if touched is None:
+            return
+        stored = self._read_partitions(spark, touched)
+        if stored.inputFiles():
+            merge = upsert_rows if null_safe else merge_rows
+            self._rewrite(merge(stored, updates, self.keys), rewrites)
+        else:
+            self._insert(self._to_stored(updates), overwrite=True)
 
     def compact(self, spark: SparkSession, keep_from: datetime) -> None:
         """Expire windows before ``keep_from``, keep each key's newest row and unite small files."""
-        self._complete_rewrites(spark)
+        rewrites = self._complete_rewrites(spark)
         first_day = keep_from.astimezone(UTC).date()
         recent = self._read_partitions(spark, F.col("window_date") >= first_day)
-        self._rewrite(latest_per_key(recent.where(F.col("window_start") >= keep_from), self.keys))
+        kept = latest_per_key(recent.where(F.col("window_start") >= keep_from), self.keys)
+        self._rewrite(kept, rewrites)
         expired = (
             spark.table(self.name)
             .where(F.col("window_date") <= first_day)
@@ -125,7 +128,7 @@ class StatsTable:
             exact = F.col("sensor_type")
             folder = _type_folder(exact)
             layout |= {"sensor_type": folder, "irregular_type": F.when(folder != exact, exact)}
-        return rows.select(*self.columns).withColumns(layout)
+        return rows.withColumns(layout)
 
     def _read_partitions(self, spark: SparkSession, wanted: Column) -> DataFrame:
         # Streaming jobs write through a session of their own, behind this one's file cache.
@@ -135,15 +138,13 @@ class StatsTable:
             stored = stored.withColumn("sensor_type", F.coalesce("irregular_type", "sensor_type"))
         return stored.select(*self.columns)
 
-    def _partitions_of(self, updates: DataFrame) -> Column | None:
-        """A filter for the partitions that ``updates`` touch, after checking their keys."""
-        stored = self._to_stored(updates)
-        identity = [name for name in stored.columns if name in self.keys or name not in self.columns]
+    def _partitions_of(self, updates: DataFrame, check_keys: bool) -> Column | None:
+        """A filter for the partitions that ``updates`` touch, or None if there are no updates."""
+        counted = updates.groupBy(*self.keys).count() if check_keys else updates.withColumn("count", F.lit(1))
         day = F.col("window_date").cast("string")
         label = F.concat_ws("/", day, *self._folders[1:])
         partitions = (
-            stored.groupBy(*identity)
-            .count()
+            self._to_stored(counted)
             .groupBy(day.alias("day"), label.alias("label"))
             .agg(F.max("count").alias("copies"))
             .collect()
@@ -156,37 +157,41 @@ class StatsTable:
         return F.col("window_date").isin(days) & label.isin([row.label for row in partitions])
 
     def _insert(self, stored: DataFrame, overwrite: bool) -> None:
-        by_position = stored.select(*stored.sparkSession.table(self.name).columns)
-        with arranged_by_partition(by_position, *self._folders) as arranged:
+        spark = stored.sparkSession
+        by_position = stored.select(*spark.table(self.name).columns)
+        with (
+            session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}),
+            arranged_by_partition(by_position, *self._folders) as arranged,
+        ):
             arranged.write.insertInto(self.name, overwrite=overwrite)
 
-    def _rewrite(self, rows: DataFrame) -> None:
+    def _rewrite(self, rows: DataFrame, rewrites: Folder) -> None:
         """Replace the partitions of ``rows``, which were computed from those very partitions.
 
         Spark swaps a partition by deleting it and renaming another in. So the rows are saved beside
         the table first; after a crash between the two steps, the next run swaps them in again.
         """
-        saved = self._rewrites(rows.sparkSession) / uuid.uuid4().hex
+        saved = rewrites / uuid.uuid4().hex
         self._to_stored(rows).write.parquet(f"{saved.uri}/rows")
         saved.mark("ready")
         self._swap_in(rows.sparkSession, saved)
         (saved / "ready").remove()
         saved.remove()
 
-    def _complete_rewrites(self, spark: SparkSession) -> None:
-        for marker in self._rewrites(spark).matching("*/ready"):
+    def _complete_rewrites(self, spark: SparkSession) -> Folder:
+        """Swap in what a crashed run had saved, and return the folder for such rows."""
+        rewrites = Folder(spark, f"{catalog.table_location(spark, self.name)}/_rewrites")
+        for marker in rewrites.matching("*/ready"):
             saved = Folder(spark, marker.removesuffix("/ready"))
             if not (saved / "done").exists():
                 self._swap_in(spark, saved)
                 saved.mark("done")
+        return rewrites
 
     def _swap_in(self, spark: SparkSession, saved: Folder) -> None:
         rows = spark.read.schema(spark.table(self.name).schema).parquet(f"{saved.uri}/rows")
         self._insert(rows, overwrite=True)
 
-    def _rewrites(self, spark: SparkSession) -> Folder:
-        return Folder(spark, f"{catalog.table_location(spark, self.name)}/_rewrites")
-
 
 def _type_folder(sensor_type: Column) -> Column:
     return F.when(~sensor_type.rlike(_FOLDER_SAFE_TYPE), _IRREGULAR_PARTITION).otherwise(sensor_type)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COUNTS = "word STRING, count BIGINT"
 
@@ -16,7 +17,10 @@ def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
 
 def write_texts(texts: DataFrame, path: str) -> None:
     """Store every ``text``, followed by a line feed, in the new folder ``path``."""
-    texts.select("text").dropna().write.text(path, lineSep="\n")
+    # Readers drop a byte order mark that opens a file, so a blank goes before a leading one.
+    text = F.col("text")
+    kept = F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
+    texts.where(text.isNotNull()).select(kept).write.text(path, lineSep="\n")
 
 
 def write_counts(counts: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.sources.folders import Folder
+from gaugeflow.folders import Folder
 
 DEFAULT_TOPIC = "sensor-raw"
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.runtime import spread
 from gaugeflow.schemas import MESSAGE_ID
-from gaugeflow.sources.folders import Folder
+from gaugeflow.folders import Folder
 from gaugeflow.sources.topics import Topic
 
 COMMIT_INTERVAL = timedelta(seconds=60)

@@ -12,7 +12,7 @@ from gaugeflow.operators.messages import (
     accepted,
     rejected_messages,
     usable_readings,
-    validate_timed_readings,
+    validate_readings,
     without_valid_payloads,
 )
 from gaugeflow.runtime import cached
@@ -44,7 +44,7 @@ class DeduplicationJob(FolderJob):
         return self.readings, self.quarantine
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(without_valid_payloads(validate_timed_readings(batch))) as judged:
+        with cached(without_valid_payloads(validate_readings(batch, timed=True))) as judged:
             self.quarantine.append(rejected_messages(judged), batch_id)
             arrived = accepted(judged).select(*_MEASUREMENT)
             same_days = self.readings.read_days(batch.sparkSession, days_in(arrived, "event_time"))

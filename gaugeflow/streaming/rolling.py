@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.instants import MINUTE
 from gaugeflow.sources.alert_files import AlertFiles, line_size
 from gaugeflow.sources.batch_log import BatchLog
-from gaugeflow.sources.folders import Folder
+from gaugeflow.folders import Folder
 from gaugeflow.streaming.alerts import AlertJob
 from gaugeflow.streaming.base import BatchOutput
 

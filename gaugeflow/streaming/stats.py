@@ -11,6 +11,7 @@ from gaugeflow.operators.messages import decode_readings
 from gaugeflow.operators.stats import HOURLY, Grain, combine_stats, partial_stats
 from gaugeflow.runtime import cached
 from gaugeflow.sources.batch_log import BatchLog, days_around
+from gaugeflow.sources.merge_table import MergeStatsTable
 from gaugeflow.sources.stats_table import StatsTable
 from gaugeflow.streaming.base import TopicJob
 
@@ -21,7 +22,7 @@ _LOGGED_ROWS = 5
 
 @dataclass(frozen=True, kw_only=True)
 class _StatsJob(TopicJob):
-    table: StatsTable
+    table: StatsTable | MergeStatsTable
     grain: Grain = HOURLY
     decode: Callable[[DataFrame], DataFrame] = decode_readings
 
