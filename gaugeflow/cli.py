@@ -43,12 +43,12 @@ _RULED_MONITORS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` or in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gaugeflow").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    arguments.command(spark, arguments)
+    arguments.command(spark or session_builder().getOrCreate(), arguments)
 
 
 def stats(spark: SparkSession, given: Namespace) -> None:
@@ -63,7 +63,10 @@ def alerts(spark: SparkSession, given: Namespace) -> None:
 
 def fanout(spark: SparkSession, given: Namespace) -> None:
     """Run both jobs on one topic, with checkpoints in CHECKPOINT/stats and CHECKPOINT/alerts."""
-    jobs = [_stats_job(given, f"{given.checkpoint}/stats"), _alert_job(given, f"{given.checkpoint}/alerts")]
+    jobs = [
+        _stats_job(given, f"{given.checkpoint}/stats"),
+        _alert_job(given, f"{given.checkpoint}/alerts"),
+    ]
     run_together(spark, jobs, given.continuous)
 
 
@@ -79,7 +82,12 @@ def monitor(spark: SparkSession, given: Namespace) -> None:
 
 def snapshots(spark: SparkSession, given: Namespace) -> None:
     """Flatten files of cluster snapshots into status, worker and application tables."""
-    job = SnapshotIngestJob(path=given.source, output=given.output, checkpoint=given.checkpoint, files_per_batch=given.batch_limit)
+    job = SnapshotIngestJob(
+        path=given.source,
+        output=given.output,
+        checkpoint=given.checkpoint,
+        files_per_batch=given.batch_limit,
+    )
     job.run(spark, given.continuous)
 
 
@@ -89,7 +97,9 @@ def publish(spark: SparkSession, given: Namespace) -> None:
     if given.checkpoint:
         PublishJob(path=given.readings, topic=topic, checkpoint=given.checkpoint).run(spark)
     else:
-        topic.publish(encode_readings(spark.read.schema(schemas.MEASUREMENT).parquet(given.readings)))
+        topic.publish(
+            encode_readings(spark.read.schema(schemas.MEASUREMENT).parquet(given.readings))
+        )
 
 
 def validate(spark: SparkSession, given: Namespace) -> None:
@@ -141,7 +151,9 @@ def build_parser() -> ArgumentParser:
 
     def add(command: Callable, *option_groups: Callable[[ArgumentParser], None]) -> Callable:
         purpose = inspect.getdoc(command)
-        sub = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
+        sub = commands.add_parser(
+            command.__name__.replace("_", "-"), help=purpose, description=purpose
+        )
         sub.set_defaults(command=command, roll=False)
         for add_options in option_groups:
             add_options(sub)
@@ -149,8 +161,18 @@ def build_parser() -> ArgumentParser:
 
     add(stats, _stream_options, _table_options, _stats_options)
     option = add(alerts, _stream_options, _output_options, _rule_options, _alert_options)
-    option("--roll", action="store_true", help="keep files open for 5 minutes, 2 idle ones or 1 MiB")
-    add(fanout, _stream_options, _table_options, _stats_options, _output_options, _rule_options, _alert_options)
+    option(
+        "--roll", action="store_true", help="keep files open for 5 minutes, 2 idle ones or 1 MiB"
+    )
+    add(
+        fanout,
+        _stream_options,
+        _table_options,
+        _stats_options,
+        _output_options,
+        _rule_options,
+        _alert_options,
+    )
     option = add(monitor, _stream_options, _output_options, _rule_options)
     option("job", choices=[*_PLAIN_MONITORS, *_RULED_MONITORS])
     add(snapshots, _stream_options, _output_options)
@@ -182,7 +204,9 @@ def build_parser() -> ArgumentParser:
 
 
 def _stream_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--source", required=True, help="kafka://servers/name, or a folder of files")
+    parser.add_argument(
+        "--source", required=True, help="kafka://servers/name, or a folder of files"
+    )
     parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     parser.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files per batch")
     parser.add_argument(
@@ -203,7 +227,12 @@ def _stats_options(parser: ArgumentParser) -> None:
     parser.add_argument("--late-data", default="accumulate", choices=list(_STATS_JOBS))
     parser.add_argument("--window-minutes", type=_minutes, default="60")
     parser.add_argument("--slide-minutes", type=_minutes)
-    parser.add_argument("--group-by", nargs="+", default=schemas.SENSOR_COLUMNS, choices=[*schemas.SENSOR_COLUMNS, "unit"])
+    parser.add_argument(
+        "--group-by",
+        nargs="+",
+        default=schemas.SENSOR_COLUMNS,
+        choices=[*schemas.SENSOR_COLUMNS, "unit"],
+    )
 
 
 def _output_options(parser: ArgumentParser) -> None:
@@ -211,12 +240,18 @@ def _output_options(parser: ArgumentParser) -> None:
 
 
 def _rule_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--rules", help="Parquet table of threshold rules; default: standard ranges")
+    parser.add_argument(
+        "--rules", help="Parquet table of threshold rules; default: standard ranges"
+    )
 
 
 def _alert_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--quarantine", help="folder for invalid messages; default: OUTPUT-quarantine")
-    parser.add_argument("--from-latest", action="store_true", help="skip the backlog at the first start")
+    parser.add_argument(
+        "--quarantine", help="folder for invalid messages; default: OUTPUT-quarantine"
+    )
+    parser.add_argument(
+        "--from-latest", action="store_true", help="skip the backlog at the first start"
+    )
     parser.add_argument("--echo", action="store_true", help="also print every alert")
 
 
@@ -227,7 +262,9 @@ def _stats_job(given: Namespace, checkpoint: str) -> StreamJob:
     else:
         table = MergeStatsTable(given.table, grain.schema, grain.row_key, given.format)
     topic = open_topic(given.source, given.batch_limit)
-    return _STATS_JOBS[given.late_data](topic=topic, table=table, checkpoint=checkpoint, grain=grain)
+    return _STATS_JOBS[given.late_data](
+        topic=topic, table=table, checkpoint=checkpoint, grain=grain
+    )
 
 
 def _alert_job(given: Namespace, checkpoint: str) -> AlertJob:
@@ -241,7 +278,9 @@ def _alert_job(given: Namespace, checkpoint: str) -> AlertJob:
         "echo": given.echo,
     }
     if given.roll:
-        return RollingAlertJob(alerts=alert_log(f"{checkpoint}/open-alerts"), files=files, **options)
+        return RollingAlertJob(
+            alerts=alert_log(f"{checkpoint}/open-alerts"), files=files, **options
+        )
     return AlertJob(alerts=files, **options)
 
 

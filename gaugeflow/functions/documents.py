@@ -12,7 +12,7 @@ KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add the struct ``name``: null unless ``text`` is one complete JSON object that fits ``fields``.
+    """Add the struct ``name``: null unless ``text`` is one whole JSON object of ``fields``.
 
     ``from_json`` stops reading at the end of the first value, so it would accept trailing junk.
     Here the text is parsed inside a frame whose end is only reached if there is none.

@@ -31,7 +31,9 @@ def learn_baselines(readings: DataFrame, min_values: int = 10) -> DataFrame:
 def with_z_score(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """The readings that have a baseline, with it and their ``z_score``."""
     z_score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_stddev"))
-    return _with_slot(readings).join(baselines, ["sensor_id", "slot"]).withColumn("z_score", z_score)
+    return _with_slot(readings).join(baselines, ["sensor_id", "slot"]).withColumn(
+        "z_score", z_score
+    )
 
 
 def _with_slot(readings: DataFrame) -> DataFrame:

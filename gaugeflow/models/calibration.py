@@ -33,14 +33,20 @@ def sensor_biases(readings: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     A group that fits into a task is solved there. Larger ones take one Spark job per step.
     """
     small, large = split_by_size(hourly_medians(readings, _SENSOR), _GROUP)
-    biases = small.groupBy(*_GROUP).applyInArrow(lambda cells: _solve_in_task(cells, tolerance), _RESULT)
+    biases = small.groupBy(*_GROUP).applyInArrow(
+        lambda cells: _solve_in_task(cells, tolerance), _RESULT
+    )
     return biases if large is None else biases.unionByName(_solve_in_steps(large, tolerance))
 
 
 def _solve_in_task(cells: pa.Table, tolerance: float) -> pa.Table:
     codes = cells["sensor_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    _, first_cell, sensor, hours = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-    _, hour, sensors = np.unique(cells["window_start"].to_numpy(), return_inverse=True, return_counts=True)
+    _, first_cell, sensor, hours = np.unique(
+        codes, return_index=True, return_inverse=True, return_counts=True
+    )
+    _, hour, sensors = np.unique(
+        cells["window_start"].to_numpy(), return_inverse=True, return_counts=True
+    )
 
     def off_level(per_cell: np.ndarray) -> np.ndarray:
         return np.bincount(sensor, per_cell - (np.bincount(hour, per_cell) / sensors)[hour])
@@ -53,7 +59,9 @@ def _solve_in_task(cells: pa.Table, tolerance: float) -> pa.Table:
         direction = residual / (hours + 1) + progress / last_progress * direction
         response = direction + off_level(direction[sensor])
         step = progress / (direction @ response)
-        bias, residual, last_progress = bias + step * direction, residual - step * response, progress
+        bias, residual, last_progress = (
+            bias + step * direction, residual - step * response, progress
+        )
     solved = cells.select(_SENSOR).take(first_cell)
     solved = solved.append_column("hours", pa.array(hours)).append_column("bias", pa.array(bias))
     return solved if len(hours) > 1 else solved.slice(0, 0)
@@ -63,13 +71,19 @@ def _solve_in_steps(cells: DataFrame, tolerance: float) -> DataFrame:
     """Solve all groups as one block-diagonal system, whose vectors have a row per sensor."""
     bias, residual, direction, response = map(F.col, ("bias", "residual", "direction", "response"))
     scaled = residual / (F.col("hours") + 1)
-    shared = cells.groupBy(*_GROUP).agg((F.min("sensor_id") < F.max("sensor_id")).alias("is_shared"))
+    shared = cells.groupBy(*_GROUP).agg(
+        (F.min("sensor_id") < F.max("sensor_id")).alias("is_shared")
+    )
     start = _off_level(cells, "value").join(shared.where("is_shared"), _GROUP, "left_semi")
     zeros = {"bias": F.lit(0.0), "direction": F.lit(0.0)}
-    state = materialize(start.withColumnRenamed("off_level", "residual").withColumns(zeros), "biases")
+    state = materialize(
+        start.withColumnRenamed("off_level", "residual").withColumns(zeros), "biases"
+    )
     last_progress = 1.0
     while True:
-        length, progress = state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
+        length, progress = (
+            state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
+        )
         if length is None or not length > tolerance:
             return state.select(*_SENSOR, "hours", "bias")
         state = state.withColumn("direction", scaled + progress / last_progress * direction)
@@ -78,7 +92,9 @@ def _solve_in_steps(cells: DataFrame, tolerance: float) -> DataFrame:
         state = state.withColumn("response", direction + F.col("off_level")).drop("off_level")
         state = materialize(state, "biases")
         step = progress / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns({"bias": bias + step * direction, "residual": residual - step * response})
+        state = state.withColumns(
+            {"bias": bias + step * direction, "residual": residual - step * response}
+        )
         last_progress = progress
 
 

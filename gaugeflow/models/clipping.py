@@ -61,7 +61,9 @@ def _clip_in_task(histogram: pa.Table, deviations: float) -> pa.Table:
 def _clip_in_passes(histograms: DataFrame, deviations: float) -> DataFrame:
     """Clip all sensors side by side. What a sensor has kept is always one interval of values."""
     value = F.col("value")
-    ranges = _describe(histograms).withColumns({"rounds": F.lit(0), "dropped": F.lit(0).cast("bigint")})
+    ranges = _describe(histograms).withColumns(
+        {"rounds": F.lit(0), "dropped": F.lit(0).cast("bigint")}
+    )
     while True:
         ranges = materialize(ranges.select(*_RANGE.names), "ranges")
         mean, reach = F.col("mean_value"), deviations * F.col("stddev_value")

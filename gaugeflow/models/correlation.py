@@ -20,7 +20,9 @@ from gaugeflow.skewsafe.tiles import map_tiles
 _PAIR = "location STRING, sensor_a STRING, sensor_b STRING, common_hours BIGINT, correlation DOUBLE"
 
 
-def pairwise_correlation(readings: DataFrame, min_hours: int = 24, min_span: float = 1e-9) -> DataFrame:
+def pairwise_correlation(
+    readings: DataFrame, min_hours: int = 24, min_span: float = 1e-9
+) -> DataFrame:
     """The Pearson correlation of hourly means, for sensors that share a location and ``min_hours``.
 
     It is null if either sensor's means span less than ``min_span`` in the shared hours.
@@ -43,7 +45,9 @@ def pairwise_correlation(readings: DataFrame, min_hours: int = 24, min_span: flo
     return map_tiles(sensors, ["location"], "sensor_id", compare, _PAIR)
 
 
-def redundant_groups(readings: DataFrame, min_hours: int = 24, min_correlation: float = 0.8) -> DataFrame:
+def redundant_groups(
+    readings: DataFrame, min_hours: int = 24, min_correlation: float = 0.8
+) -> DataFrame:
     """Groups of like sensors at one location that chains of close correlation connect.
 
     A tile does not emit its links. It emits each sensor once, with its number of links there and
@@ -54,14 +58,20 @@ def redundant_groups(readings: DataFrame, min_hours: int = 24, min_correlation:
         a, b, _, correlation = _correlate(left, right, min_hours, min_span=0.0)
         is_link = correlation >= min_correlation
         ends = [left["node"].to_numpy()[a[is_link]], right["node"].to_numpy()[b[is_link]]]
-        nodes, index, links = np.unique(np.concatenate(ends), return_inverse=True, return_counts=True)
+        nodes, index, links = np.unique(
+            np.concatenate(ends), return_inverse=True, return_counts=True
+        )
         root = least_connected(len(nodes), *np.split(index, 2))
         return pa.table({"node": nodes, "root": nodes[root], "links": links})
 
     sensor = ["location", "sensor_type", "sensor_id"]
     series = _one_row_each(hourly_medians(readings, sensor), sensor)
-    sensors = materialize(series.withColumn("node", F.monotonically_increasing_id()), "hourly-series")
-    linked = map_tiles(sensors, sensor[:2], "sensor_id", compare, "node BIGINT, root BIGINT, links BIGINT")
+    sensors = materialize(
+        series.withColumn("node", F.monotonically_increasing_id()), "hourly-series"
+    )
+    linked = map_tiles(
+        sensors, sensor[:2], "sensor_id", compare, "node BIGINT, root BIGINT, links BIGINT"
+    )
     linked = materialize(linked, "links")
     members = (
         sensors.select(*sensor, "node")
@@ -79,10 +89,14 @@ def redundant_groups(readings: DataFrame, min_hours: int = 24, min_correlation:
 def _one_row_each(hourly: DataFrame, sensor: Sequence[str]) -> DataFrame:
     """Each sensor's ``hours`` and ``values`` as arrays, with one entry per hour of the calendar."""
     points = F.collect_list(F.struct(F.unix_seconds("window_start").alias("hour"), "value"))
-    return hourly.groupBy(*sensor).agg(points["hour"].alias("hours"), points["value"].alias("values"))
+    return hourly.groupBy(*sensor).agg(
+        points["hour"].alias("hours"), points["value"].alias("values")
+    )
 
 
-def _correlate(left: pa.Table, right: pa.Table, min_hours: int, min_span: float) -> tuple[np.ndarray, ...]:
+def _correlate(
+    left: pa.Table, right: pa.Table, min_hours: int, min_span: float
+) -> tuple[np.ndarray, ...]:
     """Row numbers, shared hours and correlation (NaN if flat) of the pairs with enough hours."""
     x, y = _aligned(left, right)
     has_x, has_y = (np.isfinite(side).astype(float) for side in (x, y))
@@ -95,7 +109,9 @@ def _correlate(left: pa.Table, right: pa.Table, min_hours: int, min_span: float)
     raw_x, raw_y = (dx**2 @ has_y.T)[a, b], (has_x @ (dy**2).T)[a, b]
     squares_x, squares_y = raw_x - sum_x**2 / n, raw_y - sum_y**2 / n
     # Where the shared hours are nearly flat, the differences above cancel and are redone with care.
-    is_sound = (squares_x > 1e-4 * raw_x + n * min_span**2) & (squares_y > 1e-4 * raw_y + n * min_span**2)
+    is_sound = (squares_x > 1e-4 * raw_x + n * min_span**2) & (
+        squares_y > 1e-4 * raw_y + n * min_span**2
+    )
     scale = np.sqrt(np.where(is_sound, squares_x * squares_y, np.nan))
     correlation = ((dx @ dy.T)[a, b] - sum_x * sum_y / n) / scale
     for row in np.unique(a[~is_sound]):
@@ -112,7 +128,9 @@ def _aligned(*blocks: pa.Table) -> list[np.ndarray]:
     for block, own_hours in zip(blocks, hours, strict=True):
         matrix = np.full((block.num_rows, len(calendar)), np.nan)
         rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["hours"]).to_numpy())
-        matrix[rows, np.searchsorted(calendar, own_hours)] = pc.list_flatten(block["values"]).to_numpy()
+        matrix[rows, np.searchsorted(calendar, own_hours)] = (
+            pc.list_flatten(block["values"]).to_numpy()
+        )
         matrices.append(matrix)
     return matrices
 

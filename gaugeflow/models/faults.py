@@ -56,13 +56,17 @@ def train(examples: DataFrame, seed: int = 1) -> PipelineModel:
     labelled = examples.withColumn("label", F.col("faulty").cast("double")).dropna(subset="label")
     count = labelled.count()
     if count == 0:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS fault_score FROM __THIS__")])
+        return PipelineModel(
+            [SQLTransformer(statement="SELECT *, 0.5D AS fault_score FROM __THIS__")]
+        )
     forest = RandomForestRegressor(
         predictionCol="fault_score", numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=seed
     )
     # Bagging draws per partition, so the layout must depend on the training examples alone.
     layout = labelled.repartition(count // _EXAMPLES_PER_TASK + 1, "inspection_id")
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest])
+    pipeline = Pipeline(
+        stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]
+    )
     return pipeline.fit(layout.sortWithinPartitions("inspection_id").fillna(FEATURES))
 
 

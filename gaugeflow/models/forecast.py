@@ -11,7 +11,9 @@ from gaugeflow.operators.readings import hourly_means
 _HOURS = DAY // HOUR
 
 
-def forecast_day(readings: DataFrame, start: datetime, min_hours: int = 48, reach: int = 2) -> DataFrame:
+def forecast_day(
+    readings: DataFrame, start: datetime, min_hours: int = 48, reach: int = 2
+) -> DataFrame:
     """Forecast the 24 hours from ``start`` for each sensor with ``min_hours`` of history before it.
 
     An hour's ``forecast`` is the median of the earlier means within ``reach`` hours of its time of

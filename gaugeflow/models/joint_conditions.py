@@ -10,12 +10,14 @@ from gaugeflow.operators.readings import hourly_medians
 UNUSUAL_DISTANCE_SQ = 11.345
 
 
-def score_conditions(readings: DataFrame, min_hours: int = 48, min_determinant: float = 1e-6) -> DataFrame:
+def score_conditions(
+    readings: DataFrame, min_hours: int = 48, min_determinant: float = 1e-6
+) -> DataFrame:
     """The squared Mahalanobis distance of each hour's three medians from its location's norm.
 
     The windows run over one row per location and hour, however many sensors a location has.
     """
-    climate = readings.where(F.col("sensor_type").isin(*CLIMATE_TYPES))
+    climate = readings.where(F.col("sensor_type").isin(*CLIMATE_TYPES) & F.isnotnull("sensor_id"))
     hours = (
         hourly_medians(climate, ["location", "sensor_type"])
         .groupBy("location", "window_start")
@@ -45,6 +47,8 @@ def score_conditions(readings: DataFrame, min_hours: int = 48, min_determinant:
         hours.withColumns(fit)
         .withColumns(correlations)
         .where((F.col("hours") >= min_hours) & (determinant > min_determinant))
-        .select("location", "window_start", *CLIMATE_TYPES, (form / determinant).alias("distance_sq"))
+        .select(
+            "location", "window_start", *CLIMATE_TYPES, (form / determinant).alias("distance_sq")
+        )
         .withColumn("unusual", F.col("distance_sq") > UNUSUAL_DISTANCE_SQ)
     )

@@ -27,7 +27,10 @@ def daily_profiles(readings: DataFrame, slot: timedelta = 3 * HOUR) -> DataFrame
             F.sum("readings").alias("readings"),
             F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("levels"),
         )
-        .where((F.array_size("levels") == DAY // slot) & (F.array_min("levels") < F.array_max("levels")))
+        .where(
+            (F.array_size("levels") == DAY // slot)
+            & (F.array_min("levels") < F.array_max("levels"))
+        )
     )
     # Summed in the order of the slots, so that a rerun gives the very same numbers.
     levels = [F.get("levels", n) for n in range(DAY // slot)]

@@ -69,7 +69,9 @@ def daily_time_in_range(readings: DataFrame, rules: DataFrame, hold: timedelta =
     )
     days = F.sequence(F.unix_date(utc_date("event_time")), F.unix_date(utc_date("until")))
     midnight = F.timestamp_seconds(F.col("day").cast("bigint") * int(DAY.total_seconds()))
-    held = micros_between(F.greatest("event_time", midnight), F.least("until", shift_time(midnight, DAY)))
+    held = micros_between(
+        F.greatest("event_time", midnight), F.least("until", shift_time(midnight, DAY))
+    )
     per_state = {
         f"{state.lower()}_us": F.sum(F.when(F.col("state") == state, F.col("held")).otherwise(0))
         for state in (LOW, NORMAL, HIGH)

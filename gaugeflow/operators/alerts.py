@@ -68,7 +68,9 @@ def range_state() -> Column:
 def judge_readings(readings: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``alert_type`` and ``threshold``, the crossed bound; both null unless out of range."""
     alert_type = F.col("alert_type")
-    bound = F.when(alert_type == LOW, F.col("normal_min")).when(alert_type == HIGH, F.col("normal_max"))
+    bound = F.when(alert_type == LOW, F.col("normal_min")).when(
+        alert_type == HIGH, F.col("normal_max")
+    )
     state = range_state()
     return (
         with_rules(readings, rules, how)
@@ -120,5 +122,7 @@ def alert_json() -> Column:
 def describe_alerts(alerts: DataFrame) -> DataFrame:
     """Add ``message``, the alert as one line of text; nulls print as ``null``."""
     value, threshold = two_decimals(F.col("value")), two_decimals(F.col("threshold"))
-    line = F.format_string(_ALERT_LINE, "alert_type", "sensor_id", value, "unit", threshold, "location")
+    line = F.format_string(
+        _ALERT_LINE, "alert_type", "sensor_id", value, "unit", threshold, "location"
+    )
     return alerts.withColumn("message", line)

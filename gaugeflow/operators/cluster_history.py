@@ -66,7 +66,9 @@ def worker_periods(snapshots: DataFrame) -> DataFrame:
     counted = sightings.with_rank(name="sighting")
     absences = (F.col("rank") - F.col("sighting")).alias("absences")
     validity = {"valid_from": (at_start, "captured_at"), "valid_to": (at_end, "next_at")}
-    periods = counted.runs(F.struct("state", absences), {"first_snapshot_id": (at_start, "snapshot_id"), **validity})
+    periods = counted.runs(
+        F.struct("state", absences), {"first_snapshot_id": (at_start, "snapshot_id"), **validity}
+    )
     return periods.select(
         "cluster_id",
         "worker_id",

@@ -25,9 +25,13 @@ def rollup(readings: DataFrame, rules: DataFrame) -> DataFrame:
     ``level`` is ``location_day``, ``location``, ``day`` or ``total``. All levels are derived from
     one histogram of the values.
     """
-    used = measured(readings, *SENSOR_COLUMNS, "event_time").withColumn("day", utc_date("event_time"))
+    used = measured(readings, *SENSOR_COLUMNS, "event_time").withColumn(
+        "day", utc_date("event_time")
+    )
     finest = once_each(used, *_CELL, "value").groupBy(*_CELL, "value").count()
-    histogram = materialize(_levels(finest, "value").agg(F.sum("count").alias("count")), "histogram")
+    histogram = materialize(
+        _levels(finest, "value").agg(F.sum("count").alias("count")), "histogram"
+    )
     ranked = Series.of(histogram, _CELL, ["value"]).with_rank("count").rows
     count, value = F.col("count"), F.col("value")
     figures = (
@@ -68,7 +72,9 @@ def latest_nearby(
 
     Both types are laid along one time line per location, so no pairs are formed.
     """
-    both = measured(readings, "location", "event_time").where(F.col("sensor_type").isin(subject, context))
+    both = measured(readings, "location", "event_time").where(
+        F.col("sensor_type").isin(subject, context)
+    )
     used = both.withColumn("is_subject", F.col("sensor_type") == subject)
     order = ("event_time", "is_subject", "reading_id")
     line = Series.of_distinct(used.select("location", *order, "value"), ["location"], order)

@@ -19,7 +19,9 @@ def group_into_incidents(
     alerts: DataFrame, sensor_gap: timedelta = HOUR, location_gap: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """One row per incident, named by its least ``reading_id``. Null and empty text link nothing."""
-    linkable = alerts.withColumns({key: F.nullif(key, F.lit("")) for key in ("sensor_id", "location")})
+    linkable = alerts.withColumns(
+        {key: F.nullif(key, F.lit("")) for key in ("sensor_id", "location")}
+    )
     unlinked = F.when(F.coalesce("sensor_id", "location").isNull(), F.col("reading_id"))
     cells = slot_spans(
         linkable.withColumn("unlinked", unlinked),

@@ -38,7 +38,9 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     return timed.select(*messages.columns, computed_once(*PAYLOAD_FIELDS, "event_time"))
 
 
-def validate_readings(messages: DataFrame, fail_on_invalid: bool = False, timed: bool = False) -> DataFrame:
+def validate_readings(
+    messages: DataFrame, fail_on_invalid: bool = False, timed: bool = False
+) -> DataFrame:
     """Add the six payload fields to valid messages and a ``reject_reason`` to the others.
 
     A valid payload is a JSON object with all six fields and a finite value, quoted or not. With
@@ -100,7 +102,9 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         iso_text("event_time", zone="+00:00").alias("timestamp"),
     )
     key = F.nullif("sensor_id", F.lit(""))
-    return readings.select(key.cast("binary").alias("msg_key"), payload.cast("binary").alias("payload"))
+    return readings.select(
+        key.cast("binary").alias("msg_key"), payload.cast("binary").alias("payload")
+    )
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:

@@ -60,7 +60,9 @@ def medians(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     used = measured(readings, *keys).select(*keys, "value", "reading_id")
     ranked = Series.of_distinct(used, keys, ["value", "reading_id"]).with_rank().rows
-    return ranked.where(holds_percentile(50)).select(*keys, "value", F.col("total").alias("readings"))
+    return ranked.where(holds_percentile(50)).select(
+        *keys, "value", F.col("total").alias("readings")
+    )
 
 
 def hourly_medians(readings: DataFrame, keys: Sequence[str]) -> DataFrame:

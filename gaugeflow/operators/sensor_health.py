@@ -15,7 +15,11 @@ from gaugeflow.skewsafe.series import Series, at_end, at_start
 # Earlier times come from clocks that were reset.
 EARLIEST_PLAUSIBLE = datetime(2000, 1, 1, tzinfo=UTC)
 
-_REPORTED = {"sensor_type": "reported_type", "location": "reported_location", "unit": "reported_unit"}
+_REPORTED = {
+    "sensor_type": "reported_type",
+    "location": "reported_location",
+    "unit": "reported_unit",
+}
 
 
 def audit_registry(readings: DataFrame, registry: DataFrame) -> DataFrame:
@@ -77,8 +81,12 @@ def stuck_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:
         "stuck_from": (at_start, "event_time"),
         "stuck_to": (at_end, "event_time"),
     }
-    runs = sensor_series(readings).runs(F.col("value"), extent, keep=F.col("length") >= min_readings)
-    return runs.select("sensor_id", *extent, F.col("label").alias("value"), F.col("length").alias("readings"))
+    runs = sensor_series(readings).runs(
+        F.col("value"), extent, keep=F.col("length") >= min_readings
+    )
+    return runs.select(
+        "sensor_id", *extent, F.col("label").alias("value"), F.col("length").alias("readings")
+    )
 
 
 def linear_trends(readings: DataFrame, min_readings: int = 10) -> DataFrame:

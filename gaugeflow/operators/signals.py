@@ -49,7 +49,9 @@ def resample(
         measured(readings, "sensor_id", "event_time")
         .groupBy("sensor_id", F.unix_micros(floor_time("event_time", step)).alias("slot"))
         .agg(earliest.alias("after"), latest.alias("latest"))
-        .withColumns({"before": F.lag("latest").over(along), "slot_before": F.lag("slot").over(along)})
+        .withColumns(
+            {"before": F.lag("latest").over(along), "slot_before": F.lag("slot").over(along)}
+        )
     )
     width = micros_between("before.event_time", "after.event_time")
     grid = F.when(

@@ -23,13 +23,15 @@ def value_percentiles(
         once_each(used, "sensor_type", "day", "value")
         .groupingSets([("sensor_type", "day"), ("sensor_type",)], "sensor_type", "day")
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-        .withColumns({f"p{percent:02}": F.get("estimates", n) for n, percent in enumerate(percents)})
+        .withColumns(
+            {f"p{percent:02}": F.get("estimates", n) for n, percent in enumerate(percents)}
+        )
         .drop("estimates")
     )
 
 
 def hourly_sender_sketches(messages: DataFrame) -> DataFrame:
-    """Per UTC ``hour`` of arrival, the keyed ``messages`` and a HyperLogLog ``sketch`` of the keys."""
+    """Per ``hour`` of arrival, the keyed ``messages`` and a HyperLogLog ``sketch`` of the keys."""
     # Hashed first, because the sketch would pass over an empty key.
     sketch = F.hll_sketch_agg(F.xxhash64("msg_key"), _REGISTER_BITS)
     return (
@@ -41,7 +43,11 @@ def hourly_sender_sketches(messages: DataFrame) -> DataFrame:
 
 def active_senders(sketches: DataFrame) -> DataFrame:
     """The distinct senders per hour, per day and overall, from ``hourly_sender_sketches`` alone."""
-    starts = {"hour": F.col("hour"), "day": floor_time("hour", DAY), "total": F.lit(None).cast("timestamp")}
+    starts = {
+        "hour": F.col("hour"),
+        "day": floor_time("hour", DAY),
+        "total": F.lit(None).cast("timestamp"),
+    }
     periods = [
         F.struct(F.lit(level).alias("level"), start.alias("period_start"))
         for level, start in starts.items()

@@ -59,7 +59,9 @@ class Grain:
 HOURLY = Grain()
 
 
-def window_stats(readings: DataFrame, grain: Grain = HOURLY, now: Column | None = None) -> DataFrame:
+def window_stats(
+    readings: DataFrame, grain: Grain = HOURLY, now: Column | None = None
+) -> DataFrame:
     """Mean, extremes, sample deviation and count of the readings in each window of ``grain``.
 
     Null values count as readings but enter no other figure. Readings without a time are left out.
@@ -164,7 +166,9 @@ def newest_first(stats: DataFrame, sensor_type: str) -> DataFrame:
 
 def latest_windows(stats: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` newest rows; ties go by the sensor columns, then to the later write."""
-    return stats.orderBy(F.desc("window_start"), *SENSOR_COLUMNS, F.desc("processed_at")).limit(limit)
+    return stats.orderBy(F.desc("window_start"), *SENSOR_COLUMNS, F.desc("processed_at")).limit(
+        limit
+    )
 
 
 def _deviation() -> Column:

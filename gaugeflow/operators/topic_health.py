@@ -69,7 +69,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
 
 
 def lateness(messages: DataFrame) -> DataFrame:
-    """How late, and how often out of order, each sensor's messages arrive; percentiles are exact."""
+    """How late, and how often out of order, each sensor's messages arrive, all exactly."""
     timed = decode_readings(messages).select("sensor_id", "broker_time", "event_time", *MESSAGE_ID)
     arrivals = materialize(timed.dropna(), "arrivals")
     lags = arrivals.withColumn("lag", micros_between("event_time", "broker_time"))

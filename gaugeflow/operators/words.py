@@ -26,7 +26,9 @@ def most_frequent(counts: DataFrame, limit: int = 20) -> DataFrame:
 def totals(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """One row with the lines of ``texts`` and the words and distinct words of their ``counts``."""
     without_feeds = F.replace("text", F.lit("\n"), F.lit(""))
-    lines = texts.select((F.octet_length("text") - F.octet_length(without_feeds) + 1).alias("lines"))
+    lines = texts.select(
+        (F.octet_length("text") - F.octet_length(without_feeds) + 1).alias("lines")
+    )
     return lines.unionByName(counts.select("count"), allowMissingColumns=True).agg(
         F.coalesce(F.sum("lines"), F.lit(0)).alias("total_lines"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("total_words"),

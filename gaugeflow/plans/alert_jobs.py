@@ -69,11 +69,16 @@ def anomaly_alerts_tail(
         running.stop()
     replay.deliver_rest()
     job.run(spark)
-    return log.read(spark).select(*MESSAGE_ID, "sensor_id", "value", "timestamp", "alert_type", "threshold")
+    return log.read(spark).select(
+        *MESSAGE_ID, "sensor_id", "value", "timestamp", "alert_type", "threshold"
+    )
 
 
 def stream_rule_update(
-    spark: SparkSession, folder: str, sensor_type: str = "vibration", added_at: datetime = RULE_ADDED_AT
+    spark: SparkSession,
+    folder: str,
+    sensor_type: str = "vibration",
+    added_at: datetime = RULE_ADDED_AT,
 ) -> DataFrame:
     """The alerts of a job whose rule table gains the rule for ``sensor_type`` at ``added_at``."""
     data, work = Dataset(spark, folder), scratch_folder(spark, "rule-update")
@@ -88,7 +93,9 @@ def stream_rule_update(
     add_rules(data.rules().where(is_added), job.rules_path)
     replay.deliver_rest()
     job.run(spark)
-    return log.read(spark).select(*MESSAGE_ID, "sensor_id", "sensor_type", "value", "alert_type", "threshold")
+    return log.read(spark).select(
+        *MESSAGE_ID, "sensor_id", "sensor_type", "value", "alert_type", "threshold"
+    )
 
 
 def sensor_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +110,9 @@ def sensor_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     return (
         table.read(spark)
         .select("sensor_type", "reading_count")
-        .unionByName(files.read(spark).select("sensor_type", "alert_type"), allowMissingColumns=True)
+        .unionByName(
+            files.read(spark).select("sensor_type", "alert_type"), allowMissingColumns=True
+        )
         .groupBy("sensor_type")
         .agg(
             F.count("reading_count").alias("stats_rows"),
@@ -142,4 +151,7 @@ def _wiring(topic: Topic, rules_path: str, work: str) -> dict:
 
 
 def _alerts_by_direction() -> list[Column]:
-    return [F.count_if(F.col("alert_type") == kind).alias(f"{kind.lower()}_alerts") for kind in (LOW, HIGH)]
+    return [
+        F.count_if(F.col("alert_type") == kind).alias(f"{kind.lower()}_alerts")
+        for kind in (LOW, HIGH)
+    ]

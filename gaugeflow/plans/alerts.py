@@ -44,15 +44,21 @@ def alerts_json(spark: SparkSession, folder: str, clock: datetime = REPLAY_CLOCK
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every historical alert as one line of text."""
-    return alerts.describe_alerts(_measured_alerts(Dataset(spark, folder))).select("reading_id", "message")
+    return alerts.describe_alerts(_measured_alerts(Dataset(spark, folder))).select(
+        "reading_id", "message"
+    )
 
 
 def alert_daily_report(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Archive the historical alerts as JSON by event day, and report on the archive by day."""
-    files = AlertFiles(archive or scratch_folder(spark, "alert-archive"), "event_time", _ARCHIVE_FILE_BYTES)
+    files = AlertFiles(
+        archive or scratch_folder(spark, "alert-archive"), "event_time", _ARCHIVE_FILE_BYTES
+    )
     with cached(_measured_alerts(Dataset(spark, folder), "event_time")) as found:
         files.append(alerts.stamp_historical_alerts(found, F.lit(datetime.now(UTC))), batch_id=0)
-    return alert_reports.daily_summary(files.read(spark).withColumn("event_time", parse_instant(F.col("timestamp"))))
+    return alert_reports.daily_summary(
+        files.read(spark).withColumn("event_time", parse_instant(F.col("timestamp")))
+    )
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:

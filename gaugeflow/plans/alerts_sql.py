@@ -1,6 +1,12 @@
 """The queries of ``alerts`` in DuckDB's SQL."""
 
-from gaugeflow.plans.shared_sql import IN_TIME_ORDER, MESSAGE_ALERTS, READING_ALERTS, READINGS, two_decimals
+from gaugeflow.plans.shared_sql import (
+    IN_TIME_ORDER,
+    MESSAGE_ALERTS,
+    READING_ALERTS,
+    READINGS,
+    two_decimals,
+)
 
 _STATE = """
     CASE WHEN value < normal_min THEN 'LOW'

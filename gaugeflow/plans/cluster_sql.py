@@ -143,7 +143,8 @@ islands AS (
     FROM listed
 )
 SELECT cluster_id, id AS worker_id, arg_min(snapshot_id, poll) AS first_snapshot_id, state,
-       min(captured_at) AS valid_from, last(next_at ORDER BY poll) AS valid_to, count(*) AS snapshots
+       min(captured_at) AS valid_from, last(next_at ORDER BY poll) AS valid_to,
+       count(*) AS snapshots
 FROM islands
 GROUP BY cluster_id, id, state, island
 """

@@ -4,7 +4,9 @@ from gaugeflow.plans.shared_sql import READINGS, lower_median
 
 FLEET_ROLLUP = f"""
 WITH {READINGS},
-dated AS (SELECT *, event_time::DATE AS day FROM placed LEFT JOIN threshold_rules USING (sensor_type))
+dated AS (
+    SELECT *, event_time::DATE AS day FROM placed LEFT JOIN threshold_rules USING (sensor_type)
+)
 SELECT ['location_day', 'location', 'day', 'total'][grouping(location, day) + 1] AS level,
        sensor_type, location, day, count(*) AS readings, count(DISTINCT sensor_id) AS sensors,
        count(*) FILTER (value < normal_min OR value > normal_max) AS alerts,

@@ -18,7 +18,18 @@ from gaugeflow.plans import (
     words,
 )
 
-_MODULES = (stats_jobs, stats_tables, alert_jobs, alerts, messages, sensors, fleet, learning, cluster, words)
+_MODULES = (
+    stats_jobs,
+    stats_tables,
+    alert_jobs,
+    alerts,
+    messages,
+    sensors,
+    fleet,
+    learning,
+    cluster,
+    words,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

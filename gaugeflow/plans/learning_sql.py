@@ -17,7 +17,9 @@ trained AS (
     GROUP BY sensor_id
     HAVING count(*) >= 48
 ),
-ahead AS (SELECT *, TIMESTAMP '2025-03-08' + to_hours(unnest(range(24))) AS window_start FROM trained)
+ahead AS (
+    SELECT *, TIMESTAMP '2025-03-08' + to_hours(unnest(range(24))) AS window_start FROM trained
+)
 SELECT sensor_id, window_start, actual, baseline
 FROM ahead LEFT JOIN means USING (sensor_id, window_start)
 """

@@ -18,12 +18,14 @@ def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_messages(raw: DataFrame, output: str, fail_on_invalid: bool = False) -> DataFrame:
-    """Sort messages, in one pass, into the new folders ``output/verdict=valid`` and ``=quarantined``.
+    """Sort messages in one pass into the new folder ``output``, partitioned by ``verdict``.
 
     Quarantined messages keep their raw payload. Returns all that was written.
     """
     judged = messages.without_valid_payloads(messages.validate_readings(raw, fail_on_invalid))
-    stored = judged.withColumn("verdict", F.when(F.isnull("reject_reason"), "valid").otherwise("quarantined"))
+    stored = judged.withColumn(
+        "verdict", F.when(F.isnull("reject_reason"), "valid").otherwise("quarantined")
+    )
     stored.write.partitionBy("verdict").parquet(output)
     return raw.sparkSession.read.schema(stored.schema).parquet(output)
 
@@ -31,7 +33,9 @@ def sort_messages(raw: DataFrame, output: str, fail_on_invalid: bool = False) ->
 def validate_readings(spark: SparkSession, folder: str, fail_on_invalid: bool = False) -> DataFrame:
     """Every message as a valid reading, or with the reason for which it was quarantined."""
     raw, output = Dataset(spark, folder).messages(), scratch_folder(spark, "validated")
-    return sort_messages(raw, output, fail_on_invalid).select(*MESSAGE_ID, *PAYLOAD_FIELDS, "reject_reason")
+    return sort_messages(raw, output, fail_on_invalid).select(
+        *MESSAGE_ID, *PAYLOAD_FIELDS, "reject_reason"
+    )
 
 
 def encode_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,8 @@ ROLLING_SPIKES = f"""
 WITH {READINGS},
 baselines AS (
     SELECT reading_id, sensor_id, event_time, value,
-           avg(value) OVER recent AS baseline_mean, stddev_samp(value) OVER recent AS baseline_stddev
+           avg(value) OVER recent AS baseline_mean,
+           stddev_samp(value) OVER recent AS baseline_stddev
     FROM series
     WINDOW recent AS ({IN_TIME_ORDER} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER recent = 20 AND min(value) OVER recent < max(value) OVER recent
@@ -119,7 +120,8 @@ SELECT sensor_id, make_timestamp(t) AS grid_time, value, false AS interpolated
 FROM points
 WHERE t % 900000000 = 0
 UNION ALL
-SELECT sensor_id, make_timestamp(grid), value + (next_value - value) * (grid - t) / (next_t - t), true
+SELECT sensor_id, make_timestamp(grid),
+       value + (next_value - value) * (grid - t) / (next_t - t), true
 FROM inside
 """
 

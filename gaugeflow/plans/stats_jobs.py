@@ -46,7 +46,9 @@ def minutely_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
     """One-hour moving statistics of the valid messages, advancing every 15 minutes."""
-    stats = _drain_into_new_table(Dataset(spark, folder), MOVING_HOUR_PER_PLACE, decode=usable_readings)
+    stats = _drain_into_new_table(
+        Dataset(spark, folder), MOVING_HOUR_PER_PLACE, decode=usable_readings
+    )
     figures = ("reading_count", "avg_value", "min_value", "max_value")
     return stats.select("window_start", "window_end", *MOVING_HOUR_PER_PLACE.keys, *figures)
 
@@ -56,7 +58,9 @@ def stream_late_split(spark: SparkSession, folder: str) -> DataFrame:
     return drain_recorded(Dataset(spark, folder), LateSplitJob)
 
 
-def hourly_stats_resume(spark: SparkSession, folder: str, second_run_from: datetime = SECOND_RUN_FROM) -> DataFrame:
+def hourly_stats_resume(
+    spark: SparkSession, folder: str, second_run_from: datetime = SECOND_RUN_FROM
+) -> DataFrame:
     """A recovery drill: three runs on one checkpoint, and what each of them read and changed.
 
     The second run crashes after writing, before its progress is saved, and is restarted. The third
@@ -64,7 +68,11 @@ def hourly_stats_resume(spark: SparkSession, folder: str, second_run_from: datet
     """
     work = scratch_folder(spark, "recovery-drill")
     replay = Replay(Dataset(spark, folder).envelopes(), f"{work}/topic")
-    setup = {"topic": replay.topic, "table": StatsTable.scratch(spark), "checkpoint": f"{work}/progress"}
+    setup = {
+        "topic": replay.topic,
+        "table": StatsTable.scratch(spark),
+        "checkpoint": f"{work}/progress",
+    }
     job = AccumulatingStatsJob(**setup)
     ledger = _RunLedger(spark, job)
 
@@ -120,7 +128,9 @@ def replace_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
 def _drain_into_new_table(data: Dataset, grain: Grain, decode=decode_readings) -> DataFrame:
     table = StatsTable.scratch(data.spark, grain.schema, grain.row_key)
     checkpoint = scratch_folder(data.spark, "stats-progress")
-    job = AccumulatingStatsJob(topic=data.topic(), table=table, checkpoint=checkpoint, grain=grain, decode=decode)
+    job = AccumulatingStatsJob(
+        topic=data.topic(), table=table, checkpoint=checkpoint, grain=grain, decode=decode
+    )
     job.run(data.spark)
     return table.read(data.spark)
 
@@ -161,13 +171,24 @@ class _RunLedger:
                 F.sum(F.when(is_new, count)).alias("gained"),
                 F.bool_or(~is_new & F.isnotnull("pane_start")).alias("was_in_table"),
             )
-            .agg(F.max("last_batch"), F.sum("gained"), F.count(F.when(F.col("was_in_table"), F.col("gained"))))
+            .agg(
+                F.max("last_batch"),
+                F.sum("gained"),
+                F.count(F.when(F.col("was_in_table"), F.col("gained"))),
+            )
             .first()
         )
-        table_rows, readings = self._job.table.read(self._spark).agg(F.count("*"), F.sum(count)).first()
-        self._runs.append((len(self._runs) + 1, input_rows or 0, table_rows, readings or 0, updated_rows))
+        table_rows, readings = (
+            self._job.table.read(self._spark).agg(F.count("*"), F.sum(count)).first()
+        )
+        self._runs.append(
+            (len(self._runs) + 1, input_rows or 0, table_rows, readings or 0, updated_rows)
+        )
         self._last_batch = self._last_batch if last_batch is None else last_batch
 
     def runs(self) -> DataFrame:
-        schema = "run_no INT, input_rows BIGINT, table_rows BIGINT, total_readings BIGINT, updated_rows BIGINT"
+        schema = (
+            "run_no INT, input_rows BIGINT, table_rows BIGINT, total_readings BIGINT, "
+            "updated_rows BIGINT"
+        )
         return self._spark.createDataFrame(self._runs, schema)

@@ -46,7 +46,7 @@ def stats_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_merge_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run: what one plain ``MERGE`` of the newest loaded rows would make of the stored ones."""
+    """A dry run: the stored rows after one plain ``MERGE`` of each key's newest loaded row."""
     data = Dataset(spark, folder)
     newest = latest_per_key(data.stats_batches(), schemas.STATS_KEY, by="batch_id")
     return merge_rows(data.stored_stats(), newest.drop("batch_id", "unit"), schemas.STATS_KEY)
@@ -54,14 +54,18 @@ def stats_merge_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 def stats_append_evolve(spark: SparkSession, folder: str) -> DataFrame:
     """A log to which each load has been appended in turn; later loads bring the column ``unit``."""
-    log = BatchLog(scratch_folder(spark, "stats-log"), f"{schemas.STATS}, unit STRING", "window_start")
+    log = BatchLog(
+        scratch_folder(spark, "stats-log"), f"{schemas.STATS}, unit STRING", "window_start"
+    )
     for batch_id, load in _deliveries(Dataset(spark, folder).stats_batches()):
         log.append_as_delivered(load, batch_id)
     columns = schemas.column_names(schemas.STATS_BATCH)
     return log.read_evolved(spark).select(*columns, utc_date("window_start").alias("window_date"))
 
 
-def stats_table_compaction(spark: SparkSession, folder: str, keep_from: datetime = KEEP_FROM) -> DataFrame:
+def stats_table_compaction(
+    spark: SparkSession, folder: str, keep_from: datetime = KEEP_FROM
+) -> DataFrame:
     """A copy of the stored statistics without expired hours and repeated keys."""
     table = StatsTable.scratch(spark)
     table.append(Dataset(spark, folder).stored_stats())

@@ -8,7 +8,9 @@ from gaugeflow.sources import console, text_files
 from gaugeflow.sources.dataset import Dataset
 
 
-def count_words_in_files(spark: SparkSession, source: str, output: str | None = None, top: int = 20) -> DataFrame:
+def count_words_in_files(
+    spark: SparkSession, source: str, output: str | None = None, top: int = 20
+) -> DataFrame:
     """Save the word counts of the files at ``source``, print the ``top`` words and the totals."""
     output = output or scratch_folder(spark, "word-counts")
     lines = text_files.read_lines(spark, source)

@@ -33,14 +33,18 @@ def join_within(
     grid = _shards(left, cell, "_rows").join(_shards(right, cell, "_columns"), cell)
     return (
         _placed(left, grid, cell, own="_rows", across="_columns")
-        .join(_placed(right, grid, cell, own="_columns", across="_rows"), [*cell, "_rows", "_columns"])
+        .join(
+            _placed(right, grid, cell, own="_columns", across="_rows"), [*cell, "_rows", "_columns"]
+        )
         .where(F.abs(micros_between(left_time, right_time)) <= micros(reach))
         .drop("_period", "_rows", "_columns")
     )
 
 
 def _shards(side: DataFrame, cell: Sequence[str], name: str) -> DataFrame:
-    return side.groupBy(*cell).agg(F.ceil(F.count("*") / SHARD_ROWS.of(side.sparkSession)).alias(name))
+    return side.groupBy(*cell).agg(
+        F.ceil(F.count("*") / SHARD_ROWS.of(side.sparkSession)).alias(name)
+    )
 
 
 def _placed(side: DataFrame, grid: DataFrame, cell: list[str], own: str, across: str) -> DataFrame:

@@ -13,9 +13,9 @@ from gaugeflow.runtime import IN_TASK_ROWS, materialize
 
 
 def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
-    """The ``component`` of each ``node`` that ``edges`` (whole numbers ``a``, ``b``) link to another.
+    """The ``component`` of each ``node`` that ``edges`` link to another.
 
-    A component is named after one of its nodes.
+    An edge is two whole numbers, ``a`` and ``b``. A component is named after one of its nodes.
     """
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
 
 
 def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to ``size - 1``, the least node that the edges ``a``-``b`` connect each to."""
+    """For each of ``size`` nodes, the least node that the edges ``a``-``b`` connect it to."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -65,7 +65,8 @@ def _entry_states(hot_rows: DataFrame, series: Series, value: str, weight: float
     opens_key = F.row_number().over(along) == 1
     maps = segments.withColumns(
         {
-            "_inflow": F.col("_inflow") + F.when(opens_key, F.col("_decay") * F.col("_first")).otherwise(0),
+            "_inflow": F.col("_inflow")
+            + F.when(opens_key, F.col("_decay") * F.col("_first")).otherwise(0),
             "_decay": F.when(opens_key, 0.0).otherwise(F.col("_decay")),
             "_least": F.min("_least").over(along),
             "_greatest": F.max("_greatest").over(along),

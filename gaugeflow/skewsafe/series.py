@@ -71,7 +71,9 @@ class Series:
         return replace(series, _rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
     @classmethod
-    def _cut(cls, rows: DataFrame, cuts: pa.Table | None, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def _cut(
+        cls, rows: DataFrame, cuts: pa.Table | None, keys: Sequence[str], order: Sequence[str]
+    ) -> "Series":
         if cuts is not None:
             rows = _assign_segments(rows, cuts.select([*keys, "_cuts"]), keys, order)
         return cls(rows, tuple(keys), tuple(order), has_hot_keys=cuts is not None)
@@ -145,7 +147,9 @@ class Series:
             number = F.shiftleft(F.col(_SEGMENT).cast("bigint"), 32) + number
         starts = ~label.eqNullSafe(F.lag(label).over(window))
         pieces = (
-            self._rows.withColumns({"label": label, "_starts": starts, "_at_cut": at_cut, _PLACE: number})
+            self._rows.withColumns(
+                {"label": label, "_starts": starts, "_at_cut": at_cut, _PLACE: number}
+            )
             .withColumn("_piece", F.count_if("_starts").over(_up_to_here(window)))
             .groupBy(*self._groups, "_piece", "label")
             .agg(
@@ -172,7 +176,9 @@ class Series:
         shifted = {name: neighbour(value).over(window) for name, value in columns.items()}
         return self._with_overlap(shifted, 1, direction)
 
-    def _with_overlap(self, columns: dict[str, Column], reach: int, direction: Callable) -> "Series":
+    def _with_overlap(
+        self, columns: dict[str, Column], reach: int, direction: Callable
+    ) -> "Series":
         """Compute window ``columns`` while each segment borrows the ``reach`` rows before it."""
         if not self.has_hot_keys:
             return replace(self, _rows=self._rows.withColumns(columns))

@@ -29,14 +29,20 @@ def throttle(events: DataFrame, keys: Sequence[str], period: timedelta) -> DataF
     phased = events.select(*keys, "at", "resumes", F.pmod("at", length).alias("phase"))
     series = Series.of(phased, keys, ["phase"])
     banded = series.numbered_segments("band")
-    stretches = banded.where(F.col("band") == 0).select(*keys, "resumes", F.array("at").alias("times"))
+    stretches = banded.where(F.col("band") == 0).select(
+        *keys, "resumes", F.array("at").alias("times")
+    )
     if series.has_hot_keys:
         bands = banded.where(F.col("band") > 0).groupBy(*keys, "band")
-        long_ones = bands.applyInArrow(lambda band: _stretches(band, keys, length), stretches.schema)
+        long_ones = bands.applyInArrow(
+            lambda band: _stretches(band, keys, length), stretches.schema
+        )
         stretches = stretches.unionByName(long_ones)
 
     def extend(passed: Column, stretch: Column) -> Column:
-        is_due = (F.array_size(passed) == 0) | (stretch[0] >= F.try_element_at(passed, F.lit(-1)) + length)
+        is_due = (F.array_size(passed) == 0) | (
+            stretch[0] >= F.try_element_at(passed, F.lit(-1)) + length
+        )
         return F.when(is_due, F.concat(passed, stretch)).otherwise(passed)
 
     in_order = F.sort_array(F.collect_list(F.struct(~F.col("resumes"), "times")))["times"]

@@ -38,11 +38,15 @@ def map_tiles(
         .with_rank()
         .rows.withColumn("_block", block)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), last_block)))
-        .withColumns({"_left": F.least("_block", "_other"), "_right": F.greatest("_block", "_other")})
+        .withColumns(
+            {"_left": F.least("_block", "_other"), "_right": F.greatest("_block", "_other")}
+        )
     )
 
     def compare_blocks(tile: pa.Table) -> pa.Table:
-        left, right = (tile.filter(pc.equal(tile["_block"], tile[side])) for side in ("_left", "_right"))
+        left, right = (
+            tile.filter(pc.equal(tile["_block"], tile[side])) for side in ("_left", "_right")
+        )
         return compare(left, right)
 
     return copies.groupBy(*keys, "_left", "_right").applyInArrow(compare_blocks, schema)

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.folders import Folder
 from gaugeflow.functions.documents import KEEP_NULL_FIELDS
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators.alerts import DOCUMENT_FIELDS, alert_document, alert_json
 from gaugeflow.sources.batch_log import no_rows
-from gaugeflow.folders import Folder
 from gaugeflow.sources.partitions import replacing_partitions
 
 MEBIBYTE = 1 << 20
@@ -43,7 +43,9 @@ class AlertFiles:
         """Write ``alerts``, which are read twice: to size the files and to fill them."""
         lines_per_file = self._lines_per_file(alerts)
         documents = alerts.select(
-            *alert_document(), utc_date(self.dated_by).alias("day"), F.lit(batch_id).alias("batch_id")
+            *alert_document(),
+            utc_date(self.dated_by).alias("day"),
+            F.lit(batch_id).alias("batch_id"),
         )
         writer = replacing_partitions(documents, "day", "batch_id")
         writer.options(maxRecordsPerFile=lines_per_file, **KEEP_NULL_FIELDS).json(self.path)

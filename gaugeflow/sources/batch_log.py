@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import DAY, utc_date
 from gaugeflow.schemas import column_names
-from gaugeflow.folders import Folder
 from gaugeflow.sources.partitions import arranged_by_partition, replacing_partitions
 
 
@@ -37,7 +37,9 @@ class BatchLog:
         if not self.dated_by:
             replacing_partitions(batch, "batch_id").parquet(self.path)
             return
-        with arranged_by_partition(batch.withColumn("day", utc_date(self.dated_by)), "day") as dated:
+        with arranged_by_partition(
+            batch.withColumn("day", utc_date(self.dated_by)), "day"
+        ) as dated:
             replacing_partitions(dated, "day", "batch_id").parquet(self.path)
 
     def is_empty(self, spark: SparkSession) -> bool:
@@ -95,7 +97,9 @@ def days_in(rows: DataFrame, time: str) -> list[str]:
 def days_around(days: Iterable[str], reach: timedelta) -> list[str]:
     """``days`` and those with an instant within ``reach`` of one of them."""
     extra = math.ceil(reach / DAY)
-    return sorted({str(np.datetime64(day) + shift) for day in days for shift in range(-extra, extra + 1)})
+    return sorted(
+        {str(np.datetime64(day) + shift) for day in days for shift in range(-extra, extra + 1)}
+    )
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

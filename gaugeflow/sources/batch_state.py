@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.schemas import column_names
 from gaugeflow.sources.batch_log import no_rows
-from gaugeflow.folders import Folder
 from gaugeflow.sources.partitions import arranged_by_partition, replacing_partitions
 
 
@@ -42,7 +42,11 @@ class BatchState:
 
     def _versions(self, spark: SparkSession) -> DataFrame:
         stored = f"{self.schema}, version BIGINT, side INT"
-        return no_rows(spark, stored) if self.is_empty(spark) else spark.read.schema(stored).parquet(self.path)
+        return (
+            no_rows(spark, stored)
+            if self.is_empty(spark)
+            else spark.read.schema(stored).parquet(self.path)
+        )
 
 
 @dataclass(frozen=True)

@@ -79,8 +79,8 @@ def drop_partitions(
     name = quoted_name(table)
     for values in partitions:
         spec = "PARTITION (" + ", ".join(f"{k} = {_literal(v)}" for k, v in values.items()) + ")"
-        nothing = f"SELECT * EXCEPT ({', '.join(values)}) FROM {name} WHERE false"
-        spark.sql(f"INSERT OVERWRITE {name} {spec} {nothing}")
+        nulls = ", ".join("NULL" for _ in spark.table(table).drop(*values).columns)
+        spark.sql(f"INSERT OVERWRITE {name} {spec} SELECT {nulls} WHERE false")
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
+from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators.merge import latest_per_key, merge_rows, upsert_rows
-from gaugeflow.runtime import cached, scratch_folder, session_settings
+from gaugeflow.runtime import scratch_folder, session_settings
 from gaugeflow.sources import catalog
-from gaugeflow.folders import Folder
 from gaugeflow.sources.partitions import arranged_by_partition
 
 PARTITION_COLUMNS = ("window_date", "sensor_type")
@@ -46,7 +46,10 @@ class StatsTable:
 
     @classmethod
     def scratch(
-        cls, spark: SparkSession, schema: str = schemas.STATS, keys: Sequence[str] = schemas.STATS_KEY
+        cls,
+        spark: SparkSession,
+        schema: str = schemas.STATS,
+        keys: Sequence[str] = schemas.STATS_KEY,
     ) -> "StatsTable":
         """A new, empty table in a namespace of its own in the shared folder."""
         name = f"scratch_{uuid.uuid4().hex}.window_stats"
@@ -140,7 +143,11 @@ class StatsTable:
 
     def _partitions_of(self, updates: DataFrame, check_keys: bool) -> Column | None:
         """A filter for the partitions that ``updates`` touch, or None if there are no updates."""
-        counted = updates.groupBy(*self.keys).count() if check_keys else updates.withColumn("count", F.lit(1))
+        counted = (
+            updates.groupBy(*self.keys).count()
+            if check_keys
+            else updates.withColumn("count", F.lit(1))
+        )
         day = F.col("window_date").cast("string")
         label = F.concat_ws("/", day, *self._folders[1:])
         partitions = (
@@ -194,4 +201,6 @@ class StatsTable:
 
 
 def _type_folder(sensor_type: Column) -> Column:
-    return F.when(~sensor_type.rlike(_FOLDER_SAFE_TYPE), _IRREGULAR_PARTITION).otherwise(sensor_type)
+    return F.when(~sensor_type.rlike(_FOLDER_SAFE_TYPE), _IRREGULAR_PARTITION).otherwise(
+        sensor_type
+    )

@@ -9,9 +9,9 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeflow.folders import Folder
 from gaugeflow.runtime import spread
 from gaugeflow.schemas import MESSAGE_ID
-from gaugeflow.folders import Folder
 from gaugeflow.sources.topics import Topic
 
 COMMIT_INTERVAL = timedelta(seconds=60)
@@ -31,7 +31,7 @@ class ForeignOutputError(RuntimeError):
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
-    """A stream that is handed to ``process`` batch by batch, with its progress in ``checkpoint``."""
+    """A stream that goes to ``process`` batch by batch, with its progress in ``checkpoint``."""
 
     checkpoint: str
 
@@ -60,7 +60,7 @@ class StreamJob(ABC):
                 raise ForeignOutputError(f"{output.path} was not written under {self.checkpoint}")
 
     def start(self, spark: SparkSession, every: timedelta | None = None) -> StreamingQuery:
-        """Start committing a batch ``every`` so often or, without it, until the backlog is drained."""
+        """Start with a batch ``every`` so often or, without that, until the backlog is drained."""
         self.prepare(spark)
         writer = self.source(spark).writeStream.foreachBatch(self._share_and_process)
         if every is None:
@@ -100,8 +100,10 @@ class FolderJob(TopicJob):
         """The result of the batches so far."""
 
 
-def run_together(spark: SparkSession, jobs: Sequence[StreamJob], every: timedelta | None = None) -> None:
-    """Run independent ``jobs`` side by side. If one fails, the others stop and its error is raised."""
+def run_together(
+    spark: SparkSession, jobs: Sequence[StreamJob], every: timedelta | None = None
+) -> None:
+    """Run independent ``jobs`` side by side. If one fails, all stop and its error is raised."""
     running: list[StreamingQuery] = []
     try:
         for job in jobs:

@@ -49,7 +49,9 @@ class CooldownJob(FolderJob):
         spark = batch.sparkSession
         state = BatchState(f"{self.checkpoint}/cooldowns", _COOLDOWN)
         cooldowns = state.after(spark, batch_id - 1)
-        alerts = detect_alerts(accepted(validate_readings(batch)), read_rules(spark, self.rules_path))
+        alerts = detect_alerts(
+            accepted(validate_readings(batch)), read_rules(spark, self.rules_path)
+        )
         per_instant = alerts.groupBy(*_KEY, F.unix_micros("broker_time").alias("at")).agg(
             F.count("*").alias("alerts"), F.min(F.struct(*MESSAGE_ID, "value")).alias("first")
         )
@@ -66,7 +68,9 @@ class CooldownJob(FolderJob):
         numbered = (
             Series.of(instants, _KEY, ["at"])
             .with_rank("alerts")
-            .rows.select(*_KEY, "at", "first", (F.col("rank") - F.col("alerts") + 1).alias("number"))
+            .rows.select(
+                *_KEY, "at", "first", (F.col("rank") - F.col("alerts") + 1).alias("number")
+            )
         )
         last_sent = cooldowns.select(
             *_KEY, F.unix_micros("notified_at").alias("at"), (-F.col("suppressed")).alias("number")
@@ -76,20 +80,26 @@ class CooldownJob(FolderJob):
         )
         passed = throttle(events, _KEY, self.cooldown).join(last_sent, [*_KEY, "at"], "left_anti")
         # A key has at most one of these rows per cooldown.
-        chain = numbered.join(passed, [*_KEY, "at"]).unionByName(last_sent, allowMissingColumns=True)
+        chain = numbered.join(passed, [*_KEY, "at"]).unionByName(
+            last_sent, allowMissingColumns=True
+        )
         number_before = F.lag("number", default=0).over(Window.partitionBy(*_KEY).orderBy("at"))
         return (
             chain.withColumn("suppressed_before", F.col("number") - number_before - 1)
             .where(F.isnotnull("first"))
-            .select(*_KEY, "first.*", F.timestamp_micros("at").alias("broker_time"), "suppressed_before")
+            .select(
+                *_KEY, "first.*", F.timestamp_micros("at").alias("broker_time"), "suppressed_before"
+            )
         )
 
 
 def _advance(cooldowns: DataFrame, instants: DataFrame, sent: DataFrame) -> DataFrame:
-    """The cooldowns after a batch: its alerts count as suppressed unless a notification covers them."""
+    """The cooldowns after a batch, whose alerts are suppressed until a notification covers them."""
     arrived = instants.select(*_KEY, F.col("alerts").alias("suppressed"))
     covered = sent.select(
-        *_KEY, F.col("broker_time").alias("notified_at"), (-1 - F.col("suppressed_before")).alias("suppressed")
+        *_KEY,
+        F.col("broker_time").alias("notified_at"),
+        (-1 - F.col("suppressed_before")).alias("suppressed"),
     )
     return (
         cooldowns.unionByName(covered)

@@ -33,7 +33,9 @@ class LateSplitJob(FolderJob):
 
     @property
     def figures(self) -> DailyTable:
-        return DailyTable(f"{self.output}/figures", f"{_COUNTS}, avg_value DOUBLE, {_EXTREMES}", "window_start")
+        return DailyTable(
+            f"{self.output}/figures", f"{_COUNTS}, avg_value DOUBLE, {_EXTREMES}", "window_start"
+        )
 
     @property
     def late_messages(self) -> BatchLog:
@@ -44,7 +46,9 @@ class LateSplitJob(FolderJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = BatchLog(f"{self.checkpoint}/partials", f"{_COUNTS}, total DOUBLE, {_EXTREMES}", "window_start")
+        log = BatchLog(
+            f"{self.checkpoint}/partials", f"{_COUNTS}, total DOUBLE, {_EXTREMES}", "window_start"
+        )
         readings = with_hour(usable_readings(batch).select(*schemas.column_names(_LATE)))
         is_late = F.col("broker_time") >= shift_time("window_start", HOUR + self.grace)
         with cached(readings.withColumn("is_late", is_late)) as split:

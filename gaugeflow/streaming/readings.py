@@ -49,7 +49,9 @@ class DeduplicationJob(FolderJob):
             arrived = accepted(judged).select(*_MEASUREMENT)
             same_days = self.readings.read_days(batch.sparkSession, days_in(arrived, "event_time"))
             known = same_days.where(F.col("batch_id") < batch_id)
-            self.readings.append(arrived.distinct().join(known, _MEASUREMENT, "left_anti"), batch_id)
+            self.readings.append(
+                arrived.distinct().join(known, _MEASUREMENT, "left_anti"), batch_id
+            )
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.readings.read(spark).drop("batch_id")

@@ -8,10 +8,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import MINUTE
 from gaugeflow.sources.alert_files import AlertFiles, line_size
 from gaugeflow.sources.batch_log import BatchLog
-from gaugeflow.folders import Folder
 from gaugeflow.streaming.alerts import AlertJob
 from gaugeflow.streaming.base import BatchOutput
 
@@ -20,7 +20,7 @@ _POLL_SECONDS = 10
 
 @dataclass(frozen=True, kw_only=True)
 class RollingAlertJob(AlertJob):
-    """Commits alerts to the log ``alerts`` with every batch, and publishes them to ``files`` in rolls.
+    """Commits every batch to the log ``alerts``, and publishes them to ``files`` in rolls.
 
     Spark cannot append to a file, so the log plays the part of the open file. Its unpublished
     alerts are rolled once the oldest is ``max_age`` old, the newest is ``max_idle`` old, or they
@@ -31,7 +31,9 @@ class RollingAlertJob(AlertJob):
     files: AlertFiles
     max_age: timedelta = 5 * MINUTE
     max_idle: timedelta = 2 * MINUTE
-    _turn: threading.RLock = field(default_factory=threading.RLock, init=False, repr=False, compare=False)
+    _turn: threading.RLock = field(
+        default_factory=threading.RLock, init=False, repr=False, compare=False
+    )
 
     def outputs(self) -> Sequence[BatchOutput]:
         return *super().outputs(), self.files
@@ -54,13 +56,15 @@ class RollingAlertJob(AlertJob):
     def roll(self, spark: SparkSession, now: datetime | None = None, closing: bool = False) -> bool:
         """Publish the open alerts if they are due at ``now``, and tell whether they were.
 
-        A roll is filed under its first batch. If it is repeated after a crash, it has the same first
-        batch and so replaces its own files.
+        A roll is filed under its first batch. If it is repeated after a crash, it has the same
+        first batch and so replaces its own files.
         """
         now = now or datetime.now(UTC)
         with self._turn:
             rolled = Folder(spark, self.checkpoint) / "rolled"
-            published = max((int(uri.rpartition("/")[2]) for uri in rolled.matching("[0-9]*")), default=-1)
+            published = max(
+                (int(uri.rpartition("/")[2]) for uri in rolled.matching("[0-9]*")), default=-1
+            )
             pending = self.alerts.read_after(spark, published)
             is_due = (
                 (F.sum(line_size()) >= self.files.max_bytes)

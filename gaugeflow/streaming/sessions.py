@@ -16,7 +16,9 @@ from gaugeflow.sources.batch_state import DailyTable
 from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.base import BatchOutput, FolderJob
 
-_SPAN = "sensor_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, low_alerts BIGINT, high_alerts BIGINT"
+_SPAN = (
+    "sensor_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, low_alerts BIGINT, high_alerts BIGINT"
+)
 _COUNTED = {"low_alerts": LOW, "high_alerts": HIGH}
 
 
@@ -41,12 +43,20 @@ class AlertSessionJob(FolderJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         alerts = detect_alerts(usable_readings(batch), read_rules(spark, self.rules_path))
-        counts = [F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in _COUNTED.items()]
+        counts = [
+            F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in _COUNTED.items()
+        ]
         log = BatchLog(f"{self.checkpoint}/spans", _SPAN, "first_at")
         log.append(slot_spans(alerts, ["sensor_id"], "event_time", self.gap, *counts), batch_id)
-        touched = log.read_days(spark, log.days_of(spark, batch_id)).withColumn("day", utc_date("first_at"))
-        self.pieces.replace_days(merge_spans(touched, ["sensor_id", "day"], self.gap, list(_COUNTED)))
+        touched = log.read_days(spark, log.days_of(spark, batch_id)).withColumn(
+            "day", utc_date("first_at")
+        )
+        self.pieces.replace_days(
+            merge_spans(touched, ["sensor_id", "day"], self.gap, list(_COUNTED))
+        )
 
     def result(self, spark: SparkSession) -> DataFrame:
         sessions = merge_spans(self.pieces.read(spark), ["sensor_id"], self.gap, list(_COUNTED))
-        return sessions.withColumnsRenamed({"first_at": "first_alert_at", "last_at": "last_alert_at"})
+        return sessions.withColumnsRenamed(
+            {"first_at": "first_alert_at", "last_at": "last_alert_at"}
+        )

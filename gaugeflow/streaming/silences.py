@@ -29,26 +29,36 @@ class SilenceJob(FolderJob):
 
     @property
     def ended(self) -> BatchLog:
-        return BatchLog(f"{self.output}/ended", "sensor_id STRING, silent_since TIMESTAMP, resumed_at TIMESTAMP")
+        return BatchLog(
+            f"{self.output}/ended", "sensor_id STRING, silent_since TIMESTAMP, resumed_at TIMESTAMP"
+        )
 
     @property
     def last_seen(self) -> BatchState:
-        return BatchState(f"{self.output}/last_seen", "sensor_id STRING, last_at TIMESTAMP, is_silent BOOLEAN")
+        return BatchState(
+            f"{self.output}/last_seen", "sensor_id STRING, last_at TIMESTAMP, is_silent BOOLEAN"
+        )
 
     def outputs(self) -> Sequence[BatchOutput]:
         return self.ended, self.last_seen
 
     def source(self, spark: SparkSession) -> DataFrame:
-        return self.topic.stream(spark).select(F.col("msg_key").cast("string").alias("sensor_id"), "broker_time")
+        return self.topic.stream(spark).select(
+            F.col("msg_key").cast("string").alias("sensor_id"), "broker_time"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Messages without a key are tracked under a null id: they move the clock and nothing else.
         is_sensor = F.isnotnull("sensor_id")
         known = self.last_seen.after(batch.sparkSession, batch_id - 1)
         spans = slot_spans(batch, ["sensor_id"], "broker_time", self.patience).drop("slot")
-        spans = spans.unionByName(known.select("sensor_id", F.col("last_at").alias("first_at"), "last_at"))
+        spans = spans.unionByName(
+            known.select("sensor_id", F.col("last_at").alias("first_at"), "last_at")
+        )
         resumed_at = F.lead("first_at").over(Window.partitionBy("sensor_id").orderBy("first_at"))
-        periods = merge_spans(spans, ["sensor_id"], self.patience).withColumn("resumed_at", resumed_at)
+        periods = merge_spans(spans, ["sensor_id"], self.patience).withColumn(
+            "resumed_at", resumed_at
+        )
         with cached(periods):
             ended = periods.where(is_sensor & F.isnotnull("resumed_at"))
             self.ended.append(ended.withColumnRenamed("last_at", "silent_since"), batch_id)

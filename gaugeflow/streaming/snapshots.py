@@ -62,9 +62,13 @@ class SnapshotIngestJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_bad = F.isnull("document")
-        parsed = cluster.parse_snapshots(batch).withColumn("payload", F.when(is_bad, F.col("payload")))
+        parsed = cluster.parse_snapshots(batch).withColumn(
+            "payload", F.when(is_bad, F.col("payload"))
+        )
         with cached(parsed):
-            workers, apps = cluster.worker_rows(parsed), cluster.app_rows(parsed, include_completed=True)
+            workers, apps = cluster.worker_rows(parsed), cluster.app_rows(
+                parsed, include_completed=True
+            )
             bad = parsed.where(is_bad).withColumn("reject_reason", F.lit(MALFORMED_JSON))
             rejected = (
                 _set_aside(bad, "snapshot", F.col("payload"))
@@ -79,8 +83,14 @@ class SnapshotIngestJob(StreamJob):
     def summary(self, spark: SparkSession) -> DataFrame:
         """Per cluster, the rows in each table and the time of its last good snapshot."""
         written = self.quarantine.read(spark).select("cluster_id", "captured_at", "kind")
-        for name, table in (("status", self.status), ("workers", self.workers), ("apps", self.apps)):
-            written = written.union(table.read(spark).select("cluster_id", "captured_at", F.lit(name)))
+        for name, table in (
+            ("status", self.status),
+            ("workers", self.workers),
+            ("apps", self.apps),
+        ):
+            written = written.union(
+                table.read(spark).select("cluster_id", "captured_at", F.lit(name))
+            )
         kind = F.col("kind")
         return written.groupBy("cluster_id").agg(
             F.count_if(kind == "status").alias("status_rows"),
@@ -97,7 +107,10 @@ class SnapshotIngestJob(StreamJob):
 
 def _set_aside(rows: DataFrame, kind: str, content: Column) -> DataFrame:
     return rows.where(F.isnotnull("reject_reason")).select(
-        *cluster.SNAPSHOT_COLUMNS, F.lit(kind).alias("kind"), content.alias("content"), "reject_reason"
+        *cluster.SNAPSHOT_COLUMNS,
+        F.lit(kind).alias("kind"),
+        content.alias("content"),
+        "reject_reason",
     )
 
 

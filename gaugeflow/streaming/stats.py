@@ -59,16 +59,22 @@ class AccumulatingStatsJob(_StatsJob):
         spark, log = batch.sparkSession, self.partials
         log.append(partial_stats(self.decode(batch), self.grain), batch_id)
         days = days_around(log.days_of(spark, batch_id), self.grain.length - self.grain.pane)
-        rows = combine_stats(log.read_days(spark, days), self.grain, touched_by=F.col("batch_id") == batch_id)
+        rows = combine_stats(
+            log.read_days(spark, days), self.grain, touched_by=F.col("batch_id") == batch_id
+        )
         self._upsert(log.read_batch(spark, batch_id), rows, batch_id, null_safe=True)
 
     def batch_counts(self, spark: SparkSession) -> DataFrame:
         """The ``input_rows`` that the decoder passed on in each batch, timeless ones included."""
-        return self.partials.read(spark).groupBy("batch_id").agg(F.sum("reading_count").alias("input_rows"))
+        return self.partials.read(spark).groupBy("batch_id").agg(
+            F.sum("reading_count").alias("input_rows")
+        )
 
     def stats_after(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The statistics as they stood after an earlier batch."""
-        return combine_stats(self.partials.read(spark).where(F.col("batch_id") <= batch_id), self.grain)
+        return combine_stats(
+            self.partials.read(spark).where(F.col("batch_id") <= batch_id), self.grain
+        )
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for doubles."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -23,11 +25,15 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, with the tables of ``folder`` as views."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(
+                path.stem
+            )
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9):
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+):
     """Fail unless both hold the same rows, in any order."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     expected = sorted(expected, key=_sort_key)
@@ -45,9 +51,18 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str, free: Sequence[
     assert_same_rows(determined, rows_of(expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _is_close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (
+            math.isnan(a) and math.isnan(b)
+        )
     return a == b
 
 
