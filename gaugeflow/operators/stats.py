@@ -67,10 +67,7 @@ def window_stats(
     Null values count as readings but enter no other figure. Readings without a time are left out.
     ``processed_at`` is ``now``, by default the time of the query.
     """
-    partials = partial_stats(readings.where(F.isnotnull("event_time")), grain)
-    if grain.slide:
-        return combine_stats(partials, grain, now)
-    return _finish(partials.withColumnRenamed("pane_start", "window_start"), grain, now)
+    return finish_stats(partial_stats(readings, grain), grain, now)
 
 
 def history_stats(readings: DataFrame, now: Column | None = None) -> DataFrame:
@@ -92,6 +89,16 @@ def partial_stats(readings: DataFrame, grain: Grain = HOURLY) -> DataFrame:
     )
 
 
+def finish_stats(
+    partials: DataFrame, grain: Grain = HOURLY, now: Column | None = None
+) -> DataFrame:
+    """The statistics of a single result of ``partial_stats``; no shuffle unless windows slide."""
+    if grain.slide:
+        return combine_stats(partials, grain, now)
+    timed = partials.where(F.isnotnull("pane_start"))
+    return _from_moments(timed.withColumnRenamed("pane_start", "window_start"), grain, now)
+
+
 def combine_stats(
     partials: DataFrame,
     grain: Grain = HOURLY,
@@ -118,7 +125,7 @@ def combine_stats(
             F.bool_or(F.lit(True) if touched_by is None else touched_by).alias("is_touched"),
         )
     )
-    return _finish(pooled.where("is_touched"), grain, now)
+    return _from_moments(pooled.where("is_touched"), grain, now)
 
 
 def daily_rollup(stats: DataFrame) -> DataFrame:
@@ -175,7 +182,7 @@ def _deviation() -> Column:
     return sample_deviation(*map(F.col, ("value_count", "squares", "min_value", "max_value")))
 
 
-def _finish(moments: DataFrame, grain: Grain, now: Column | None) -> DataFrame:
+def _from_moments(moments: DataFrame, grain: Grain, now: Column | None) -> DataFrame:
     derived = {
         "window_end": shift_time("window_start", grain.length),
         "stddev_value": _deviation(),

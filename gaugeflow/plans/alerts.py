@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import parse_instant
+from gaugeflow.functions.instants import parse_instant, utc_date
 from gaugeflow.operators import alert_reports, alerts
 from gaugeflow.operators.incidents import group_into_incidents
 from gaugeflow.operators.messages import accepted, validate_readings
@@ -51,14 +51,13 @@ def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_daily_report(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Archive the historical alerts as JSON by event day, and report on the archive by day."""
-    files = AlertFiles(
-        archive or scratch_folder(spark, "alert-archive"), "event_time", _ARCHIVE_FILE_BYTES
-    )
-    with cached(_measured_alerts(Dataset(spark, folder), "event_time")) as found:
-        files.append(alerts.stamp_historical_alerts(found, F.lit(datetime.now(UTC))), batch_id=0)
-    return alert_reports.daily_summary(
-        files.read(spark).withColumn("event_time", parse_instant(F.col("timestamp")))
-    )
+    archive = archive or scratch_folder(spark, "alert-archive")
+    files = AlertFiles(archive, "event_time", _ARCHIVE_FILE_BYTES)
+    found = _measured_alerts(Dataset(spark, folder), "event_time")
+    with cached(found.withColumn("day", utc_date("event_time")).hint("rebalance", "day")) as by_day:
+        files.append(alerts.stamp_historical_alerts(by_day, F.lit(datetime.now(UTC))), batch_id=0)
+    archived = files.read(spark).withColumn("event_time", parse_instant(F.col("timestamp")))
+    return alert_reports.daily_summary(archived)
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Window statistics of the topic and of logged readings."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import HOUR, MINUTE, minute_label
 from gaugeflow.operators.history import replace_losses
@@ -17,6 +15,7 @@ from gaugeflow.runtime import materialize, scratch_folder
 from gaugeflow.schemas import STATS_FIGURES, STATS_KEY
 from gaugeflow.sources.dataset import Dataset
 from gaugeflow.sources.stats_table import StatsTable
+from gaugeflow.streaming.drill import RunLedger, crash_after_writing
 from gaugeflow.streaming.late_split import LateSplitJob
 from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
 
@@ -68,25 +67,18 @@ def hourly_stats_resume(
     """
     work = scratch_folder(spark, "recovery-drill")
     replay = Replay(Dataset(spark, folder).envelopes(), f"{work}/topic")
-    setup = {
-        "topic": replay.topic,
-        "table": StatsTable.scratch(spark),
-        "checkpoint": f"{work}/progress",
-    }
-    job = AccumulatingStatsJob(**setup)
-    ledger = _RunLedger(spark, job)
+    table = StatsTable.scratch(spark)
+    job = AccumulatingStatsJob(topic=replay.topic, table=table, checkpoint=f"{work}/progress")
+    ledger = RunLedger(spark, job)
 
     replay.deliver_before(second_run_from)
-    job.run(spark)
-    ledger.close_run()
+    ledger.run()
 
     replay.deliver_rest()
-    _CrashingStatsJob(**setup).run(spark)
-    job.run(spark)
-    ledger.close_run()
+    crash_after_writing(spark, job)
+    ledger.run()
 
-    job.run(spark)
-    ledger.close_run()
+    ledger.run()
     return ledger.runs()
 
 
@@ -125,7 +117,9 @@ def replace_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     return replace_losses(decode_readings(Dataset(spark, folder).messages()))
 
 
-def _drain_into_new_table(data: Dataset, grain: Grain, decode=decode_readings) -> DataFrame:
+def _drain_into_new_table(
+    data: Dataset, grain: Grain, decode: Callable[[DataFrame], DataFrame] = decode_readings
+) -> DataFrame:
     table = StatsTable.scratch(data.spark, grain.schema, grain.row_key)
     checkpoint = scratch_folder(data.spark, "stats-progress")
     job = AccumulatingStatsJob(
@@ -133,62 +127,3 @@ def _drain_into_new_table(data: Dataset, grain: Grain, decode=decode_readings) -
     )
     job.run(data.spark)
     return table.read(data.spark)
-
-
-@dataclass(frozen=True, kw_only=True)
-class _CrashingStatsJob(AccumulatingStatsJob):
-    """Dies at the worst moment: the table has the batch, but the checkpoint does not."""
-
-    _CRASH = "planned crash of the recovery drill"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        raise RuntimeError(self._CRASH)
-
-    def run(self, spark: SparkSession, every: None = None) -> None:
-        try:
-            super().run(spark)
-        except StreamingQueryException as failure:
-            if self._CRASH not in str(failure):
-                raise
-
-
-class _RunLedger:
-    """Accounts for the successive runs of one job, from its table and its log of batches."""
-
-    def __init__(self, spark: SparkSession, job: AccumulatingStatsJob):
-        self._spark, self._job = spark, job
-        self._last_batch = -1
-        self._runs: list[tuple[int, ...]] = []
-
-    def close_run(self) -> None:
-        is_new, count = F.col("batch_id") > self._last_batch, F.col("reading_count")
-        last_batch, input_rows, updated_rows = (
-            self._job.partials.read(self._spark)
-            .groupBy("pane_start", *self._job.grain.keys)
-            .agg(
-                F.max("batch_id").alias("last_batch"),
-                F.sum(F.when(is_new, count)).alias("gained"),
-                F.bool_or(~is_new & F.isnotnull("pane_start")).alias("was_in_table"),
-            )
-            .agg(
-                F.max("last_batch"),
-                F.sum("gained"),
-                F.count(F.when(F.col("was_in_table"), F.col("gained"))),
-            )
-            .first()
-        )
-        table_rows, readings = (
-            self._job.table.read(self._spark).agg(F.count("*"), F.sum(count)).first()
-        )
-        self._runs.append(
-            (len(self._runs) + 1, input_rows or 0, table_rows, readings or 0, updated_rows)
-        )
-        self._last_batch = self._last_batch if last_batch is None else last_batch
-
-    def runs(self) -> DataFrame:
-        schema = (
-            "run_no INT, input_rows BIGINT, table_rows BIGINT, total_readings BIGINT, "
-            "updated_rows BIGINT"
-        )
-        return self._spark.createDataFrame(self._runs, schema)

@@ -87,7 +87,10 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are computed again."""
-    rows.persist()
+    # Otherwise the cache keeps every shuffle partition, however small, and so does each write.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

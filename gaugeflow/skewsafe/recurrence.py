@@ -14,45 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from gaugeflow.functions.keys import join_null_safe
-from gaugeflow.skewsafe.series import Series
+from gaugeflow.skewsafe.segments import IS_HOT, SEGMENT
+from gaugeflow.skewsafe.series import Series, up_to_here
 
 
 def exponential_smoothing(series: Series, value: str, weight: float, name: str) -> DataFrame:
     """Add ``name``: a key's first ``value``, then ``weight * value + (1 - weight) * previous``."""
-    groups = [*series.keys, "_part"]
-    window = Window.partitionBy(*groups).orderBy(*series.order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_key = (F.col("_row") == 1) & F.isnull("_entry")
-    rows = series.numbered_segments("_part")
     if series.has_hot_keys:
-        entries = _entry_states(rows.where(F.col("_part") > 0), series, value, weight)
-        rows = join_null_safe(rows, F.broadcast(entries), groups, "left")
+        entries = F.broadcast(_entry_states(series, value, weight))
+        rows = join_null_safe(series.segmented, entries, series.segment_key, "left")
     else:
-        rows = rows.withColumn("_entry", F.lit(None).cast("double"))
-    first_step = F.col("_entry") + weight * (F.col(value) - F.col("_entry"))
-    steps = rows.withColumn("_row", F.row_number().over(window)).withColumns(
-        {
-            "_decay": F.when(F.col("_row") == 1, 0.0).otherwise(1 - weight),
-            "_inflow": F.when(opens_key, F.col(value))
-            .when(F.col("_row") == 1, first_step)
-            .otherwise(weight * F.col(value)),
-            "_least": F.least(F.min(value).over(so_far), "_entry"),
-            "_greatest": F.greatest(F.max(value).over(so_far), "_entry"),
-        }
-    )
-    # A mean of values cannot leave their range, but its rounding errors could.
-    within_range = F.greatest("_least", F.least("_greatest", "_state"))
-    scanned = _scan(steps, [*groups, *series.order])
-    return scanned.select(*series.rows.columns, within_range.alias(name))
+        rows = series.segmented.withColumn("_entry", F.lit(None))
+    window, entry = series.segment_window(), F.coalesce("_entry", value)
+    opens = F.row_number().over(window) == 1
+    steps = {
+        "_decay": F.when(opens, 0.0).otherwise(1 - weight),
+        "_inflow": weight * F.col(value) + F.when(opens, (1 - weight) * entry).otherwise(0.0),
+        "_least": F.least(F.min(value).over(up_to_here(window)), entry),
+        "_greatest": F.greatest(F.max(value).over(up_to_here(window)), entry),
+    }
+    scanned = _scan(rows.withColumns(steps).drop("_entry"), [*series.segment_key, *series.order])
+    return scanned.select(*series.rows.columns, F.col("_state").alias(name))
 
 
-def _entry_states(hot_rows: DataFrame, series: Series, value: str, weight: float) -> DataFrame:
+def _entry_states(series: Series, value: str, weight: float) -> DataFrame:
     """The smoothed value ``_entry`` just before each segment of the hot keys but the first."""
-    groups = [*series.keys, "_part"]
-    age = F.row_number().over(Window.partitionBy(*groups).orderBy(*map(F.desc, series.order))) - 1
+    backwards = Window.partitionBy(*series.segment_key).orderBy(*map(F.desc, series.order))
     segments = (
-        hot_rows.withColumn("_age", age)
-        .groupBy(*groups)
+        series.segmented.where(IS_HOT)
+        .withColumn("_age", F.row_number().over(backwards) - 1)
+        .groupBy(*series.segment_key)
         .agg(
             F.pow(1 - weight, F.count("*")).alias("_decay"),
             F.sum(weight * F.pow(1 - weight, "_age") * F.col(value)).alias("_inflow"),
@@ -61,31 +52,28 @@ def _entry_states(hot_rows: DataFrame, series: Series, value: str, weight: float
             F.max(value).alias("_greatest"),
         )
     )
-    along = Window.partitionBy(*series.keys).orderBy("_part")
-    opens_key = F.row_number().over(along) == 1
-    maps = segments.withColumns(
-        {
-            "_inflow": F.col("_inflow")
-            + F.when(opens_key, F.col("_decay") * F.col("_first")).otherwise(0),
-            "_decay": F.when(opens_key, 0.0).otherwise(F.col("_decay")),
-            "_least": F.min("_least").over(along),
-            "_greatest": F.max("_greatest").over(along),
-            "_next": F.lead("_part").over(along),
-        }
-    )
-    within_range = F.greatest("_least", F.least("_greatest", "_state"))
-    return _scan(maps, groups).select(
-        *series.keys, F.col("_next").alias("_part"), within_range.alias("_entry")
-    )
+    along = Window.partitionBy(*series.keys).orderBy(SEGMENT)
+    opens, decay = F.row_number().over(along) == 1, F.col("_decay")
+    steps = {
+        "_decay": F.when(opens, 0.0).otherwise(decay),
+        "_inflow": F.col("_inflow") + F.when(opens, decay * F.col("_first")).otherwise(0.0),
+        "_least": F.min("_least").over(along),
+        "_greatest": F.max("_greatest").over(along),
+        "_next": F.lead(SEGMENT).over(along),
+    }
+    exits = _scan(segments.withColumns(steps), series.segment_key)
+    return exits.select(*series.keys, IS_HOT, "_next", "_state").toDF(*series.segment_key, "_entry")
 
 
 def _scan(steps: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_state = _decay * previous _state + _inflow`` down each partition, batch by batch.
 
-    Every sequence lies in one partition and begins with a ``_decay`` of 0.
+    Every sequence lies in one partition and begins with a ``_decay`` of 0. The state is held
+    between ``_least`` and ``_greatest``, which a mean could leave only by a rounding error.
     """
     schema = StructType(list(steps.schema)).add("_state", DoubleType())
-    return steps.sortWithinPartitions(*order).mapInArrow(_scan_batches, schema)
+    scanned = steps.sortWithinPartitions(*order).mapInArrow(_scan_batches, schema)
+    return scanned.withColumn("_state", F.greatest("_least", F.least("_greatest", "_state")))
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

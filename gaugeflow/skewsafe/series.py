@@ -9,35 +9,28 @@ plan is the plain window.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.keys import join_null_safe
-from gaugeflow.runtime import SEGMENT_ROWS
+from gaugeflow.skewsafe.segments import IS_HOT, SEGMENT, Cuts
 
-# Beyond this many, segments grow longer instead of more numerous. It bounds all that is collected,
-# broadcast or stitched together in this module, whatever the size of the input.
-MAX_SEGMENTS = 50_000
-_PROBES_PER_SEGMENT = 20
+Aggregate = Callable[[Column | str], Column]
 
-_SEGMENT = "_segment"
-_IS_HOT = "_is_hot"
 _PLACE = "_place"
 
-Aggregate = Callable[[Column | str], Column]
-
 
 @dataclass(frozen=True)
 class Series:
     """Rows that are ordered by ``order`` within each value of ``keys``."""
 
-    _rows: DataFrame
+    _source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_hot_keys: bool
+    has_hot_keys: bool = False
+    _has_copies: bool = False
 
     @classmethod
     def of(
@@ -46,84 +39,84 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         shaped_like: DataFrame | None = None,
-    ) -> "Series":
+    ) -> Self:
         """Plan the segments of ``rows``, whose ``order`` columns are unique within a key.
 
         Planning scans its input twice. Where ``rows`` is costly to compute, pass as ``shaped_like``
         a cheaper frame with the same keys and order.
         """
-        cuts = _plan_cuts(rows if shaped_like is None else shaped_like, keys, order)
-        return cls._cut(rows, cuts, keys, order)
+        cuts = Cuts.plan(rows if shaped_like is None else shaped_like, keys, order)
+        return cls(cuts.assign(rows) if cuts else rows, tuple(keys), tuple(order), bool(cuts))
 
     @classmethod
-    def of_distinct(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def of_distinct(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Like ``of``, where rows that tie in ``order`` are copies that count once.
 
         Copies lie side by side in the order, so they are dropped without a shuffle of their own.
         Only if a row has enough copies to fill a segment are they combined map-side first.
         """
-        cuts = _plan_cuts(rows, keys, order)
-        if cuts is not None and pc.any(cuts["_has_hot_row"]).as_py():
-            return cls._cut(rows.distinct(), cuts, keys, order)
-        series, position = cls._cut(rows, cuts, keys, order), F.struct(*order)
-        is_copy = position.eqNullSafe(F.lag(position).over(series._window()))
-        marked = series._rows.withColumn("_is_copy", is_copy)
-        return replace(series, _rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
-
-    @classmethod
-    def _cut(
-        cls, rows: DataFrame, cuts: pa.Table | None, keys: Sequence[str], order: Sequence[str]
-    ) -> "Series":
-        if cuts is not None:
-            rows = _assign_segments(rows, cuts.select([*keys, "_cuts"]), keys, order)
-        return cls(rows, tuple(keys), tuple(order), has_hot_keys=cuts is not None)
+        keys, order = tuple(keys), tuple(order)
+        cuts = Cuts.plan(rows, keys, order)
+        if cuts and cuts.has_hot_position:
+            return cls(cuts.assign(rows.distinct()), keys, order, has_hot_keys=True)
+        return cls(cuts.assign(rows) if cuts else rows, keys, order, bool(cuts), _has_copies=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that were added so far."""
-        return self._rows.drop(_SEGMENT, _IS_HOT)
+        return self.segmented.drop(SEGMENT, IS_HOT)
 
-    def numbered_segments(self, name: str) -> DataFrame:
-        """The rows with their segment's number in the column ``name``; 0 if the key is not cut."""
-        number = F.col(_SEGMENT) + F.col(_IS_HOT).cast("int") if self.has_hot_keys else F.lit(0)
-        return self._rows.withColumn(name, number).drop(_SEGMENT, _IS_HOT)
+    @property
+    def segmented(self) -> DataFrame:
+        """The rows with all columns of ``segment_key``."""
+        return self._without_copies(self._source)
+
+    @property
+    def segment_key(self) -> tuple[str, ...]:
+        """The columns that name a segment. A filter on ``IS_HOT`` passes through their windows."""
+        return (*self.keys, IS_HOT, SEGMENT) if self.has_hot_keys else self.keys
 
-    def with_previous(self, **columns: Column | str) -> "Series":
+    def segment_window(self) -> WindowSpec:
+        """The rows of one segment, in order."""
+        return Window.partitionBy(*self.segment_key).orderBy(*self.order)
+
+    def with_previous(self, **columns: str) -> Self:
         """Add each of ``columns`` as it stands in the key's previous row, else null."""
-        return self._with_neighbour(columns, F.asc)
+        return self._with_neighbour(columns, F.lag, nearest=F.max)
 
-    def with_next(self, **columns: Column | str) -> "Series":
+    def with_next(self, **columns: str) -> Self:
         """Add each of ``columns`` as it stands in the key's next row, else null."""
-        return self._with_neighbour(columns, F.desc)
+        return self._with_neighbour(columns, F.lead, nearest=F.min)
 
-    def with_trailing(self, length: int, **aggregates: Column) -> "Series":
+    def with_trailing(self, length: int, **aggregates: Column) -> Self:
         """Add ``aggregates`` over the up to ``length`` rows before each row."""
-        frame = self._window().rowsBetween(-length, -1)
+        frame = self.segment_window().rowsBetween(-length, -1)
+        rows = self._source.withColumn("_is_own", F.lit(True))
+        if self.has_hot_keys:
+            rows = rows.unionByName(self._borrowed_rows(length).withColumn("_is_own", F.lit(False)))
         columns = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
-        return self._with_overlap(columns, length, F.asc)
+        return self._of_rows(self._without_copies(rows).withColumns(columns).where("_is_own"))
 
-    def with_running_max(self, name: str, value: Column | str) -> "Series":
+    def with_running_max(self, name: str, value: Column | str) -> Self:
         """Add the greatest ``value`` of the key's rows up to and including each row."""
-        so_far = F.max(value).over(_up_to_here(self._window()))
-        if not self.has_hot_keys:
-            return replace(self, _rows=self._rows.withColumn(name, so_far))
-        carried = self._with_carry(F.max, value).withColumn(name, F.greatest(so_far, "_earlier"))
-        return replace(self, _rows=carried.drop("_earlier", "_overall"))
+        rows = self._with_carry(F.max(value), _earlier=F.max("_own").over(_before(self._along())))
+        own = F.max(value).over(up_to_here(self.segment_window()))
+        return self._of_rows(rows.withColumn(name, F.greatest(own, "_earlier")))
 
-    def with_rank(self, weight: Column | str | None = None, name: str = "rank") -> "Series":
+    def with_rank(self, weight: Column | str | None = None, name: str = "rank") -> Self:
         """Add ``name``, the key's ``weight`` up to and including each row, and its ``total``.
 
         Without a weight each row counts 1, which numbers the rows from 1.
         """
-        weight = F.lit(1) if weight is None else weight
-        rank = F.sum(weight).over(_up_to_here(self._window()))
-        total = F.sum(weight).over(_everything(self._window()))
-        if not self.has_hot_keys:
-            return replace(self, _rows=self._rows.withColumns({name: rank, "total": total}))
-        carried = self._with_carry(F.sum, weight).withColumns(
-            {name: rank + F.coalesce("_earlier", F.lit(0)), "total": F.nvl("_overall", total)}
+        weights, window = F.sum(F.lit(1) if weight is None else weight), self.segment_window()
+        rows = self._with_carry(
+            weights,
+            _earlier=F.sum("_own").over(_before(self._along())),
+            _overall=F.sum("_own").over(_everything(self._along())),
         )
-        return replace(self, _rows=carried.drop("_earlier", "_overall"))
+        rank = weights.over(up_to_here(window)) + F.coalesce("_earlier", F.lit(0))
+        total = F.coalesce("_overall", weights.over(_everything(window)))
+        return self._of_rows(rows.withColumns({name: rank, "total": total}))
 
     def runs(
         self,
@@ -137,92 +130,101 @@ class Series:
         ``F.sum``, ``at_start`` or ``at_end``) and its argument. The result has the keys, ``label``,
         ``length`` and the measures, for the runs that satisfy ``keep``.
         """
-        result = [*self.keys, "label", "length", *measures]
-        measures = {"length": (F.sum, F.lit(1)), _PLACE: (F.min, _PLACE), **measures}
         keep = F.lit(True) if keep is None else keep
-        window = self._window()
-        number, at_cut = F.row_number().over(window), F.lit(False)
-        if self.has_hot_keys:
-            at_cut = F.col(_IS_HOT) & ((number == 1) | F.lead(_SEGMENT).over(window).isNull())
-            number = F.shiftleft(F.col(_SEGMENT).cast("bigint"), 32) + number
-        starts = ~label.eqNullSafe(F.lag(label).over(window))
-        pieces = (
-            self._rows.withColumns(
-                {"label": label, "_starts": starts, "_at_cut": at_cut, _PLACE: number}
-            )
-            .withColumn("_piece", F.count_if("_starts").over(_up_to_here(window)))
-            .groupBy(*self._groups, "_piece", "label")
-            .agg(
-                F.max("_at_cut").alias("_at_cut"),
-                *(combine(value).alias(name) for name, (combine, value) in measures.items()),
-            )
+        tracked = {"length": (F.sum, F.lit(1)), _PLACE: (F.min, _PLACE), **measures}
+        pieces = self._pieces(
+            label, [how(what).alias(name) for name, (how, what) in tracked.items()]
         )
         if self.has_hot_keys:
-            combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
-            pieces = _join_pieces(pieces.where(F.col("_at_cut") | keep), self.keys, combined)
-        return pieces.where(keep).select(*result)
+            pooled = [how(name).alias(name) for name, (how, _) in tracked.items()]
+            pieces = self._join_pieces(pieces.where(F.col("_at_cut") | keep), pooled)
+        return pieces.where(keep).select(*self.keys, "label", "length", *measures)
 
-    @property
-    def _groups(self) -> tuple[str, ...]:
-        # With the flag among them, a filter on it passes through the windows to the scan.
-        return (*self.keys, _IS_HOT, _SEGMENT) if self.has_hot_keys else self.keys
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._groups).orderBy(*self.order)
-
-    def _with_neighbour(self, columns: Mapping[str, Column | str], direction: Callable) -> "Series":
-        neighbour = F.lag if direction is F.asc else F.lead
-        window = self._window()
-        shifted = {name: neighbour(value).over(window) for name, value in columns.items()}
-        return self._with_overlap(shifted, 1, direction)
-
-    def _with_overlap(
-        self, columns: dict[str, Column], reach: int, direction: Callable
-    ) -> "Series":
-        """Compute window ``columns`` while each segment borrows the ``reach`` rows before it."""
+    def _of_rows(self, rows: DataFrame) -> Self:
+        tidied = rows.drop("_earlier", "_overall", "_beyond", "_is_own")
+        return replace(self, _source=tidied, _has_copies=False)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        if not self._has_copies:
+            return rows
+        position = F.struct(*self.order)
+        is_first = ~position.eqNullSafe(F.lag(position).over(self.segment_window()))
+        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+    def _along(self) -> WindowSpec:
+        """The segments of one key, in order."""
+        return Window.partitionBy(*self.keys).orderBy(SEGMENT)
+
+    def _with_carry(self, summary: Column, **carried: Column) -> DataFrame:
+        """The rows with ``carried``: windows over ``_own``, the ``summary`` of each hot segment.
+
+        They are null for the keys that are not cut.
+        """
         if not self.has_hot_keys:
-            return replace(self, _rows=self._rows.withColumns(columns))
-        own = self._rows.withColumn("_is_own", F.lit(True))
-        borrowed = self._borrowed_rows(reach, direction).withColumn("_is_own", F.lit(False))
-        computed = own.unionByName(borrowed).withColumns(columns)
-        return replace(self, _rows=computed.where("_is_own").drop("_is_own"))
-
-    def _borrowed_rows(self, reach: int, direction: Callable) -> DataFrame:
-        """Copies of the ``reach`` rows before each segment, looking in ``direction``."""
-        backwards = F.desc if direction is F.asc else F.asc
-        from_the_end = Window.partitionBy(*self._groups).orderBy(*map(backwards, self.order))
-        tails = (
-            self._rows.where(_IS_HOT)
-            .withColumn("_from_end", F.row_number().over(from_the_end))
-            .where(F.col("_from_end") <= reach)
-        )
-        along = Window.partitionBy(*self.keys).orderBy(*map(direction, self.order))
-        content = F.struct(*(name for name in self._rows.columns if name != _SEGMENT))
+            return self.segmented.withColumns(dict.fromkeys(carried, F.lit(None)))
+        own = self.segmented.where(IS_HOT).groupBy(*self.segment_key).agg(summary.alias("_own"))
+        carry = own.withColumns(carried).drop("_own")
+        return join_null_safe(self.segmented, F.broadcast(carry), self.segment_key, "left")
+
+    def _with_neighbour(
+        self, columns: Mapping[str, str], shift: Callable[..., Column], nearest: Aggregate
+    ) -> Self:
+        row = F.struct(*dict.fromkeys([*self.order, *columns.values()]))
+        rows = self._with_carry(nearest(row), _beyond=shift("_own").over(self._along()))
+        neighbour = F.coalesce(shift(row).over(self.segment_window()), "_beyond")
+        fields = {name: F.col("_beyond")[source] for name, source in columns.items()}
+        return self._of_rows(rows.withColumn("_beyond", neighbour).withColumns(fields))
+
+    def _borrowed_rows(self, reach: int) -> DataFrame:
+        """Copies, for each hot segment, of the ``reach`` rows before it."""
+        backwards = Window.partitionBy(*self.segment_key).orderBy(*map(F.desc, self.order))
+        along = Window.partitionBy(*self.keys).orderBy(*self.order)
+        content = F.struct(*(name for name in self._source.columns if name != SEGMENT))
         return (
-            tails.select(
-                _SEGMENT,
-                (F.lag(_SEGMENT).over(along) != F.col(_SEGMENT)).alias("_follows_cut"),
+            self.segmented.where(IS_HOT)
+            .withColumn("_from_end", F.row_number().over(backwards))
+            .where(F.col("_from_end") <= reach)
+            .select(
+                SEGMENT,
+                (F.lag(SEGMENT).over(along) != F.col(SEGMENT)).alias("_follows_cut"),
                 F.collect_list(content).over(along.rowsBetween(-reach, -1)).alias("_before"),
             )
             .where("_follows_cut")
-            .select(_SEGMENT, F.inline("_before"))
+            .select(SEGMENT, F.inline("_before"))
         )
 
-    def _with_carry(self, combine: Aggregate, value: Column | str) -> DataFrame:
-        """Give hot keys ``value`` combined over their ``_earlier`` segments and ``_overall``."""
-        along = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        before = along.rowsBetween(Window.unboundedPreceding, -1)
-        carry = (
-            self._rows.where(_IS_HOT)
-            .groupBy(*self._groups)
-            .agg(combine(value).alias("_own"))
-            .select(
-                *self._groups,
-                combine("_own").over(before).alias("_earlier"),
-                combine("_own").over(_everything(along)).alias("_overall"),
-            )
+    def _pieces(self, label: Column, measures: Sequence[Column]) -> DataFrame:
+        """The runs inside each segment; ``_at_cut`` marks those that may go on in another."""
+        window = self.segment_window()
+        place, at_cut = F.row_number().over(window), F.lit(False)
+        if self.has_hot_keys:
+            at_cut = F.col(IS_HOT) & ((place == 1) | F.lead(SEGMENT).over(window).isNull())
+            place = F.shiftleft(F.col(SEGMENT).cast("bigint"), 32) + place
+        starts = ~label.eqNullSafe(F.lag(label).over(window))
+        marks = {"label": label, "_starts": starts, "_at_cut": at_cut, _PLACE: place}
+        return (
+            self.segmented.withColumns(marks)
+            .withColumn("_piece", F.count_if("_starts").over(up_to_here(window)))
+            .groupBy(*self.segment_key, "_piece", "label")
+            .agg(F.max("_at_cut").alias("_at_cut"), *measures)
+        )
+
+    def _join_pieces(self, pieces: DataFrame, measures: Sequence[Column]) -> DataFrame:
+        """Unite the pieces of runs that meet at a cut.
+
+        Only the first and last piece of each segment are brought together per key. The others are
+        whole runs already and stay in a group per segment.
+        """
+        grouped = pieces.withColumn("_group", F.when(~F.col("_at_cut"), F.col(SEGMENT)))
+        along = Window.partitionBy(*self.keys, "_group").orderBy(_PLACE)
+        follows_cut = F.lag(SEGMENT).over(along) != F.col(SEGMENT)
+        continues = follows_cut & (F.lag("label").over(along) == F.col("label"))
+        return (
+            grouped.withColumn("_starts", ~continues.eqNullSafe(True))
+            .withColumn("_run", F.count_if("_starts").over(up_to_here(along)))
+            .groupBy(*self.keys, "_group", "_run", "label")
+            .agg(*measures)
         )
-        return join_null_safe(self._rows, F.broadcast(carry), self._groups, "left")
 
 
 def at_start(value: Column | str) -> Column:
@@ -235,68 +237,14 @@ def at_end(value: Column | str) -> Column:
     return F.max_by(value, _PLACE)
 
 
-def _up_to_here(window: WindowSpec) -> WindowSpec:
+def up_to_here(window: WindowSpec) -> WindowSpec:
+    """The rows of ``window`` up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _everything(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """The sorted positions at which each hot key is cut, or None if there is no such key.
-
-    As in a range partitioning, a random probe picks the positions. It decides only how the work is
-    divided; every row is still processed.
-    """
-    count = rows.count()
-    segment_rows = max(SEGMENT_ROWS.of(rows.sparkSession), count // MAX_SEGMENTS + 1)
-    if count <= segment_rows:
-        return None
-    stride = min(_PROBES_PER_SEGMENT, segment_rows)
-    positions = F.sort_array(F.collect_set("_position"))
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
-        .sample(stride / segment_rows, seed=0)
-        .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-        .where(F.pmod("_probe", stride) == 0)
-        .groupBy(*keys)
-        .agg(positions.alias("_cuts"), (F.count("*") > F.size(positions)).alias("_has_hot_row"))
-        .toArrow()
-    )
-    return cuts if cuts.num_rows else None
-
-
-def _assign_segments(
-    rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that is unrolled into the plan."""
-    lookup = F.broadcast(rows.sparkSession.createDataFrame(cuts))
-    located = join_null_safe(rows, lookup, keys, "left").withColumns(
-        {_IS_HOT: F.isnotnull("_cuts"), _SEGMENT: F.lit(0)}
-    )
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    segment, position = F.col(_SEGMENT), F.struct(*order)
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        is_past = F.get("_cuts", segment + (step - 1)) <= position
-        located = located.withColumn(_SEGMENT, segment + F.when(is_past, step).otherwise(0))
-    return located.drop("_cuts")
-
-
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-    """Unite the pieces of runs that meet at a cut.
-
-    Only the first and last piece of each segment are brought together per key. The others are
-    whole runs already and stay in a group per segment.
-    """
-    grouped = pieces.withColumn("_group", F.when(~F.col("_at_cut"), F.col(_SEGMENT)))
-    along = Window.partitionBy(*keys, "_group").orderBy(_PLACE)
-    follows_cut = F.lag(_SEGMENT).over(along) != F.col(_SEGMENT)
-    continues = follows_cut & (F.lag("label").over(along) == F.col("label"))
-    return (
-        grouped.withColumn("_starts", ~continues.eqNullSafe(True))
-        .withColumn("_run", F.count_if("_starts").over(_up_to_here(along)))
-        .groupBy(*keys, "_group", "_run", "label")
-        .agg(*measures)
-    )
+def _everything(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import micros
-from gaugeflow.skewsafe.series import Series
+from gaugeflow.skewsafe.segments import IS_HOT, SEGMENT, Cuts
 
 
 def throttle(events: DataFrame, keys: Sequence[str], period: timedelta) -> DataFrame:
@@ -27,17 +27,16 @@ def throttle(events: DataFrame, keys: Sequence[str], period: timedelta) -> DataF
     """
     length = micros(period)
     phased = events.select(*keys, "at", "resumes", F.pmod("at", length).alias("phase"))
-    series = Series.of(phased, keys, ["phase"])
-    banded = series.numbered_segments("band")
-    stretches = banded.where(F.col("band") == 0).select(
-        *keys, "resumes", F.array("at").alias("times")
-    )
-    if series.has_hot_keys:
-        bands = banded.where(F.col("band") > 0).groupBy(*keys, "band")
-        long_ones = bands.applyInArrow(
-            lambda band: _stretches(band, keys, length), stretches.schema
+    single = [*keys, "resumes", F.array("at").alias("times")]
+    stretches = phased.select(*single)
+    if cuts := Cuts.plan(phased, keys, ["phase"]):
+        banded = cuts.assign(phased)
+        stretches = (
+            banded.where(IS_HOT)
+            .groupBy(*keys, SEGMENT)
+            .applyInArrow(lambda band: _stretches(band, keys, length), stretches.schema)
+            .unionByName(banded.where(~F.col(IS_HOT)).select(*single))
         )
-        stretches = stretches.unionByName(long_ones)
 
     def extend(passed: Column, stretch: Column) -> Column:
         is_due = (F.array_size(passed) == 0) | (

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a checkpoint, and running either until drained or for good."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar, Protocol
@@ -59,10 +59,24 @@ class StreamJob(ABC):
             if not output.is_empty(spark):
                 raise ForeignOutputError(f"{output.path} was not written under {self.checkpoint}")
 
-    def start(self, spark: SparkSession, every: timedelta | None = None) -> StreamingQuery:
-        """Start with a batch ``every`` so often or, without that, until the backlog is drained."""
+    def start(
+        self,
+        spark: SparkSession,
+        every: timedelta | None = None,
+        after_batch: Callable[[int], None] | None = None,
+    ) -> StreamingQuery:
+        """Start with a batch ``every`` so often or, without that, until the backlog is drained.
+
+        ``after_batch`` is called with the id of each batch once it is written.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.process(spread(batch, *self.identity) if self.identity else batch, batch_id)
+            if after_batch:
+                after_batch(batch_id)
+
         self.prepare(spark)
-        writer = self.source(spark).writeStream.foreachBatch(self._share_and_process)
+        writer = self.source(spark).writeStream.foreachBatch(handle)
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -73,9 +87,6 @@ class StreamJob(ABC):
         """Like ``start``, but wait for the end. A failure of the job is raised."""
         self.start(spark, every).awaitTermination()
 
-    def _share_and_process(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(spread(batch, *self.identity) if self.identity else batch, batch_id)
-
 
 @dataclass(frozen=True, kw_only=True)
 class TopicJob(StreamJob):

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.messages import decode_readings
-from gaugeflow.operators.stats import HOURLY, Grain, combine_stats, partial_stats
+from gaugeflow.operators.stats import HOURLY, Grain, combine_stats, finish_stats, partial_stats
 from gaugeflow.runtime import cached
 from gaugeflow.sources.batch_log import BatchLog, days_around
 from gaugeflow.sources.merge_table import MergeStatsTable
@@ -26,21 +27,21 @@ class _StatsJob(TopicJob):
     grain: Grain = HOURLY
     decode: Callable[[DataFrame], DataFrame] = decode_readings
 
+    null_safe: ClassVar[bool] = True
+
     def prepare(self, spark: SparkSession) -> None:
         self.table.create(spark)
 
-    def _upsert(self, partials: DataFrame, rows: DataFrame, batch_id: int, null_safe: bool) -> None:
+    def _upsert(self, partials: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows``, the result of the batch with ``partials``, unless the batch is empty."""
         messages = partials.agg(F.sum("reading_count")).first()[0]
         if not messages:
             logger.info("batch %d is empty", batch_id)
             return
-        with cached(rows):
-            self.table.upsert(rows, null_safe)
-            logger.info("batch %d: merged %d messages into %s", batch_id, messages, self.table.name)
-            if logger.isEnabledFor(logging.INFO):
-                for (row,) in rows.select(F.to_json(F.struct("*"))).take(_LOGGED_ROWS):
-                    logger.info("batch %d: %s", batch_id, row)
+        self.table.upsert(rows, self.null_safe, check_keys=False)
+        logger.info("batch %d: merged %d messages into %s", batch_id, messages, self.table.name)
+        for (row,) in rows.select(F.to_json(F.struct("*"))).take(_LOGGED_ROWS):
+            logger.info("batch %d: %s", batch_id, row)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,11 +59,16 @@ class AccumulatingStatsJob(_StatsJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, self.partials
         log.append(partial_stats(self.decode(batch), self.grain), batch_id)
+        own = log.read_batch(spark, batch_id)
+        if batch_id == 0 and not self.grain.slide:
+            # The backlog, by far the largest batch, has nothing to be pooled with.
+            self._upsert(own, finish_stats(own, self.grain), batch_id)
+            return
         days = days_around(log.days_of(spark, batch_id), self.grain.length - self.grain.pane)
-        rows = combine_stats(
-            log.read_days(spark, days), self.grain, touched_by=F.col("batch_id") == batch_id
-        )
-        self._upsert(log.read_batch(spark, batch_id), rows, batch_id, null_safe=True)
+        is_own = F.col("batch_id") == batch_id
+        pooled = combine_stats(log.read_days(spark, days), self.grain, touched_by=is_own)
+        with cached(pooled):
+            self._upsert(own, pooled, batch_id)
 
     def batch_counts(self, spark: SparkSession) -> DataFrame:
         """The ``input_rows`` that the decoder passed on in each batch, timeless ones included."""
@@ -85,6 +91,8 @@ class ReplacingStatsJob(_StatsJob):
     group with a null key is inserted by every batch that has it, a replayed one included.
     """
 
+    null_safe = False
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(partial_stats(self.decode(batch), self.grain)) as partials:
-            self._upsert(partials, combine_stats(partials, self.grain), batch_id, null_safe=False)
+            self._upsert(partials, finish_stats(partials, self.grain), batch_id)

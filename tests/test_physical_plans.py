@@ -48,6 +48,15 @@ def test_top_rows_need_no_full_sort(data):
     )
 
 
+@pytest.mark.parametrize("name", ["rolling_spikes", "smoothed_readings", "time_in_range"])
+def test_no_window_over_readings_holds_a_whole_hot_sensor(spark, awkward, tight_limits, name):
+    plan = physical_plan(named_queries()[name](spark, awkward))
+    # One shuffle into segments for all rows, and one for the hot rows alone to find their edges.
+    assert (
+        len(re.findall(r"Exchange hashpartitioning\(sensor_id\S+ _is_hot\S+ _segment", plan)) == 2
+    )
+
+
 def test_the_type_filter_reaches_the_scan(data):
     assert "EqualTo(sensor_type,co2)" in physical_plan(
         stats.newest_first(data.stored_stats(), "co2")

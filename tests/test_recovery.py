@@ -21,6 +21,7 @@ from gaugeflow.streaming.alerts import AlertJob, quarantine_log
 from gaugeflow.streaming.base import ForeignOutputError, StreamJob, run_together
 from gaugeflow.streaming.coincidence import CoincidenceJob
 from gaugeflow.streaming.cooldown import CooldownJob
+from gaugeflow.streaming.drill import crash_after_writing
 from gaugeflow.streaming.late_split import LateSplitJob
 from gaugeflow.streaming.readings import DeduplicationJob, LatestReadingJob
 from gaugeflow.streaming.scoring import AnomalyScoreJob, BaselineScoreJob
@@ -32,21 +33,6 @@ from tests.building import at, frame, utc
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
-def crash_after_writing(spark, job: StreamJob) -> None:
-    process = type(job).process
-
-    def process_and_die(self, batch, batch_id):
-        process(self, batch, batch_id)
-        raise RuntimeError("planned crash")
-
-    with (
-        pytest.MonkeyPatch.context() as patched,
-        pytest.raises(StreamingQueryException, match="planned crash"),
-    ):
-        patched.setattr(type(job), "process", process_and_die)
-        job.run(spark)
-
-
 class Drill:
     """Feeds the awkward topic to a job in three batches, of which the second crashes once."""
 
@@ -59,7 +45,7 @@ class Drill:
         self.replay.deliver_before(utc("2025-03-12T10:35"))
         job.run(self.data.spark)
         self.replay.deliver_before(utc("2025-03-14T00:05"))
-        crash_after_writing(self.data.spark, job)
+        assert crash_after_writing(self.data.spark, job)
         self.replay.deliver_rest()
         job.run(self.data.spark)
 
@@ -157,7 +143,7 @@ def test_snapshot_ingest(spark, awkward, tmp_path):
         path=inbox, output=str(tmp_path / "tables"), checkpoint=str(tmp_path / "progress")
     )
     snapshots.where("snapshot_id < 70").write.parquet(inbox)
-    crash_after_writing(spark, job)
+    assert crash_after_writing(spark, job)
     snapshots.where("snapshot_id >= 70").write.mode("append").parquet(inbox)
     job.run(spark)
     assert_matches_sql(job.summary(spark), cluster_sql.CLUSTER_SNAPSHOT_INGEST, awkward)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import MICROSECOND, MINUTE
 from gaugeflow.runtime import IN_TASK_ROWS, SEGMENT_ROWS, session_settings
-from gaugeflow.skewsafe import series as series_module
+from gaugeflow.skewsafe import segments
 from gaugeflow.skewsafe.band_join import join_within
 from gaugeflow.skewsafe.components import connected_components
 from gaugeflow.skewsafe.recurrence import exponential_smoothing
@@ -47,14 +47,9 @@ def series(request, spark, points):
         return Series.of(frame(spark, points, POINT), ["key"], ["step"])
 
 
-def largest_segment(series: Series) -> int:
-    return series.numbered_segments("part").groupBy("key", "part").count().agg(
-        F.max("count")
-    ).first()[0]
-
-
 def test_hot_keys_are_cut(series):
-    assert largest_segment(series) <= 100
+    sizes = series.segmented.groupBy(*series.segment_key).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 100
 
 
 def test_small_input_is_not_cut(spark, points):
@@ -62,9 +57,9 @@ def test_small_input_is_not_cut(spark, points):
 
 
 def test_segments_grow_instead_of_multiplying(spark, points, tight_limits, monkeypatch):
-    monkeypatch.setattr(series_module, "MAX_SEGMENTS", 4)
-    cut = Series.of(frame(spark, points, POINT), ["key"], ["step"]).numbered_segments("part")
-    assert 2 <= cut.agg(F.max("part")).first()[0] <= 6
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 4)
+    cut = Series.of(frame(spark, points, POINT), ["key"], ["step"]).segmented
+    assert 2 <= cut.agg(F.max(segments.SEGMENT) + 1).first()[0] <= 6
 
 
 def test_neighbours(series):
