@@ -1,15 +1,14 @@
 """Each sensor's usual level per time of day, and how far new readings are from it."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import HOUR, slot_of_day
 from gaugeflow.operators.readings import measured, once_each
+from gaugeflow.skewsafe.lookup import look_up
 
 BASELINE = "sensor_id STRING, slot INT, baseline_mean DOUBLE, baseline_stddev DOUBLE"
-SLOT: timedelta = 3 * HOUR
+SLOT = 3 * HOUR
 
 
 def learn_baselines(readings: DataFrame, min_values: int = 10) -> DataFrame:
@@ -31,9 +30,8 @@ def learn_baselines(readings: DataFrame, min_values: int = 10) -> DataFrame:
 def with_z_score(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """The readings that have a baseline, with it and their ``z_score``."""
     z_score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_stddev"))
-    return _with_slot(readings).join(baselines, ["sensor_id", "slot"]).withColumn(
-        "z_score", z_score
-    )
+    matched = look_up(_with_slot(readings), baselines, ["sensor_id", "slot"])
+    return matched.withColumn("z_score", z_score)
 
 
 def _with_slot(readings: DataFrame) -> DataFrame:

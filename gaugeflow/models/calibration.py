@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.readings import hourly_medians
 from gaugeflow.runtime import materialize
 from gaugeflow.skewsafe.groups import split_by_size
+from gaugeflow.skewsafe.lookup import look_up
 
 _GROUP = ["location", "sensor_type"]
 _SENSOR = [*_GROUP, "sensor_id"]
@@ -40,69 +41,72 @@ def sensor_biases(readings: DataFrame, tolerance: float = 1e-5) -> DataFrame:
 
 
 def _solve_in_task(cells: pa.Table, tolerance: float) -> pa.Table:
-    codes = cells["sensor_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    _, first_cell, sensor, hours = np.unique(
-        codes, return_index=True, return_inverse=True, return_counts=True
-    )
-    _, hour, sensors = np.unique(
-        cells["window_start"].to_numpy(), return_inverse=True, return_counts=True
-    )
+    sensor, hour = _numbered(cells["sensor_id"]), _numbered(cells["window_start"])
+    hours, sensors_per_hour = np.bincount(sensor), np.bincount(hour)
 
     def off_level(per_cell: np.ndarray) -> np.ndarray:
-        return np.bincount(sensor, per_cell - (np.bincount(hour, per_cell) / sensors)[hour])
+        level = np.bincount(hour, per_cell) / sensors_per_hour
+        return np.bincount(sensor, per_cell - level[hour])
 
-    bias = np.zeros(len(hours))
     residual = off_level(cells["value"].to_numpy())
-    direction, last_progress = np.zeros(len(hours)), 1.0
+    bias, direction, last_energy = np.zeros(len(hours)), np.zeros(len(hours)), 1.0
     while np.linalg.norm(residual) > tolerance:
-        progress = residual @ (residual / (hours + 1))
-        direction = residual / (hours + 1) + progress / last_progress * direction
+        scaled = residual / (hours + 1)
+        energy = residual @ scaled
+        direction = scaled + energy / last_energy * direction
         response = direction + off_level(direction[sensor])
-        step = progress / (direction @ response)
-        bias, residual, last_progress = (
-            bias + step * direction, residual - step * response, progress
-        )
-    solved = cells.select(_SENSOR).take(first_cell)
+        step = energy / (direction @ response)
+        bias += step * direction
+        residual -= step * response
+        last_energy = energy
+    solved = cells.select(_SENSOR).take(np.unique(sensor, return_index=True)[1])
     solved = solved.append_column("hours", pa.array(hours)).append_column("bias", pa.array(bias))
     return solved if len(hours) > 1 else solved.slice(0, 0)
 
 
+def _numbered(column: pa.ChunkedArray) -> np.ndarray:
+    """The same number, counted from 0, for each occurrence of a value."""
+    return column.combine_chunks().dictionary_encode().indices.to_numpy()
+
+
 def _solve_in_steps(cells: DataFrame, tolerance: float) -> DataFrame:
     """Solve all groups as one block-diagonal system, whose vectors have a row per sensor."""
     bias, residual, direction, response = map(F.col, ("bias", "residual", "direction", "response"))
     scaled = residual / (F.col("hours") + 1)
-    shared = cells.groupBy(*_GROUP).agg(
-        (F.min("sensor_id") < F.max("sensor_id")).alias("is_shared")
-    )
-    start = _off_level(cells, "value").join(shared.where("is_shared"), _GROUP, "left_semi")
-    zeros = {"bias": F.lit(0.0), "direction": F.lit(0.0)}
-    state = materialize(
-        start.withColumnRenamed("off_level", "residual").withColumns(zeros), "biases"
-    )
-    last_progress = 1.0
+    state, last_energy = _starting_point(cells), 1.0
     while True:
-        length, progress = (
-            state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
-        )
-        if length is None or not length > tolerance:
+        squares, energy = state.agg(F.sum(residual * residual), F.sum(residual * scaled)).first()
+        if squares is None or not squares > tolerance**2:
             return state.select(*_SENSOR, "hours", "bias")
-        state = state.withColumn("direction", scaled + progress / last_progress * direction)
-        pulls = _off_level(cells.join(state.select(*_SENSOR, "direction"), _SENSOR), "direction")
-        state = state.join(pulls.drop("hours"), _SENSOR)
-        state = state.withColumn("response", direction + F.col("off_level")).drop("off_level")
-        state = materialize(state, "biases")
-        step = progress / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns(
-            {"bias": bias + step * direction, "residual": residual - step * response}
-        )
-        last_progress = progress
+        state = state.withColumn("direction", scaled + energy / last_energy * direction)
+        state = materialize(_with_response(state, cells), "biases")
+        step = energy / state.agg(F.sum(direction * response)).first()[0]
+        state = state.withColumn("bias", bias + step * direction)
+        state = state.withColumn("residual", residual - step * response)
+        last_energy = energy
+
+
+def _starting_point(cells: DataFrame) -> DataFrame:
+    """Biases of 0 and their residual, for the sensors of the groups that have two or more."""
+    is_shared = (F.min("sensor_id") < F.max("sensor_id")).alias("is_shared")
+    shared = cells.groupBy(*_GROUP).agg(is_shared).where("is_shared")
+    sensors = look_up(_off_level(cells, "value"), shared, _GROUP, "left_semi")
+    start = sensors.withColumns({"bias": F.lit(0.0), "direction": F.lit(0.0)})
+    return materialize(start.withColumnRenamed("off_level", "residual"), "biases")
+
+
+def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``response``, the system's matrix times ``direction``."""
+    pulls = _off_level(cells.join(state.select(*_SENSOR, "direction"), _SENSOR), "direction")
+    pulled = state.join(pulls.drop("hours"), _SENSOR)
+    return pulled.withColumn("response", F.col("direction") + F.col("off_level")).drop("off_level")
 
 
 def _off_level(cells: DataFrame, column: str) -> DataFrame:
     """Per sensor, its ``hours`` and the sum of how far ``column`` is from each hour's mean."""
     levels = cells.groupBy(*_HOUR).agg(F.avg(column).alias("level"))
     return (
-        cells.join(levels, _HOUR)
+        look_up(cells, levels, _HOUR)
         .groupBy(*_SENSOR)
         .agg(F.count("*").alias("hours"), F.sum(F.col(column) - F.col("level")).alias("off_level"))
     )

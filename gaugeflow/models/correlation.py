@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.readings import hourly_means, hourly_medians
 from gaugeflow.runtime import materialize
 from gaugeflow.skewsafe.components import connected_components, least_connected
+from gaugeflow.skewsafe.lookup import look_up
 from gaugeflow.skewsafe.tiles import map_tiles
 
 _PAIR = "location STRING, sensor_a STRING, sensor_b STRING, common_hours BIGINT, correlation DOUBLE"
+_LINKED = "node BIGINT, root BIGINT, links BIGINT"
 
 
 def pairwise_correlation(
@@ -64,15 +66,12 @@ def redundant_groups(
         root = least_connected(len(nodes), *np.split(index, 2))
         return pa.table({"node": nodes, "root": nodes[root], "links": links})
 
-    sensor = ["location", "sensor_type", "sensor_id"]
+    place = ["location", "sensor_type"]
+    sensor = [*place, "sensor_id"]
     series = _one_row_each(hourly_medians(readings, sensor), sensor)
-    sensors = materialize(
-        series.withColumn("node", F.monotonically_increasing_id()), "hourly-series"
-    )
-    linked = map_tiles(
-        sensors, sensor[:2], "sensor_id", compare, "node BIGINT, root BIGINT, links BIGINT"
-    )
-    linked = materialize(linked, "links")
+    # The numbers are written once, so all later steps see the same ones.
+    sensors = materialize(series.withColumn("node", F.monotonically_increasing_id()), "sensors")
+    linked = materialize(map_tiles(sensors, place, "sensor_id", compare, _LINKED), "links")
     members = (
         sensors.select(*sensor, "node")
         .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -83,7 +82,9 @@ def redundant_groups(
     groups = members.groupBy("component").agg(
         F.min("sensor_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(*sensor, "group_id", "group_size", "links")
+    return look_up(members, groups, ["component"]).select(
+        *sensor, "group_id", "group_size", "links"
+    )
 
 
 def _one_row_each(hourly: DataFrame, sensor: Sequence[str]) -> DataFrame:
@@ -109,9 +110,7 @@ def _correlate(
     raw_x, raw_y = (dx**2 @ has_y.T)[a, b], (has_x @ (dy**2).T)[a, b]
     squares_x, squares_y = raw_x - sum_x**2 / n, raw_y - sum_y**2 / n
     # Where the shared hours are nearly flat, the differences above cancel and are redone with care.
-    is_sound = (squares_x > 1e-4 * raw_x + n * min_span**2) & (
-        squares_y > 1e-4 * raw_y + n * min_span**2
-    )
+    is_sound = np.minimum(squares_x - 1e-4 * raw_x, squares_y - 1e-4 * raw_y) > n * min_span**2
     scale = np.sqrt(np.where(is_sound, squares_x * squares_y, np.nan))
     correlation = ((dx @ dy.T)[a, b] - sum_x * sum_y / n) / scale
     for row in np.unique(a[~is_sound]):
@@ -128,9 +127,8 @@ def _aligned(*blocks: pa.Table) -> list[np.ndarray]:
     for block, own_hours in zip(blocks, hours, strict=True):
         matrix = np.full((block.num_rows, len(calendar)), np.nan)
         rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["hours"]).to_numpy())
-        matrix[rows, np.searchsorted(calendar, own_hours)] = (
-            pc.list_flatten(block["values"]).to_numpy()
-        )
+        columns = np.searchsorted(calendar, own_hours)
+        matrix[rows, columns] = pc.list_flatten(block["values"]).to_numpy()
         matrices.append(matrix)
     return matrices
 

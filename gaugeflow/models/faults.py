@@ -16,6 +16,7 @@ from gaugeflow.functions.numbers import finite_or_null
 from gaugeflow.operators.readings import sensor_series, with_hour
 from gaugeflow.runtime import materialize
 from gaugeflow.schemas import SENSOR_COLUMNS
+from gaugeflow.skewsafe.lookup import look_up
 
 # Each feature, and its value on a day that gives no evidence about it.
 FEATURES = {
@@ -90,7 +91,8 @@ def _hourly_sums(readings: DataFrame) -> DataFrame:
     step, step_before = F.col("value") - F.col("before"), F.col("before") - F.col("earlier")
     # Logarithms keep single error codes from dominating; they are null for steps of 0.
     log_step = F.log(F.abs(step))
-    return with_hour(steps.rows).groupBy(*SENSOR_COLUMNS, "window_start").agg(
+    hours = with_hour(steps.rows).groupBy(*SENSOR_COLUMNS, "window_start")
+    return hours.agg(
         F.avg("value").alias("value"),
         F.count(step).alias("steps"),
         F.count(log_step).alias("moves"),
@@ -131,7 +133,7 @@ def _against_peers(hourly: DataFrame) -> DataFrame:
     others = (F.col("total") - F.col("value")) / (F.col("sensors") - 1)
     offset = F.col("value") - others
     days = (
-        hourly.join(together, place)
+        look_up(hourly, together, place)
         .groupBy("sensor_id", utc_date("window_start").alias("day"))
         .agg(
             F.avg(offset).alias("offset"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import DAY, HOUR, micros_between, shift_time, utc_date
 from gaugeflow.operators.alerts import HIGH, LOW, NORMAL, range_state, with_rules
-from gaugeflow.operators.readings import measured, once_each, sensor_series
+from gaugeflow.operators.readings import measured, once_each, sensor_series, with_day
 from gaugeflow.skewsafe.series import Series, at_end, at_start
 
 WIDEN_PERCENTS = (-20, -10, 0, 10, 20, 50)
@@ -18,7 +18,7 @@ def daily_summary(alerts: DataFrame) -> DataFrame:
     """The alerts per UTC day of ``event_time``, location, sensor type and direction."""
     keys = ("day", "location", "sensor_type", "alert_type")
     return (
-        alerts.withColumn("day", utc_date("event_time"))
+        with_day(alerts)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("alerts"),

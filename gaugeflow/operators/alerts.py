@@ -91,6 +91,12 @@ def historical_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return once_each(alerts, *alerts.columns)
 
 
+def counts_by_direction() -> list[Column]:
+    """The aggregates ``low_alerts`` and ``high_alerts``."""
+    alert_type = F.col("alert_type")
+    return [F.count_if(alert_type == kind).alias(f"{kind.lower()}_alerts") for kind in (LOW, HIGH)]
+
+
 def stamp_alerts(alerts: DataFrame, now: Column, alert_id: Column | None = None) -> DataFrame:
     """Add ``detected_at`` and ``alert_id``.
 

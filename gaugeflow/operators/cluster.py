@@ -83,18 +83,21 @@ def worker_rows(snapshots: DataFrame) -> DataFrame:
 def app_rows(snapshots: DataFrame, include_completed: bool = False) -> DataFrame:
     """One row per listed application with defaults filled in; it needs an id and a name."""
     lists = [ACTIVE, COMPLETED] if include_completed else [ACTIVE]
-    apps = _with_apps(snapshots, lists).select(*SNAPSHOT_COLUMNS, F.inline("apps"))
+    apps = _one_row_per_app(_with_apps(snapshots, lists))
     return apps.withColumn("reject_reason", _unless_present("id", "name"))
 
 
+def with_distinct_apps(snapshots: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Each snapshot with the array ``apps``: the first complete entry per id in ``lists``."""
+    named = F.filter("apps", lambda app: app["id"].isNotNull() & app["name"].isNotNull())
+    return _with_apps(snapshots, lists).withColumn("apps", first_entry_per_id(named))
+
+
 def apps_by_id(snapshots: DataFrame) -> DataFrame:
     """What a lookup by id finds in each snapshot: the first entry, active before completed."""
-    named = F.filter("apps", lambda app: app["id"].isNotNull() & app["name"].isNotNull())
-    listed = _with_apps(snapshots, [ACTIVE, COMPLETED])
-    return listed.select(*SNAPSHOT_COLUMNS, F.inline(first_entry_per_id(named))).select(
-        *SNAPSHOT_COLUMNS,
-        *("id", "app_list", "name", "state", "cores", "memory_per_executor", "submitted_time"),
-    )
+    details = ("name", "state", "cores", "memory_per_executor", "submitted_time")
+    apps = _one_row_per_app(with_distinct_apps(snapshots, [ACTIVE, COMPLETED]))
+    return apps.select(*SNAPSHOT_COLUMNS, "id", "app_list", *details)
 
 
 def find_app(snapshots: DataFrame, app_id: str) -> DataFrame:
@@ -139,6 +142,11 @@ def _with_apps(snapshots: DataFrame, lists: Sequence[str]) -> DataFrame:
     return parsed.select(*SNAPSHOT_COLUMNS, apps.alias("apps"))
 
 
+def _one_row_per_app(listed: DataFrame) -> DataFrame:
+    # Ahead of a plain inline, Spark would build each array twice more just to see if it is empty.
+    return listed.select(*SNAPSHOT_COLUMNS, F.inline_outer("apps")).where(F.isnotnull("app_list"))
+
+
 def _apps_of(app_list: str) -> Column:
     field, default_state = _APP_LISTS[app_list]
 

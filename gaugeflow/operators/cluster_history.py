@@ -1,9 +1,11 @@
 """What a cluster's successive snapshots say about its load, its applications and its workers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import HOUR, floor_time
+from gaugeflow.functions.instants import HOUR, floor_time, micros, micros_between
 from gaugeflow.operators import cluster
 from gaugeflow.runtime import materialize
 from gaugeflow.skewsafe.series import Series, at_end, at_start
@@ -49,6 +51,28 @@ def lifecycles(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def core_hours(snapshots: DataFrame, hold: timedelta = HOUR) -> DataFrame:
+    """The ``running_hours`` and ``core_hours`` of every application that was seen running.
+
+    What a snapshot shows holds until the cluster's next readable one, but no longer than ``hold``.
+    """
+    readable = cluster.parse_snapshots(snapshots, ["activeapps"]).where(F.isnotnull("document"))
+    polls = materialize(cluster.with_distinct_apps(readable, [cluster.ACTIVE]), "polls")
+    timed = Series.of(polls, ["cluster_id"], _POLL_ORDER).with_next(next_at="captured_at").rows
+    held = F.least(
+        F.coalesce(micros_between("captured_at", "next_at"), F.lit(0)), F.lit(micros(hold))
+    )
+    return (
+        timed.select("cluster_id", (held / micros(HOUR)).alias("hours"), F.inline("apps"))
+        .where(F.col("state") == cluster.RUNNING)
+        .groupBy("cluster_id", "id")
+        .agg(
+            F.sum("hours").alias("running_hours"),
+            F.sum(F.col("hours") * F.col("cores")).alias("core_hours"),
+        )
+    )
+
+
 def worker_periods(snapshots: DataFrame) -> DataFrame:
     """One row per run of consecutive snapshots that list a worker in one state.
 

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import MINUTE, micros, micros_between, utc_date
+from gaugeflow.functions.instants import MINUTE, micros, micros_between
 from gaugeflow.functions.keys import join_null_safe
 from gaugeflow.operators.alerts import judge_readings
-from gaugeflow.operators.readings import hourly_means, measured, medians, once_each
+from gaugeflow.operators.readings import hourly_means, measured, medians, once_each, with_day
 from gaugeflow.runtime import materialize
 from gaugeflow.schemas import SENSOR_COLUMNS
+from gaugeflow.skewsafe.lookup import look_up
 from gaugeflow.skewsafe.quantiles import holds_percentile
 from gaugeflow.skewsafe.series import Series
 
@@ -25,9 +26,7 @@ def rollup(readings: DataFrame, rules: DataFrame) -> DataFrame:
     ``level`` is ``location_day``, ``location``, ``day`` or ``total``. All levels are derived from
     one histogram of the values.
     """
-    used = measured(readings, *SENSOR_COLUMNS, "event_time").withColumn(
-        "day", utc_date("event_time")
-    )
+    used = with_day(measured(readings, *SENSOR_COLUMNS, "event_time"))
     finest = once_each(used, *_CELL, "value").groupBy(*_CELL, "value").count()
     histogram = materialize(
         _levels(finest, "value").agg(F.sum("count").alias("count")), "histogram"
@@ -99,8 +98,7 @@ def latest_nearby(
 def deviation_from_peers(readings: DataFrame, min_peers: int = 3) -> DataFrame:
     """Each sensor's daily median against the median of like sensors' medians at its location."""
     group = ["day", "location", "sensor_type"]
-    dated = readings.withColumn("day", utc_date("event_time"))
-    own = medians(dated, [*group, "sensor_id"]).select(
+    own = medians(with_day(readings), [*group, "sensor_id"]).select(
         *group, "sensor_id", F.col("value").alias("sensor_median")
     )
     own = materialize(own, "sensor-medians")
@@ -111,7 +109,7 @@ def deviation_from_peers(readings: DataFrame, min_peers: int = 3) -> DataFrame:
         .select(*group, F.col("total").alias("peers"), F.col("sensor_median").alias("peer_median"))
     )
     return (
-        own.join(peers, group)
+        look_up(own, peers, group)
         .select(*group, "sensor_id", "peers", "sensor_median", "peer_median")
         .withColumn("deviation", F.col("sensor_median") - F.col("peer_median"))
     )

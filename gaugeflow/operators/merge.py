@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.keys import join_null_safe
+from gaugeflow.skewsafe.lookup import look_up
 
 
 def upsert_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,7 +26,7 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     values = [name for name in target.columns if name not in keys]
     packed = updates.select(*keys, F.struct(*values).alias("_update"))
     overwritten = (
-        target.join(packed, list(keys), "left")
+        look_up(target, packed, keys, "left")
         .select(*keys, F.coalesce("_update", F.struct(*values)).alias("_row"))
         .select(*keys, "_row.*")
     )

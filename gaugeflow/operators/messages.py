@@ -28,14 +28,16 @@ _PAYLOAD = (
 _TEXT_FIELDS = tuple(name for name in PAYLOAD_FIELDS if name != "value")
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
+def decode_readings(messages: DataFrame, keep_value_text: bool = False) -> DataFrame:
     """Add the six payload fields and ``event_time`` to every message; nothing is dropped.
 
     ``value`` is null unless it is a JSON number, and all are null unless the payload is one
-    complete JSON object.
+    complete JSON object. ``keep_value_text`` adds ``value_text``, for a value of any other type.
     """
-    timed = _with_event_time(_with_fields(messages))
-    return timed.select(*messages.columns, computed_once(*PAYLOAD_FIELDS, "event_time"))
+    fields = [*PAYLOAD_FIELDS, "event_time", *(["value_text"] if keep_value_text else [])]
+    return _with_event_time(_with_fields(messages)).select(
+        *messages.columns, computed_once(*fields)
+    )
 
 
 def validate_readings(
@@ -48,7 +50,7 @@ def validate_readings(
     ``fail_on_invalid``, computing the result raises an error that names an invalid message.
     """
     fields, parsed = list(PAYLOAD_FIELDS), _with_fields(messages)
-    absent = [*map(F.isnull, _TEXT_FIELDS), F.isnull("value") & F.isnull("_value_text")]
+    absent = [*map(F.isnull, _TEXT_FIELDS), F.isnull("value") & F.isnull("value_text")]
     reason = (
         F.when(~F.col("_is_object"), MALFORMED_JSON)
         .when(functools.reduce(operator.or_, absent), MISSING_FIELD)
@@ -57,7 +59,7 @@ def validate_readings(
     if timed:
         fields, parsed = [*fields, "event_time"], _with_event_time(parsed)
         reason = reason.when(F.isnull("event_time"), BAD_TIMESTAMP)
-    number = finite_or_null(F.coalesce("value", parse_decimal(F.col("_value_text"))))
+    number = finite_or_null(F.coalesce("value", parse_decimal(F.col("value_text"))))
     judged = (
         parsed.withColumn("_number", number)
         .withColumns({"reject_reason": reason, "value": F.col("_number")})
@@ -108,7 +110,7 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    """Add the payload's fields. A value that is not a number goes into ``_value_text``.
+    """Add the payload's fields. A value that is not a number goes into ``value_text``.
 
     Nearly all payloads parse with a numeric value. Only the others are parsed a second time.
     """
@@ -121,7 +123,7 @@ def _with_fields(messages: DataFrame) -> DataFrame:
         {
             **fields,
             "value": F.col("_typed.value"),
-            "_value_text": F.col("_loose.value"),
+            "value_text": F.col("_loose.value"),
             "_is_object": F.isnotnull("_typed") | F.isnotnull("_loose"),
         }
     )

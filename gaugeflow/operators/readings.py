@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import HOUR, floor_time
+from gaugeflow.functions.instants import HOUR, floor_time, utc_date
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.strings import two_decimals
 from gaugeflow.skewsafe.quantiles import holds_percentile
@@ -46,6 +46,11 @@ def with_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("window_start", floor_time("event_time", HOUR))
 
 
+def with_day(readings: DataFrame) -> DataFrame:
+    """Add ``day``, the UTC date of each reading."""
+    return readings.withColumn("day", utc_date("event_time"))
+
+
 def hourly_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean ``value`` per ``keys`` and hour of the measured readings that have all keys."""
     used = with_hour(measured(readings, *keys, "event_time"))

@@ -54,10 +54,9 @@ def resample(
         )
     )
     width = micros_between("before.event_time", "after.event_time")
-    grid = F.when(
-        width <= micros(max_gap),
-        F.sequence(F.col("slot_before") + micros(step), "slot", F.lit(micros(step))),
-    ).when(F.unix_micros("after.event_time") == F.col("slot"), F.array("slot"))
+    in_gap = F.sequence(F.col("slot_before") + micros(step), "slot", F.lit(micros(step)))
+    is_on_grid = F.unix_micros("after.event_time") == F.col("slot")
+    grid = F.when(width <= micros(max_gap), in_gap).when(is_on_grid, F.array("slot"))
     grid_time = F.timestamp_micros("grid")
     interpolated = grid_time != F.col("after.event_time")
     share = micros_between("before.event_time", grid_time) / width

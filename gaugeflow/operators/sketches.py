@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import DAY, HOUR, floor_time, utc_date
-from gaugeflow.operators.readings import measured, once_each
+from gaugeflow.functions.instants import DAY, HOUR, floor_time
+from gaugeflow.operators.readings import measured, once_each, with_day
 from gaugeflow.operators.topic_health import sender
 
 # 2^14 registers: 16 KiB per summary and a standard error of 0.8 percent.
@@ -17,7 +17,7 @@ def value_percentiles(
     readings: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles per type and UTC day, and per type with a null day; ranks err by 1/accuracy."""
-    used = measured(readings, "sensor_type", "event_time").withColumn("day", utc_date("event_time"))
+    used = with_day(measured(readings, "sensor_type", "event_time"))
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     return (
         once_each(used, "sensor_type", "day", "value")

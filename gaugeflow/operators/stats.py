@@ -7,13 +7,20 @@ pools moments from any number of batches, so the result does not depend on how t
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.functions.instants import HOUR, floor_time, shift_time, utc_date
+from gaugeflow.functions.instants import (
+    HOUR,
+    floor_time,
+    micros,
+    micros_between,
+    shift_time,
+    utc_date,
+)
 from gaugeflow.functions.moments import pooled_mean, pooled_squares, sample_deviation
-from gaugeflow.functions.numbers import finite_or_null, is_finite
+from gaugeflow.functions.numbers import finite_or_null, floor_divide, is_finite
 from gaugeflow.operators.readings import once_each
 from gaugeflow.schemas import SENSOR_COLUMNS
 
@@ -151,6 +158,25 @@ def daily_rollup(stats: DataFrame) -> DataFrame:
     return pooled.withColumn("stddev_value", _deviation()).drop("value_count", "squares")
 
 
+def missing_hours(stats: DataFrame) -> DataFrame:
+    """The stretches between a sensor's stored hours for which the table has no row."""
+    previous = F.lag("window_start").over(Window.partitionBy("sensor_id").orderBy("window_start"))
+    return (
+        stats.select("sensor_id", "window_start")
+        .dropna()
+        .distinct()
+        .select(
+            "sensor_id",
+            shift_time(previous, HOUR).alias("missing_from"),
+            F.col("window_start").alias("missing_until"),
+        )
+        .withColumn(
+            "hours", floor_divide(micros_between("missing_from", "missing_until"), micros(HOUR))
+        )
+        .where(F.col("hours") > 0)
+    )
+
+
 def partition_summary(stats: DataFrame) -> DataFrame:
     """The rows, readings and range of windows per UTC day and sensor type."""
     return stats.groupBy(utc_date("window_start").alias("window_date"), "sensor_type").agg(
@@ -173,9 +199,8 @@ def newest_first(stats: DataFrame, sensor_type: str) -> DataFrame:
 
 def latest_windows(stats: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` newest rows; ties go by the sensor columns, then to the later write."""
-    return stats.orderBy(F.desc("window_start"), *SENSOR_COLUMNS, F.desc("processed_at")).limit(
-        limit
-    )
+    order = (F.desc("window_start"), *SENSOR_COLUMNS, F.desc("processed_at"))
+    return stats.orderBy(*order).limit(limit)
 
 
 def _deviation() -> Column:

@@ -46,9 +46,8 @@ def daily_quality(messages: DataFrame) -> DataFrame:
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Each topic partition's offset range, holes, reversals of time and load per key."""
-    neighbours = Series.of(
-        messages.select(*MESSAGE_ID, "broker_time"), ["msg_partition"], ["msg_offset"]
-    ).with_previous(offset_before="msg_offset", time_before="broker_time")
+    log = Series.of(messages.select(*MESSAGE_ID, "broker_time"), ["msg_partition"], ["msg_offset"])
+    neighbours = log.with_previous(offset_before="msg_offset", time_before="broker_time")
     skipped = F.coalesce(F.col("msg_offset") - F.col("offset_before") - 1, F.lit(0))
     sequence = neighbours.rows.groupBy("msg_partition").agg(
         F.count("*").alias("messages"),

@@ -2,11 +2,11 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import SECOND
-from gaugeflow.operators.alerts import DOCUMENT_FIELDS, HIGH, LOW
+from gaugeflow.operators.alerts import DOCUMENT_FIELDS, counts_by_direction
 from gaugeflow.plans.replay import Replay, drain_recorded
 from gaugeflow.runtime import scratch_folder
 from gaugeflow.schemas import MESSAGE_ID
@@ -44,7 +44,7 @@ def alert_file_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return (
         files.read(spark)
         .groupBy("day", F.col("batch_id").alias("first_batch"), "file_name", "file_size")
-        .agg(F.count("*").alias("alerts"), *_alerts_by_direction())
+        .agg(F.count("*").alias("alerts"), *counts_by_direction())
     )
 
 
@@ -117,7 +117,7 @@ def sensor_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.count("reading_count").alias("stats_rows"),
             F.coalesce(F.sum("reading_count"), F.lit(0)).alias("readings"),
-            *_alerts_by_direction(),
+            *counts_by_direction(),
         )
     )
 
@@ -148,10 +148,3 @@ def _wiring(topic: Topic, rules_path: str, work: str) -> dict:
         "quarantine": quarantine_log(f"{work}/quarantine"),
         "checkpoint": f"{work}/alert-progress",
     }
-
-
-def _alerts_by_direction() -> list[Column]:
-    return [
-        F.count_if(F.col("alert_type") == kind).alias(f"{kind.lower()}_alerts")
-        for kind in (LOW, HIGH)
-    ]

@@ -44,9 +44,8 @@ def alerts_json(spark: SparkSession, folder: str, clock: datetime = REPLAY_CLOCK
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every historical alert as one line of text."""
-    return alerts.describe_alerts(_measured_alerts(Dataset(spark, folder))).select(
-        "reading_id", "message"
-    )
+    found = _measured_alerts(Dataset(spark, folder))
+    return alerts.describe_alerts(found).select("reading_id", "message")
 
 
 def alert_daily_report(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:

@@ -53,6 +53,11 @@ def app_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_history.lifecycles(Dataset(spark, folder).snapshots())
 
 
+def app_core_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each application ran and how many core-hours it used, for charging it."""
+    return cluster_history.core_hours(Dataset(spark, folder).snapshots())
+
+
 def worker_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods that each worker spent in each state."""
     return cluster_history.worker_periods(Dataset(spark, folder).snapshots())

@@ -124,6 +124,22 @@ FROM sightings
 GROUP BY cluster_id, id
 """
 
+APP_CORE_HOURS = f"""
+WITH {_SNAPSHOTS},
+polls AS (
+    SELECT snapshot_id,
+           least(1, coalesce(epoch_us(lead(captured_at) OVER along) - epoch_us(captured_at), 0)
+                    / 3600e6) AS hours
+    FROM snapshots
+    WHERE object IS NOT NULL
+    WINDOW along AS (PARTITION BY cluster_id ORDER BY captured_at, snapshot_id)
+)
+SELECT cluster_id, id, sum(hours) AS running_hours, sum(hours * cores) AS core_hours
+FROM sightings JOIN polls USING (snapshot_id)
+WHERE app_list = 'active' AND state = 'RUNNING'
+GROUP BY ALL
+"""
+
 WORKER_STATE_HISTORY = f"""
 WITH {_SNAPSHOTS},
 polls AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import messages, sketches, topic_health
+from gaugeflow.operators import cleaning, messages, sketches, topic_health
 from gaugeflow.operators.readings import describe_readings, once_each
 from gaugeflow.runtime import scratch_folder, spread
 from gaugeflow.schemas import MESSAGE_ID, PAYLOAD_FIELDS, SENSOR_COLUMNS
@@ -38,6 +38,17 @@ def validate_readings(spark: SparkSession, folder: str, fail_on_invalid: bool =
     )
 
 
+def repair_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the key and the registry help to recover from rejected messages."""
+    data = Dataset(spark, folder)
+    return cleaning.repair_messages(data.messages(), data.registry())
+
+
+def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged reading with its type's spelling, its unit and its error codes put right."""
+    return cleaning.normalize(Dataset(spark, folder).readings())
+
+
 def encode_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged reading as the key and JSON payload of a message, in text form."""
     encoded = messages.encode_readings(spread(Dataset(spark, folder).readings(), "reading_id"))

@@ -18,6 +18,51 @@ UNION ALL BY NAME
 SELECT msg_partition, msg_offset, reject_reason FROM judged WHERE reject_reason IS NOT NULL
 """
 
+REPAIR_REJECTED_MESSAGES = rf"""
+WITH {MESSAGES},
+rejected AS (
+    SELECT * REPLACE (CASE WHEN isfinite(value) THEN value END AS value)
+    FROM judged
+    ANTI JOIN usable USING (msg_partition, msg_offset)
+),
+repaired AS (
+    SELECT msg_partition, msg_offset,
+           coalesce(m.sensor_id, decode(msg_key)) AS sensor_id,
+           coalesce(m.sensor_type, r.sensor_type) AS sensor_type,
+           coalesce(m.location, r.location) AS location,
+           CASE WHEN regexp_replace(value_text, '^[\d.+-]+ ', '') = coalesce(m.unit, r.unit)
+                THEN try_cast(split_part(value_text, ' ', 1) AS DOUBLE) ELSE m.value END AS value,
+           coalesce(m.unit, r.unit) AS unit,
+           CASE WHEN regexp_full_match("timestamp", '\d{{13}}')
+                THEN epoch_ms("timestamp"::BIGINT) ELSE m.event_time END AS event_time,
+           concat_ws(',', if(m.sensor_id IS NULL, 'sensor_id', NULL),
+                     if(m.sensor_type IS NULL, 'sensor_type', NULL),
+                     if(m.location IS NULL, 'location', NULL), if(m.value IS NULL, 'value', NULL),
+                     if(m.unit IS NULL, 'unit', NULL), if(m.event_time IS NULL, 'event_time', NULL))
+           AS corrections
+    FROM rejected AS m
+    LEFT JOIN sensor_registry AS r ON r.sensor_id = coalesce(m.sensor_id, decode(msg_key))
+)
+SELECT * FROM repaired WHERE COLUMNS(*) IS NOT NULL
+"""
+
+NORMALIZE_READINGS = f"""
+WITH {READINGS},
+flagged AS (
+    SELECT *, unit = 'fahrenheit' AS is_fahrenheit,
+           NOT isfinite(value) OR value IN (-999, 6553.5) AS is_error
+    FROM readings
+)
+SELECT reading_id, sensor_id, lower(trim(sensor_type)) AS sensor_type, location,
+       CASE WHEN is_error THEN NULL WHEN is_fahrenheit THEN (value - 32) * 5 / 9 ELSE value END
+       AS value,
+       if(is_fahrenheit, 'celsius', unit) AS unit, event_time,
+       concat_ws(',', if(sensor_type <> lower(trim(sensor_type)), 'sensor_type', NULL),
+                 if(is_error OR (is_fahrenheit AND value <> -40), 'value', NULL),
+                 if(is_fahrenheit, 'unit', NULL)) AS corrections
+FROM flagged
+"""
+
 # Without the payload, whose spacing and escaping are free.
 PUBLISH_READINGS = """
 WITH hundredths AS (

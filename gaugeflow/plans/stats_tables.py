@@ -110,6 +110,11 @@ def stats_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return stats.daily_rollup(Dataset(spark, folder).stored_stats())
 
 
+def stats_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps in each sensor's stored hours, as candidates for a backfill."""
+    return stats.missing_hours(Dataset(spark, folder).stored_stats())
+
+
 def _deliveries(loads: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each load in order, as its producer sent it: one that knows no unit lacks that column."""
     manifest = loads.groupBy("batch_id").agg(F.count("unit")).collect()

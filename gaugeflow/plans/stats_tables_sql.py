@@ -125,3 +125,13 @@ SELECT * EXCLUDE (weight, squares),
        AS stddev_value
 FROM days
 """
+
+STATS_MISSING_HOURS = f"""
+WITH {STORED}
+SELECT sensor_id, window_start + INTERVAL 1 HOUR AS missing_from,
+       lead(window_start) OVER (PARTITION BY sensor_id ORDER BY window_start) AS missing_until,
+       date_sub('hour', missing_from, missing_until) AS hours
+FROM stored
+WHERE sensor_id IS NOT NULL
+QUALIFY hours > 0
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import floor_time, micros, micros_between, shift_time
 from gaugeflow.runtime import Setting
+from gaugeflow.skewsafe.lookup import look_up
 
 SHARD_ROWS = Setting("spark.gaugeflow.shardRows", 1_000)
 
@@ -31,26 +32,24 @@ def join_within(
     right = right.withColumn("_period", floor_time(right_time, reach))
     cell = [*keys, "_period"]
     grid = _shards(left, cell, "_rows").join(_shards(right, cell, "_columns"), cell)
+    left = _placed(left, grid, cell, own="_rows", across="_columns")
+    right = _placed(right, grid, cell, own="_columns", across="_rows")
     return (
-        _placed(left, grid, cell, own="_rows", across="_columns")
-        .join(
-            _placed(right, grid, cell, own="_columns", across="_rows"), [*cell, "_rows", "_columns"]
-        )
+        left.join(right, [*cell, "_rows", "_columns"])
         .where(F.abs(micros_between(left_time, right_time)) <= micros(reach))
         .drop("_period", "_rows", "_columns")
     )
 
 
 def _shards(side: DataFrame, cell: Sequence[str], name: str) -> DataFrame:
-    return side.groupBy(*cell).agg(
-        F.ceil(F.count("*") / SHARD_ROWS.of(side.sparkSession)).alias(name)
-    )
+    shards = F.ceil(F.count("*") / SHARD_ROWS.of(side.sparkSession))
+    return side.groupBy(*cell).agg(shards.alias(name))
 
 
 def _placed(side: DataFrame, grid: DataFrame, cell: list[str], own: str, across: str) -> DataFrame:
     """Put each row into one shard along ``own`` and copy it to all shards along ``across``."""
     return (
-        side.join(grid, cell)
+        look_up(side, grid, cell)
         .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)) + 1)
         .withColumn(across, F.explode(F.sequence(F.lit(1), across)))
     )

@@ -39,9 +39,8 @@ def throttle(events: DataFrame, keys: Sequence[str], period: timedelta) -> DataF
         )
 
     def extend(passed: Column, stretch: Column) -> Column:
-        is_due = (F.array_size(passed) == 0) | (
-            stretch[0] >= F.try_element_at(passed, F.lit(-1)) + length
-        )
+        last = F.try_element_at(passed, F.lit(-1))
+        is_due = last.isNull() | (stretch[0] >= last + length)
         return F.when(is_due, F.concat(passed, stretch)).otherwise(passed)
 
     in_order = F.sort_array(F.collect_list(F.struct(~F.col("resumes"), "times")))["times"]

@@ -37,10 +37,9 @@ class BatchLog:
         if not self.dated_by:
             replacing_partitions(batch, "batch_id").parquet(self.path)
             return
-        with arranged_by_partition(
-            batch.withColumn("day", utc_date(self.dated_by)), "day"
-        ) as dated:
-            replacing_partitions(dated, "day", "batch_id").parquet(self.path)
+        dated = batch.withColumn("day", utc_date(self.dated_by))
+        with arranged_by_partition(dated, "day") as arranged:
+            replacing_partitions(arranged, "day", "batch_id").parquet(self.path)
 
     def is_empty(self, spark: SparkSession) -> bool:
         return not Folder(spark, self.path).matching("*=*")
@@ -68,18 +67,10 @@ class BatchLog:
         folders = (log / f"day={day}" for day in days)
         return self._read(spark, [folder.uri for folder in folders if folder.exists()])
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one batch, with their ``batch_id``."""
-        return self._read(spark, self._batch_folders(spark, batch_id))
-
-    def read_after(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of the batches after ``batch_id``, with their own ``batch_id``."""
-        folders = self._batch_folders(spark, "*")
-        return self._read(spark, [uri for uri in folders if int(uri.rpartition("=")[2]) > batch_id])
-
-    def _batch_folders(self, spark: SparkSession, batch_id: int | str) -> list[str]:
-        days = "day=*/" if self.dated_by else ""
-        return Folder(spark, self.path).matching(f"{days}batch_id={batch_id}")
+    def read_batches(self, spark: SparkSession, *batch_ids: int) -> DataFrame:
+        """The rows of some batches, with their ``batch_id``."""
+        days, wanted = "day=*/" if self.dated_by else "", ",".join(map(str, batch_ids))
+        return self._read(spark, Folder(spark, self.path).matching(f"{days}batch_id={{{wanted}}}"))
 
     def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id BIGINT"
@@ -94,12 +85,11 @@ def days_in(rows: DataFrame, time: str) -> list[str]:
     return [day for (day,) in rows.select(utc_date(time).cast("string")).distinct().collect()]
 
 
-def days_around(days: Iterable[str], reach: timedelta) -> list[str]:
+def days_around(days: list[str], reach: timedelta) -> list[str]:
     """``days`` and those with an instant within ``reach`` of one of them."""
     extra = math.ceil(reach / DAY)
-    return sorted(
-        {str(np.datetime64(day) + shift) for day in days for shift in range(-extra, extra + 1)}
-    )
+    shifts = range(-extra, extra + 1)
+    return sorted({*days, *(str(np.datetime64(day) + shift) for day in days for shift in shifts)})
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -42,11 +42,9 @@ class BatchState:
 
     def _versions(self, spark: SparkSession) -> DataFrame:
         stored = f"{self.schema}, version BIGINT, side INT"
-        return (
-            no_rows(spark, stored)
-            if self.is_empty(spark)
-            else spark.read.schema(stored).parquet(self.path)
-        )
+        if self.is_empty(spark):
+            return no_rows(spark, stored)
+        return spark.read.schema(stored).parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -94,11 +94,11 @@ class StatsTable:
         if touched is None:
             return
         stored = self._read_partitions(spark, touched)
-        if stored.inputFiles():
+        if stored.isEmpty():
+            self._insert(self._to_stored(updates), overwrite=True)
+        else:
             merge = upsert_rows if null_safe else merge_rows
             self._rewrite(merge(stored, updates, self.keys), rewrites)
-        else:
-            self._insert(self._to_stored(updates), overwrite=True)
 
     def compact(self, spark: SparkSession, keep_from: datetime) -> None:
         """Expire windows before ``keep_from``, keep each key's newest row and unite small files."""
@@ -201,6 +201,5 @@ class StatsTable:
 
 
 def _type_folder(sensor_type: Column) -> Column:
-    return F.when(~sensor_type.rlike(_FOLDER_SAFE_TYPE), _IRREGULAR_PARTITION).otherwise(
-        sensor_type
-    )
+    is_irregular = ~sensor_type.rlike(_FOLDER_SAFE_TYPE)
+    return F.when(is_irregular, _IRREGULAR_PARTITION).otherwise(sensor_type)

@@ -55,20 +55,18 @@ class AlertJob(TopicJob):
         return self.alerts, self.quarantine
 
     def source(self, spark: SparkSession) -> DataFrame:
-        messages = (
-            self.topic.tail(spark, self.checkpoint)
-            if self.from_latest
-            else self.topic.stream(spark)
-        )
+        if self.from_latest:
+            messages = self.topic.tail(spark, self.checkpoint)
+        else:
+            messages = self.topic.stream(spark)
         # On a stream this is the batch's time from the checkpoint, so a replay has the same day.
         return messages.withColumn("batch_time", F.current_timestamp())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rules = read_rules(batch.sparkSession, self.rules_path)
         judged = judge_readings(without_valid_payloads(validate_readings(batch)), rules, how="left")
-        with cached(
-            judged.where(F.coalesce("alert_type", "reject_reason").isNotNull())
-        ) as findings:
+        findings = judged.where(F.isnotnull("alert_type") | F.isnotnull("reject_reason"))
+        with cached(findings):
             alerts = stamp_alerts(findings.where(F.isnotnull("alert_type")), F.col("batch_time"))
             self.alerts.append(alerts, batch_id)
             self.quarantine.append(rejected_messages(findings), batch_id)

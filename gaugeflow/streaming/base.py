@@ -59,6 +59,11 @@ class StreamJob(ABC):
             if not output.is_empty(spark):
                 raise ForeignOutputError(f"{output.path} was not written under {self.checkpoint}")
 
+    def last_committed(self, spark: SparkSession) -> int:
+        """The id of the last batch whose progress was saved, or -1."""
+        commits = (Folder(spark, self.checkpoint) / "commits").matching("[0-9]*")
+        return max((int(uri.rpartition("/")[2]) for uri in commits), default=-1)
+
     def start(
         self,
         spark: SparkSession,

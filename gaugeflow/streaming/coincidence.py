@@ -51,11 +51,11 @@ class CoincidenceJob(FolderJob):
         log = BatchLog(f"{self.checkpoint}/alerts", _ALERT, "event_time")
         log.append(detect_alerts(climate, read_rules(spark, self.rules_path)), batch_id)
         nearby = log.read_days(spark, days_around(log.days_of(spark, batch_id), self.reach))
-        new, old = nearby.where(F.col("batch_id") == batch_id), nearby.where(
-            F.col("batch_id") < batch_id
-        )
-        pairs = self._match(new, nearby)
-        self.pairs.append(pairs.unionByName(self._match(old, new)) if batch_id else pairs, batch_id)
+        is_new = F.col("batch_id") == batch_id
+        pairs = self._match(nearby.where(is_new), nearby)
+        if batch_id > 0:
+            pairs = pairs.unionByName(self._match(nearby.where(~is_new), nearby.where(is_new)))
+        self.pairs.append(pairs, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.pairs.read(spark).drop("batch_id")

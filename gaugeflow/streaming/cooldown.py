@@ -49,47 +49,43 @@ class CooldownJob(FolderJob):
         spark = batch.sparkSession
         state = BatchState(f"{self.checkpoint}/cooldowns", _COOLDOWN)
         cooldowns = state.after(spark, batch_id - 1)
-        alerts = detect_alerts(
-            accepted(validate_readings(batch)), read_rules(spark, self.rules_path)
-        )
+        rules = read_rules(spark, self.rules_path)
+        alerts = detect_alerts(accepted(validate_readings(batch)), rules)
         per_instant = alerts.groupBy(*_KEY, F.unix_micros("broker_time").alias("at")).agg(
             F.count("*").alias("alerts"), F.min(F.struct(*MESSAGE_ID, "value")).alias("first")
         )
         with cached(per_instant) as instants:
             self.notifications.append(self._notify(instants, cooldowns), batch_id)
-            sent = self.notifications.read_batch(spark, batch_id)
+            sent = self.notifications.read_batches(spark, batch_id)
             state.write(_advance(cooldowns, instants, sent), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.notifications.read(spark).drop("batch_id")
 
     def _notify(self, instants: DataFrame, cooldowns: DataFrame) -> DataFrame:
-        """Alerts are numbered per key, so those between two notifications follow by subtraction."""
-        numbered = (
-            Series.of(instants, _KEY, ["at"])
-            .with_rank("alerts")
-            .rows.select(
-                *_KEY, "at", "first", (F.col("rank") - F.col("alerts") + 1).alias("number")
-            )
-        )
+        """The notifications among a batch's alerts, which come grouped by key and instant.
+
+        The alerts are numbered from 1 per key, and the last notification before them is numbered
+        back by what it has suppressed. Those between two notifications follow by subtraction.
+        """
+        ranked = Series.of(instants, _KEY, ["at"]).with_rank("alerts").rows
+        numbered = ranked.withColumn("number", F.col("rank") - F.col("alerts") + 1)
         last_sent = cooldowns.select(
             *_KEY, F.unix_micros("notified_at").alias("at"), (-F.col("suppressed")).alias("number")
         )
-        events = instants.select(*_KEY, "at", F.lit(False).alias("resumes")).unionByName(
-            last_sent.select(*_KEY, "at", F.lit(True).alias("resumes"))
-        )
-        passed = throttle(events, _KEY, self.cooldown).join(last_sent, [*_KEY, "at"], "left_anti")
-        # A key has at most one of these rows per cooldown.
-        chain = numbered.join(passed, [*_KEY, "at"]).unionByName(
-            last_sent, allowMissingColumns=True
-        )
+        instant = [*_KEY, "at"]
+        fresh = instants.select(*instant, F.lit(False).alias("resumes"))
+        resumed = last_sent.select(*instant, F.lit(True).alias("resumes"))
+        passed = throttle(fresh.unionByName(resumed), _KEY, self.cooldown)
+        notified = numbered.join(passed.join(last_sent, instant, "left_anti"), instant)
+        # This window has at most one row per key and cooldown.
         number_before = F.lag("number", default=0).over(Window.partitionBy(*_KEY).orderBy("at"))
         return (
-            chain.withColumn("suppressed_before", F.col("number") - number_before - 1)
+            notified.unionByName(last_sent, allowMissingColumns=True)
+            .withColumn("suppressed_before", F.col("number") - number_before - 1)
+            .withColumn("broker_time", F.timestamp_micros("at"))
             .where(F.isnotnull("first"))
-            .select(
-                *_KEY, "first.*", F.timestamp_micros("at").alias("broker_time"), "suppressed_before"
-            )
+            .select(*_KEY, "first.*", "broker_time", "suppressed_before")
         )
 
 

@@ -1,11 +1,10 @@
 """An alert job whose JSON files stay open across batches and roll by age, idleness or size."""
 
-import threading
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.folders import Folder
@@ -31,20 +30,12 @@ class RollingAlertJob(AlertJob):
     files: AlertFiles
     max_age: timedelta = 5 * MINUTE
     max_idle: timedelta = 2 * MINUTE
-    _turn: threading.RLock = field(
-        default_factory=threading.RLock, init=False, repr=False, compare=False
-    )
 
     def outputs(self) -> Sequence[BatchOutput]:
         return *super().outputs(), self.files
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._turn:
-            super().process(batch, batch_id)
-            self.roll(batch.sparkSession)
-
     def run(self, spark: SparkSession, every: timedelta | None = None) -> None:
-        """Also watch the clock, as an idle topic triggers no batch."""
+        """Watch the clock beside the stream, as an idle topic triggers no batch."""
         query = self.start(spark, every)
         try:
             while not query.awaitTermination(_POLL_SECONDS):
@@ -60,20 +51,19 @@ class RollingAlertJob(AlertJob):
         first batch and so replaces its own files.
         """
         now = now or datetime.now(UTC)
-        with self._turn:
-            rolled = Folder(spark, self.checkpoint) / "rolled"
-            published = max(
-                (int(uri.rpartition("/")[2]) for uri in rolled.matching("[0-9]*")), default=-1
-            )
-            pending = self.alerts.read_after(spark, published)
-            is_due = (
-                (F.sum(line_size()) >= self.files.max_bytes)
-                | (F.min("detected_at") <= now - self.max_age)
-                | (F.max("detected_at") <= now - self.max_idle)
-            )
-            first, last, due = pending.agg(F.min("batch_id"), F.max("batch_id"), is_due).first()
-            if first is None or not (due or closing):
-                return False
+        rolled = Folder(spark, self.checkpoint) / "rolled"
+        last = self.last_committed(spark)
+        first = next((n + 1 for n in range(last, -1, -1) if (rolled / str(n)).exists()), 0)
+        if first > last:
+            return False
+        pending = self.alerts.read_batches(spark, *range(first, last + 1))
+        is_due = pending.agg(
+            (F.sum(line_size()) >= self.files.max_bytes)
+            | (F.min("detected_at") <= now - self.max_age)
+            | (F.max("detected_at") <= now - self.max_idle)
+            | (F.count("*") == 0)
+        ).first()[0]
+        if is_due or closing:
             self.files.append(pending, first)
             rolled.mark(str(last))
-            return True
+        return is_due or closing

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import MINUTE, utc_date
-from gaugeflow.operators.alerts import HIGH, LOW, detect_alerts
+from gaugeflow.operators.alerts import counts_by_direction, detect_alerts
 from gaugeflow.operators.messages import usable_readings
 from gaugeflow.skewsafe.bursts import merge_spans, slot_spans
 from gaugeflow.sources.batch_log import BatchLog
@@ -19,7 +18,7 @@ from gaugeflow.streaming.base import BatchOutput, FolderJob
 _SPAN = (
     "sensor_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, low_alerts BIGINT, high_alerts BIGINT"
 )
-_COUNTED = {"low_alerts": LOW, "high_alerts": HIGH}
+_COUNTS = ("low_alerts", "high_alerts")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,20 +42,15 @@ class AlertSessionJob(FolderJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         alerts = detect_alerts(usable_readings(batch), read_rules(spark, self.rules_path))
-        counts = [
-            F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in _COUNTED.items()
-        ]
+        spans = slot_spans(alerts, ["sensor_id"], "event_time", self.gap, *counts_by_direction())
         log = BatchLog(f"{self.checkpoint}/spans", _SPAN, "first_at")
-        log.append(slot_spans(alerts, ["sensor_id"], "event_time", self.gap, *counts), batch_id)
-        touched = log.read_days(spark, log.days_of(spark, batch_id)).withColumn(
-            "day", utc_date("first_at")
-        )
-        self.pieces.replace_days(
-            merge_spans(touched, ["sensor_id", "day"], self.gap, list(_COUNTED))
-        )
+        log.append(spans, batch_id)
+        touched = log.read_days(spark, log.days_of(spark, batch_id))
+        dated = touched.withColumn("day", utc_date("first_at"))
+        self.pieces.replace_days(merge_spans(dated, ["sensor_id", "day"], self.gap, _COUNTS))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        sessions = merge_spans(self.pieces.read(spark), ["sensor_id"], self.gap, list(_COUNTED))
+        sessions = merge_spans(self.pieces.read(spark), ["sensor_id"], self.gap, _COUNTS)
         return sessions.withColumnsRenamed(
             {"first_at": "first_alert_at", "last_at": "last_alert_at"}
         )

@@ -51,15 +51,7 @@ class SilenceJob(FolderJob):
         # Messages without a key are tracked under a null id: they move the clock and nothing else.
         is_sensor = F.isnotnull("sensor_id")
         known = self.last_seen.after(batch.sparkSession, batch_id - 1)
-        spans = slot_spans(batch, ["sensor_id"], "broker_time", self.patience).drop("slot")
-        spans = spans.unionByName(
-            known.select("sensor_id", F.col("last_at").alias("first_at"), "last_at")
-        )
-        resumed_at = F.lead("first_at").over(Window.partitionBy("sensor_id").orderBy("first_at"))
-        periods = merge_spans(spans, ["sensor_id"], self.patience).withColumn(
-            "resumed_at", resumed_at
-        )
-        with cached(periods):
+        with cached(self._active_periods(batch, known)) as periods:
             ended = periods.where(is_sensor & F.isnotnull("resumed_at"))
             self.ended.append(ended.withColumnRenamed("last_at", "silent_since"), batch_id)
             now = periods.agg(F.max(F.unix_micros("last_at"))).first()[0]
@@ -72,3 +64,11 @@ class SilenceJob(FolderJob):
         lasting = self.last_seen.read(spark).where("is_silent")
         since = lasting.select("sensor_id", F.col("last_at").alias("silent_since"))
         return self.ended.read(spark).drop("batch_id").unionByName(since, allowMissingColumns=True)
+
+    def _active_periods(self, batch: DataFrame, known: DataFrame) -> DataFrame:
+        """Each sensor's periods of sending since it was last ``known``, and when the next began."""
+        arrived = slot_spans(batch, ["sensor_id"], "broker_time", self.patience).drop("slot")
+        earlier = known.select("sensor_id", F.col("last_at").alias("first_at"), "last_at")
+        periods = merge_spans(arrived.unionByName(earlier), ["sensor_id"], self.patience)
+        along = Window.partitionBy("sensor_id").orderBy("first_at")
+        return periods.withColumn("resumed_at", F.lead("first_at").over(along))

@@ -66,9 +66,8 @@ class SnapshotIngestJob(StreamJob):
             "payload", F.when(is_bad, F.col("payload"))
         )
         with cached(parsed):
-            workers, apps = cluster.worker_rows(parsed), cluster.app_rows(
-                parsed, include_completed=True
-            )
+            workers = cluster.worker_rows(parsed)
+            apps = cluster.app_rows(parsed, include_completed=True)
             bad = parsed.where(is_bad).withColumn("reject_reason", F.lit(MALFORMED_JSON))
             rejected = (
                 _set_aside(bad, "snapshot", F.col("payload"))

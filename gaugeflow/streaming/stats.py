@@ -59,7 +59,7 @@ class AccumulatingStatsJob(_StatsJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, self.partials
         log.append(partial_stats(self.decode(batch), self.grain), batch_id)
-        own = log.read_batch(spark, batch_id)
+        own = log.read_batches(spark, batch_id)
         if batch_id == 0 and not self.grain.slide:
             # The backlog, by far the largest batch, has nothing to be pooled with.
             self._upsert(own, finish_stats(own, self.grain), batch_id)
@@ -72,15 +72,13 @@ class AccumulatingStatsJob(_StatsJob):
 
     def batch_counts(self, spark: SparkSession) -> DataFrame:
         """The ``input_rows`` that the decoder passed on in each batch, timeless ones included."""
-        return self.partials.read(spark).groupBy("batch_id").agg(
-            F.sum("reading_count").alias("input_rows")
-        )
+        batches = self.partials.read(spark).groupBy("batch_id")
+        return batches.agg(F.sum("reading_count").alias("input_rows"))
 
     def stats_after(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The statistics as they stood after an earlier batch."""
-        return combine_stats(
-            self.partials.read(spark).where(F.col("batch_id") <= batch_id), self.grain
-        )
+        so_far = self.partials.read(spark).where(F.col("batch_id") <= batch_id)
+        return combine_stats(so_far, self.grain)
 
 
 @dataclass(frozen=True, kw_only=True)

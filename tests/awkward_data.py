@@ -88,9 +88,8 @@ def _measurements(random: Random, start: str, hours: int):
         )
         value = None
         for step, minute in enumerate(minutes):
-            cycle = math.sin(minute / 1440 * math.tau + number // 3) + random.gauss(
-                number / 50, 0.2
-            )
+            noise = random.gauss(number / 50, 0.2)
+            cycle = math.sin(minute / 1440 * math.tau + number // 3) + noise
             if value is None or not (sensor_id == "flat" or 40 <= step % 200 < 47 + number * 3):
                 value = round(_LEVELS[sensor_type] + _SWINGS[sensor_type] * cycle, 2)
             yield (
@@ -113,7 +112,7 @@ def _readings(random: Random) -> list[tuple]:
             reading_id,
             *sensor,
             _sometimes(random, value, _ODD_VALUES),
-            _sometimes(random, "unit", [None, "", "other"]),
+            _sometimes(random, "unit", [None, "", "fahrenheit"]),
             _sometimes(random, time, odd_times, 0.01),
         )
         for reading_id, (*sensor, value, time) in zip(ids, measurements, strict=True)
@@ -147,13 +146,23 @@ def _messages(random: Random) -> list[tuple]:
             f"{time.isoformat()}Z",
             f"{(time + 9 * HOUR).isoformat()}+09:00",
         ]
-        odd_times = [None, "", "10:30:00", "2025-02-30T00:00:00Z", "1969-12-31T23:59:59.5Z"]
+        odd_times = [
+            None,
+            "",
+            "10:30:00",
+            "1741618852329",
+            "2025-02-30T00:00:00Z",
+            "1969-12-31T23:59:59.5Z",
+        ]
         body = payload(
             sensor_id=sensor_id,
             sensor_type=sensor_type,
             location=location,
             value=_sometimes(
-                random, value, [ABSENT, None, str(value), "1d", "NaN", True, [1], {}, -999], 0.08
+                random,
+                value,
+                [ABSENT, None, str(value), "1d", "2.5 unit", "2.5 m", "NaN", True, [1], {}, -999],
+                0.08,
             ),
             unit=_sometimes(random, "unit", [ABSENT, ""]),
             timestamp=_sometimes(random, random.choice(spellings), odd_times),

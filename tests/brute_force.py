@@ -151,9 +151,9 @@ def joint_distances(readings: list[Reading]):
         ]
         hours = sorted(set.intersection(*map(set, medians)))
         points = np.array([[own[hour] for own in medians] for hour in hours])
-        if len(hours) < 48 or not np.ptp(points, axis=0).all() or np.linalg.det(
-            np.corrcoef(points.T)
-        ) <= 1e-6:
+        if len(hours) < 48 or not np.ptp(points, axis=0).all():
+            continue
+        if np.linalg.det(np.corrcoef(points.T)) <= 1e-6:
             continue
         for hour, point, offset in zip(hours, points, points - points.mean(axis=0), strict=True):
             distance = float(offset @ np.linalg.solve(np.cov(points.T), offset))

@@ -25,9 +25,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, with the tables of ``folder`` as views."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(
-                path.stem
-            )
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -60,9 +59,8 @@ def physical_plan(result: DataFrame) -> str:
 
 def _is_close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (
-            math.isnan(a) and math.isnan(b)
-        )
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b
 
 

@@ -139,9 +139,8 @@ class TestRolling:
         assert len(lines_in(tmp_path / "files")) == 2
 
     def test_a_full_file_rolls_at_once(self, spark, tmp_path):
-        self.commit(spark, tmp_path, 4)
-        assert lines_in(tmp_path / "files") == []
-        self.commit(spark, tmp_path, 5)
+        assert not self.commit(spark, tmp_path, 4).roll(spark)
+        assert self.commit(spark, tmp_path, 5).roll(spark)
         assert len(lines_in(tmp_path / "files")) == 9
 
     def test_a_roll_that_crashed_is_not_published_twice(self, spark, tmp_path, monkeypatch):

@@ -12,6 +12,7 @@ from gaugeflow.runtime import IN_TASK_ROWS, SEGMENT_ROWS, session_settings
 from gaugeflow.skewsafe import segments
 from gaugeflow.skewsafe.band_join import join_within
 from gaugeflow.skewsafe.components import connected_components
+from gaugeflow.skewsafe.lookup import look_up
 from gaugeflow.skewsafe.recurrence import exponential_smoothing
 from gaugeflow.skewsafe.series import Series, at_end, at_start
 from gaugeflow.skewsafe.throttle import throttle
@@ -164,6 +165,21 @@ def test_throttle_walks_a_hot_key_in_bands(spark, tight_limits):
     assert_same_rows(found, expected)
 
 
+def test_a_lookup_in_a_summary_splits_the_hot_key(spark):
+    key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(21_000, numPartitions=8).select("id", key)
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, small_scale):
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 21_000
+        assert "skew=true" in physical_plan(joined)
+
+
 def test_band_join_finds_each_close_pair_once(spark, tight_limits):
     random, start = Random(4), at("1969-12-31T23:00")
     left, right = (
