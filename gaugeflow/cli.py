@@ -9,6 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from gaugeflow import schemas
+from gaugeflow.models.anomaly import AnomalyModel
+from gaugeflow.models.baselines import learn_baselines
 from gaugeflow.operators.messages import encode_readings
 from gaugeflow.operators.stats import Grain, history_stats, latest_windows
 from gaugeflow.plans.index import named_queries
@@ -28,12 +30,14 @@ from gaugeflow.streaming.late_split import LateSplitJob
 from gaugeflow.streaming.publishing import PublishJob
 from gaugeflow.streaming.readings import DeduplicationJob, LatestReadingJob
 from gaugeflow.streaming.rolling import RollingAlertJob
+from gaugeflow.streaming.scoring import AnomalyScoreJob, BaselineScoreJob
 from gaugeflow.streaming.sessions import AlertSessionJob
 from gaugeflow.streaming.silences import SilenceJob
 from gaugeflow.streaming.snapshots import SnapshotIngestJob
 from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
 
 _STATS_JOBS = {"accumulate": AccumulatingStatsJob, "replace": ReplacingStatsJob}
+_SCORING_JOBS = {"baselines": BaselineScoreJob, "anomaly": AnomalyScoreJob}
 _PLAIN_MONITORS = {"dedup": DeduplicationJob, "late-split": LateSplitJob, "silences": SilenceJob}
 _RULED_MONITORS = {
     "latest": LatestReadingJob,
@@ -48,7 +52,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gaugeflow").setLevel(logging.INFO)
-    arguments.command(spark or session_builder().getOrCreate(), arguments)
+    if spark is None:
+        spark = session_builder().getOrCreate()
+        spark.sparkContext.setLogLevel("WARN")
+    arguments.command(spark, arguments)
 
 
 def stats(spark: SparkSession, given: Namespace) -> None:
@@ -72,14 +79,28 @@ def fanout(spark: SparkSession, given: Namespace) -> None:
 
 def monitor(spark: SparkSession, given: Namespace) -> None:
     """Run one of the further streaming jobs into a folder."""
-    topic = open_topic(given.source, given.batch_limit)
     options = {"rules_path": given.rules} if given.job in _RULED_MONITORS else {}
     job_type = (_PLAIN_MONITORS | _RULED_MONITORS)[given.job]
-    job = job_type(topic=topic, output=given.output, checkpoint=given.checkpoint, **options)
+    job = job_type(**_folder_job_options(given), **options)
     job.run(spark, given.continuous)
     console.preview(job.result(spark))
 
 
+def learn(spark: SparkSession, given: Namespace) -> None:
+    """Fit a model of usual readings on logged history, and save it in a new folder."""
+    readings = spark.read.schema(schemas.READING).parquet(given.readings)
+    if given.kind == "baselines":
+        learn_baselines(readings).write.parquet(given.model)
+    else:
+        AnomalyModel.fit(readings, given.model)
+
+
+def score(spark: SparkSession, given: Namespace) -> None:
+    """Score the topic's readings with a saved model."""
+    job = _SCORING_JOBS[given.kind](model_path=given.model, **_folder_job_options(given))
+    job.run(spark, given.continuous)
+
+
 def snapshots(spark: SparkSession, given: Namespace) -> None:
     """Flatten files of cluster snapshots into status, worker and application tables."""
     job = SnapshotIngestJob(
@@ -175,6 +196,8 @@ def build_parser() -> ArgumentParser:
     )
     option = add(monitor, _stream_options, _output_options, _rule_options)
     option("job", choices=[*_PLAIN_MONITORS, *_RULED_MONITORS])
+    add(learn, _model_options)("readings")
+    add(score, _model_options, _stream_options, _output_options)
     add(snapshots, _stream_options, _output_options)
 
     option = add(publish)
@@ -245,6 +268,11 @@ def _rule_options(parser: ArgumentParser) -> None:
     )
 
 
+def _model_options(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=list(_SCORING_JOBS))
+    parser.add_argument("--model", required=True, help="folder of the model")
+
+
 def _alert_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--quarantine", help="folder for invalid messages; default: OUTPUT-quarantine"
@@ -284,6 +312,11 @@ def _alert_job(given: Namespace, checkpoint: str) -> AlertJob:
     return AlertJob(alerts=files, **options)
 
 
+def _folder_job_options(given: Namespace) -> dict:
+    topic = open_topic(given.source, given.batch_limit)
+    return {"topic": topic, "output": given.output, "checkpoint": given.checkpoint}
+
+
 def _hourly_table(spark: SparkSession, given: Namespace) -> StatsTable:
     table = StatsTable(given.table, given.warehouse)
     table.create(spark)

@@ -112,7 +112,8 @@ def apps_in_state(apps: DataFrame, state: str = RUNNING) -> DataFrame:
 
 def describe_apps(apps: DataFrame) -> DataFrame:
     """Add the display texts ``memory_text`` and ``submitted_text`` (UTC; ``-`` if unknown)."""
-    submitted = F.timestamp_millis(F.nullif("submitted_time", F.lit(0)))
+    milliseconds = F.nullif("submitted_time", F.lit(0))
+    submitted = F.timestamp_micros(F.try_multiply(milliseconds, F.lit(1000)))
     return apps.withColumns(
         {
             "memory_text": F.concat(F.col("memory_per_executor").cast("string"), F.lit(" MB")),

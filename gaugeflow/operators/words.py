@@ -16,11 +16,15 @@ def count_words(texts: DataFrame) -> DataFrame:
     return tokenize(texts).groupBy("word").count()
 
 
+def by_frequency(counts: DataFrame) -> DataFrame:
+    """All words, the most frequent first; ties go by code points."""
+    return counts.orderBy(F.desc("count"), "word")
+
+
 def most_frequent(counts: DataFrame, limit: int = 20) -> DataFrame:
-    """The ``limit`` most frequent words with their ``rank``; ties go by code points."""
-    order = (F.desc("count"), "word")
-    top = counts.orderBy(*order).limit(limit)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "count")
+    """The first ``limit`` words of ``by_frequency``, with their ``rank``."""
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), "word"))
+    return by_frequency(counts).limit(limit).select(rank.alias("rank"), "word", "count")
 
 
 def totals(texts: DataFrame, counts: DataFrame) -> DataFrame:

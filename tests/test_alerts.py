@@ -72,6 +72,15 @@ def test_only_values_strictly_beyond_an_exact_types_bound_alert(
         )
 
 
+def test_the_operators_also_run_directly_on_a_stream(spark, tmp_path):
+    topic, output = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "alerts")
+    topic.deliver(messages(spark, [payload(), HOT]))
+    stream = alerts.detect_alerts(usable_readings(topic.stream(spark)), read_rules(spark))
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(output, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert rows_of(spark.read.parquet(output).select("msg_offset", "alert_type")) == [(1, "HIGH")]
+
+
 def test_lines_of_text(spark):
     alert = alerts_of(spark, [payload(value=2.675)])
     assert (

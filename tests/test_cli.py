@@ -93,6 +93,13 @@ def test_further_commands_write_their_output(tmp_path, run, line, written):
     assert list((tmp_path / "output").glob(written))
 
 
+def test_a_learned_model_scores_the_topic(spark, tmp_path, run):
+    run("learn baselines {data}/sensor_readings.parquet --model @model")
+    source = "--source {data}/sensor_messages.parquet --checkpoint @progress"
+    run(f"score baselines --model @model {source} --output @scores")
+    assert spark.read.parquet(str(tmp_path / "scores")).agg(F.min(F.abs("z_score"))).first()[0] > 4
+
+
 def test_a_missing_source_fails_loudly(run, table_name):
     with pytest.raises(AnalysisException, match="does not exist"):
         run(f"stats --source @nowhere --checkpoint @progress --table {table_name}")

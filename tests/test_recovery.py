@@ -123,7 +123,7 @@ def test_alert_files(spark, drill, tmp_path):
 def test_baseline_scores(spark, drill, tmp_path):
     path = str(tmp_path / "baselines")
     learn_baselines(drill.data.readings()).write.parquet(path)
-    job = BaselineScoreJob(baselines_path=path, output=drill.output, **drill.wiring)
+    job = BaselineScoreJob(model_path=path, output=drill.output, **drill.wiring)
     drill.run(job)
     assert_matches_sql(job.result(spark), learning_sql.STREAM_BASELINE_SCORES, drill.data.folder)
 

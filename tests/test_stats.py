@@ -5,6 +5,8 @@ import statistics
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
@@ -50,6 +52,25 @@ def test_windows_are_half_open_and_null_values_only_count(spark):
     assert set(rows_of(stats.select("processed_at"))) == {(at("2025-03-10T00:00"),)}
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(
+        st.tuples(st.integers(-90, 90), st.none() | st.floats(-1e3, 1e3), st.integers(0, 2)),
+        min_size=20,
+    )
+)
+def test_any_split_into_batches_pools_to_the_one_pass_result(spark, points):
+    start = at("1970-01-01T00:00")
+    rows = [
+        (None, "t", "", value, str(batch), start + minute * MINUTE)
+        for minute, value, batch in points
+    ]
+    readings = frame(spark, rows, schemas.MEASUREMENT)
+    batches = [partial_stats(readings.where(F.col("unit") == batch)) for batch in "012"]
+    pooled = combine_stats(batches[0].union(batches[1]).union(batches[2]))
+    assert_same_rows(figures(pooled), rows_of(figures(window_stats(readings))))
+
+
 def test_pooling_keeps_its_precision_far_from_zero(spark):
     random = Random(5)
     values = [1e8 + random.random() for _ in range(200)]
