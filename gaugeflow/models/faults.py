@@ -76,10 +76,15 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features.fillna(FEATURES)).select(*features.columns, "fault_score")
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    """How well ``fault_score`` ranks the rows that have a verdict; 0.5 is chance."""
-    judged = scored.select("fault_score", F.col("faulty").cast("double").alias("label")).dropna()
-    return BinaryClassificationEvaluator(rawPredictionCol="fault_score").evaluate(judged)
+def quality(scored: DataFrame) -> DataFrame:
+    """One row on how well ``fault_score`` ranks the verdicts; an area of 0.5 is chance."""
+    verdicts = scored.select("fault_score", F.col("faulty").cast("double").alias("label")).dropna()
+    area = BinaryClassificationEvaluator(rawPredictionCol="fault_score").evaluate(verdicts)
+    return verdicts.agg(
+        F.count_if(F.col("label") == 1).alias("faulty"),
+        F.count_if(F.col("label") == 0).alias("sound"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+    )
 
 
 def _hourly_sums(readings: DataFrame) -> DataFrame:

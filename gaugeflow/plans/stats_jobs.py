@@ -108,7 +108,7 @@ def hourly_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
     table.append(data.stored_stats())
     hours = flag_matches(history_stats(data.readings()), table.read(spark), STATS_KEY, "replaced")
     hours = materialize(hours, "backfill")
-    table.upsert(hours)
+    table.upsert(hours, check_keys=False)
     return hours
 
 

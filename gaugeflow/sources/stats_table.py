@@ -21,6 +21,7 @@ from gaugeflow.sources import catalog
 from gaugeflow.sources.partitions import arranged_by_partition
 
 PARTITION_COLUMNS = ("window_date", "sensor_type")
+SCRATCH_NAMESPACE = "gaugeflow_scratch"
 
 # Some types cannot be folder names: empty text reads back as null, and long or unusual text is
 # refused by file systems. They share one partition and keep their text in `irregular_type`.
@@ -51,8 +52,8 @@ class StatsTable:
         schema: str = schemas.STATS,
         keys: Sequence[str] = schemas.STATS_KEY,
     ) -> "StatsTable":
-        """A new, empty table in a namespace of its own in the shared folder."""
-        name = f"scratch_{uuid.uuid4().hex}.window_stats"
+        """A new, empty table in ``SCRATCH_NAMESPACE``, which lies in the shared folder."""
+        name = f"{SCRATCH_NAMESPACE}.stats_{uuid.uuid4().hex}"
         table = cls(name, scratch_folder(spark, "warehouse"), schema, tuple(keys))
         table.create(spark)
         return table

@@ -7,6 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
+from gaugeflow.runtime import IN_TASK_ROWS, SEGMENT_ROWS
+from gaugeflow.skewsafe.band_join import SHARD_ROWS
+from gaugeflow.skewsafe.tiles import BLOCK_MEMBERS
+
+# Size limits so low that small inputs take the paths meant for huge ones.
+TIGHT_LIMITS = {
+    SEGMENT_ROWS.key: "30",
+    IN_TASK_ROWS.key: "150",
+    BLOCK_MEMBERS.key: "2",
+    SHARD_ROWS.key: "2",
+}
 
 BASE_READING = {
     "sensor_id": "t-1",

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugeflow.runtime import IN_TASK_ROWS, SEGMENT_ROWS, session_builder, session_settings
-from gaugeflow.skewsafe.band_join import SHARD_ROWS
-from gaugeflow.skewsafe.tiles import BLOCK_MEMBERS
+from gaugeflow.runtime import session_builder, session_settings
 from tests.awkward_data import write_awkward_tables
+from tests.building import TIGHT_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -50,9 +49,7 @@ def awkward(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
-    """Size limits so low that small inputs take the paths meant for huge ones."""
-    limits = {SEGMENT_ROWS: 30, IN_TASK_ROWS: 150, BLOCK_MEMBERS: 2, SHARD_ROWS: 2}
-    with session_settings(spark, {setting.key: str(value) for setting, value in limits.items()}):
+    with session_settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import json
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -15,6 +16,8 @@ from gaugeflow.plans import (
 )
 from gaugeflow.plans.alerts import alerts_json
 from gaugeflow.plans.index import named_queries
+from gaugeflow.runtime import session_settings
+from tests.building import TIGHT_LIMITS
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 QUERIES = named_queries()
@@ -39,10 +42,27 @@ STATEMENTS = {name: (sql, []) for name in QUERIES if (sql := _statement_beside(n
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, recorded, awkward) -> dict[tuple[str, str], Future]:
+    """The outcomes of the selected comparisons. They run side by side, as their jobs are tiny."""
+    inputs = {"recorded": (recorded, {}), "awkward": (awkward, TIGHT_LIMITS)}
+
+    def compare(name: str, tables: str) -> None:
+        (sql, free), (folder, limits) = STATEMENTS[name], inputs[tables]
+        session = spark.newSession()
+        with session_settings(session, limits):
+            assert_matches_sql(QUERIES[name](session, folder), sql, folder, free)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
+
+
+@pytest.mark.parametrize("tables", ["recorded", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, folder, name):
-    sql, free = STATEMENTS[name]
-    assert_matches_sql(QUERIES[name](spark, folder), sql, folder, free)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_alert_documents_hold_the_stated_fields_in_order(spark, folder):
