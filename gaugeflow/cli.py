@@ -167,6 +167,7 @@ def query(spark: SparkSession, given: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands; each one's help is its function's docstring."""
     parser = ArgumentParser(prog="gaugeflow", description="Sensor telemetry jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

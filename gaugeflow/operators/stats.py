@@ -47,14 +47,17 @@ class Grain:
 
     @property
     def row_key(self) -> tuple[str, ...]:
+        """The columns that identify a row of statistics."""
         return ("window_start", *self.keys)
 
     @property
     def schema(self) -> str:
+        """The columns of finished statistics."""
         return schemas.stats_schema(self.keys)
 
     @property
     def partial_schema(self) -> str:
+        """The columns of moments; ``squares`` sums the squared deviations from the mean."""
         return (
             "pane_start TIMESTAMP, "
             + "".join(f"{key} STRING, " for key in self.keys)

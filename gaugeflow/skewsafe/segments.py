@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.keys import join_null_safe
-from gaugeflow.runtime import SEGMENT_ROWS
+from gaugeflow.runtime import SEGMENT_ROWS, cached
 
 SEGMENT = "_segment"
 IS_HOT = "_is_hot"
@@ -37,23 +37,16 @@ class Cuts:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
-        """Count and probe ``rows``; None if no key is too large."""
-        count = rows.count()
-        segment_rows = max(SEGMENT_ROWS.of(rows.sparkSession), count // MAX_SEGMENTS + 1)
-        if count <= segment_rows:
-            return None
+        """Probe ``rows`` in one scan; None if no key is too large."""
+        segment_rows = SEGMENT_ROWS.of(rows.sparkSession)
         stride = min(_PROBES_PER_SEGMENT, segment_rows)
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
-        positions = F.sort_array(F.collect_set("_position"))
-        table = (
-            rows.select(*keys, F.struct(*order).alias("_position"))
-            .sample(stride / segment_rows, seed=0)
-            .withColumn("_is_cut", F.pmod(number, stride) == 0)
-            .where("_is_cut")
-            .groupBy(*keys)
-            .agg(positions.alias("_cuts"), (F.count("*") > F.size(positions)).alias("_repeats"))
-            .toArrow()
-        )
+        positions = rows.select(*keys, F.struct(*order).alias("_position"))
+        with cached(positions.sample(stride / segment_rows, seed=0)) as probes:
+            segments = probes.count() / stride
+            if segments < 1:
+                return None
+            thinned = probes.sample(min(1.0, MAX_SEGMENTS / segments), seed=1)
+            table = _every_nth(thinned, keys, stride).toArrow()
         if table.num_rows == 0:
             return None
         return cls(keys, order, table.drop_columns("_repeats"), pc.any(table["_repeats"]).as_py())
@@ -74,3 +67,15 @@ class Cuts:
             is_past = F.get("_cuts", segment + (step - 1)) <= position
             located = located.withColumn(SEGMENT, segment + F.when(is_past, step).otherwise(0))
         return located.drop("_cuts")
+
+
+def _every_nth(probes: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    """Per key, every ``stride``-th probed position as ``_cuts``, and whether one repeats."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
+    cuts = F.sort_array(F.collect_set("_position"))
+    return (
+        probes.withColumn("_is_cut", F.pmod(number, stride) == 0)
+        .where("_is_cut")
+        .groupBy(*keys)
+        .agg(cuts.alias("_cuts"), (F.count("*") > F.size(cuts)).alias("_repeats"))
+    )

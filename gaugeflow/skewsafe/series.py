@@ -42,7 +42,7 @@ class Series:
     ) -> Self:
         """Plan the segments of ``rows``, whose ``order`` columns are unique within a key.
 
-        Planning scans its input twice. Where ``rows`` is costly to compute, pass as ``shaped_like``
+        Planning scans its input once. Where ``rows`` is costly to compute, pass as ``shaped_like``
         a cheaper frame with the same keys and order.
         """
         cuts = Cuts.plan(rows if shaped_like is None else shaped_like, keys, order)

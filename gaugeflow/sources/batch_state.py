@@ -24,6 +24,7 @@ class BatchState:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the version after the batch."""
         version = {"version": F.lit(batch_id).cast("bigint"), "side": F.lit(batch_id % 2)}
         stored = rows.select(*column_names(self.schema)).withColumns(version)
         replacing_partitions(stored, "side").parquet(self.path)

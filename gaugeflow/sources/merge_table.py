@@ -23,6 +23,7 @@ class MergeStatsTable:
     provider: str = "iceberg"
 
     def create_statement(self) -> str:
+        """The statement that creates the table, partitioned by day and sensor type."""
         partitions = ["days(window_start)", *(key for key in self.keys if key == "sensor_type")]
         return (
             f"CREATE TABLE IF NOT EXISTS {catalog.quoted_name(self.name)} ({self.schema}) "
@@ -44,6 +45,7 @@ class MergeStatsTable:
         spark.sql(self.create_statement())
 
     def read(self, spark: SparkSession, sensor_type: str | None = None) -> DataFrame:
+        """All rows, or only those of ``sensor_type``."""
         stored = spark.table(self.name)
         return stored if sensor_type is None else stored.where(F.col("sensor_type") == sensor_type)
 

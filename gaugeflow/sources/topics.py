@@ -115,6 +115,7 @@ class KafkaTopic:
     group_prefix: str | None = None
 
     def reader_options(self, starting_offsets: str) -> dict[str, str]:
+        """The options for Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,

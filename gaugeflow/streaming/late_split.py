@@ -39,6 +39,7 @@ class LateSplitJob(FolderJob):
 
     @property
     def late_messages(self) -> BatchLog:
+        """The side table, with each late message once."""
         return BatchLog(f"{self.output}/late", _LATE)
 
     def outputs(self) -> Sequence[BatchOutput]:

@@ -29,12 +29,14 @@ class SilenceJob(FolderJob):
 
     @property
     def ended(self) -> BatchLog:
+        """The silences that are over."""
         return BatchLog(
             f"{self.output}/ended", "sensor_id STRING, silent_since TIMESTAMP, resumed_at TIMESTAMP"
         )
 
     @property
     def last_seen(self) -> BatchState:
+        """Each sensor's latest sign of life, and whether it is silent now."""
         return BatchState(
             f"{self.output}/last_seen", "sensor_id STRING, last_at TIMESTAMP, is_silent BOOLEAN"
         )

@@ -54,6 +54,7 @@ class AccumulatingStatsJob(_StatsJob):
 
     @property
     def partials(self) -> BatchLog:
+        """The moments of every batch so far."""
         return BatchLog(f"{self.checkpoint}/partials", self.grain.partial_schema, "pane_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,9 @@ from gaugeflow.models.anomaly import AnomalyModel
 from gaugeflow.models.baselines import learn_baselines
 from gaugeflow.operators.messages import usable_readings
 from gaugeflow.plans import alert_jobs_sql, cluster_sql, learning_sql, sensors_sql, stats_jobs_sql
+from gaugeflow.plans.alerts import alert_incidents
 from gaugeflow.plans.replay import Replay
+from gaugeflow.plans.sensors import rolling_spikes
 from gaugeflow.plans.stats_jobs import MOVING_HOUR_PER_PLACE
 from gaugeflow.schemas import MESSAGE, MESSAGE_ID
 from gaugeflow.sources.alert_files import AlertFiles
@@ -149,6 +151,15 @@ def test_snapshot_ingest(spark, awkward, tmp_path):
     assert_matches_sql(job.summary(spark), cluster_sql.CLUSTER_SNAPSHOT_INGEST, awkward)
 
 
+@pytest.mark.parametrize("query", [rolling_spikes, alert_incidents])
+def test_losing_all_shuffle_output_changes_no_result(spark, awkward, tight_limits, query):
+    result = query(spark, awkward)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_a_silence_shows_while_it_lasts(spark, drill):
     start, offsets = at("2025-03-09T00:00"), itertools.count()
     job = SilenceJob(output=drill.output, **drill.wiring)
