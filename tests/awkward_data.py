@@ -138,9 +138,8 @@ def _messages(random: Random) -> list[tuple]:
     ]
     offsets = {partition: random.randrange(50) for partition in range(3)}
     rows = []
-    for sensor_id, sensor_type, location, value, time in sorted(
-        _measurements(random, "2025-03-11T20:00", 60), key=lambda measurement: measurement[-1]
-    ):
+    sent = sorted(_measurements(random, "2025-03-11T20:00", 60), key=lambda row: row[-1])
+    for sensor_id, sensor_type, location, value, time in sent:
         spellings = [
             time.isoformat(),
             f"{time.isoformat()}Z",

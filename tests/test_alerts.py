@@ -120,9 +120,8 @@ def test_tailing_an_empty_topic_misses_nothing(spark, tmp_path, capsys):
     job.topic.deliver(messages(spark, [HOT, payload(), payload(value="hot")]))
     job.run(spark)
     assert rows_of(job.alerts.read(spark).select("msg_offset", "alert_type")) == [(0, "HIGH")]
-    assert rows_of(job.quarantine.read(spark).select("msg_offset", "reject_reason")) == [
-        (2, "bad_value")
-    ]
+    set_aside = job.quarantine.read(spark).select("msg_offset", "reject_reason")
+    assert rows_of(set_aside) == [(2, "bad_value")]
     assert "ALERT[HIGH] t-1: 35.50 celsius (threshold: 30.00) at hall" in capsys.readouterr().out
 
 

@@ -80,10 +80,9 @@ def test_strict_decoder_names_the_first_fault_and_invents_nothing(spark):
 
 def test_strict_decoder_can_fail_instead(spark):
     assert validate_readings(messages(spark, [payload()]), fail_on_invalid=True).count() == 1
+    one_bad = messages(spark, [payload(), payload(value="x")])
     with pytest.raises(SparkRuntimeException, match="offset 1: bad_value"):
-        validate_readings(
-            messages(spark, [payload(), payload(value="x")]), fail_on_invalid=True
-        ).count()
+        validate_readings(one_bad, fail_on_invalid=True).count()
 
 
 def test_quarantine_keeps_the_raw_payload(spark, tmp_path):

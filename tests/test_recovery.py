@@ -180,10 +180,9 @@ def test_a_silence_shows_while_it_lasts(spark, drill):
 def test_a_new_checkpoint_may_not_take_over_an_old_output(spark, drill, tmp_path):
     drill.replay.deliver_rest()
     SilenceJob(output=drill.output, **drill.wiring).run(spark)
+    rewired = drill.wiring | {"checkpoint": str(tmp_path / "new")}
     with pytest.raises(ForeignOutputError):
-        SilenceJob(
-            topic=drill.replay.topic, output=drill.output, checkpoint=str(tmp_path / "new")
-        ).run(spark)
+        SilenceJob(output=drill.output, **rewired).run(spark)
 
 
 def test_a_failing_consumer_stops_the_others_loudly(spark, drill, tmp_path):
