@@ -34,6 +34,16 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return overwritten.unionByName(inserted).select(*target.columns)
 
 
+def merge_once(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], stamp: str = "processed_at"
+) -> DataFrame:
+    """Like ``merge_rows``, but updates that come again with the same ``stamp`` add no rows."""
+    never_matching = updates.where(F.array_contains(F.array(*map(F.isnull, keys)), True))
+    stamped = [*keys, stamp]
+    earlier = join_null_safe(target, never_matching.select(*stamped), stamped, "left_anti")
+    return merge_rows(earlier, updates, keys)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], by: str = "processed_at") -> DataFrame:
     """Of the rows with one key, the one with the greatest ``by``; null is a key like any other."""
     values = [name for name in rows.columns if name not in keys]

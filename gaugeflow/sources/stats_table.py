@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas
 from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import utc_date
-from gaugeflow.operators.merge import latest_per_key, merge_rows, upsert_rows
+from gaugeflow.operators.merge import latest_per_key, merge_once, upsert_rows
 from gaugeflow.runtime import scratch_folder, session_settings
 from gaugeflow.sources import catalog
 from gaugeflow.sources.partitions import arranged_by_partition
@@ -84,10 +84,10 @@ class StatsTable:
     def upsert(self, updates: DataFrame, null_safe: bool = True, check_keys: bool = True) -> None:
         """Overwrite the rows that share a key with ``updates`` and insert the others.
 
-        By default this is ``upsert_rows``, which can safely be repeated. ``null_safe=False`` gives
-        ``merge_rows``. Only the partitions of ``updates`` are read and written. The updates are
-        scanned several times, so cache them if they are costly. Those that hold a key twice are
-        refused; turn ``check_keys`` off for the result of a group-by, which cannot.
+        This is ``upsert_rows`` or, with ``null_safe=False``, ``merge_once``; both can be repeated.
+        Only the partitions of ``updates`` are read and written. The updates are scanned several
+        times, so cache them if they are costly. Those that hold a key twice are refused; turn
+        ``check_keys`` off for the result of a group-by, which cannot.
         """
         spark, updates = updates.sparkSession, updates.select(*self.columns)
         rewrites = self._complete_rewrites(spark)
@@ -98,7 +98,7 @@ class StatsTable:
         if stored.isEmpty():
             self._insert(self._to_stored(updates), overwrite=True)
         else:
-            merge = upsert_rows if null_safe else merge_rows
+            merge = upsert_rows if null_safe else merge_once
             self._rewrite(merge(stored, updates, self.keys), rewrites)
 
     def compact(self, spark: SparkSession, keep_from: datetime) -> None:

@@ -2,5 +2,6 @@
 
 None of them uses a watermark, because messages arrive up to days late and must still count. State
 that grows with time is kept in day-partitioned tables instead of the state store, and a batch reads
-only the days that it touches. Every write can be repeated, so a replayed batch counts once.
+only the days that it touches. Every write to a table or file can be repeated, so a replayed batch
+counts once; only publishing to a topic is at least once.
 """

@@ -18,7 +18,7 @@ from gaugeflow.sources import console
 from gaugeflow.sources.alert_files import AlertFiles
 from gaugeflow.sources.batch_log import BatchLog
 from gaugeflow.sources.rules import read_rules
-from gaugeflow.streaming.base import BatchOutput, TopicJob
+from gaugeflow.streaming.base import BatchOutput, TopicJob, with_batch_time
 
 _LOGGED_ALERT = (
     "msg_partition BIGINT, msg_offset BIGINT, alert_id STRING, sensor_id STRING, "
@@ -56,11 +56,8 @@ class AlertJob(TopicJob):
 
     def source(self, spark: SparkSession) -> DataFrame:
         if self.from_latest:
-            messages = self.topic.tail(spark, self.checkpoint)
-        else:
-            messages = self.topic.stream(spark)
-        # On a stream this is the batch's time from the checkpoint, so a replay has the same day.
-        return messages.withColumn("batch_time", F.current_timestamp())
+            return with_batch_time(self.topic.tail(spark, self.checkpoint))
+        return with_batch_time(self.topic.stream(spark))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rules = read_rules(batch.sparkSession, self.rules_path)

@@ -7,6 +7,7 @@ from datetime import timedelta
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.folders import Folder
@@ -116,6 +117,11 @@ class FolderJob(TopicJob):
         """The result of the batches so far."""
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add ``batch_time``. Spark keeps it in the checkpoint, so a replayed batch has the same."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
 def run_together(
     spark: SparkSession, jobs: Sequence[StreamJob], every: timedelta | None = None
 ) -> None:

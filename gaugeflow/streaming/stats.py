@@ -8,13 +8,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.folders import Folder
+from gaugeflow.functions.instants import micros
 from gaugeflow.operators.messages import decode_readings
 from gaugeflow.operators.stats import HOURLY, Grain, combine_stats, finish_stats, partial_stats
 from gaugeflow.runtime import cached
 from gaugeflow.sources.batch_log import BatchLog, days_around
 from gaugeflow.sources.merge_table import MergeStatsTable
 from gaugeflow.sources.stats_table import StatsTable
-from gaugeflow.streaming.base import TopicJob
+from gaugeflow.streaming.base import TopicJob, with_batch_time
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +32,12 @@ class _StatsJob(TopicJob):
     null_safe: ClassVar[bool] = True
 
     def prepare(self, spark: SparkSession) -> None:
+        progress, grain = Folder(spark, self.checkpoint), self.grain
+        marker = f"grain-{micros(grain.length)}-{micros(grain.pane)}-{'-'.join(grain.keys)}"
+        if not (progress / marker).exists():
+            if progress.matching("grain-*"):
+                raise ValueError(f"{self.checkpoint} belongs to a job with other windows or keys")
+            progress.mark(marker)
         self.table.create(spark)
 
     def _upsert(self, partials: DataFrame, rows: DataFrame, batch_id: int) -> None:
@@ -87,11 +95,17 @@ class ReplacingStatsJob(_StatsJob):
     """Lets each batch's own aggregates overwrite the matching rows, as a plain ``MERGE`` does.
 
     It needs no log, but a window whose messages span batches keeps only those of the last, and a
-    group with a null key is inserted by every batch that has it, a replayed one included.
+    group with a null key is inserted by every batch that has it.
     """
 
     null_safe = False
 
+    def source(self, spark: SparkSession) -> DataFrame:
+        return with_batch_time(self.topic.stream(spark))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # By this stamp, a replay recognises the rows that its first attempt inserted.
+        stamp = batch.select(F.unix_micros("batch_time")).first()
+        now = F.timestamp_micros(F.lit(stamp[0])) if stamp else None
         with cached(partial_stats(self.decode(batch), self.grain)) as partials:
-            self._upsert(partials, finish_stats(partials, self.grain), batch_id)
+            self._upsert(partials, finish_stats(partials, self.grain, now), batch_id)

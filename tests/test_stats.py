@@ -2,6 +2,7 @@
 
 import logging
 import statistics
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -15,6 +16,7 @@ from gaugeflow.operators.messages import decode_readings
 from gaugeflow.operators.stats import Grain, combine_stats, partial_stats, window_stats
 from gaugeflow.sources.stats_table import StatsTable
 from gaugeflow.sources.topics import FolderTopic
+from gaugeflow.streaming.drill import crash_after_writing
 from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
 from tests.building import at, frame, messages, payload, utc
 from tests.comparing import assert_same_rows, rows_of
@@ -109,6 +111,25 @@ def test_a_late_reading_rewrites_only_its_own_row(spark, tmp_path, job_type, reo
     assert after[1] == before[1]
 
 
+def test_a_replacing_job_inserts_a_null_key_once_per_batch_even_after_a_crash(spark, tmp_path):
+    job = new_job(spark, tmp_path, ReplacingStatsJob)
+    job.topic.deliver(messages(spark, [payload(location=None)]))
+    assert crash_after_writing(spark, job)
+    job.run(spark)
+    assert job.table.read(spark).count() == 1
+    for later in ([], [payload(location=None)]):
+        job.topic.deliver(messages(spark, later, first_offset=1))
+        job.run(spark)
+    assert job.table.read(spark).count() == 2
+
+
+def test_a_checkpoint_keeps_its_grain(spark, tmp_path):
+    job = new_job(spark, tmp_path, AccumulatingStatsJob)
+    job.prepare(spark)
+    with pytest.raises(ValueError, match="other windows or keys"):
+        replace(job, grain=Grain(MINUTE)).prepare(spark)
+
+
 def test_the_job_accounts_for_its_batches_and_keeps_foreign_rows(spark, tmp_path, caplog):
     job = new_job(spark, tmp_path, AccumulatingStatsJob)
     foreign = window_stats(decode_readings(messages(spark, [payload(sensor_id="backfilled")])))
