@@ -57,10 +57,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 
-    They are written to a new folder, which is deleted when the application ends.
+    They are written to a new folder, which is deleted when the application ends. The shuffles that
+    led up to them are released at once, so that the steps of a long job do not pile up on disk.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(rows.sparkSession, release):
+        rows.write.parquet(folder)
     Folder(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

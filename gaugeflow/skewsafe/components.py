@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from gaugeflow.runtime import IN_TASK_ROWS, materialize
 
 
-def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, in_task_edges: int | None = None, _level: int = 0
+) -> DataFrame:
     """The ``component`` of each ``node`` that ``edges`` link to another.
 
     An edge is two whole numbers, ``a`` and ``b``. A component is named after one of its nodes.
+    Contraction goes on until at most ``in_task_edges`` are left, by default ``IN_TASK_ROWS``.
     """
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
-    if edges.count() <= IN_TASK_ROWS.of(edges.sparkSession):
+    if edges.count() <= (in_task_edges or IN_TASK_ROWS.of(edges.sparkSession)):
         return edges.groupBy().applyInArrow(_label_remainder, "node BIGINT, component BIGINT")
 
     leaders = materialize(_leaders(edges, _level), "leaders")
@@ -28,7 +31,7 @@ def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
         .join(leaders.toDF("b", "leader_b"), "b")
         .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
     )
-    above = connected_components(contracted, _level + 1).toDF("leader", "component")
+    above = connected_components(contracted, in_task_edges, _level + 1).toDF("leader", "component")
     return leaders.join(above, "leader", "left").select(
         "node", F.coalesce("component", "leader").alias("component")
     )
