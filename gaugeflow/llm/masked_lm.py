@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import ranges, row_sums
+from gaugeflow.llm.arrays import offsets_of, ranges, row_sums
 from gaugeflow.llm.learning import Adam, layers, zeros_for
 from gaugeflow.llm.numbering import unused_name
 from gaugeflow.llm.tasks import by_slices, sum_over_tasks
@@ -25,7 +25,7 @@ from gaugeflow.llm.words import Words
 # are short, because copies of a fresh network drift apart quickly.
 _TURNS = (0, 1, 4, 16)
 _SHAPES = 255
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 3000
 
 
 @dataclass(frozen=True)
@@ -49,16 +49,13 @@ class Architecture:
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        """Embeddings, then weights and biases of the hidden layer, the head and the groups."""
-        choices = self.head_symbols + self.groups
+        """Embeddings, weights and biases of the hidden layer, and the weights of both levels."""
         return [
             (self.symbols + _SHAPES + 1, self.embedding_width),
             (2 * self.reach * self.embedding_width, self.hidden_units),
             (self.hidden_units,),
-            (choices, self.hidden_units),
-            (choices,),
+            (1, self.head_symbols + self.groups, self.hidden_units),
             (self.groups, self.group_symbols, self.hidden_units),
-            (self.groups, self.group_symbols),
         ]
 
 
@@ -76,7 +73,7 @@ class MaskedModel:
         documents: DataFrame,
         architecture: Architecture = Architecture(),
         epochs: int = 1,
-        batch_words: int = 2048,
+        batch_words: int = 3000,
         rate: float = 0.01,
     ) -> "MaskedModel":
         """Start from the words' frequencies, and learn from each word of every ``text`` once an epoch.
@@ -151,7 +148,10 @@ class MaskedModel:
 
 
 class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer, and a softmax of two levels."""
+    """Embeddings of the neighbours, a layer of rectified units, and a softmax of two levels.
+
+    The first hidden unit is always 1, so its weights are the biases of the softmax.
+    """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
         self._sizes, self._gradient = architecture, np.zeros_like(parameters)
@@ -161,69 +161,80 @@ class WindowNetwork:
 
     def predict(self, line: np.ndarray, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The log-probability that ``symbols`` stand at the masked ``places`` of ``line``."""
-        return self._run(line, places, symbols, is_learning=False)
+        order, levels = self._route(symbols)
+        *_, hidden = self._encode(line, places[order])
+        result = np.zeros(len(places))
+        for weights, (targets, edges) in zip(self._layers[3:], levels, strict=True):
+            result[order[: len(targets)]] += _softmax(weights, hidden, targets, edges)[0]
+        return result
 
     def gradient(self, line: np.ndarray, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """How the negated sum of ``predict`` changes with each parameter."""
-        self._gradient[:] = 0
-        self._run(line, places, symbols, is_learning=True)
+        order, levels = self._route(symbols)
+        neighbours, inputs, hidden = self._encode(line, places[order])
+        by_embeddings, by_inner, by_inner_bias, *by_outputs = self._slopes
+        hidden_error = np.zeros_like(hidden)
+        for weights, by_weights, level in zip(self._layers[3:], by_outputs, levels, strict=True):
+            targets, edges = level
+            _, error = _softmax(weights, hidden, targets, edges)
+            error[targets, np.arange(len(targets))] -= 1
+            for group, (a, b) in enumerate(pairwise(edges)):
+                by_weights[group] = error[:, a:b] @ hidden[a:b]
+                hidden_error[a:b] += error[:, a:b].T @ weights[group]
+
+        hidden_error *= hidden > 0
+        hidden_error[:, 0] = 0
+        by_inner[:], by_inner_bias[:] = inputs.T @ hidden_error, hidden_error.sum(axis=0)
+        input_error = (self._layers[1] @ hidden_error.T).reshape(len(self._around), -1, len(places))
+        rows = neighbours.T.ravel().astype(np.intp)
+        for column, errors in enumerate(input_error.swapaxes(0, 1)):
+            by_embeddings[:, column] = np.bincount(rows, errors.ravel(), len(by_embeddings))
         return self._gradient
 
-    def _run(
-        self, line: np.ndarray, places: np.ndarray, symbols: np.ndarray, is_learning: bool
-    ) -> np.ndarray:
+    def _encode(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         embeddings, inner, inner_bias = self._layers[:3]
-        neighbours = line[places[:, None] + self._around]
+        neighbours = line.take(places + self._around[:, None]).T
         inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)
-        hidden = np.tanh(inputs @ inner + inner_bias)
-
-        result, hidden_error = np.zeros(len(places)), np.zeros_like(hidden)
-        for rows, targets, layer, part in self._decisions(symbols):
-            weights, own = self._layers[layer][part], hidden[rows]
-            chosen = targets, np.arange(len(targets))
-            scores = weights @ own.T
-            scores += self._layers[layer + 1][part][:, None]
-            scores -= scores.max(axis=0)
-            picked = scores[chosen]
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            result[rows] += picked - np.log(totals)
-            if is_learning:
-                scores /= totals
-                scores[chosen] -= 1
-                self._slopes[layer][part], self._slopes[layer + 1][part] = scores @ own, scores.sum(axis=1)
-                hidden_error[rows] += scores.T @ weights
-
-        if is_learning:
-            by_embeddings, by_inner, by_inner_bias = self._slopes[:3]
-            hidden_error *= 1 - hidden * hidden
-            by_inner[:], by_inner_bias[:] = inputs.T @ hidden_error, hidden_error.sum(axis=0)
-            input_error = (inner @ hidden_error.T).reshape(len(self._around), -1, len(places))
-            rows = neighbours.T.ravel().astype(np.intp)
-            for column, errors in enumerate(input_error.swapaxes(0, 1)):
-                by_embeddings[:, column] = np.bincount(rows, errors.ravel(), len(embeddings))
-        return result
-
-    def _decisions(self, symbols: np.ndarray) -> Iterator[tuple]:
-        """For each softmax: the rows that pass it, their right choices, and where its weights are."""
-        sizes, everything = self._sizes, slice(None)
-        member, group = np.divmod(symbols - sizes.head_symbols, sizes.groups)
-        choice = np.where(member < 0, symbols, sizes.head_symbols + group)
-        yield everything, choice, 3, everything
-        for part in range(sizes.groups):
-            if len(rows := np.flatnonzero(choice == sizes.head_symbols + part)):
-                yield rows, member[rows], 5, part
+        hidden = inputs @ inner
+        hidden += inner_bias
+        hidden[:, 0] = 1
+        return neighbours, inputs, np.maximum(hidden, 0, out=hidden)
+
+    def _route(self, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, list[int]]]]:
+        """An order by group, and for each level the right choices and where its softmaxes begin."""
+        common, groups = self._sizes.head_symbols, self._sizes.groups
+        member, group = np.divmod(symbols - common, groups)
+        is_common = member < 0
+        order = np.argsort(np.where(is_common, groups, group).astype(np.uint16), kind="stable")
+        edges = offsets_of(np.bincount(group[~is_common], minlength=groups)).tolist()
+        choices = np.where(is_common, symbols, common + group)[order]
+        return order, [(choices, [0, len(order)]), (member[order[: edges[-1]]], edges)]
+
+
+def _softmax(
+    weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray, edges: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The targets' log-probabilities, and a column of all probabilities for each of them."""
+    scores = np.empty((weights.shape[1], len(targets)), hidden.dtype)
+    for group, (a, b) in enumerate(pairwise(edges)):
+        np.matmul(weights[group], hidden[a:b].T, out=scores[:, a:b])
+    scores -= scores.max(axis=0)
+    picked = scores[targets, np.arange(len(targets))]
+    totals = np.exp(scores, out=scores).sum(axis=0)
+    scores *= 1 / totals
+    return picked - np.log(totals), scores
 
 
 def _initial_parameters(architecture: Architecture, counts: np.ndarray) -> np.ndarray:
     """Random lower layers, below a softmax that predicts each symbol's frequency."""
     parameters, random = zeros_for(architecture.shapes), np.random.default_rng(0)
-    embeddings, inner, _, _, head_bias, _, group_bias = layers(parameters, architecture.shapes)
+    embeddings, inner, _, head, groups = layers(parameters, architecture.shapes)
     embeddings[:] = random.normal(0, 0.3, embeddings.shape)
     inner[:] = random.normal(0, len(inner) ** -0.5, inner.shape)
     # One rare word is always expected, and symbols without a word next to never.
     counts = counts + np.where(np.arange(len(counts)) == RARE, 1, 1e-6)
     common, others = np.split(counts, [architecture.head_symbols])
     by_group = others.reshape(architecture.group_symbols, architecture.groups).T
-    head_bias[:] = np.log(np.append(common, by_group.sum(axis=1)) / counts.sum())
-    group_bias[:] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
+    head[..., 0] = np.log(np.append(common, by_group.sum(axis=1)) / counts.sum())
+    groups[..., 0] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
     return parameters

@@ -80,7 +80,7 @@ def parcels(shard: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     # Bytes of equal significance go together, since most high bytes are alike.
     planes = numbers.view(np.uint8).reshape(len(columns), len(order), 8).transpose(0, 2, 1)
     codec = pa.Codec("zstd", 1)
-    data = [codec.compress(planes[..., a:b].tobytes(), asbytes=True) for a, b in pairwise(offsets)]
+    data = [codec.compress(planes[..., a:b].flatten(), asbytes=True) for a, b in pairwise(offsets)]
     return pa.record_batch(
         {
             "shard": shard[order[offsets[:-1]]].astype(np.int32),
