@@ -36,7 +36,7 @@ from gaugeflow.llm.tasks import by_slices
 # What cuts a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The text whose words share one replay.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 8 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
@@ -83,6 +83,15 @@ class Tokenizer:
         """The bytes that ``ids`` stand for; null if the array, or an id in it, is null or unknown."""
         return by_slices(self.decode_all, "BINARY")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of a text and the bytes ``decoded`` from them, from a single Python worker."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_all(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_all(ids)], ["ids", "decoded"])
+
+        return by_slices(there_and_back, "ids ARRAY<INT>, decoded BINARY", REPLAY_BYTES)(text)
+
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """``encode`` for the texts of one task."""
         data, offsets = bytes_of(texts)

@@ -62,13 +62,13 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes decoded from them."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokenizer = Tokenizer.load(path)
-    encoded = Corpus(spark, folder).documents().select("doc_id", tokenizer.encode("text").alias("ids"))
+    trip = Tokenizer.load(path).round_trip("text").alias("trip")
+    encoded = Corpus(spark, folder).documents().select("doc_id", trip).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
