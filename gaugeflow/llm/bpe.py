@@ -80,11 +80,11 @@ class Tokenizer:
         return by_slices(self.encode_all, "ARRAY<INT>", REPLAY_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that ``ids`` stand for; null if the array, or an id in it, is null or unknown."""
+        """The bytes that ``ids`` stand for; null if the array or an id is null or unknown."""
         return by_slices(self.decode_all, "BINARY")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """The ``ids`` of a text and the bytes ``decoded`` from them, from a single Python worker."""
+        """The ``ids`` of a text and the bytes ``decoded`` from them, by one Python worker."""
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = self.encode_all(texts)
@@ -190,7 +190,8 @@ class _Replay:
         entries = np.sort(((ranks << 32) + at)[ranks != _NONE])
         ranks, at = entries >> 32, entries.astype(np.int32)
         offsets = run_offsets(ranks)
-        for rank, (a, b) in zip(ranks[offsets[:-1]].tolist(), pairwise(offsets.tolist()), strict=True):
+        firsts, spans = ranks[offsets[:-1]].tolist(), pairwise(offsets.tolist())
+        for rank, (a, b) in zip(firsts, spans, strict=True):
             if rank not in self._positions:
                 heapq.heappush(self._waiting, rank)
             self._positions.setdefault(rank, []).append(at[a:b])

@@ -1,4 +1,4 @@
-"""A folder of training data: ``documents``, ``labels`` and ``embeddings``, each as ``<name>.parquet``."""
+"""A folder with the tables ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``."""
 
 from dataclasses import dataclass
 

@@ -139,13 +139,13 @@ class DartMinHash:
         """``doc_id``, ``class_id`` (the least id that links lead to) and ``kept`` for every row.
 
         Texts of any length are read whole, and one shorter than a shingle is a single shingle. A
-        null or blank text is linked with nothing. So is a row without an id, which is kept and has a
-        null class. Repeated rows get repeated results. Other columns are ignored. No rows give no
+        null or blank text is linked with nothing. So is a row without an id, which is kept and has
+        a null class. Repeated rows get repeated results. Other columns are ignored. No rows give no
         rows.
         """
         texts = documents.select(F.col("doc_id").cast("bigint"), "text")
         sign = by_slices(self._sign, "digest BINARY, signature BINARY")
-        signed = texts.select("doc_id", sign(F.when(texts.doc_id.isNotNull(), texts.text)).alias("s"))
+        signed = texts.select("doc_id", sign(F.when(F.isnotnull("doc_id"), texts.text)).alias("s"))
         signed = materialize(signed.select("doc_id", "s.*"), "signatures")
         distinct = signed.dropna().groupBy("digest", "signature").agg(F.min("doc_id").alias("node"))
         distinct = materialize(distinct, "distinct-texts")
@@ -161,7 +161,7 @@ class DartMinHash:
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """One row, with all its columns, for each kept id of ``classes``, and the rows without id."""
+        """One whole row for each id that ``classes`` keeps, and the rows without an id."""
         kept = self.classes(documents).where("kept").select("doc_id")
         first_copies = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         return documents.where("doc_id IS NULL").unionByName(first_copies)
@@ -184,11 +184,12 @@ class DartMinHash:
             for band in range(self.bands)
         ]
         entries = distinct.select(F.explode(F.array(*keys)).alias("group"), "node")
+        roll = F.bit_xor(F.xxhash64("node"))
         shared = (
             entries.groupBy("group")
-            .agg(F.min("node").alias("a"), F.max("node").alias("z"), F.bit_xor(F.xxhash64("node")).alias("all"))
-            .where("a < z")
-            .groupBy("a", "z", "all")
+            .agg(F.min("node").alias("first"), F.max("node").alias("last"), roll.alias("roll"))
+            .where("first < last")
+            .groupBy("first", "last", "roll")
             .agg(F.min("group").alias("group"))
             .select("group")
         )
@@ -212,7 +213,8 @@ class DartMinHash:
         sets = WeightedSets.of_shingles(texts, self.shingle_words)
         _, codes, holders = np.unique(sets.elements, return_inverse=True, return_counts=True)
         is_shared = holders[codes] > 1
-        shared = WeightedSets(codes[is_shared], sets.weights[is_shared], offsets_of(is_shared)[sets.offsets])
+        shared_offsets = offsets_of(is_shared)[sets.offsets]
+        shared = WeightedSets(codes[is_shared], sets.weights[is_shared], shared_offsets)
         totals, shareable = sets.sums(sets.weights), shared.sums(shared.weights)
         weight_by_code = np.zeros(len(holders), np.int64)
 

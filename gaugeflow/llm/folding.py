@@ -30,7 +30,9 @@ LOOKALIKES = {
     "z": "Ζζ",
 }
 # The digits and symbols that stand in for each letter.
-STAND_INS = {"a": "4@", "b": "8", "e": "3", "g": "69", "i": "1!|", "o": "0", "s": "5$", "t": "7", "z": "2"}
+STAND_INS = {
+    "a": "4@", "b": "8", "e": "3", "g": "69", "i": "1!|", "o": "0", "s": "5$", "t": "7", "z": "2"
+}
 
 _SYMBOLS = "@!|$"
 _STAND_IN_RUN = re.compile(f"[0-9{_SYMBOLS}][0-9{_SYMBOLS}]*")

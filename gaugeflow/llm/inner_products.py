@@ -1,9 +1,9 @@
-"""Exact top-k search by inner product, after LEMP (Teflioudi et al., 2015) and FEXIPRO (Li et al., 2017).
+"""Exact top-k inner products, after LEMP (Teflioudi et al., 2015) and FEXIPRO (Li et al., 2017).
 
 Candidates are visited from the longest to the shortest, so a query can stop once its length times
 theirs falls below its k-th best score. Before that, vectors are rotated onto the singular vectors
-of the candidates. The product of the leading coordinates, plus the Cauchy-Schwarz bound of the rest,
-rules out most pairs, and only the others are multiplied out in whole numbers.
+of the candidates. The product of the leading coordinates, plus the Cauchy-Schwarz bound of the
+rest, rules out most pairs, and only the others are multiplied out in whole numbers.
 
 Spark sorts the candidates into blocks. All queries meet the first block, which gives each a floor
 and tells how many further blocks it must visit; these are searched in parallel.
@@ -31,7 +31,10 @@ _SLACK = 1e-9
 _LONGEST = 2.0**31
 _STRIP, _PAIRS_AT_ONCE = 512, 8192
 _NO_FLOOR = -(2**63) + 1
-_FOUND = "query_id BIGINT, floor BIGINT, blocks BIGINT, best ARRAY<STRUCT<vec_id: BIGINT, score: BIGINT>>"
+_FOUND = (
+    "query_id BIGINT, floor BIGINT, blocks BIGINT, "
+    "best ARRAY<STRUCT<vec_id: BIGINT, score: BIGINT>>"
+)
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
@@ -45,7 +48,7 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best candidates of another id: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best other candidates: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both sides have a ``vec_id`` and an ``embedding`` of whole numbers. Ties go to the smaller id. A
     row takes no part if its id, its vector or a component is null, or if its length is 2**31 or
@@ -58,8 +61,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     queries, candidates = materialize(_usable(queries), "queries"), _usable(candidates)
     (n_queries, query_width), (n_candidates, candidate_width) = map(_extent, (queries, candidates))
     width = max(query_width, candidate_width)
-    by_length = candidates.repartitionByRange(n_candidates // block_vectors + 1, F.desc("length"), "vec_id")
-    blocks = materialize(by_length.withColumn("block", F.spark_partition_id().cast("bigint")), "blocks")
+    n_blocks = n_candidates // block_vectors + 1
+    by_length = candidates.repartitionByRange(n_blocks, F.desc("length"), "vec_id")
+    block = F.spark_partition_id().cast("bigint")
+    blocks = materialize(by_length.withColumn("block", block), "blocks")
     search = _Search(k, *_rotation(blocks, width), _longest_from(blocks))
     bundles = 4 * n_queries // block_vectors + 1
 
@@ -75,7 +80,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     start = {"block": F.lit(0).cast("bigint"), "floor": F.lit(_NO_FLOOR)}
     first = materialize(visit(queries.withColumns(start), blocks.where("block = 0")), "floors")
     further = F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block")
-    unfinished = first.where("blocks > 1").join(queries, "query_id").select(*queries.columns, "floor", further)
+    unfinished = first.where("blocks > 1").join(queries, "query_id")
+    unfinished = unfinished.select(*queries.columns, "floor", further)
     found = first.unionByName(visit(unfinished, blocks.where("block > 0")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
@@ -130,11 +136,12 @@ class _Search:
     longest_from: np.ndarray
 
     def within(self, queries: pa.Table, block: pa.Table) -> pa.Table:
-        """Each query's best candidates that reach its floor, its new floor and its blocks to visit."""
+        """Each query's best candidates that reach its floor, its new floor and blocks to visit."""
         block = block.sort_by([("length", "descending"), ("vec_id", "ascending")])
         query_ids, query_lengths = (queries[name].to_numpy() for name in ("query_id", "length"))
         ids, lengths = (block[name].to_numpy() for name in ("vec_id", "length"))
-        wanted, offered = (matrix_of(side["vector"], len(self.rotation)) for side in (queries, block))
+        width = len(self.rotation)
+        wanted, offered = matrix_of(queries["vector"], width), matrix_of(block["vector"], width)
         wanted_outline, offered_outline = self._outline(wanted), self._outline(offered)
         floors, best = queries["floor"].to_numpy().copy(), np.zeros((3, 0), np.int64)
 
@@ -151,33 +158,38 @@ class _Search:
             query, candidate = live[query], start + candidate
             scores = _products(wanted, query, offered, candidate)
             is_fit = (scores >= floors[query]) & (query_ids[query] != ids[candidate])
-            best = self._keep_best(best, np.stack([query, ids[candidate], scores])[:, is_fit], floors)
+            found = np.stack([query, ids[candidate], scores])[:, is_fit]
+            best = self._keep_best(best, found, floors)
 
         least_length = np.maximum(floors, 0) / np.maximum(query_lengths, 1) * (1 - _SLACK)
-        entries = pa.StructArray.from_arrays(list(np.ascontiguousarray(best[1:])), ["vec_id", "score"])
+        query, *columns = np.ascontiguousarray(best)
+        entries = pa.StructArray.from_arrays(columns, ["vec_id", "score"])
         return pa.table(
             {
                 "query_id": query_ids,
                 "floor": floors,
                 "blocks": np.searchsorted(-self.longest_from, -least_length, "right"),
-                "best": list_array(entries, offsets_of(np.bincount(best[0], minlength=len(floors)))),
+                "best": list_array(entries, offsets_of(np.bincount(query, minlength=len(floors)))),
             }
         )
 
     def _outline(self, vectors: np.ndarray) -> np.ndarray:
-        """The leading rotated coordinates and the length of the rest; their product is the bound."""
+        """The leading rotated coordinates and the length of the rest, whose product is a bound."""
         leading, rest = np.split(vectors @ self.rotation, [self.leading], axis=1)
         return np.column_stack([leading, np.linalg.norm(rest, axis=1)])
 
     def _keep_best(self, best: np.ndarray, found: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """The k best of each query among rows of query, id and score. Raises ``floors`` to match."""
+        """Each query's k best among rows of query, id and score. Raises ``floors`` to match."""
         query, ids, scores = entries = np.concatenate([best, found], axis=1)
-        entries, place = entries[:, np.lexsort((ids, -scores, query))], ranges(1, np.bincount(query))
+        entries = entries[:, np.lexsort((ids, -scores, query))]
+        place = ranges(1, np.bincount(query))
         floors[entries[0, place == self.k]] = entries[2, place == self.k]
         return entries[:, place <= self.k]
 
 
-def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     scores = np.empty(len(rows), np.int64)
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)

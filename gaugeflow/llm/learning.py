@@ -9,7 +9,8 @@ import numpy as np
 def layers(flat: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
     """Views of the given ``shapes`` on consecutive stretches of ``flat``."""
     ends = np.cumsum([math.prod(shape) for shape in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
+    parts = np.split(flat, ends[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
 
 def zeros_for(shapes: Sequence[tuple[int, ...]]) -> np.ndarray:

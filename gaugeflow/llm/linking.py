@@ -53,7 +53,8 @@ def linked_classes(members: DataFrame, comparer: Comparer) -> DataFrame:
         .withColumn("label", F.coalesce("component", "node"))
     )
     by_tile = _link(_tiles_of_outsiders(labelled, 4 * chunk_members), comparer)
-    merged = by_chunk.toDF("node", "label").join(by_tile.toDF("label", "component"), "label", "left")
+    renamed = by_tile.toDF("label", "component")
+    merged = by_chunk.toDF("node", "label").join(renamed, "label", "left")
     joined_late = by_tile.join(by_chunk, "node", "left_anti")
     classes = merged.select("node", F.coalesce("component", "label").alias("component"))
     return materialize(classes.unionByName(joined_late), "classes")
@@ -68,7 +69,8 @@ def components_of(edges: DataFrame) -> DataFrame:
 def named_by_least(components: DataFrame) -> DataFrame:
     """The same components, each named after its least node."""
     least = components.groupBy("component").agg(F.min("node").alias("least"))
-    return look_up(components, least, ["component"]).select("node", F.col("least").alias("component"))
+    named = look_up(components, least, ["component"])
+    return named.select("node", F.col("least").alias("component"))
 
 
 def _chunks(members: Column, size: Column, chunk_members: int) -> Column:
@@ -77,7 +79,8 @@ def _chunks(members: Column, size: Column, chunk_members: int) -> Column:
 
 def _anchored_chunks(members: DataFrame, large: DataFrame) -> DataFrame:
     count, chunks = F.col("members"), F.coalesce("chunks", F.lit(1))
-    is_anchor = F.pmod(F.xxhash64("node", "group"), count) < F.least(count / chunks, F.lit(_ANCHORS))
+    anchors = F.least(count / chunks, F.lit(_ANCHORS))
+    is_anchor = F.pmod(F.xxhash64("node", "group"), count) < anchors
     own_chunk = F.array(F.pmod(F.xxhash64("group", "node"), chunks))
     places = F.when(is_anchor, F.sequence(F.lit(0), chunks - 1)).otherwise(own_chunk)
     return (

@@ -2,7 +2,8 @@
 
 A window network sees the words on both sides of a masked word and predicts it. A text's score is
 the sum of these conditional log-probabilities over all its words. The network learns from every
-word of the corpus: each task trains a copy on its own texts, and the copies are averaged in between.
+word of the corpus: each task trains a copy on its own texts, and the copies are averaged in
+between.
 """
 
 from collections.abc import Iterator
@@ -76,7 +77,7 @@ class MaskedModel:
         batch_words: int = 3000,
         rate: float = 0.01,
     ) -> "MaskedModel":
-        """Start from the words' frequencies, and learn from each word of every ``text`` once an epoch.
+        """Start from the words' frequencies, and learn from each word of ``text`` once an epoch.
 
         Null and blank texts teach nothing, repeated ones teach again. The model depends on how the
         texts are partitioned. Without any word, it spells everything out.
@@ -91,7 +92,7 @@ class MaskedModel:
         return model
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Every row with ``n_tokens``, ``pseudo_log_likelihood`` (natural) and ``pseudo_perplexity``.
+        """Every row with ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
         Texts of any length are read whole. A null or blank text has no tokens, the sum 0 and a null
         perplexity. Rows are scored one by one, whatever their ids. Other columns pass through,
@@ -122,7 +123,7 @@ class MaskedModel:
         return pa.StructArray.from_arrays([words.counts, totals], ["n_tokens", "total"])
 
     def _encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The network's input, each word's place in it, and its symbol. Rare words show their shape."""
+        """The network's input, in which rare words show their shape, and the places and symbols."""
         first_shape, symbols = self.architecture.symbols, self.vocabulary.symbols(words)
         shapes = first_shape + (words.shapes().astype(np.uint16) % _SHAPES).astype(np.int32)
         shown = np.where(symbols == RARE, shapes, symbols)
@@ -134,7 +135,8 @@ class MaskedModel:
 
         def train_copy(pieces: Iterator[pa.RecordBatch]) -> np.ndarray:
             parameters, seen, random = self.parameters.copy(), 0, np.random.default_rng(0)
-            network, optimiser = WindowNetwork(self.architecture, parameters), Adam(parameters, rate)
+            network = WindowNetwork(self.architecture, parameters)
+            optimiser = Adam(parameters, rate)
             for piece in pieces:
                 line, places, symbols = self._encode(Words(piece["text"]))
                 order, seen = random.permutation(len(symbols)), seen + len(symbols)
@@ -144,7 +146,8 @@ class MaskedModel:
             return np.append(parameters, 1.0) * seen
 
         sums = sum_over_tasks(texts, train_copy, len(self.parameters) + 1)
-        return replace(self, parameters=(sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else self
+        total, seen = sums[:-1], sums[-1]
+        return replace(self, parameters=(total / seen).astype(np.float32)) if seen else self
 
 
 class WindowNetwork:

@@ -26,7 +26,8 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], number:
     stripe, of_group, of_stripe, first = (
         unused_name(rows, name) for name in ("stripe", "of_group", "of_stripe", "first_number")
     )
-    striped = rows.withColumn(stripe, F.pmod(F.xxhash64(F.lit("stripe"), *identity), F.lit(STRIPES)))
+    draw = F.xxhash64(F.lit("stripe"), *identity)
+    striped = rows.withColumn(stripe, F.pmod(draw, F.lit(STRIPES)))
     so_far = F.sum("count").over(Window.partitionBy(of_group).orderBy(of_stripe))
     firsts = (
         striped.groupBy(F.col(group).alias(of_group), F.col(stripe).alias(of_stripe))

@@ -25,9 +25,10 @@ def pack_batches(
 ) -> DataFrame:
     """Place every token of the documents, which have ``length`` tokens each, in a batch.
 
-    A document longer than ``max_length`` is cut into pieces. There is one row per piece: ``doc_id``,
-    ``piece``, ``first_token``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and its
-    ``slot`` in the batch. Batch ids are gapless, and only a bucket's last batch is not full.
+    A document longer than ``max_length`` is cut into pieces. There is one row per piece:
+    ``doc_id``, ``piece``, ``first_token``, ``n_tokens``, ``bucket``, ``padded_length``,
+    ``batch_id`` and its ``slot`` in the batch. Batch ids are gapless, and only a bucket's last
+    batch is not full.
 
     A document of null or no length has one row of 0 tokens, whose bucket and batch are null. Null
     ids and repeated rows are packed like any other; equal lengths share a bucket, and a hash of the
@@ -35,7 +36,7 @@ def pack_batches(
     """
     if buckets < 1 or not 0 < max_length <= token_budget:
         raise ValueError("there must be a bucket, and the budget must hold the longest sequence")
-    measured = documents.select("doc_id", F.greatest(length.cast("bigint"), F.lit(0)).alias("length"))
+    measured = documents.select("doc_id", F.greatest(length, F.lit(0)).alias("length"))
     pieces = _pieces(materialize(measured, "lengths"), max_length)
     filled = pieces.where("n_tokens > 0")
     # At most ``max_length`` rows.
@@ -48,7 +49,8 @@ def pack_batches(
         for low, high, capacity in zip([0, *boundaries], boundaries, capacities, strict=False)
     ]
     bucket = F.size(F.filter(_array(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    numbered = number_within(filled.withColumn("bucket", bucket), "bucket", ["doc_id", "piece"], "row")
+    bucketed = filled.withColumn("bucket", bucket)
+    numbered = number_within(bucketed, "bucket", ["doc_id", "piece"], "row")
     padded_length, capacity, first_batch = (
         _array(values)[F.col("bucket")]
         for values in (boundaries, capacities, [0, *accumulate(batches)])
@@ -96,7 +98,8 @@ def _with_another_bucket(
         return cost[start] - below[start] * length
 
     def is_hidden(a: int, b: int, c: int) -> bool:
-        return (cost[c] - cost[a]) * (below[b] - below[a]) <= (cost[b] - cost[a]) * (below[c] - below[a])
+        run_to_b, run_to_c = below[b] - below[a], below[c] - below[a]
+        return (cost[c] - cost[a]) * run_to_b <= (cost[b] - cost[a]) * run_to_c
 
     hull, new_cost, starts = deque([0]), [0], [0]
     for end, length in enumerate(lengths, 1):

@@ -65,7 +65,8 @@ class WordVectors:
         """Each text's mean word vector, and the mean change from one word's vector to the next."""
         rows = np.stack([rows for _, rows in _views(words, len(self.table) - _SHAPE_ROWS)], axis=1)
         pooled = np.zeros((len(words.counts), 2, self.pooled_width // 2), np.float32)
-        for (mean, change), (first, end) in zip(pooled, pairwise(words.offsets.tolist()), strict=True):
+        texts = pairwise(words.offsets.tolist())
+        for (mean, change), (first, end) in zip(pooled, texts, strict=True):
             for start in range(first, end, _WORDS_AT_ONCE):
                 some = rows[start : min(start + _WORDS_AT_ONCE + 1, end)]
                 vectors = self.table.take(some, axis=0).reshape(len(some), -1)
@@ -77,7 +78,8 @@ class WordVectors:
 
 def _views(words: Words, word_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hash and the table row of each word's shape, and then of the word itself."""
-    for hashes, first, count in ((words.shapes(), 0, _SHAPE_ROWS), (words.hashes, _SHAPE_ROWS, word_rows)):
+    views = (words.shapes(), 0, _SHAPE_ROWS), (words.hashes, _SHAPE_ROWS, word_rows)
+    for hashes, first, count in views:
         yield hashes, first + (((hashes * 0x9E3779B97F4A7C15 >> 32) * count) >> 32).view(np.int64)
 
 
@@ -87,7 +89,8 @@ class Network:
     def __init__(self, features: np.ndarray, labels: np.ndarray, hidden_units: int, steps: int):
         self._centre, self._scale = features.mean(axis=0), features.std(axis=0) + 1e-3
         shapes = [(features.shape[1], hidden_units), (hidden_units,), (hidden_units,), (1,)]
-        parameters, gradient, random = zeros_for(shapes), zeros_for(shapes), np.random.default_rng(0)
+        parameters, gradient = zeros_for(shapes), zeros_for(shapes)
+        random = np.random.default_rng(0)
         self._first, self._first_bias, self._second, self._second_bias = layers(parameters, shapes)
         for layer in (self._first, self._second):
             layer[:] = random.normal(0, len(layer) ** -0.5, layer.shape)
@@ -142,7 +145,8 @@ class QualityModel:
         features = matrix_of(rows["pooled"], vectors.pooled_width)
         aside = np.arange(len(labels)) % 5 == 4
         network = Network(features[~aside], labels[~aside], hidden_units, steps)
-        return cls(vectors, network, fit_temperature(network.logits(features[aside]), labels[aside]))
+        temperature = fit_temperature(network.logits(features[aside]), labels[aside])
+        return cls(vectors, network, temperature)
 
     def score(self, text: Column | str) -> Column:
         """The calibrated probability that a whole ``text`` of any length is good.

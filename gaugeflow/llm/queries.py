@@ -24,7 +24,7 @@ RECORD_OVERHEAD_BYTES = 16
 
 
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents' words in padded batches, from the length buckets that need the least padding."""
+    """The documents' words in batches, from the length buckets that need the least padding."""
     return pack_batches(Corpus(spark, folder).documents(), word_count("text"))
 
 
@@ -50,7 +50,8 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
 
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
-    vectors = Corpus(spark, folder).table("embeddings").withColumn("embedding", quantize("embedding", 256))
+    embeddings = Corpus(spark, folder).table("embeddings")
+    vectors = embeddings.withColumn("embedding", quantize("embedding", 256))
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -94,10 +95,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_span_digests(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words repeat an earlier document, and a digest of the others."""
     parsed = remove_repeated_spans(Corpus(spark, folder).documents(), window=13)
-    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
-    return parsed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    kept_text = F.coalesce("kept_text", F.lit(""))
+    digest = F.sha2(F.trim(F.regexp_replace(kept_text, r"\s{2,}|[\t-\r]", " ")), 256)
+    return parsed.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def _verdicts(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
-    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    held_out = is_held_out(F.col("doc_id"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

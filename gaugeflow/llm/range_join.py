@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by an exact metric range join, after ClusterJoin (Das Sarma et al., 2014).
+"""Near-duplicate embeddings by an exact metric range join (Das Sarma, He and Chaudhuri, 2014).
 
 On the unit sphere, a least cosine is a greatest distance. Every vector is at home in the cell of
 its nearest pivot, and also visits the cells in which the triangle inequality cannot rule out a
@@ -50,9 +50,11 @@ def near_duplicate_vectors(
         raise ValueError(f"a cosine lies between -1 and 1, unlike {threshold}")
     is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     usable = F.when(is_finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
-    vectors = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    vectors = vectors.agg(F.max(usable).alias("vector"))
-    distinct = vectors.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
+    by_id = embeddings.where("vec_id IS NOT NULL").groupBy(vec_id)
+    vectors = by_id.agg(F.max(usable).alias("vector"))
+    by_vector = vectors.dropna().groupBy("vector")
+    distinct = by_vector.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-vectors")
 
     found = materialize(_join_cells(distinct, threshold, max_pivots), "links")
@@ -69,7 +71,7 @@ def near_duplicate_vectors(
 
 
 def _join_cells(distinct: DataFrame, threshold: float, max_pivots: int) -> DataFrame:
-    """For each tile and linked ``node``: its number of ``links`` there, and a ``root`` they reach."""
+    """Per tile and linked ``node``: its number of ``links`` there, and a ``root`` they reach."""
     tile_vectors = TILE_VECTORS.of(distinct.sparkSession)
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
@@ -78,7 +80,8 @@ def _join_cells(distinct: DataFrame, threshold: float, max_pivots: int) -> DataF
     sample = distinct.orderBy(F.xxhash64("node")).limit(_SAMPLES_PER_PIVOT * n_pivots).toArrow()
     cells = _Cells(_pivots(_directions(sample["vector"], width), n_pivots), threshold)
 
-    routed = distinct.mapInArrow(cells.route, f"{distinct.schema.toDDL()}, home BIGINT, cells ARRAY<BIGINT>")
+    schema = f"{distinct.schema.toDDL()}, home BIGINT, cells ARRAY<BIGINT>"
+    routed = distinct.mapInArrow(cells.route, schema)
     members = materialize(routed, "cells").withColumn("group", F.explode("cells"))
     members = members.withColumn("is_inner", F.col("group") == F.col("home"))
     # One row per pivot.
@@ -124,7 +127,7 @@ class _Cells:
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each vector's ``home``, and the ``cells`` that it must be in."""
         cells = np.arange(len(self.pivots))
-        for piece in (b.slice(start, _STRIP) for b in batches for start in range(0, len(b), _STRIP)):
+        for piece in (b.slice(at, _STRIP) for b in batches for at in range(0, len(b), _STRIP)):
             away = _distance(_directions(piece["vector"], self.pivots.shape[1]) @ self.pivots.T)
             home, at_home = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
             # A partner is no nearer to this vector's pivot than to its own, so by the triangle

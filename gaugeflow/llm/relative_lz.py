@@ -38,18 +38,19 @@ def remove_repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     """Cut out every word in a run of ``window`` words that a document of smaller id also has.
 
     Every row comes back with ``n_words``, its duplicate ``spans`` (``start`` and ``length``, in
-    words), ``n_removed`` and ``kept_text``, which keeps the spacing of what is left. Runs are judged
-    on the input, and texts of any length are parsed whole.
+    words), ``n_removed`` and ``kept_text``, which keeps the spacing of what is left. Runs are
+    judged on the input, and texts of any length are parsed whole.
 
-    Null, empty and short texts stay as they are. Rows that share an id take nothing from each other,
-    and a row without an id neither loses words nor causes a loss. Other columns pass through, unless
-    they have the name of a result. No rows give no rows.
+    Null, empty and short texts stay as they are. Rows that share an id take nothing from each
+    other, and a row without an id neither loses words nor causes a loss. Other columns pass
+    through, unless they have the name of a result. No rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window must have a word, not {window}")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     target, blocks, parse = (unused_name(documents, name) for name in ("target", "blocks", "parse"))
-    references = _reference_blocks(texts, _needed_blocks(texts, window), window).toDF(target, blocks)
+    needs = _needed_blocks(texts, window)
+    references = _reference_blocks(texts, needs, window).toDF(target, blocks)
     parsed = F.col(parse)
     removed = F.aggregate(parsed.spans, F.lit(0).cast("bigint"), lambda n, span: n + span.length)
     return (
@@ -68,9 +69,10 @@ def remove_repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
 
 
 def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
-    """For each window of ``doc_id`` that is not new, a ``block`` of an earlier ``source`` with it."""
+    """For each repeated window of ``doc_id``, a ``block`` of an earlier ``source`` that has it."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(-(-size // SHARD_TEXT_BYTES), 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = max(size // SHARD_TEXT_BYTES + 1, 2 * cores)
 
     def pack_needs(needs: np.ndarray) -> pa.RecordBatch:
         return parcels(scramble(needs[0].view(np.uint64)) % shards, needs)
@@ -84,7 +86,8 @@ def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
             entries = (fingerprints.view(np.int64), doc_ids, ranges(0, counts) // BLOCK_WINDOWS)
             is_first, needs = _first_occurrences(*entries)
             # With the first word mixed in, the shard adds to the bits of the fingerprint.
-            shard = scramble(fingerprints + words.hashes[ranges(words.offsets[:-1], counts)]) % shards
+            first_words = words.hashes[ranges(words.offsets[:-1], counts)]
+            shard = scramble(fingerprints + first_words) % shards
             listed = parcels(shard[is_first], [column[is_first] for column in entries])
             for is_need, packed in ((False, listed), (True, pack_needs(needs))):
                 yield packed.append_column("is_need", pa.repeat(is_need, packed.num_rows))
@@ -142,7 +145,8 @@ def _reference_blocks(texts: DataFrame, needs: DataFrame, window: int) -> DataFr
             first = words.offsets[rows] + blocks * BLOCK_WINDOWS
             last = np.minimum(first + BLOCK_WINDOWS + window - 1, words.offsets[rows + 1]) - 1
             sizes = words.ends[last] - words.starts[first]
-            passages = binary_array(words.data[ranges(words.starts[first], sizes)], offsets_of(sizes))
+            data = words.data[ranges(words.starts[first], sizes)]
+            passages = binary_array(data, offsets_of(sizes))
             yield pa.record_batch(
                 {"source": piece["source"].take(rows), "block": blocks, "passage": passages}
             )
@@ -154,7 +158,8 @@ def _reference_blocks(texts: DataFrame, needs: DataFrame, window: int) -> DataFr
         .mapInArrow(cut, "source BIGINT, block BIGINT, passage BINARY")
     )
     delivered = needs.join(passages, ["source", "block"])
-    return materialize(delivered.groupBy("doc_id").agg(F.collect_set("passage").alias("blocks")), "blocks")
+    by_document = delivered.groupBy("doc_id").agg(F.collect_set("passage").alias("blocks"))
+    return materialize(by_document, "blocks")
 
 
 def _parse_slice(window: int, texts: pa.Array, blocks: pa.ListArray) -> pa.Array:

@@ -45,12 +45,13 @@ def shard_of(key: Column | str, shards: int) -> Column:
 def assign_shards(rows: DataFrame, key: str, shards: int, ties: Sequence[str] = ()) -> DataFrame:
     """``rows`` with their ``shard``, and their ``slot`` in it, which is gapless from 0.
 
-    Only ``key`` and ``shards`` decide the shard; null is a key like any other. Where many rows share
-    a key, name the columns that tell them apart in ``ties``, which spreads their numbering over
-    tasks. Repeated rows each get a slot. Other columns, whatever they hold, pass through, except
-    that ``shard`` and ``slot`` are replaced. No rows give no rows.
+    Only ``key`` and ``shards`` decide the shard; null is a key like any other. Where many rows
+    share a key, name the columns that tell them apart in ``ties``, which spreads their numbering
+    over tasks. Repeated rows each get a slot. Other columns, whatever they hold, pass through,
+    except that ``shard`` and ``slot`` are replaced. No rows give no rows.
     """
-    return number_within(rows.withColumn("shard", shard_of(key, shards)), "shard", [key, *ties], "slot")
+    sharded = rows.withColumn("shard", shard_of(key, shards))
+    return number_within(sharded, "shard", [key, *ties], "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
@@ -68,7 +69,7 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 
 
 def _next_seed(seed: Column) -> Column:
-    """``seed * _MULTIPLIER + 1`` modulo 2**64, in halves, since ANSI arithmetic must not overflow."""
+    """``seed * _MULTIPLIER + 1`` modulo 2**64, in halves, as ANSI arithmetic must not overflow."""
     # The multiplier's low half is taken as negative, which keeps every product within 63 bits.
     by_high, by_low = (_MULTIPLIER >> 32) + 1, (_MULTIPLIER & _LOW_HALF) - (1 << 32)
     high, low = F.shiftrightunsigned(seed, 32), seed.bitwiseAND(_LOW_HALF)

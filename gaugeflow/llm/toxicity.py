@@ -43,7 +43,7 @@ TOXIC_FROM = 0.3
 
 _STEEPNESS = 4
 _STEM_LETTERS = range(3, 9)
-# While terms are chosen, each word that already marks a toxic text devalues the next by this factor.
+# While terms are chosen, each word that already marks a toxic text devalues the next by this.
 _NOVELTY = 0.6
 _CLEAN_MATCH_COST = 0.5
 _LEAST_GAIN = 1.5
@@ -67,7 +67,8 @@ class Lexicon:
         Texts of any length are read whole. One without a match, such as a null or empty one, scores
         0. No other row or column has a bearing, so equal texts score alike.
         """
-        matcher, weights = _Matcher(list(self.weights), self.exceptions), list(self.weights.values())
+        matcher = _Matcher(list(self.weights), self.exceptions)
+        weights = list(self.weights.values())
 
         def density(text: str) -> float:
             words = folded_words(text)
@@ -132,7 +133,8 @@ def _candidates(examples: DataFrame, limit: int) -> dict[str, float]:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             texts_with, toxic_with = Counter(), Counter()
-            for text, label in zip(strings_of(piece["text"]), piece["label"].to_numpy(), strict=True):
+            texts, labels = strings_of(piece["text"]), piece["label"].to_numpy()
+            for text, label in zip(texts, labels, strict=True):
                 words = set(folded_words(text))
                 texts_with.update(words)
                 toxic_with.update(words if label else ())
@@ -150,7 +152,9 @@ def _candidates(examples: DataFrame, limit: int) -> dict[str, float]:
         return {}
 
     word, uses, toxic, usual = F.col("word"), F.col("uses"), F.col("toxic"), all_toxic / all_uses
-    stems = [F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LETTERS]
+    stems = [
+        F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LETTERS
+    ]
     share = (toxic + usual) / (uses + 1)
     leaning = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
     best = (
@@ -185,12 +189,14 @@ class _Evidence:
             lambda texts: pa.array(map(describe, strings_of(texts)), kind),
             "n_words BIGINT, entries ARRAY<ARRAY<INT>>",
         )
-        rows = examples.select("label", F.xxhash64("text").alias("draw"), described("text").alias("d"))
+        draw = F.xxhash64("text").alias("draw")
+        rows = examples.select("label", draw, described("text").alias("d"))
         rows = rows.select("label", "draw", "d.*").toArrow().sort_by("draw")
         entries = rows["entries"].combine_chunks()
         self._is_toxic, self._n_words = rows["label"].to_numpy() == 1, rows["n_words"].to_numpy()
         self._example = owners_of(entries.value_lengths().to_numpy())
-        self._term, self._spellings, self._uses = entries.flatten().flatten().to_numpy().reshape(-1, 3).T
+        triples = entries.flatten().flatten().to_numpy().reshape(-1, 3)
+        self._term, self._spellings, self._uses = triples.T
 
         number = {term: index for index, term in enumerate(terms)}
         self._covers = np.eye(len(terms), dtype=np.float32)
@@ -199,13 +205,14 @@ class _Evidence:
             self._covers[[number[stem] for stem in stems if stem in number], index] = 1
 
     def choose_terms(self) -> np.ndarray:
-        """A greedy cover of the toxic examples, which passes over words that merely keep company."""
+        """A greedy cover of the toxic examples, which skips words that merely keep company."""
         is_chosen, is_open = np.zeros(len(self._covers), bool), np.ones(len(self._term), bool)
         worth = (1 - _NOVELTY**self._spellings) / (1 - _NOVELTY)
         while True:
             marks = np.bincount(self._example, self._spellings * ~is_open, len(self._is_toxic))
             novelty = np.where(self._is_toxic, _NOVELTY**marks, -_CLEAN_MATCH_COST)
-            values = np.bincount(self._term, worth * is_open * novelty[self._example], len(is_chosen))
+            by_entry = worth * is_open * novelty[self._example]
+            values = np.bincount(self._term, by_entry, len(is_chosen))
             gains = self._covers @ values.astype(np.float32)
             if gains.max() < _LEAST_GAIN:
                 return is_chosen
@@ -213,7 +220,7 @@ class _Evidence:
             is_open &= self._covers[gains.argmax(), self._term] == 0
 
     def fit_midpoint(self, weights: np.ndarray) -> float:
-        """The likeliest midpoint, given that a few labels are wrong and the usual one is a fair guess."""
+        """The likeliest midpoint, if a few labels are wrong and the usual one is a fair guess."""
         heaviest = (self._covers * weights[:, None].astype(np.float32)).max(axis=0)
         weight = np.bincount(self._example, heaviest[self._term] * self._uses, len(self._is_toxic))
         densities = _density(weight, self._n_words)

@@ -48,7 +48,8 @@ class Vocabulary:
         counts = np.zeros(symbols)
         counts[1 : len(common) + 1] = [row.uses for row in common]
         counts[RARE] = (uses.agg(F.sum("uses")).first()[0] or 0) - counts.sum()
-        pairs = sum_over_tasks(uses.select("word"), count_byte_pairs, 1 << 16).reshape(256, 256) + 0.1
+        pairs = sum_over_tasks(uses.select("word"), count_byte_pairs, 1 << 16)
+        pairs = pairs.reshape(256, 256) + 0.1
         spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(pa.array([bytes(row.word) for row in common], pa.binary()), counts, spelling)
 

@@ -65,7 +65,7 @@ class Words:
         return scramble(shape)[self.ids]
 
     def spaced(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words' ``values`` with ``gap`` fillers around each text, and where each text starts."""
+        """The words' ``values`` with ``gap`` fillers around each text, and where these start."""
         firsts = self.offsets[:-1] + gap * np.arange(1, len(self.offsets))
         line = np.full(len(values) + gap * len(self.offsets), filler, values.dtype)
         line[ranges(firsts, self.counts)] = values

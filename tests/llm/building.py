@@ -25,7 +25,9 @@ CLASHING_NAMES = (
 def prose(seed: int, length: int) -> list[str]:
     """Words that no other seed is likely to give in this order."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghkmnoprstué", k=chance.randint(2, 7))) for _ in range(length)]
+    return [
+        "".join(chance.choices("abcdefghkmnoprstué", k=chance.randint(2, 7))) for _ in range(length)
+    ]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -55,8 +57,12 @@ def examples(spark: SparkSession, rows: Iterable[tuple[str, int]]) -> DataFrame:
     return _frame(spark, rows, pa.schema({"text": pa.string(), "label": pa.int32()}))
 
 
-def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, Sequence | None]]) -> DataFrame:
-    return _frame(spark, rows, pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}))
+def embeddings(
+    spark: SparkSession, rows: Iterable[tuple[int | None, Sequence | None]]
+) -> DataFrame:
+    return _frame(
+        spark, rows, pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    )
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

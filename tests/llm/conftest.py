@@ -17,5 +17,7 @@ def small_pieces(spark) -> Iterator[None]:
 def tokenizers() -> str:
     """The folder of the public rank files."""
     if "TOKENIZER_DIR" not in os.environ:
-        pytest.fail("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.tiktoken", pytrace=False)
+        pytest.fail(
+            "set TOKENIZER_DIR to the folder that holds byte_bpe_50k.tiktoken", pytrace=False
+        )
     return os.environ["TOKENIZER_DIR"]

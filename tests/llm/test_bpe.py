@@ -15,11 +15,13 @@ from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm.building import ODD_DOCUMENTS, documents, odd_documents
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-FRAGMENTS = [*"aab  \n\t'.=0é日😀\0\x1c\x85\xa0 　", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aab  \n\t'.=0é日😀\0\x1c\x85\xa0\u2003\u3000", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 def yardstick(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def read_ranks(path):
@@ -34,7 +36,9 @@ def both(request, tokenizers):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=5)
+)
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(both, texts):
     tokenizer, expected = both
     ids = tokenizer.encode_all(pa.array(texts))
@@ -45,7 +49,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(both, texts):
 def test_runs_of_one_token_merge_from_the_left(both):
     tokenizer, expected = both
     texts = [unit * count for unit in ("a", "=", "ab", " ", "0") for count in (2, 3, 7, 64, 1001)]
-    assert tokenizer.encode_all(pa.array(texts)).to_pylist() == expected.encode_ordinary_batch(texts)
+    ids = tokenizer.encode_all(pa.array(texts))
+    assert ids.to_pylist() == expected.encode_ordinary_batch(texts)
 
 
 def test_a_token_that_no_merge_makes_is_used_for_a_whole_word_only():
@@ -77,7 +82,7 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
     assert documents(spark, []).select(round_trip).collect() == []
     # A deliberately corrupted text, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("text"))
-    assert rows_of(broken.select(round_trip)) == [("a�",)]
+    assert rows_of(broken.select(round_trip)) == [("a\ufffd",)]
 
 
 def test_the_query_digests_the_ids_and_the_decoded_bytes(spark, recorded, tokenizers):
@@ -85,6 +90,9 @@ def test_the_query_digests_the_ids_and_the_decoded_bytes(spark, recorded, tokeni
     expected = []
     for row in spark.read.parquet(f"{recorded}/documents.parquet").collect():
         ids = encoding.encode_ordinary(row.text)
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row.text))
+        digests = (
+            hashlib.sha256(text.encode()).hexdigest()
+            for text in (" ".join(map(str, ids)), row.text)
+        )
         expected.append((row.doc_id, len(ids), *digests))
     assert_same_rows(token_digests(spark, recorded), expected)

@@ -24,7 +24,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    texts = [(doc_id, " ".join(words)) for doc_id, words in (CLEAN | TOXIC | JUNK | PLANTED).items()]
+    texts = [
+        (doc_id, " ".join(words)) for doc_id, words in (CLEAN | TOXIC | JUNK | PLANTED).items()
+    ]
     rows = documents(spark, texts).withColumn("n_chars", F.length("text").cast("bigint"))
     rows.write.parquet(str(folder / "documents.parquet"))
     is_good, is_toxic = ~rows.doc_id.isin(*JUNK), rows.doc_id.isin(*TOXIC)

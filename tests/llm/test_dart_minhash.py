@@ -22,7 +22,9 @@ def expected_classes(rows):
     shingles = {}
     for doc_id, text in rows:
         words = words_of(text.lower())
-        shingles[doc_id] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        shingles[doc_id] = Counter(
+            tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))
+        )
 
     def is_linked(a, b):
         overlap = (shingles[a] & shingles[b]).total()
@@ -66,7 +68,14 @@ def test_crowded_families_lose_no_link(spark, small_pieces):
 def test_odd_rows_have_the_stated_classes(spark):
     at_threshold = [(20, "a b c d e f g h"), (21, "A b c d e f g h i"), (22, "a b c d e f g")]
     weighted = [(30, "go " * 20), (31, "go " * 24), (32, "go " * 40)]
-    rows = [*ODD_DOCUMENTS, (7, f"{LONG_TEXT} more"), (8, "so short"), (9, "So  short"), *at_threshold, *weighted]
+    rows = [
+        *ODD_DOCUMENTS,
+        (7, f"{LONG_TEXT} more"),
+        (8, "so short"),
+        (9, "So  short"),
+        *at_threshold,
+        *weighted,
+    ]
     classes = {6: 5, 7: 4, 9: 8, 21: 20, 31: 30}
     expected = [(doc_id, classes.get(doc_id, doc_id), doc_id not in classes) for doc_id, _ in rows]
     assert_same_rows(DartMinHash().classes(with_clashing_columns(documents(spark, rows))), expected)

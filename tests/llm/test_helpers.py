@@ -74,8 +74,12 @@ def test_tiles_bring_each_pair_with_an_inner_member_together_once(spark):
 
 def test_examples_leave_out_the_held_out_and_the_unusable(spark):
     # The ids 7 and 15 are held out.
-    texts = [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (7, "held"), (15, "out"), (None, "e")]
+    texts = [
+        (1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (7, "held"), (15, "out"), (None, "e")
+    ]
     verdicts = [(1, 1), (1, 1), (2, 0), (3, None), (4, 5), (7, 1), (15, 0), (None, 1), (9, 1)]
     labels = spark.createDataFrame(verdicts, "doc_id BIGINT, toxic INT")
-    assert_same_rows(training_examples(documents(spark, texts), labels, "toxic"), [("a", 1), ("", 0)])
+    assert_same_rows(
+        training_examples(documents(spark, texts), labels, "toxic"), [("a", 1), ("", 0)]
+    )
     assert training_examples(documents(spark, texts), labels, "toxic", max_examples=1).count() <= 1

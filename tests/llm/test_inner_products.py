@@ -36,8 +36,10 @@ def test_pruning_loses_no_result(spark, small_pieces, kind):
 
 
 def test_odd_rows_take_part_as_stated(spark):
-    unusable = [(10, None), (11, [1, None]), (12, [math.nan]), (13, [math.inf]), (14, [1e30]), (None, [9, 9])]
-    usable = [(1, [2.5, -0.5]), (1, [2.5, -0.5]), (2, [-3, 1]), (2, [-4, 0]), (3, [0, 0]), (4, [5]), (5, [])]
+    unusable = [(10, None), (11, [1, None]), (12, [math.nan]), (13, [math.inf]), (14, [1e30])]
+    unusable += [(None, [9, 9])]
+    usable = [(1, [2.5, -0.5]), (1, [2.5, -0.5]), (2, [-3, 1]), (2, [-4, 0])]
+    usable += [(3, [0, 0]), (4, [5]), (5, [])]
     rows = with_clashing_columns(whole_numbers(spark, unusable + usable))
     vectors = {1: [2, -1], 2: [-3, 1], 3: [0, 0], 4: [5, 0], 5: [0, 0]}
     assert_same_rows(top_inner_products(rows, rows, 5), best_by_brute_force(vectors, 5))
@@ -49,4 +51,6 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, recorded):
-    assert_matches_sql(best_inner_products(spark, recorded), queries_sql.BEST_INNER_PRODUCTS, recorded)
+    assert_matches_sql(
+        best_inner_products(spark, recorded), queries_sql.BEST_INNER_PRODUCTS, recorded
+    )

@@ -42,7 +42,10 @@ def parameters():
 
 def test_the_symbols_probabilities_add_up_to_one_whatever_is_masked(parameters):
     network, symbols = WindowNetwork(TINY, parameters), np.arange(TINY.symbols)
-    one, other = (network.predict(np.array([1, 2, masked, 4, 5]), symbols * 0 + 2, symbols) for masked in (3, 9))
+    one, other = (
+        network.predict(np.array([1, 2, masked, 4, 5]), symbols * 0 + 2, symbols)
+        for masked in (3, 9)
+    )
     assert np.exp(one).sum() == pytest.approx(1)
     assert (one == other).all()
 
@@ -54,7 +57,8 @@ def test_the_gradient_matches_finite_differences(parameters):
     slope = network.gradient(line, places, line[places]) @ step
     before = network.predict(line, places, line[places]).sum()
     parameters += step
-    assert before - network.predict(line, places, line[places]).sum() == pytest.approx(slope, rel=1e-3)
+    after = network.predict(line, places, line[places]).sum()
+    assert before - after == pytest.approx(slope, rel=1e-3)
 
 
 def test_held_out_words_are_predicted_from_both_sides(model):
@@ -79,8 +83,12 @@ def test_the_vocabulary_counts_every_word(spark):
 def test_odd_rows_are_learned_from_and_scored(spark):
     scored = MaskedModel.train(odd_documents(spark), TINY).score(odd_documents(spark))
     assert passes_clashing_columns(scored, replaced=["n_tokens"])
-    rows = rows_of(scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"))
-    assert_same_rows([row[:2] for row in rows], [(n, len(words_of(text))) for n, text in ODD_DOCUMENTS])
+    rows = rows_of(
+        scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+    )
+    assert_same_rows(
+        [row[:2] for row in rows], [(n, len(words_of(text))) for n, text in ODD_DOCUMENTS]
+    )
     for _, tokens, total, perplexity in rows:
         assert (total < 0) == (tokens > 0)
         assert perplexity == (pytest.approx(math.exp(-total / tokens)) if tokens else None)

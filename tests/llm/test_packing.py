@@ -17,7 +17,10 @@ def padded_tokens(histogram, boundaries):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=10), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=10),
+    st.integers(1, 5),
+)
 def test_no_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
@@ -48,7 +51,9 @@ def test_odd_rows_keep_every_token(spark):
     empty = [(doc_id, 0, 0, None) for doc_id in (1, 2, 3, None)]
     short = [(doc_id, 0, 40, 40) for doc_id in (5, 5, 6, None)]
     long = [(4, 0, 50_000, 50_000), (4, 50_000, 50_000, 50_000), (4, 100_000, 20_000, 20_000)]
-    assert_same_rows(packed.select("doc_id", "first_token", "n_tokens", "padded_length"), empty + short + long)
+    assert_same_rows(
+        packed.select("doc_id", "first_token", "n_tokens", "padded_length"), empty + short + long
+    )
     assert packed.select("batch_id", "slot").dropna().distinct().count() == 7
 
 

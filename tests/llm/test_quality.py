@@ -14,7 +14,9 @@ from tests.llm.building import ODD_DOCUMENTS, documents, examples, odd_documents
 
 
 def test_words_in_like_contexts_get_like_vectors(spark):
-    texts = [f"{a} {b} {c}" for a in ("my", "your") for b in ("cat", "dog") for c in ("naps", "eats")]
+    texts = [
+        f"{a} {b} {c}" for a in ("my", "your") for b in ("cat", "dog") for c in ("naps", "eats")
+    ]
     corpus = documents(spark, enumerate([*texts, "pay tax now", "evade tax later"]))
     vectors = WordVectors.learn(corpus)
     cat, dog, tax = vectors.pool(Words(pa.array(["cat", "dog", "tax"])))[:, 32:64]
@@ -24,7 +26,8 @@ def test_words_in_like_contexts_get_like_vectors(spark):
 
 def test_pooling_reads_a_long_text_whole():
     vectors = WordVectors(np.random.default_rng(0).normal(size=(5000, 4)).astype(np.float32))
-    a, b, both = vectors.pool(Words(pa.array(["a", "B!", "a " * 8192 + "B! " * 8192]))).reshape(3, 2, -1)
+    words = Words(pa.array(["a", "B!", "a " * 8192 + "B! " * 8192]))
+    a, b, both = vectors.pool(words).reshape(3, 2, -1)
     assert both[0] == pytest.approx((a[0] + b[0]) / 2, abs=1e-3)
     assert both[1] == pytest.approx(np.abs(a[0] - b[0]) / 16_383)
 
@@ -49,13 +52,17 @@ def test_odd_rows_score_by_their_text_alone(spark):
 
 def test_without_a_bad_example_every_text_with_words_is_good(spark):
     model = QualityModel.fit(WordVectors.learn(documents(spark, [])), examples(spark, []))
-    assert_same_rows(documents(spark, [(1, "any"), (2, None)]).select(model.score("text")), [(1.0,), (0.0,)])
+    assert_same_rows(
+        documents(spark, [(1, "any"), (2, None)]).select(model.score("text")), [(1.0,), (0.0,)]
+    )
     assert documents(spark, []).select(model.score("text")).collect() == []
 
 
 def test_the_query_is_right_and_calibrated_on_held_out_documents(spark, recorded_fleet):
     labels = spark.read.parquet(f"{recorded_fleet}/labels.parquet")
-    judged = quality_scores(spark, recorded_fleet).where("held_out").join(labels, "doc_id").toPandas()
+    judged = quality_scores(spark, recorded_fleet).where("held_out").join(
+        labels, "doc_id"
+    ).toPandas()
     kept = judged.groupby("quality").predicted.mean()
     assert kept[1] > 0.98 and kept[0] < 0.05
     assert judged.score.mean() == pytest.approx(judged.quality.mean(), abs=0.01)

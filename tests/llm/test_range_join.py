@@ -29,9 +29,11 @@ def test_no_link_is_lost_at_the_boundary_of_a_cell(spark, small_pieces, width, t
 
 def test_odd_rows_are_linked_as_stated(spark):
     alone = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [math.inf, 0]]
-    alike = [(20, [1, 0]), (20, [1, 0]), (21, [1]), (22, [1e300, -0.0]), (23, [1e-300, 0]), (23, None), (24, [1, 0])]
+    alike = [(20, [1, 0]), (20, [1, 0]), (21, [1]), (22, [1e300, -0.0]), (23, [1e-300, 0])]
+    alike += [(23, None), (24, [1, 0])]
     rows = with_clashing_columns(embeddings(spark, [*enumerate(alone), *alike, (None, [1, 0])]))
-    expected = [(n, 0, n, True) for n in range(len(alone))] + [(n, 4, 20, n == 20) for n in range(20, 25)]
+    expected = [(n, 0, n, True) for n in range(len(alone))]
+    expected += [(n, 4, 20, n == 20) for n in range(20, 25)]
     assert_same_rows(near_duplicate_vectors(rows), expected)
 
 

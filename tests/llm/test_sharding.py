@@ -22,7 +22,8 @@ def published_jump_hash(key: int, shards: int) -> int:
 def assert_gapless(sharded):
     places = rows_of(sharded.select("shard", "slot"))
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == sorted((shard, slot) for shard in sizes for slot in range(sizes[shard]))
+    expected = [(shard, slot) for shard in sizes for slot in range(sizes[shard])]
+    assert sorted(places) == sorted(expected)
 
 
 @pytest.mark.parametrize("shards", [1, 2, 40, 1000, 2**31 - 1])

@@ -19,7 +19,8 @@ def scores(spark, lexicon, texts):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "lo​ser", "loser$$$", "(loser!!)", "|loser"]
+    "disguise",
+    ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "lo\u200bser", "loser$$$", "(loser!!)", "|loser"],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(disguise) == folded_words("loser")
