@@ -47,14 +47,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row without the passages of 13 words or more that a document of smaller id has.
 
-    ``n_chars`` follows a text that was cut, which may end up empty. Rows without an id or a text stay
-    as they are, and rows that share an id take nothing from each other.
+    ``n_chars`` follows a text that was cut, which may end up empty. Rows without an id or a text
+    stay as they are, and rows that share an id take nothing from each other.
     """
     parsed = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(parsed.n_removed > 0, length).otherwise(parsed.row.n_chars))
+        is_cut = parsed.n_removed > 0
+        row = row.withField("n_chars", F.when(is_cut, length).otherwise(parsed.row.n_chars))
     return parsed.select(row.alias("row")).select("row.*")
 
 
@@ -73,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written and read back as Parquet."""
+    """Apply the stages to the folder's documents, writing and rereading each result as Parquet."""
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
