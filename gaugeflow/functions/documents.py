@@ -1,5 +1,7 @@
 """Strict parsing and complete printing of JSON documents."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +10,25 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
-KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}
+_KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}
+# A field name that no sender can know.
+_SEAL = f"_{secrets.token_hex(8)}"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the struct ``name``: null unless ``text`` is one whole JSON object of ``fields``.
 
     ``from_json`` stops reading at the end of the first value, so it would accept trailing junk.
-    Here the text is parsed inside a frame whose end is only reached if there is none.
+    Here the text is parsed inside a list, in which a sealed entry must come right after it.
     """
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    schema = f"_values ARRAY<STRUCT<{fields}>>, _closed BOOLEAN, _corrupt STRING"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>, _corrupt STRING"
     frame = F.col(name)
-    is_whole = frame["_closed"] & frame["_corrupt"].isNull() & (F.array_size(frame["_values"]) == 1)
+    is_whole = F.get(frame[_SEAL], 1)[_SEAL] & frame["_corrupt"].isNull()
     parsed = rows.withColumn(name, F.from_json(framed, schema, _STRICT_JSON))
-    return parsed.withColumn(name, F.when(is_whole, F.get(frame["_values"], 0)))
+    return parsed.withColumn(name, F.when(is_whole, F.get(frame[_SEAL], 0).dropFields(_SEAL)))
 
 
 def json_line(*fields: Column | str) -> Column:
     """A one-line JSON object of ``fields`` in their order, with nulls written out."""
-    return F.to_json(F.struct(*fields), KEEP_NULL_FIELDS)
+    return F.to_json(F.struct(*fields), _KEEP_NULL_FIELDS)
