@@ -1,7 +1,5 @@
 """What a cluster's successive snapshots say about its load, its applications and its workers."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,24 +49,33 @@ def lifecycles(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def core_hours(snapshots: DataFrame, hold: timedelta = HOUR) -> DataFrame:
+def core_hours(snapshots: DataFrame) -> DataFrame:
     """The ``running_hours`` and ``core_hours`` of every application that was seen running.
 
-    What a snapshot shows holds until the cluster's next readable one, but no longer than ``hold``.
+    The time between two readable snapshots of a cluster counts in full, at the cores of the first,
+    if both show the application running. If only the first does, it ended at some point in between:
+    that time is not charged, and is shown as ``uncertain_hours`` and ``uncertain_core_hours``.
     """
     readable = cluster.parse_snapshots(snapshots, ["activeapps"]).where(F.isnotnull("document"))
-    polls = materialize(cluster.with_distinct_apps(readable, [cluster.ACTIVE]), "polls")
-    timed = Series.of(polls, ["cluster_id"], _POLL_ORDER).with_next(next_at="captured_at").rows
-    held = F.least(
-        F.coalesce(micros_between("captured_at", "next_at"), F.lit(0)), F.lit(micros(hold))
+    running = F.filter("apps", lambda app: app["state"] == cluster.RUNNING)
+    polls = cluster.with_distinct_apps(readable, [cluster.ACTIVE]).withColumn("apps", running)
+    polls = materialize(polls, "polls").withColumn("ids", F.col("apps.id"))
+    paired = Series.of(polls, ["cluster_id"], _POLL_ORDER).with_next(
+        next_at="captured_at", next_ids="ids"
     )
+    gap = F.coalesce(micros_between("captured_at", "next_at") / micros(HOUR), F.lit(0.0))
+    has_ended = F.array_contains("ended", F.col("id"))
+    sure = F.when(has_ended, 0.0).otherwise(F.col("gap"))
+    unsure = F.col("gap") - sure
     return (
-        timed.select("cluster_id", (held / micros(HOUR)).alias("hours"), F.inline("apps"))
-        .where(F.col("state") == cluster.RUNNING)
+        paired.rows.withColumns({"gap": gap, "ended": F.array_except("ids", "next_ids")})
+        .select("cluster_id", "gap", "ended", F.inline("apps"))
         .groupBy("cluster_id", "id")
         .agg(
-            F.sum("hours").alias("running_hours"),
-            F.sum(F.col("hours") * F.col("cores")).alias("core_hours"),
+            F.sum(sure).alias("running_hours"),
+            F.sum(sure * F.col("cores")).alias("core_hours"),
+            F.sum(unsure).alias("uncertain_hours"),
+            F.sum(unsure * F.col("cores")).alias("uncertain_core_hours"),
         )
     )
 
@@ -79,13 +86,9 @@ def worker_periods(snapshots: DataFrame) -> DataFrame:
     ``valid_to`` is the time of the cluster's next snapshot after the run, null if there is none.
     """
     polls = Series.of(_worker_states(snapshots), ["cluster_id"], _POLL_ORDER)
-    numbered = polls.with_rank().with_next(next_at="captured_at").rows
-    sightings = Series.of(
-        numbered.select("*", F.inline("workers")).drop("workers"),
-        ["cluster_id", "worker_id"],
-        _POLL_ORDER,
-        shaped_like=polls.rows.select("*", F.inline("workers")),
-    )
+    numbered = materialize(polls.with_rank().with_next(next_at="captured_at").rows, "numbered")
+    listed = numbered.select("*", F.inline("workers")).drop("workers")
+    sightings = Series.of(listed, ["cluster_id", "worker_id"], _POLL_ORDER)
     # The cluster's count of polls draws ahead of the worker's whenever the worker is absent.
     counted = sightings.with_rank(name="sighting")
     absences = (F.col("rank") - F.col("sighting")).alias("absences")

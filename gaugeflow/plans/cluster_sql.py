@@ -127,16 +127,24 @@ GROUP BY cluster_id, id
 APP_CORE_HOURS = f"""
 WITH {_SNAPSHOTS},
 polls AS (
-    SELECT snapshot_id,
-           least(1, coalesce(epoch_us(lead(captured_at) OVER along) - epoch_us(captured_at), 0)
-                    / 3600e6) AS hours
+    SELECT snapshot_id, lead(snapshot_id) OVER along AS next_id,
+           coalesce(epoch_us(lead(captured_at) OVER along) - epoch_us(captured_at), 0) / 3600e6
+           AS hours
     FROM snapshots
     WHERE object IS NOT NULL
     WINDOW along AS (PARTITION BY cluster_id ORDER BY captured_at, snapshot_id)
+),
+running AS (SELECT * FROM sightings WHERE app_list = 'active' AND state = 'RUNNING'),
+gaps AS (
+    SELECT *, (SELECT count(*) FROM running later
+               WHERE later.snapshot_id = next_id AND later.id = seen.id) AS goes_on
+    FROM running seen JOIN polls USING (snapshot_id)
 )
-SELECT cluster_id, id, sum(hours) AS running_hours, sum(hours * cores) AS core_hours
-FROM sightings JOIN polls USING (snapshot_id)
-WHERE app_list = 'active' AND state = 'RUNNING'
+SELECT cluster_id, id, sum(hours * goes_on) AS running_hours,
+       sum(hours * goes_on * cores) AS core_hours,
+       sum(hours * (1 - goes_on)) AS uncertain_hours,
+       sum(hours * (1 - goes_on) * cores) AS uncertain_core_hours
+FROM gaps
 GROUP BY ALL
 """
 

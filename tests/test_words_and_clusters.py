@@ -3,10 +3,10 @@
 import json
 
 from gaugeflow import schemas
-from gaugeflow.operators import cluster, words
+from gaugeflow.operators import cluster, cluster_history, words
 from gaugeflow.sources.text_files import read_lines
 from tests.building import at, frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 WORKER = {"id": "w-1", "host": "n1", "port": 7, "cores": 4, "memory": 8192, "state": "UNHEARD_OF"}
 MASTER = {
@@ -81,3 +81,21 @@ def test_lookup_prefers_the_active_entry(spark):
     expected = ("a-1", "active", "again", "RUNNING", 0, 1024, 1741503600999)
     assert view(spark, cluster.find_app, MASTER, app_id="a-1") == [expected]
     assert view(spark, cluster.find_app, MASTER, app_id="a-9") == []
+
+
+def test_a_snapshot_with_anything_after_its_object_is_malformed(spark):
+    # Deliberately corrupted documents, made up for the test.
+    endings = ['],"x":[', '],"x":[{}', '],"_closed":true} junk', ",{}]} junk"]
+    rows = [(0, "c", at("2025-03-10T00:00"), json.dumps(MASTER) + ending) for ending in endings]
+    statuses = cluster.status_rows(frame(spark, rows, schemas.SNAPSHOT))
+    assert rows_of(statuses.select("reject_reason")) == [("malformed_json",)] * len(endings)
+
+
+def test_a_gap_between_two_polls_is_charged_in_full_if_both_show_the_application(spark):
+    both = [{"id": "long", "name": "a", "cores": 2}, {"id": "short", "name": "b", "cores": 4}]
+    polls = {"00": {"activeapps": both}, "01": "unreadable", "03": {"activeapps": both[:1]}}
+    rows = [(0, "c", at(f"2025-03-10T{hour}:00"), json.dumps(body)) for hour, body in polls.items()]
+    assert_same_rows(
+        cluster_history.core_hours(frame(spark, rows, schemas.SNAPSHOT)),
+        [("c", "long", 3.0, 6.0, 0.0, 0.0), ("c", "short", 0.0, 0.0, 3.0, 12.0)],
+    )
