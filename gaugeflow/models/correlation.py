@@ -4,7 +4,7 @@ Each sensor is reduced to one row that holds its hourly values. Blocks of such r
 by matrix products, over exactly the hours that two sensors share.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ def pairwise_correlation(
 
     means = hourly_means(readings.where(F.isnotnull("sensor_type")), ["location", "sensor_id"])
     sensors = materialize(_one_row_each(means, ["location", "sensor_id"]), "hourly-series")
-    return map_tiles(sensors, ["location"], "sensor_id", compare, _PAIR)
+    return _compare_sensors(sensors, ["location"], min_hours, compare, _PAIR)
 
 
 def redundant_groups(
@@ -71,7 +71,7 @@ def redundant_groups(
     series = _one_row_each(hourly_medians(readings, sensor), sensor)
     # The numbers are written once, so all later steps see the same ones.
     sensors = materialize(series.withColumn("node", F.monotonically_increasing_id()), "sensors")
-    linked = materialize(map_tiles(sensors, place, "sensor_id", compare, _LINKED), "links")
+    linked = materialize(_compare_sensors(sensors, place, min_hours, compare, _LINKED), "links")
     members = (
         sensors.select(*sensor, "node")
         .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -95,6 +95,15 @@ def _one_row_each(hourly: DataFrame, sensor: Sequence[str]) -> DataFrame:
     )
 
 
+def _compare_sensors(
+    sensors: DataFrame, place: Sequence[str], min_hours: int, compare: Callable, schema: str
+) -> DataFrame:
+    """Tile the sensors that have enough hours to be in a pair at all."""
+    hours = F.size("hours")
+    eligible = sensors.where(hours >= min_hours)
+    return map_tiles(eligible, place, "sensor_id", compare, schema, member_bytes=16 * hours)
+
+
 def _correlate(
     left: pa.Table, right: pa.Table, min_hours: int, min_span: float
 ) -> tuple[np.ndarray, ...]:

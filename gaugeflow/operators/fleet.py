@@ -24,13 +24,14 @@ def rollup(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each type's readings, sensors, alerts, mean and exact median, by location and day.
 
     ``level`` is ``location_day``, ``location``, ``day`` or ``total``. All levels are derived from
-    one histogram of the values.
+    one table, in which a cell has a row for each of its values and one for each of its sensors.
     """
     used = with_day(measured(readings, *SENSOR_COLUMNS, "event_time"))
-    finest = once_each(used, *_CELL, "value").groupBy(*_CELL, "value").count()
-    histogram = materialize(
-        _levels(finest, "value").agg(F.sum("count").alias("count")), "histogram"
-    )
+    details = ("value", "sensor_id")
+    either = [[*_CELL, detail] for detail in details]
+    finest = once_each(used, *_CELL, *details).groupingSets(either, *_CELL, *details).count()
+    tallies = materialize(_levels(finest, *details).agg(F.sum("count").alias("count")), "tallies")
+    histogram = tallies.where(F.isnotnull("value")).drop("sensor_id")
     ranked = Series.of(histogram, _CELL, ["value"]).with_rank("count").rows
     count, value = F.col("count"), F.col("value")
     figures = (
@@ -43,8 +44,7 @@ def rollup(readings: DataFrame, rules: DataFrame) -> DataFrame:
             F.max(F.when(holds_percentile(50, "count"), value)).alias("median_value"),
         )
     )
-    presence = used.select(*_CELL, "sensor_id").distinct()
-    sensors = _levels(presence).agg(F.count_distinct("sensor_id").alias("sensors"))
+    sensors = tallies.groupBy(*_CELL).agg(F.count("sensor_id").alias("sensors"))
     return join_null_safe(figures, sensors, _CELL, "inner").select(
         _level_name(), *_CELL, "readings", "sensors", "alerts", "avg_value", "median_value"
     )

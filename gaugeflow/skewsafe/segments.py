@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.keys import join_null_safe
@@ -23,6 +23,8 @@ IS_HOT = "_is_hot"
 # broadcast or stitched together per segment, whatever the size of the input.
 MAX_SEGMENTS = 50_000
 _PROBES_PER_SEGMENT = 20
+# A filter on more values than this would not let a scan skip anything.
+_MOST_LISTED_KEYS = 200
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class Cuts:
         """
         lookup = F.broadcast(rows.sparkSession.createDataFrame(self.table))
         located = join_null_safe(rows, lookup, self.keys, "left").withColumns(
-            {IS_HOT: F.isnotnull("_cuts"), SEGMENT: F.lit(0)}
+            {IS_HOT: F.isnotnull("_cuts") & self._may_be_hot(), SEGMENT: F.lit(0)}
         )
         most_cuts = pc.max(pc.list_value_length(self.table["_cuts"])).as_py()
         segment, position = F.col(SEGMENT), F.struct(*self.order)
@@ -68,6 +70,15 @@ class Cuts:
             located = located.withColumn(SEGMENT, segment + F.when(is_past, step).otherwise(0))
         return located.drop("_cuts")
 
+    def _may_be_hot(self) -> Column:
+        """A test of the keys alone, through which a filter on ``IS_HOT`` reaches the scan."""
+        test = F.lit(True)
+        for key in self.keys:
+            values = pc.unique(self.table[key])
+            if len(values) <= _MOST_LISTED_KEYS and not values.null_count:
+                test &= F.col(key).isin(values.to_pylist())
+        return test
+
 
 def _every_nth(probes: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
     """Per key, every ``stride``-th probed position as ``_cuts``, and whether one repeats."""

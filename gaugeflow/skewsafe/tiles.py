@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import floor_divide
 from gaugeflow.runtime import Setting
 from gaugeflow.skewsafe.series import Series
 
-BLOCK_MEMBERS = Setting("spark.gaugeflow.blockMembers", 256)
+BLOCK_MEMBERS = Setting("spark.gaugeflow.blockMembers", 1024)
+# A member of more bytes than this counts as several, which bounds a block in bytes too.
+_MEMBER_BYTES = 32 << 10
 
 
 def map_tiles(
@@ -25,17 +27,19 @@ def map_tiles(
     member: str,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    member_bytes: Column | None = None,
 ) -> DataFrame:
     """Apply ``compare(left, right)`` to every tile of every group of ``members``.
 
-    Both tables hold member rows with their ``rank`` in the order of ``member``. Each two members of
+    Both tables hold member rows with a ``rank`` that rises with ``member``. Each two members of
     a group meet exactly once with the lower rank on the left.
     """
     size = BLOCK_MEMBERS.of(members.sparkSession)
+    weight = None if member_bytes is None else floor_divide(member_bytes, _MEMBER_BYTES) + 1
     block, last_block = (floor_divide(F.col(name) - 1, size) for name in ("rank", "total"))
     copies = (
         Series.of(members, keys, [member])
-        .with_rank()
+        .with_rank(weight)
         .rows.withColumn("_block", block)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumns(

@@ -7,6 +7,7 @@ import pytest
 from gaugeflow.operators import alerts, cluster, stats, words
 from gaugeflow.operators.messages import decode_readings, usable_readings
 from gaugeflow.plans.index import named_queries
+from gaugeflow.runtime import session_settings
 from gaugeflow.sources.dataset import Dataset
 from tests.comparing import physical_plan
 
@@ -57,6 +58,15 @@ def test_no_window_over_readings_holds_a_whole_hot_sensor(spark, awkward, tight_
     )
 
 
+@pytest.mark.parametrize("name", ["alert_episodes", "worker_state_history"])
+def test_a_hot_key_costs_one_further_scan_of_the_hot_keys_alone(spark, awkward, tight_limits, name):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(named_queries()[name](spark, awkward))
+    scans = re.findall(r"FileScan parquet \[(?:reading|snapshot)_id.*", plan)
+    assert len(scans) == 2
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\((sensor|cluster)_id", scans[1])
+
+
 def test_the_type_filter_reaches_the_scan(data):
     assert "EqualTo(sensor_type,co2)" in physical_plan(
         stats.newest_first(data.stored_stats(), "co2")
