@@ -15,6 +15,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def absolute_uri(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
@@ -37,6 +41,37 @@ class Folder:
         found = self._files.globStatus((self / pattern)._path) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def children(self, pattern: str) -> list["Folder"]:
+        """Like ``matching``, but as folders."""
+        return [Folder(self._spark, uri) for uri in self.matching(pattern)]
+
+    def numbers(self) -> list[int]:
+        """The entries whose names are whole numbers, in ascending order."""
+        names = (uri.rpartition("/")[2] for uri in self.matching("[0-9]*"))
+        return sorted(int(name) for name in names if name.isdecimal())
+
+    def write_text(self, text: str) -> None:
+        """Make this a small file with ``text``."""
+        stream = self._files.create(self._path)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
+    def read_text(self) -> str:
+        """The text of this small file; empty if there is none."""
+        if not self.exists():
+            return ""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, place: "Folder") -> None:
+        """Give the folder or file a new path, at which there must be nothing yet."""
+        self._files.mkdirs(place._path.getParent())
+        if not self._files.rename(self._path, place._path):
+            raise OSError(f"could not move {self.uri} to {place.uri}")
+
     def remove(self) -> None:
         """Delete the path and all below it. Only for paths that the caller has just made."""
         self._files.delete(self._path, True)

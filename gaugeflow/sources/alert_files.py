@@ -1,17 +1,16 @@
 """Alerts as JSON lines in one folder per day."""
 
-import math
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.folders import Folder
-from gaugeflow.functions.documents import KEEP_NULL_FIELDS
 from gaugeflow.functions.instants import utc_date
-from gaugeflow.operators.alerts import DOCUMENT_FIELDS, alert_document, alert_json
+from gaugeflow.functions.numbers import floor_divide
+from gaugeflow.operators.alerts import DOCUMENT_FIELDS, alert_json
 from gaugeflow.sources.batch_log import no_rows
-from gaugeflow.sources.partitions import replacing_partitions
 
 MEBIBYTE = 1 << 20
 
@@ -32,7 +31,7 @@ class AlertFiles:
     """JSON files of at most ``max_bytes`` under ``path/day=.../batch_id=.../``.
 
     The day is the UTC date of the column ``dated_by``. A batch's files are written out of sight and
-    moved in when they are complete; writing a batch again replaces them.
+    moved in when they are complete; from then on they never change, even if the batch comes again.
     """
 
     path: str
@@ -40,15 +39,17 @@ class AlertFiles:
     max_bytes: int = MEBIBYTE
 
     def append(self, alerts: DataFrame, batch_id: int) -> None:
-        """Write ``alerts``, which are read twice: to size the files and to fill them."""
-        lines_per_file = self._lines_per_file(alerts)
-        documents = alerts.select(
-            *alert_document(),
-            utc_date(self.dated_by).alias("day"),
-            F.lit(batch_id).alias("batch_id"),
-        )
-        writer = replacing_partitions(documents, "day", "batch_id")
-        writer.options(maxRecordsPerFile=lines_per_file, **KEEP_NULL_FIELDS).json(self.path)
+        """Write the days of ``alerts`` that an earlier attempt at this batch has not."""
+        root = Folder(alerts.sparkSession, self.path)
+        staging = root / f"_staging-{uuid.uuid4().hex}"
+        writer = self._contents(alerts).write.partitionBy("day")
+        writer.option("maxRecordsPerFile", 1).text(staging.uri)
+        for day in staging.children("day=*"):
+            if not (place := root / f"{day.name}/batch_id={batch_id}").exists():
+                for number, file in enumerate(day.children("part-*")):
+                    file.move_to(day / f"alert-{batch_id}-{number}.json")
+                day.move_to(place)
+        staging.remove()
 
     def is_empty(self, spark: SparkSession) -> bool:
         return not Folder(spark, self.path).matching("day=*")
@@ -62,14 +63,24 @@ class AlertFiles:
             stored = lines.select("*", "_metadata.file_name", "_metadata.file_size")
         return stored.withColumnsRenamed(DOCUMENT_FIELDS)
 
-    def _lines_per_file(self, alerts: DataFrame) -> int:
-        """How many of the longest lines fit into a file. Spark caps files by lines, not bytes."""
-        sizes = alerts.groupBy(line_size().alias("size")).count()
-        lines, room = 0, self.max_bytes
-        # Lines of more different sizes than this cannot fit into one file.
-        for size, count in sizes.orderBy(F.desc("size")).take(math.isqrt(2 * self.max_bytes)):
-            fitting = min(count, room // size)
-            lines, room = lines + fitting, room - fitting * size
-            if fitting < count:
-                break
-        return max(1, lines)
+    def _contents(self, alerts: DataFrame) -> DataFrame:
+        """One row per file, into which each task's lines are cut by their running size."""
+        lines = alerts.select(
+            F.spark_partition_id().alias("task"),
+            F.monotonically_increasing_id().alias("place"),
+            utc_date(self.dated_by).alias("day"),
+            alert_json().alias("line"),
+        )
+        size = F.octet_length("line") + 1
+        before = F.sum(size).over(Window.partitionBy("task", "day").orderBy("place")) - size
+        # A file takes the lines that begin in its stretch of bytes, which leaves room for the last
+        # of them. One that still does not fit gets a file of its own.
+        stretch = self.max_bytes - self.max_bytes // 16
+        number = floor_divide(F.col("before"), stretch)
+        is_apart = F.col("before") % stretch + size > self.max_bytes
+        return (
+            lines.withColumn("before", before)
+            .groupBy("task", "day", number, is_apart)
+            .agg(F.array_join(F.collect_list("line"), "\n").alias("content"))
+            .select("content", "day")
+        )

@@ -47,23 +47,29 @@ class RollingAlertJob(AlertJob):
     def roll(self, spark: SparkSession, now: datetime | None = None, closing: bool = False) -> bool:
         """Publish the open alerts if they are due at ``now``, and tell whether they were.
 
-        A roll is filed under its first batch. If it is repeated after a crash, it has the same
-        first batch and so replaces its own files.
+        A roll is filed under its first batch. Its last one is noted beforehand, so that a roll that
+        was interrupted is completed as it was begun.
         """
-        now = now or datetime.now(UTC)
-        rolled = Folder(spark, self.checkpoint) / "rolled"
-        last = self.last_committed(spark)
-        first = next((n + 1 for n in range(last, -1, -1) if (rolled / str(n)).exists()), 0)
+        now, progress = now or datetime.now(UTC), Folder(spark, self.checkpoint)
+        begun = max((progress / "rolling").numbers(), default=-1)
+        done = max((progress / "rolled").numbers(), default=-1)
+        if begun > done:
+            self._publish(spark, done + 1, begun)
+        first, last = begun + 1, self.last_committed(spark)
         if first > last:
             return False
-        pending = self.alerts.read_batches(spark, *range(first, last + 1))
-        is_due = pending.agg(
+        is_due = self.alerts.read_batches(spark, *range(first, last + 1)).agg(
             (F.sum(line_size()) >= self.files.max_bytes)
             | (F.min("detected_at") <= now - self.max_age)
             | (F.max("detected_at") <= now - self.max_idle)
             | (F.count("*") == 0)
-        ).first()[0]
-        if is_due or closing:
-            self.files.append(pending, first)
-            rolled.mark(str(last))
-        return is_due or closing
+        )
+        if not (closing or is_due.first()[0]):
+            return False
+        (progress / "rolling").mark(str(last))
+        self._publish(spark, first, last)
+        return True
+
+    def _publish(self, spark: SparkSession, first: int, last: int) -> None:
+        self.files.append(self.alerts.read_batches(spark, *range(first, last + 1)), first)
+        Folder(spark, f"{self.checkpoint}/rolled").mark(str(last))
