@@ -6,26 +6,27 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
 from gaugeflow.models.anomaly import AnomalyModel
 from gaugeflow.models.baselines import learn_baselines
 from gaugeflow.operators.messages import encode_readings
-from gaugeflow.operators.stats import Grain, history_stats, latest_windows
+from gaugeflow.operators.stats import HOURLY, Grain, history_stats, latest_windows
 from gaugeflow.plans.index import named_queries
 from gaugeflow.plans.messages import sort_messages
 from gaugeflow.plans.words import count_words_in_files
 from gaugeflow.runtime import cached, session_builder
 from gaugeflow.sources import catalog, console
 from gaugeflow.sources.alert_files import AlertFiles
-from gaugeflow.sources.merge_table import MergeStatsTable
-from gaugeflow.sources.stats_table import StatsTable
-from gaugeflow.sources.topics import open_topic
+from gaugeflow.sources.foreign_table import FILE_FORMATS, ROW_LEVEL_FORMATS, open_stats_table
+from gaugeflow.sources.stats_table import StatsStore
+from gaugeflow.sources.topics import Topic, open_topic
 from gaugeflow.streaming.alerts import AlertJob, alert_log, quarantine_log
 from gaugeflow.streaming.base import COMMIT_INTERVAL, StreamJob, run_together
 from gaugeflow.streaming.coincidence import CoincidenceJob
 from gaugeflow.streaming.cooldown import CooldownJob
+from gaugeflow.streaming.groups import ConsumerGroup, group_lags
 from gaugeflow.streaming.late_split import LateSplitJob
 from gaugeflow.streaming.publishing import PublishJob
 from gaugeflow.streaming.readings import DeduplicationJob, LatestReadingJob
@@ -35,8 +36,8 @@ from gaugeflow.streaming.sessions import AlertSessionJob
 from gaugeflow.streaming.silences import SilenceJob
 from gaugeflow.streaming.snapshots import SnapshotIngestJob
 from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
+from gaugeflow.streaming.stats_history import StatsHistory
 
-_STATS_JOBS = {"accumulate": AccumulatingStatsJob, "replace": ReplacingStatsJob}
 _SCORING_JOBS = {"baselines": BaselineScoreJob, "anomaly": AnomalyScoreJob}
 _PLAIN_MONITORS = {"dedup": DeduplicationJob, "late-split": LateSplitJob, "silences": SilenceJob}
 _RULED_MONITORS = {
@@ -60,23 +61,31 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def stats(spark: SparkSession, given: Namespace) -> None:
     """Merge the topic's new messages into a table of window statistics."""
-    _stats_job(given, given.checkpoint).run(spark, given.continuous)
+    _stats_job(spark, given, given.group).run(spark, given.continuous)
 
 
 def alerts(spark: SparkSession, given: Namespace) -> None:
     """Write the topic's out-of-range readings to dated JSON files."""
-    _alert_job(given, given.checkpoint).run(spark, given.continuous)
+    _alert_job(spark, given, given.group).run(spark, given.continuous)
 
 
 def fanout(spark: SparkSession, given: Namespace) -> None:
-    """Run both jobs on one topic, with checkpoints in CHECKPOINT/stats and CHECKPOINT/alerts."""
-    jobs = [
-        _stats_job(given, f"{given.checkpoint}/stats"),
-        _alert_job(given, f"{given.checkpoint}/alerts"),
-    ]
+    """Run both jobs on one topic, as the consumer groups stats and alerts."""
+    jobs = [_stats_job(spark, given, "stats"), _alert_job(spark, given, "alerts")]
     run_together(spark, jobs, given.continuous)
 
 
+def groups(spark: SparkSession, given: Namespace) -> None:
+    """List the consumer groups with their position and backlog in every partition."""
+    lags = group_lags(spark, given.checkpoint, open_topic(given.source))
+    _report(lags.orderBy("consumer_group", "msg_partition"), given)
+
+
+def reset(spark: SparkSession, given: Namespace) -> None:
+    """Rewind one consumer group to the earliest message."""
+    ConsumerGroup(spark, given.checkpoint, given.group).reset()
+
+
 def monitor(spark: SparkSession, given: Namespace) -> None:
     """Run one of the further streaming jobs into a folder."""
     options = {"rules_path": given.rules} if given.job in _RULED_MONITORS else {}
@@ -132,20 +141,36 @@ def validate(spark: SparkSession, given: Namespace) -> None:
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Upsert the hours of logged readings into the table of hourly statistics."""
     with cached(history_stats(spark.read.schema(schemas.READING).parquet(given.readings))) as hours:
-        _hourly_table(spark, given).upsert(hours, check_keys=False)
+        _table(spark, given).upsert(hours, check_keys=False)
 
 
 def compact(spark: SparkSession, given: Namespace) -> None:
     """Expire old hours, drop repeated keys and unite small files."""
-    _hourly_table(spark, given).compact(spark, given.keep_from)
+    _table(spark, given).compact(spark, given.keep_from)
 
 
 def show(spark: SparkSession, given: Namespace) -> None:
     """Print the newest rows of the table of hourly statistics."""
-    rows = _hourly_table(spark, given).read(spark, given.sensor_type)
+    rows = _table(spark, given).read(spark, given.sensor_type)
     console.preview(latest_windows(rows, given.limit), given.limit)
 
 
+def history(spark: SparkSession, given: Namespace) -> None:
+    """List the versions that the statistics job has left, the newest first."""
+    versions = StatsHistory.at(spark, given.checkpoint).versions(spark)
+    _report(versions.orderBy("version", ascending=False), given)
+
+
+def as_of(spark: SparkSession, given: Namespace) -> None:
+    """Read the statistics job's table as it stood at an earlier version."""
+    _report(StatsHistory.at(spark, given.checkpoint).as_of(spark, given.version), given)
+
+
+def drop(spark: SparkSession, given: Namespace) -> None:
+    """Drop a table for good. The catalog purges its files, if it manages them."""
+    catalog.drop_table(spark, _table(spark, given).name)
+
+
 def tables(spark: SparkSession, given: Namespace) -> None:
     """List the catalog's namespaces and their tables."""
     for namespace in catalog.list_namespaces(spark):
@@ -159,11 +184,7 @@ def word_count(spark: SparkSession, given: Namespace) -> None:
 
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query on a folder of telemetry tables."""
-    result = named_queries()[given.name](spark, given.folder)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        console.preview(result, given.limit)
+    _report(named_queries()[given.name](spark, given.folder), given)
 
 
 def build_parser() -> ArgumentParser:
@@ -181,20 +202,24 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    add(stats, _stream_options, _table_options, _stats_options)
-    option = add(alerts, _stream_options, _output_options, _rule_options, _alert_options)
+    consumer = _stream_options, _start_options, _group_options
+    add(stats, *consumer, _table_options, _stats_options)
+    option = add(alerts, *consumer, _output_options, _rule_options, _alert_options)
     option(
         "--roll", action="store_true", help="keep files open for 5 minutes, 2 idle ones or 1 MiB"
     )
     add(
         fanout,
         _stream_options,
+        _start_options,
         _table_options,
         _stats_options,
         _output_options,
         _rule_options,
         _alert_options,
     )
+    add(groups, _source_options, _checkpoint_options, _report_options)
+    add(reset, _checkpoint_options)("group")
     option = add(monitor, _stream_options, _output_options, _rule_options)
     option("job", choices=[*_PLAIN_MONITORS, *_RULED_MONITORS])
     add(learn, _model_options)("readings")
@@ -210,28 +235,57 @@ def build_parser() -> ArgumentParser:
     option("--fail-on-invalid", action="store_true")
 
     add(backfill, _table_options)("readings")
-    add(compact, _table_options)("--keep-from", required=True, type=_instant, help="ISO-8601 time")
+    add(compact, _table_options)("--keep-from", type=_instant, help="ISO-8601 time")
     option = add(show, _table_options)
     option("--sensor-type")
     option("--limit", type=int, default=10)
+    add(history, _checkpoint_options, _report_options)
+    add(as_of, _checkpoint_options, _report_options)("version", type=int)
+    add(drop, _table_options)
     add(tables)
 
     option = add(word_count)
     option("input")
     option("output", nargs="?", help="a new folder for all counts")
-    option = add(query)
+    option = add(query, _report_options)
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     option("folder")
-    option("--output", help="a new folder for the result; without it, the first rows are printed")
-    option("--limit", type=int, default=20)
     return parser
 
 
-def _stream_options(parser: ArgumentParser) -> None:
+def _source_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--source", required=True, help="kafka://servers/name, or a folder of files"
     )
-    parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+
+
+def _checkpoint_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder of the jobs' progress")
+
+
+def _report_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the result, instead of printing it")
+    parser.add_argument("--limit", type=int, default=50, help="most rows to print")
+
+
+def _start_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--start",
+        default="earliest",
+        choices=["earliest", "latest"],
+        help="where the very first run begins; later runs go on from their progress",
+    )
+    parser.add_argument("--from-latest", dest="start", action="store_const", const="latest")
+
+
+def _group_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--group", help="run as this consumer group, one of several in CHECKPOINT")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    _source_options(parser)
+    _checkpoint_options(parser)
+    parser.add_argument("--min-partitions", type=int, help="fewest tasks that read from Kafka")
     parser.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files per batch")
     parser.add_argument(
         "--continuous",
@@ -244,11 +298,11 @@ def _stream_options(parser: ArgumentParser) -> None:
 def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="namespace.table")
     parser.add_argument("--warehouse", help="folder of the namespace, if it has to be created")
+    parser.add_argument("--format", default="parquet", choices=[*FILE_FORMATS, *ROW_LEVEL_FORMATS])
 
 
 def _stats_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--format", default="parquet", choices=["parquet", "iceberg"])
-    parser.add_argument("--late-data", default="accumulate", choices=list(_STATS_JOBS))
+    parser.add_argument("--late-data", default="accumulate", choices=["accumulate", "replace"])
     parser.add_argument("--window-minutes", type=_minutes, default="60")
     parser.add_argument("--slide-minutes", type=_minutes)
     parser.add_argument(
@@ -278,50 +332,60 @@ def _alert_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--quarantine", help="folder for invalid messages; default: OUTPUT-quarantine"
     )
-    parser.add_argument(
-        "--from-latest", action="store_true", help="skip the backlog at the first start"
-    )
     parser.add_argument("--echo", action="store_true", help="also print every alert")
 
 
-def _stats_job(given: Namespace, checkpoint: str) -> StreamJob:
-    grain = Grain(given.window_minutes, tuple(given.group_by), given.slide_minutes)
-    if given.format == "parquet":
-        table = StatsTable(given.table, given.warehouse, grain.schema, grain.row_key)
+def _report(rows: DataFrame, given: Namespace) -> None:
+    if given.output:
+        rows.write.parquet(given.output)
     else:
-        table = MergeStatsTable(given.table, grain.schema, grain.row_key, given.format)
-    topic = open_topic(given.source, given.batch_limit)
-    return _STATS_JOBS[given.late_data](
-        topic=topic, table=table, checkpoint=checkpoint, grain=grain
-    )
+        console.preview(rows, given.limit)
+
+
+def _consumer_options(
+    spark: SparkSession, given: Namespace, name: str | None
+) -> tuple[dict, str | None]:
+    """The arguments of a ``ConsumerJob``, and its group's checkpoint from before a reset."""
+    group = ConsumerGroup(spark, given.checkpoint, name) if name else None
+    previous = group.previous_checkpoint() if group else None
+    from_latest = given.start == "latest" and not previous
+    options = {"topic": _topic(given, name), "from_latest": from_latest}
+    return options | (group.job_options() if group else {"checkpoint": given.checkpoint}), previous
 
 
-def _alert_job(given: Namespace, checkpoint: str) -> AlertJob:
+def _stats_job(spark: SparkSession, given: Namespace, group: str | None) -> StreamJob:
+    grain = Grain(given.window_minutes, tuple(given.group_by), given.slide_minutes)
+    options, previous = _consumer_options(spark, given, group)
+    options |= {"table": _table(spark, given, grain), "grain": grain}
+    if given.late_data == "replace":
+        return ReplacingStatsJob(**options)
+    return AccumulatingStatsJob(replays=previous, **options)
+
+
+def _alert_job(spark: SparkSession, given: Namespace, group: str | None) -> AlertJob:
     files = AlertFiles(given.output)
-    options = {
-        "topic": open_topic(given.source, given.batch_limit),
-        "checkpoint": checkpoint,
+    options, _ = _consumer_options(spark, given, group)
+    options |= {
         "rules_path": given.rules,
         "quarantine": quarantine_log(given.quarantine or f"{given.output.rstrip('/')}-quarantine"),
-        "from_latest": given.from_latest,
         "echo": given.echo,
     }
     if given.roll:
-        return RollingAlertJob(
-            alerts=alert_log(f"{checkpoint}/open-alerts"), files=files, **options
-        )
+        open_alerts = alert_log(f"{options['checkpoint']}/open-alerts")
+        return RollingAlertJob(alerts=open_alerts, files=files, **options)
     return AlertJob(alerts=files, **options)
 
 
 def _folder_job_options(given: Namespace) -> dict:
-    topic = open_topic(given.source, given.batch_limit)
-    return {"topic": topic, "output": given.output, "checkpoint": given.checkpoint}
+    return {"topic": _topic(given), "output": given.output, "checkpoint": given.checkpoint}
+
+
+def _topic(given: Namespace, group: str | None = None) -> Topic:
+    return open_topic(given.source, given.batch_limit, given.min_partitions, group)
 
 
-def _hourly_table(spark: SparkSession, given: Namespace) -> StatsTable:
-    table = StatsTable(given.table, given.warehouse)
-    table.create(spark)
-    return table
+def _table(spark: SparkSession, given: Namespace, grain: Grain = HOURLY) -> StatsStore:
+    return open_stats_table(spark, given.table, given.format, given.warehouse, grain)
 
 
 def _minutes(text: str) -> timedelta:

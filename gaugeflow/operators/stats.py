@@ -80,10 +80,15 @@ def window_stats(
     return finish_stats(partial_stats(readings, grain), grain, now)
 
 
-def history_stats(readings: DataFrame, now: Column | None = None) -> DataFrame:
-    """Hourly statistics of logged readings: copies count once, NaN and infinities as null."""
-    distinct = once_each(readings, *SENSOR_COLUMNS, "event_time", "value")
-    return window_stats(distinct.withColumn("value", finite_or_null(F.col("value"))), now=now)
+def history_stats(readings: DataFrame) -> DataFrame:
+    """Hourly statistics and ``value_count`` of logged readings.
+
+    Copies count once, and NaN and infinities as null.
+    """
+    timed = readings.dropna(subset="event_time")
+    distinct = once_each(timed, *SENSOR_COLUMNS, "event_time", "value")
+    partials = partial_stats(distinct.withColumn("value", finite_or_null(F.col("value"))))
+    return add_to_stats(None, partials).drop("added")
 
 
 def partial_stats(readings: DataFrame, grain: Grain = HOURLY) -> DataFrame:
@@ -110,32 +115,31 @@ def finish_stats(
 
 
 def combine_stats(
-    partials: DataFrame,
-    grain: Grain = HOURLY,
-    now: Column | None = None,
-    touched_by: Column | None = None,
+    partials: DataFrame, grain: Grain = HOURLY, now: Column | None = None
 ) -> DataFrame:
-    """Pool ``partials`` into the statistics of whole windows.
+    """Pool ``partials`` into the statistics of whole windows."""
+    timed = partials.where(F.isnotnull("pane_start"))
+    return _from_moments(_pooled(_by_window(timed, grain), grain), grain, now)
+
 
-    With ``touched_by``, only the windows with a partial that satisfies it are returned.
+def windows_of(partials: DataFrame, grain: Grain = HOURLY) -> DataFrame:
+    """The key of each window that ``partials`` belong to, as often as it has one of them."""
+    return _by_window(partials.where(F.isnotnull("pane_start")), grain).select(*grain.row_key)
+
+
+def add_to_stats(stored: DataFrame | None, partials: DataFrame, grain: Grain = HOURLY) -> DataFrame:
+    """The windows of one result of ``partial_stats``, pooled with their ``stored`` rows, if any.
+
+    Each has its ``value_count`` and the number of readings ``added``. Readings without a time make
+    rows without a window. A stored row whose ``value_count`` is null stands for ``reading_count``
+    values, or for none unless its mean and extremes are finite.
     """
-    count, mean = F.col("value_count"), F.col("avg_value")
-    starts = [shift_time("pane_start", -n * grain.pane) for n in range(grain.length // grain.pane)]
-    pooled = (
-        partials.where(F.isnotnull("pane_start"))
-        .withColumn("window_start", F.explode(F.array(*starts)))
-        .groupBy(*grain.row_key)
-        .agg(
-            F.sum("reading_count").alias("reading_count"),
-            F.sum(count).alias("value_count"),
-            pooled_mean(count, mean).alias("avg_value"),
-            pooled_squares(count, mean, F.col("squares")).alias("squares"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.bool_or(F.lit(True) if touched_by is None else touched_by).alias("is_touched"),
-        )
-    )
-    return _from_moments(pooled.where("is_touched"), grain, now)
+    moments = _by_window(partials, grain).withColumn("added", F.col("reading_count"))
+    if stored is not None:
+        moments = moments.unionByName(_stored_moments(stored), allowMissingColumns=True)
+    if stored is not None or grain.slide:
+        moments = _pooled(moments, grain, F.sum("added").alias("added"))
+    return _from_moments(moments, grain, None, "value_count", "added")
 
 
 def daily_rollup(stats: DataFrame) -> DataFrame:
@@ -143,20 +147,9 @@ def daily_rollup(stats: DataFrame) -> DataFrame:
 
     Rows without finite figures add to ``hours`` and ``reading_count`` only.
     """
-    has_figures = is_finite("avg_value") & is_finite("min_value") & is_finite("max_value")
-    count, mean, least, greatest = (
-        F.when(has_figures, F.col(name))
-        for name in ("reading_count", "avg_value", "min_value", "max_value")
-    )
-    deviation = F.coalesce(finite_or_null(F.col("stddev_value")), F.lit(0.0))
-    pooled = stats.groupBy(utc_date("window_start").alias("day"), *SENSOR_COLUMNS).agg(
-        F.count_distinct("window_start").alias("hours"),
-        F.sum("reading_count").alias("reading_count"),
-        pooled_mean(count, mean).alias("avg_value"),
-        F.min(least).alias("min_value"),
-        F.max(greatest).alias("max_value"),
-        F.sum(count).alias("value_count"),
-        pooled_squares(count, mean, (count - 1) * deviation * deviation).alias("squares"),
+    hourly = _stored_moments(stats.withColumn("value_count", F.lit(None).cast("bigint")))
+    pooled = hourly.groupBy(utc_date("window_start").alias("day"), *SENSOR_COLUMNS).agg(
+        F.count_distinct("window_start").alias("hours"), *_pooled_moments()
     )
     return pooled.withColumn("stddev_value", _deviation()).drop("value_count", "squares")
 
@@ -190,6 +183,17 @@ def partition_summary(stats: DataFrame) -> DataFrame:
     )
 
 
+def table_summary(stats: DataFrame) -> DataFrame:
+    """One row with the numbers of rows, keys and readings, and the range of windows."""
+    return stats.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.struct(*schemas.STATS_KEY)).alias("distinct_keys"),
+        F.coalesce(F.sum("reading_count"), F.lit(0)).alias("readings"),
+        F.min("window_start").alias("first_window"),
+        F.max("window_start").alias("last_window"),
+    )
+
+
 def newest_first(stats: DataFrame, sensor_type: str) -> DataFrame:
     """The main figures of one sensor type, latest window first."""
     figures = ("avg_value", "min_value", "max_value", "reading_count")
@@ -210,10 +214,45 @@ def _deviation() -> Column:
     return sample_deviation(*map(F.col, ("value_count", "squares", "min_value", "max_value")))
 
 
-def _from_moments(moments: DataFrame, grain: Grain, now: Column | None) -> DataFrame:
+def _by_window(partials: DataFrame, grain: Grain) -> DataFrame:
+    """Each pane once for every window that it is part of; the null pane once."""
+    starts = [shift_time("pane_start", -n * grain.pane) for n in range(grain.length // grain.pane)]
+    windows = F.explode(F.array_distinct(F.array(*starts)))
+    return partials.withColumn("window_start", windows).drop("pane_start")
+
+
+def _pooled(moments: DataFrame, grain: Grain, *further: Column) -> DataFrame:
+    return moments.groupBy(*grain.row_key).agg(*_pooled_moments(), *further)
+
+
+def _pooled_moments() -> list[Column]:
+    count, mean = F.col("value_count"), F.col("avg_value")
+    return [
+        F.sum("reading_count").alias("reading_count"),
+        F.sum(count).alias("value_count"),
+        pooled_mean(count, mean).alias("avg_value"),
+        pooled_squares(count, mean, F.col("squares")).alias("squares"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    ]
+
+
+def _stored_moments(stats: DataFrame) -> DataFrame:
+    figures = ("avg_value", "min_value", "max_value")
+    has_figures = is_finite("avg_value") & is_finite("min_value") & is_finite("max_value")
+    assumed = F.when(has_figures, F.col("reading_count"))
+    count = F.coalesce("value_count", assumed, F.lit(0))
+    deviation = F.coalesce(finite_or_null(F.col("stddev_value")), F.lit(0.0))
+    moments = {name: F.col(name) for name in figures}
+    moments["squares"] = (count - 1) * deviation * deviation
+    valued = {name: F.when(count > 0, moment) for name, moment in moments.items()}
+    return stats.withColumns({**valued, "value_count": count})
+
+
+def _from_moments(moments: DataFrame, grain: Grain, now: Column | None, *further: str) -> DataFrame:
     derived = {
         "window_end": shift_time("window_start", grain.length),
         "stddev_value": _deviation(),
         "processed_at": F.current_timestamp() if now is None else now,
     }
-    return moments.withColumns(derived).select(*schemas.column_names(grain.schema))
+    return moments.withColumns(derived).select(*schemas.column_names(grain.schema), *further)

@@ -1,14 +1,15 @@
 """Alerting on the stream."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import SECOND
 from gaugeflow.operators.alerts import DOCUMENT_FIELDS, counts_by_direction
 from gaugeflow.plans.replay import Replay, drain_recorded
-from gaugeflow.runtime import scratch_folder
+from gaugeflow.runtime import materialize, scratch_folder
 from gaugeflow.schemas import MESSAGE_ID
 from gaugeflow.sources.alert_files import AlertFiles
 from gaugeflow.sources.dataset import Dataset
@@ -19,12 +20,14 @@ from gaugeflow.streaming.alerts import AlertJob, alert_log, quarantine_log
 from gaugeflow.streaming.base import run_together
 from gaugeflow.streaming.coincidence import CoincidenceJob
 from gaugeflow.streaming.cooldown import CooldownJob
+from gaugeflow.streaming.groups import ConsumerGroup, group_lags
 from gaugeflow.streaming.rolling import RollingAlertJob
 from gaugeflow.streaming.sessions import AlertSessionJob
 from gaugeflow.streaming.stats import AccumulatingStatsJob
 
 TAIL_FROM = datetime(2025, 3, 12, 10, 30, tzinfo=UTC)
 TAIL_STOPPED_FROM = datetime(2025, 3, 14, tzinfo=UTC)
+GROUPS_STARTED_AT = datetime(2025, 3, 11, 12, tzinfo=UTC)
 RULE_ADDED_AT = datetime(2025, 3, 13, tzinfo=UTC)
 
 
@@ -122,6 +125,52 @@ def sensor_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def consumer_group_lag_job(
+    spark: SparkSession,
+    folder: str,
+    started_at: datetime = GROUPS_STARTED_AT,
+    reset_at: datetime = TAIL_STOPPED_FROM,
+) -> DataFrame:
+    """The positions and backlogs of the groups ``stats`` and ``alerts`` after each of three stages.
+
+    Both start, ``alerts`` at the topic's end. Then only ``alerts`` runs. Then ``stats`` is reset
+    and reads everything again. ``consumed`` counts the messages read in the stage.
+    """
+    data, work = Dataset(spark, folder), scratch_folder(spark, "consumer-groups")
+    replay, table = Replay(data.envelopes(), f"{work}/topic"), StatsTable.scratch(spark)
+    stats, alerts = (ConsumerGroup(spark, f"{work}/groups", name) for name in ("stats", "alerts"))
+    wiring = _wiring(replay.topic, data.rules_path, work) | alerts.job_options()
+    alert_job = AlertJob(alerts=AlertFiles(f"{work}/alerts"), from_latest=True, **wiring)
+    reports = []
+
+    def stats_job() -> AccumulatingStatsJob:
+        options = {"replays": stats.previous_checkpoint(), **stats.job_options()}
+        return AccumulatingStatsJob(topic=replay.topic, table=table, **options)
+
+    def report() -> None:
+        lags = group_lags(spark, stats.root, replay.topic)
+        stage = F.lit(len(reports) + 1).alias("stage")
+        reports.append(materialize(lags.select(stage, "*"), "lags"))
+
+    replay.deliver_in_order_before(started_at)
+    run_together(spark, [stats_job(), alert_job])
+    report()
+
+    replay.deliver_in_order_before(reset_at)
+    alert_job.run(spark)
+    report()
+
+    replay.deliver_rest()
+    stats.reset()
+    stats_job().run(spark)
+    report()
+
+    is_reset = (F.col("consumer_group") == stats.name) & (F.col("stage") == len(reports))
+    same_pass = Window.partitionBy("consumer_group", "msg_partition", is_reset).orderBy("stage")
+    in_stage = F.col("consumed") - F.lag("consumed", default=0).over(same_pass)
+    return reduce(DataFrame.union, reports).withColumn("consumed", in_stage)
+
+
 def stream_alert_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's bursts of alerts, which end after 30 quiet minutes."""
     data = Dataset(spark, folder)

@@ -97,3 +97,28 @@ FROM alerts AS t JOIN alerts AS h
  AND h.event_time BETWEEN t.event_time - INTERVAL 10 MINUTE AND t.event_time + INTERVAL 10 MINUTE
 WHERE t.sensor_type = 'temperature' AND h.sensor_type = 'humidity'
 """
+
+CONSUMER_GROUP_LAG_JOB = """
+WITH arrivals AS (
+    SELECT msg_partition, msg_offset,
+           make_timestamp(epoch_us(
+               max(broker_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+           )) AS arrived_at,
+           CASE WHEN arrived_at < TIMESTAMP '2025-03-11 12:00:00' THEN 1
+                WHEN arrived_at < TIMESTAMP '2025-03-14 00:00:00' THEN 2
+                ELSE 3
+           END AS arrived_in
+    FROM sensor_messages
+),
+stages (stage, consumer_group, reads, has_passed) AS (
+    VALUES (1, 'stats', [1], 1), (2, 'stats', [], 1), (3, 'stats', [1, 2, 3], 3),
+           (1, 'alerts', [], 1), (2, 'alerts', [2], 2), (3, 'alerts', [], 2)
+)
+SELECT stage, consumer_group, msg_partition,
+       count(*) FILTER (list_contains(reads, arrived_in)) AS consumed,
+       count(*) FILTER (arrived_in > has_passed) AS lag,
+       max(msg_offset + 1) FILTER (arrived_in <= has_passed) AS next_offset,
+       max(msg_offset + 1) AS end_offset
+FROM arrivals JOIN stages ON arrived_in <= stage
+GROUP BY ALL
+"""

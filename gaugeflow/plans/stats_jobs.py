@@ -4,8 +4,10 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import HOUR, MINUTE, minute_label
+from gaugeflow.functions.keys import join_null_safe
 from gaugeflow.operators.history import replace_losses
 from gaugeflow.operators.merge import flag_matches
 from gaugeflow.operators.messages import decode_readings, usable_readings
@@ -21,6 +23,7 @@ from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
 
 # In the middle of an hour, so that the two runs share windows.
 SECOND_RUN_FROM = datetime(2025, 3, 12, 10, 30, tzinfo=UTC)
+THIRD_RUN_FROM = datetime(2025, 3, 14, tzinfo=UTC)
 
 PER_MINUTE_AND_PLACE = Grain(MINUTE, ("sensor_type", "location"))
 MOVING_HOUR_PER_PLACE = Grain(HOUR, ("sensor_type", "location"), slide=15 * MINUTE)
@@ -98,10 +101,42 @@ def hourly_stats_replace_job(
     return table.read(spark)
 
 
+def hourly_stats_takeover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the stored statistics, whose readings are gone, after the topic was added to it."""
+    data, table = Dataset(spark, folder), StatsTable.scratch(spark)
+    table.append(data.stored_stats())
+    checkpoint = scratch_folder(spark, "takeover-progress")
+    AccumulatingStatsJob(topic=data.topic(), table=table, checkpoint=checkpoint).run(spark)
+    return table.read(spark).select(*STATS_KEY, *STATS_FIGURES)
+
+
+def hourly_stats_time_travel(
+    spark: SparkSession,
+    folder: str,
+    second_run_from: datetime = SECOND_RUN_FROM,
+    third_run_from: datetime = THIRD_RUN_FROM,
+) -> DataFrame:
+    """After three runs, the table as the second one left it, beside each row's present count."""
+    work = scratch_folder(spark, "time-travel")
+    replay = Replay(Dataset(spark, folder).envelopes(), f"{work}/topic")
+    table = StatsTable.scratch(spark)
+    job = AccumulatingStatsJob(topic=replay.topic, table=table, checkpoint=f"{work}/progress")
+    for moment in (second_run_from, third_run_from):
+        replay.deliver_before(moment)
+        job.run(spark)
+    version = job.history.latest_version(spark)
+    replay.deliver_rest()
+    job.run(spark)
+
+    past = job.history.as_of(spark, version).select(*STATS_KEY, *STATS_FIGURES, "written_in")
+    current = table.read(spark).select(*STATS_KEY, F.col("reading_count").alias("current_count"))
+    return join_null_safe(past, current, STATS_KEY, "left")
+
+
 def hourly_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the hours of the logged readings into a copy of the stored statistics.
 
-    Returns the upserted rows; ``replaced`` tells whether the table had the key before.
+    Returns the upserted rows as stored; ``replaced`` tells whether the table had the key before.
     """
     data = Dataset(spark, folder)
     table = StatsTable.scratch(spark)
@@ -109,7 +144,8 @@ def hourly_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
     hours = flag_matches(history_stats(data.readings()), table.read(spark), STATS_KEY, "replaced")
     hours = materialize(hours, "backfill")
     table.upsert(hours, check_keys=False)
-    return hours
+    upserted = hours.select(*STATS_KEY, "replaced")
+    return join_null_safe(table.read(spark), upserted, STATS_KEY, "inner")
 
 
 def replace_loss_audit(spark: SparkSession, folder: str) -> DataFrame:

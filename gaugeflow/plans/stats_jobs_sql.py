@@ -108,3 +108,52 @@ FROM marked
 GROUP BY ALL
 HAVING runs > 1
 """
+
+HOURLY_STATS_TIME_TRAVEL = f"""
+WITH {MESSAGES},
+past AS (
+    SELECT {_HOURLY}, max(run) AS written_in
+    FROM (SELECT *, {_RUN} FROM decoded)
+    WHERE event_time IS NOT NULL AND broker_time < TIMESTAMP '2025-03-14 00:00:00'
+    GROUP BY ALL
+),
+present AS (SELECT {_HOURLY} FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL)
+SELECT past.* EXCLUDE (window_end), present.reading_count AS current_count
+FROM past JOIN present ON {same_stats_key("past", "present")}
+"""
+
+HOURLY_STATS_TAKEOVER_JOB = f"""
+WITH {MESSAGES}, {STORED},
+arrived AS (
+    SELECT *, date_trunc('hour', event_time) AS window_start
+    FROM decoded
+    WHERE event_time IS NOT NULL
+),
+parts AS (
+    SELECT {STATS_KEY}, 1 AS readings, value IS NOT NULL AS has_values,
+           value AS mean, value AS low, value AS high, 0 AS squares
+    FROM arrived
+    UNION ALL
+    SELECT {STATS_KEY}, reading_count,
+           isfinite(avg_value) AND isfinite(min_value) AND isfinite(max_value),
+           avg_value, min_value, max_value,
+           if(isfinite(stddev_value), (reading_count - 1) * stddev_value ** 2, 0)
+    FROM stored SEMI JOIN arrived ON {same_stats_key("stored", "arrived")}
+),
+centred AS (
+    SELECT *, sum(mean * readings) FILTER (has_values) OVER same_key
+              / sum(readings) FILTER (has_values) OVER same_key AS centre
+    FROM parts
+    WINDOW same_key AS (PARTITION BY {STATS_KEY})
+)
+SELECT {STATS_KEY}, any_value(centre) AS avg_value,
+       min(low) FILTER (has_values) AS min_value, max(high) FILTER (has_values) AS max_value,
+       sqrt(sum(squares + readings * (mean - centre) ** 2) FILTER (has_values)
+            / nullif(sum(readings) FILTER (has_values) - 1, 0)) AS stddev_value,
+       sum(readings)::BIGINT AS reading_count
+FROM centred
+GROUP BY ALL
+UNION ALL
+SELECT * EXCLUDE (window_end, processed_at)
+FROM stored ANTI JOIN arrived ON {same_stats_key("stored", "arrived")}
+"""

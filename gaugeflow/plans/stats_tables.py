@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from gaugeflow import schemas
 from gaugeflow.functions.instants import utc_date
 from gaugeflow.operators import history, stats
 from gaugeflow.operators.merge import latest_per_key, merge_rows
-from gaugeflow.runtime import materialize, scratch_folder
+from gaugeflow.runtime import cached, materialize, scratch_folder
 from gaugeflow.sources import catalog, console
 from gaugeflow.sources.batch_log import BatchLog
 from gaugeflow.sources.dataset import Dataset
-from gaugeflow.sources.stats_table import StatsTable
+from gaugeflow.sources.foreign_table import open_stats_table
+from gaugeflow.sources.stats_table import StatsTable, scratch_name
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +37,26 @@ def stats_table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return partitions
 
 
+def catalog_table_upkeep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Show, backfill, compact and purge another writer's table, and describe it after each step."""
+    data, name, stages = Dataset(spark, folder), scratch_name(spark), []
+    data.stored_stats().write.saveAsTable(name, format="parquet")
+
+    def describe(stage: str) -> None:
+        summary = stats.table_summary(open_stats_table(spark, name).read(spark))
+        stages.append(materialize(summary.select(F.lit(stage).alias("stage"), "*"), stage))
+
+    describe("show")
+    with cached(stats.history_stats(data.readings())) as hours:
+        open_stats_table(spark, name).upsert(hours, check_keys=False)
+    describe("backfill")
+    open_stats_table(spark, name).compact(spark)
+    describe("compact")
+    catalog.drop_table(spark, name)
+    describe("purge")
+    return reduce(DataFrame.union, stages)
+
+
 def stats_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the stored statistics after each load has been upserted in turn."""
     data = Dataset(spark, folder)

@@ -1,6 +1,6 @@
 """The queries of ``stats_tables`` in DuckDB's SQL."""
 
-from gaugeflow.plans.shared_sql import LOADS, STATS_KEY, STORED, same_stats_key
+from gaugeflow.plans.shared_sql import LOADS, READINGS, STATS_KEY, STORED, same_stats_key
 
 STATS_TABLE_LIFECYCLE = f"""
 WITH {STORED}
@@ -135,3 +135,34 @@ FROM stored
 WHERE sensor_id IS NOT NULL
 QUALIFY hours > 0
 """
+
+CATALOG_TABLE_UPKEEP_JOB = f"""
+WITH {STORED}, {READINGS},
+hours AS (
+    SELECT date_trunc('hour', event_time) AS window_start, sensor_id, sensor_type, location,
+           count(*) AS reading_count
+    FROM readings
+    WHERE event_time IS NOT NULL
+    GROUP BY ALL
+),
+filled AS (
+    SELECT * FROM stored ANTI JOIN hours ON {same_stats_key("stored", "hours")}
+    UNION ALL BY NAME
+    SELECT * FROM hours
+),
+staged AS (
+    SELECT 'show' AS stage, * FROM stored
+    UNION ALL BY NAME
+    SELECT 'backfill' AS stage, * FROM filled
+    UNION ALL BY NAME
+    SELECT 'compact' AS stage, * FROM filled
+    QUALIFY row_number() OVER (PARTITION BY {STATS_KEY} ORDER BY processed_at DESC) = 1
+)
+SELECT stage, count(*) AS row_count, count(DISTINCT ({STATS_KEY})) AS distinct_keys,
+       sum(reading_count)::BIGINT AS readings,
+       min(window_start) AS first_window, max(window_start) AS last_window
+FROM staged
+GROUP BY stage
+UNION ALL
+SELECT 'purge', 0, 0, 0, NULL, NULL
+"""

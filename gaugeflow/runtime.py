@@ -49,7 +49,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
+        own = tempfile.mkdtemp(prefix="gaugeflow-")
+        Folder(spark, own).remove_at_exit()
+        spark.sparkContext.setCheckpointDir(own)
         shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/gaugeflow/{purpose}-{uuid.uuid4().hex}"
 
@@ -60,12 +62,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     They are written to a new folder, which is deleted when the application ends. The shuffles that
     led up to them are released at once, so that the steps of a long job do not pile up on disk.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, release):
-        rows.write.parquet(folder)
-    Folder(rows.sparkSession, folder).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder, written = _write(rows, purpose)
+    folder.remove_at_exit()
+    return written
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the actions inside the block."""
+    folder, written = _write(rows, purpose)
+    try:
+        yield written
+    finally:
+        folder.remove()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -114,3 +123,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _write(rows: DataFrame, purpose: str) -> tuple[Folder, DataFrame]:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(spark, release):
+        rows.write.parquet(folder)
+    return Folder(spark, folder), spark.read.schema(rows.schema).parquet(folder)

@@ -1,16 +1,16 @@
 """Append-only tables in which every batch owns its folders, so a replay doubles nothing."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.folders import Folder
-from gaugeflow.functions.instants import DAY, utc_date
+from gaugeflow.functions.instants import HOUR, SECOND, utc_date
+from gaugeflow.runtime import broadcast_if_small
 from gaugeflow.schemas import column_names
 from gaugeflow.sources.partitions import arranged_by_partition, replacing_partitions
 
@@ -19,8 +19,7 @@ from gaugeflow.sources.partitions import arranged_by_partition, replacing_partit
 class BatchLog:
     """Parquet files under ``path/[day=.../]batch_id=.../``.
 
-    With ``dated_by``, rows are also divided by the UTC day of that column, so that a job can read
-    the days that a batch touches without listing the rest of the history.
+    With ``dated_by``, rows are also divided by the UTC day of that column.
     """
 
     path: str
@@ -56,40 +55,88 @@ class BatchLog:
         stored = spark.read.option("mergeSchema", "true").parquet(self.path)
         return declared.unionByName(stored, allowMissingColumns=True)
 
-    def days_of(self, spark: SparkSession, batch_id: int) -> list[str]:
-        """The days, as ``yyyy-MM-dd``, on which the batch has rows."""
-        folders = Folder(spark, self.path).matching(f"day=*-*/batch_id={batch_id}")
-        return [folder.split("/")[-2].removeprefix("day=") for folder in folders]
+    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether the batch has rows here. Those of a log that is not dated appear all at once."""
+        return bool(self._folders_of(spark, batch_id))
 
-    def read_days(self, spark: SparkSession, days: Iterable[str]) -> DataFrame:
-        """The rows of ``days`` from all batches, with their ``batch_id``."""
-        log = Folder(spark, self.path)
-        folders = (log / f"day={day}" for day in days)
-        return self._read(spark, [folder.uri for folder in folders if folder.exists()])
+    def read_since(self, spark: SparkSession, moment: Column) -> DataFrame:
+        """The rows dated at or after a constant ``moment``; files of earlier ones are skipped."""
+        if self.is_empty(spark):
+            return self._read(spark, [])
+        stored = spark.read.schema(f"{self.schema}, batch_id BIGINT, day DATE").parquet(self.path)
+        is_recent = (F.col("day") >= utc_date(moment)) & (F.col(self.dated_by) >= moment)
+        return stored.where(is_recent).drop("day")
 
     def read_batches(self, spark: SparkSession, *batch_ids: int) -> DataFrame:
         """The rows of some batches, with their ``batch_id``."""
+        return self._read(spark, self._folders_of(spark, *batch_ids))
+
+    def _folders_of(self, spark: SparkSession, *batch_ids: int) -> list[str]:
         days, wanted = "day=*/" if self.dated_by else "", ",".join(map(str, batch_ids))
-        return self._read(spark, Folder(spark, self.path).matching(f"{days}batch_id={{{wanted}}}"))
+        return Folder(spark, self.path).matching(f"{days}batch_id={{{wanted}}}")
 
     def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, batch_id BIGINT"
-        if not folders:
-            return no_rows(spark, schema)
-        stored = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*column_names(schema))
+        return _read_folders(spark, self.path, self.schema, folders)
+
+
+@dataclass(frozen=True)
+class HourlyLog:
+    """Parquet files under ``path/hour=.../batch_id=.../``, by the hours of ``timed_by`` since 1970.
+
+    A batch can look up earlier rows without listing or reading any hour but those that it touches.
+    """
 
+    path: str
+    schema: str
+    timed_by: str
 
-def days_in(rows: DataFrame, time: str) -> list[str]:
-    """The UTC days, as ``yyyy-MM-dd``, of the column ``time``."""
-    return [day for (day,) in rows.select(utc_date(time).cast("string")).distinct().collect()]
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the declared columns of ``rows``, in place of an earlier attempt at this batch."""
+        places = self._hour().alias("hour"), F.lit(batch_id).alias("batch_id")
+        stored = rows.select(*column_names(self.schema), *places)
+        with arranged_by_partition(stored, "hour") as placed:
+            replacing_partitions(placed, "hour", "batch_id").parquet(self.path)
 
+    def is_empty(self, spark: SparkSession) -> bool:
+        return not Folder(spark, self.path).matching("hour=*")
 
-def days_around(days: list[str], reach: timedelta) -> list[str]:
-    """``days`` and those with an instant within ``reach`` of one of them."""
-    extra = math.ceil(reach / DAY)
-    shifts = range(-extra, extra + 1)
-    return sorted({*days, *(str(np.datetime64(day) + shift) for day in days for shift in shifts)})
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, with their ``batch_id``."""
+        folders = [] if self.is_empty(spark) else [self.path]
+        return _read_folders(spark, self.path, self.schema, folders)
+
+    def earlier(
+        self, batch: DataFrame, batch_id: int, keys: Sequence[str], reach: timedelta = timedelta(0)
+    ) -> DataFrame:
+        """The rows of earlier batches that share ``keys`` and an hour with a row of ``batch``.
+
+        Hours within ``reach`` count as shared. Cache the batch, which is scanned several times.
+        """
+        spark, extra = batch.sparkSession, math.ceil(reach / HOUR)
+        if batch_id == 0:
+            return no_rows(spark, self.schema)
+        nearby = F.explode(F.sequence(self._hour() - extra, self._hour() + extra))
+        wanted = batch.select(*keys, nearby.alias("hour")).distinct()
+        hours = [f"{self.path}/hour={row.hour}" for row in wanted[["hour"]].distinct().collect()]
+        folders = [hour for hour in hours if Folder(spark, hour).exists()]
+        return (
+            _read_folders(spark, self.path, self.schema, folders)
+            .where(F.col("batch_id") < batch_id)
+            .withColumn("hour", self._hour())
+            .join(broadcast_if_small(wanted), [*keys, "hour"], "left_semi")
+            .select(*column_names(self.schema))
+        )
+
+    def _hour(self) -> Column:
+        return F.floor(F.unix_seconds(self.timed_by) / (HOUR // SECOND))
+
+
+def _read_folders(spark: SparkSession, root: str, schema: str, folders: list[str]) -> DataFrame:
+    schema = f"{schema}, batch_id BIGINT"
+    if not folders:
+        return no_rows(spark, schema)
+    stored = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return stored.select(*column_names(schema))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

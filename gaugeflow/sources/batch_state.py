@@ -1,4 +1,4 @@
-"""Tables that streaming jobs replace, in whole or in part, as batches arrive."""
+"""Small tables that streaming jobs replace as batches arrive."""
 
 from dataclasses import dataclass
 
@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.folders import Folder
-from gaugeflow.functions.instants import utc_date
 from gaugeflow.schemas import column_names
 from gaugeflow.sources.batch_log import no_rows
-from gaugeflow.sources.partitions import arranged_by_partition, replacing_partitions
+from gaugeflow.sources.partitions import replacing_partitions
 
 
 @dataclass(frozen=True)
@@ -17,7 +16,7 @@ class BatchState:
     """A table, about as large as the fleet, of which every batch writes a new version.
 
     Versions alternate between two folders. The one that a batch starts from is never the one it
-    writes, so the batch can be replayed. Rows may be added or changed but not removed.
+    writes, so the batch can be replayed. A table that has rows never becomes empty again.
     """
 
     path: str
@@ -46,26 +45,3 @@ class BatchState:
         if self.is_empty(spark):
             return no_rows(spark, stored)
         return spark.read.schema(stored).parquet(self.path)
-
-
-@dataclass(frozen=True)
-class DailyTable:
-    """A table with one folder per UTC day of ``dated_by``, whose days are replaced as a whole."""
-
-    path: str
-    schema: str
-    dated_by: str
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the days that they fall on."""
-        dated = rows.select(*column_names(self.schema), utc_date(self.dated_by).alias("day"))
-        with arranged_by_partition(dated, "day") as arranged:
-            replacing_partitions(arranged, "day").parquet(self.path)
-
-    def is_empty(self, spark: SparkSession) -> bool:
-        return not Folder(spark, self.path).matching("day=*")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if self.is_empty(spark):
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self.path).drop("day")

@@ -1,11 +1,17 @@
 """Creating, listing and dropping namespaces, tables and partitions through Spark's catalog."""
 
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from gaugeflow.folders import Folder
 
+logger = logging.getLogger(__name__)
+
+_DROPPED = "_dropped"
+
 
 def namespace_of(table: str) -> str:
     """The namespace in the name ``namespace.table``."""
@@ -22,40 +28,66 @@ def quoted_name(name: str) -> str:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create ``namespace`` if it is absent."""
-    placement = f"LOCATION {_literal(location)}" if location else ""
+    placement = f"LOCATION {_literal(Folder(spark, location).absolute_uri())}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted_name(namespace)} {placement}")
 
 
-def create_parquet_table(
+def create_file_table(
     spark: SparkSession,
     table: str,
     schema: str,
     partition_by: Sequence[str],
+    provider: str = "parquet",
     warehouse: str | None = None,
-) -> None:
+) -> bool:
     """Create a partitioned table, and its namespace in the folder ``warehouse``, if absent.
 
-    Spark's default catalog forgets its tables when the process ends. Files that an earlier process
-    left in the table's folder are taken over as an external table.
+    Its ``forgotten_folder`` is taken over as an external table. Tells whether there was one.
     """
-    namespace = namespace_of(table)
-    create_namespace(spark, namespace, warehouse and Folder(spark, warehouse).absolute_uri())
-    home = Folder(spark, _described(spark, f"NAMESPACE {quoted_name(namespace)}")["Location"])
-    folder = home / table.rpartition(".")[2].lower()
-    was_left = folder.exists()
+    forgotten, usual = forgotten_folder(spark, table, warehouse), _usual_folder(spark, table)
+    location = forgotten.uri if forgotten else usual.exists() and f"{usual.uri}-{uuid.uuid4().hex}"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted_name(table)} ({schema}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {quoted_name(table)} ({schema}) USING {provider} "
         "OPTIONS (partitionOverwriteMode 'dynamic') "
         f"PARTITIONED BY ({', '.join(partition_by)}) "
-        + (f"LOCATION {_literal(folder.uri)}" if was_left else "")
+        + (f"LOCATION {_literal(location)}" if location else "")
     )
-    if was_left:
+    if forgotten:
         spark.catalog.recoverPartitions(table)
+    return bool(forgotten)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The URI of the table's folder."""
-    return _described(spark, f"TABLE EXTENDED {quoted_name(table)}")["Location"]
+def forgotten_folder(
+    spark: SparkSession, table: str, warehouse: str | None = None
+) -> Folder | None:
+    """The files of a table that the catalog does not know, unless that table was dropped.
+
+    Spark's default catalog forgets its tables when the process ends.
+    """
+    create_namespace(spark, namespace_of(table), warehouse)
+    home, _, name = _usual_folder(spark, table).uri.rpartition("/")
+    folders = Folder(spark, home).children(f"{{{name},{name}-*}}")
+    return next((folder for folder in folders if not (folder / _DROPPED).exists()), None)
+
+
+def register_folder(
+    spark: SparkSession, table: str, folder: Folder, provider: str, like: Folder | None = None
+) -> None:
+    """Make ``folder`` an external table with the layout of its files, or of those in ``like``."""
+    spark.catalog.createTable(table, (like or folder).uri, provider)
+    spark.sql(f"ALTER TABLE {quoted_name(table)} SET LOCATION {_literal(folder.uri)}")
+    if partition_columns(spark, table):
+        spark.catalog.recoverPartitions(table)
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns by which the table's files are divided into folders."""
+    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+
+
+def table_folder(spark: SparkSession, table: str) -> Folder:
+    """Where the table's files are."""
+    return Folder(spark, _described(spark, f"TABLE EXTENDED {quoted_name(table)}")["Location"])
 
 
 def list_namespaces(spark: SparkSession) -> list[str]:
@@ -85,8 +117,21 @@ def drop_partitions(
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop ``table`` if it exists. The catalog purges the files of the tables that it manages."""
+    """Drop ``table`` for good, if it exists: a new table of its name starts empty.
+
+    The catalog purges the tables that it manages. The folder of an external table may hold
+    anything, so it is not deleted, but marked as dropped and reported.
+    """
+    folder = table_folder(spark, table) if spark.catalog.tableExists(table) else None
     spark.sql(f"DROP TABLE IF EXISTS {quoted_name(table)} PURGE")
+    if folder and folder.exists():
+        folder.mark(_DROPPED)
+        logger.warning("%s is dropped, but the catalog left its files in %s", table, folder.uri)
+
+
+def _usual_folder(spark: SparkSession, table: str) -> Folder:
+    home = _described(spark, f"NAMESPACE {quoted_name(namespace_of(table))}")["Location"]
+    return Folder(spark, home) / table.rpartition(".")[2].lower()
 
 
 def _described(spark: SparkSession, subject: str) -> dict[str, str]:

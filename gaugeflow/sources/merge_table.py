@@ -1,57 +1,61 @@
 """The table of window statistics in a table format that has row-level ``MERGE INTO``."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow import schemas
 from gaugeflow.sources import catalog
-from gaugeflow.sources.stats_table import DuplicateKeyError
+from gaugeflow.sources.stats_table import VALUE_COUNT, StatsStore, with_value_count
 
 
 @dataclass(frozen=True)
-class MergeStatsTable:
-    """Stands in for ``StatsTable`` in the streaming jobs, with atomic commits and isolated readers.
+class MergeStatsTable(StatsStore):
+    """Stands in for ``StatsTable``, with atomic commits and isolated readers.
 
     The session needs the format's runtime and a catalog of it, which ``name`` begins with.
     """
 
-    name: str
-    schema: str = schemas.STATS
-    keys: tuple[str, ...] = schemas.STATS_KEY
     provider: str = "iceberg"
 
     def create_statement(self) -> str:
         """The statement that creates the table, partitioned by day and sensor type."""
         partitions = ["days(window_start)", *(key for key in self.keys if key == "sensor_type")]
         return (
-            f"CREATE TABLE IF NOT EXISTS {catalog.quoted_name(self.name)} ({self.schema}) "
+            f"CREATE TABLE IF NOT EXISTS {catalog.quoted_name(self.name)} "
+            f"({self.schema}, {VALUE_COUNT} BIGINT) "
             f"USING {self.provider} PARTITIONED BY ({', '.join(partitions)})"
         )
 
-    def merge_statement(self, null_safe: bool) -> str:
-        """The statement for the frame ``{updates}``."""
-        equals = "<=>" if null_safe else "="
-        same_key = " AND ".join(f"stored.{key} {equals} fresh.{key}" for key in self.keys)
-        return (
-            f"MERGE INTO {catalog.quoted_name(self.name)} AS stored USING {{updates}} AS fresh "
-            f"ON {same_key} WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
-        )
-
     def create(self, spark: SparkSession) -> None:
-        """Create the namespace and the table if absent."""
-        catalog.create_namespace(spark, catalog.namespace_of(self.name))
+        catalog.create_namespace(spark, catalog.namespace_of(self.name), self.warehouse)
         spark.sql(self.create_statement())
 
-    def read(self, spark: SparkSession, sensor_type: str | None = None) -> DataFrame:
-        """All rows, or only those of ``sensor_type``."""
-        stored = spark.table(self.name)
-        return stored if sensor_type is None else stored.where(F.col("sensor_type") == sensor_type)
-
     def upsert(self, updates: DataFrame, null_safe: bool = True, check_keys: bool = True) -> None:
-        """See ``StatsTable.upsert``."""
-        if check_keys and not updates.groupBy(*self.keys).count().where("count > 1").isEmpty():
-            raise DuplicateKeyError(f"updates to {self.name} repeat a key")
-        fresh = updates.select(*schemas.column_names(self.schema))
-        updates.sparkSession.sql(self.merge_statement(null_safe), updates=fresh)
+        if check_keys:
+            self._refuse_repeats(updates)
+        fresh = with_value_count(updates).select(*self._stored(updates.sparkSession).columns)
+        actions = "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+        self._merge(fresh, actions, null_safe)
+
+    def compact(self, spark: SparkSession, keep_from: datetime | None = None) -> None:
+        """Uniting small files is left to the format's own maintenance."""
+        if keep_from:
+            expiry = f"DELETE FROM {catalog.quoted_name(self.name)} WHERE window_start < :keep_from"
+            spark.sql(expiry, {"keep_from": keep_from})
+        written = self.read(spark).groupBy(*self.keys)
+        spans = written.agg(
+            F.min("processed_at").alias("oldest"), F.max("processed_at").alias("newest")
+        )
+        superseded = "WHEN MATCHED AND stored.processed_at < fresh.newest THEN DELETE"
+        self._merge(spans.where("oldest < newest"), superseded, null_safe=True)
+
+    def _merge(self, fresh: DataFrame, actions: str, null_safe: bool) -> None:
+        equals = "<=>" if null_safe else "="
+        same_key = " AND ".join(f"stored.{key} {equals} fresh.{key}" for key in self.keys)
+        fresh.sparkSession.sql(
+            f"MERGE INTO {catalog.quoted_name(self.name)} AS stored USING {{fresh}} AS fresh "
+            f"ON {same_key} {actions}",
+            fresh=fresh,
+        )

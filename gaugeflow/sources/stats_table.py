@@ -1,32 +1,34 @@
 """The table of window statistics, partitioned by day and sensor type.
 
-Plain Parquet has no row-level updates, so an upsert rewrites the partitions it touches. One writer
+Plain files have no row-level updates, so an upsert rewrites the partitions it touches. One writer
 works on a table at a time, and readers are not isolated from it.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import utc_date
+from gaugeflow.functions.keys import join_null_safe
 from gaugeflow.operators.merge import latest_per_key, merge_once, upsert_rows
 from gaugeflow.runtime import scratch_folder, session_settings
 from gaugeflow.sources import catalog
 from gaugeflow.sources.partitions import arranged_by_partition
 
-PARTITION_COLUMNS = ("window_date", "sensor_type")
+PARTITION_COLUMNS = ("window_date", "type_key")
 SCRATCH_NAMESPACE = "gaugeflow_scratch"
+# How many of a row's readings had a value, which pooling it with later ones needs. Null: all.
+VALUE_COUNT = "value_count"
 
-# Some types cannot be folder names: empty text reads back as null, and long or unusual text is
-# refused by file systems. They share one partition and keep their text in `irregular_type`.
-_FOLDER_SAFE_TYPE = r"\A(?!__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
-_IRREGULAR_PARTITION = "__irregular__"
+# Compaction unites a partition's files if it has several and they are on average smaller than this.
+_SMALL_FILE_BYTES = 4 << 20
+_SWAPPED = "_swapped"
 
 
 class DuplicateKeyError(ValueError):
@@ -34,8 +36,8 @@ class DuplicateKeyError(ValueError):
 
 
 @dataclass(frozen=True)
-class StatsTable:
-    """The Parquet table ``name`` (``namespace.table``) whose rows are identified by ``keys``.
+class StatsStore(ABC):
+    """A catalog table ``name`` (``namespace.table``) whose rows are identified by ``keys``.
 
     ``warehouse`` is the folder of the namespace, if the catalog's default is not wanted.
     """
@@ -44,6 +46,66 @@ class StatsTable:
     warehouse: str | None = None
     schema: str = schemas.STATS
     keys: tuple[str, ...] = schemas.STATS_KEY
+    provider: str = "parquet"
+
+    @property
+    def columns(self) -> list[str]:
+        return schemas.column_names(self.schema)
+
+    @abstractmethod
+    def create(self, spark: SparkSession) -> None:
+        """Create the namespace and the table if absent, and complete an interrupted write."""
+
+    @abstractmethod
+    def upsert(self, updates: DataFrame, null_safe: bool = True, check_keys: bool = True) -> None:
+        """Overwrite the rows that share a key with ``updates`` and insert the others.
+
+        This is ``upsert_rows`` or, with ``null_safe=False``, ``merge_once``; both can be repeated.
+        The updates are scanned several times, so cache them if they are costly. Those that hold a
+        key twice are refused; turn ``check_keys`` off for the result of a group-by, which cannot.
+        """
+
+    @abstractmethod
+    def compact(self, spark: SparkSession, keep_from: datetime | None = None) -> None:
+        """Expire the windows before ``keep_from`` and keep each key's newest row."""
+
+    def read(self, spark: SparkSession, sensor_type: str | None = None) -> DataFrame:
+        """All rows, or only those of ``sensor_type``."""
+        wanted = F.lit(True) if sensor_type is None else self._is_of_type(sensor_type)
+        return self._stored(spark).where(wanted).select(*self.columns)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows with a key of ``wanted``, which is scanned twice, and their ``VALUE_COUNT``."""
+        stored = self._stored(wanted.sparkSession).where(self._may_match(wanted))
+        rows = stored.select(*self.columns, VALUE_COUNT)
+        return join_null_safe(rows, wanted.select(*self.keys), self.keys, "left_semi")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        # Streaming jobs write through a session of their own, behind this one's file cache.
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name)
+
+    def _is_of_type(self, sensor_type: str) -> Column:
+        return F.col("sensor_type") == sensor_type
+
+    def _may_match(self, wanted: DataFrame) -> Column:
+        """A filter by which the table can skip the days without a key of ``wanted``."""
+        days = wanted.select(utc_date("window_start").cast("string")).dropna().distinct().collect()
+        midnights = [f"TIMESTAMP '{day} 00:00:00Z'" for (day,) in days]
+        spans = (f"window_start BETWEEN {at} AND {at} + INTERVAL 24 HOURS" for at in midnights)
+        return F.expr(" OR ".join(spans) or "false")
+
+    def _refuse_repeats(self, updates: DataFrame) -> None:
+        if not updates.groupBy(*self.keys).count().where("count > 1").isEmpty():
+            raise DuplicateKeyError(f"updates to {self.name} repeat a key")
+
+
+@dataclass(frozen=True)
+class StatsTable(StatsStore):
+    """Files in one folder per UTC day and sensor type.
+
+    Not every type can name a folder, so the folder is called by its ``type_key``.
+    """
 
     @classmethod
     def scratch(
@@ -52,155 +114,140 @@ class StatsTable:
         schema: str = schemas.STATS,
         keys: Sequence[str] = schemas.STATS_KEY,
     ) -> "StatsTable":
-        """A new, empty table in ``SCRATCH_NAMESPACE``, which lies in the shared folder."""
-        name = f"{SCRATCH_NAMESPACE}.stats_{uuid.uuid4().hex}"
-        table = cls(name, scratch_folder(spark, "warehouse"), schema, tuple(keys))
+        """A new, empty table in ``SCRATCH_NAMESPACE``."""
+        table = cls(scratch_name(spark), schema=schema, keys=tuple(keys))
         table.create(spark)
         return table
 
-    @property
-    def columns(self) -> list[str]:
-        return schemas.column_names(self.schema)
-
     def create(self, spark: SparkSession) -> None:
-        """Create the namespace and the table if absent, and complete an interrupted rewrite."""
-        if not spark.catalog.tableExists(self.name):
-            extras = ", irregular_type STRING" if self._is_typed else ""
-            stored = f"{self.schema}{extras}, window_date DATE"
-            catalog.create_parquet_table(spark, self.name, stored, self._folders, self.warehouse)
-        self._complete_rewrites(spark)
-
-    def read(self, spark: SparkSession, sensor_type: str | None = None) -> DataFrame:
-        """All rows, or only those of ``sensor_type``, read from its partitions alone."""
-        if sensor_type is None:
-            return self._read_partitions(spark, F.lit(True))
-        partitions = F.col("sensor_type") == _type_folder(F.lit(sensor_type))
-        return self._read_partitions(spark, partitions).where(F.col("sensor_type") == sensor_type)
+        if spark.catalog.tableExists(self.name) or self._register(spark):
+            self._complete_swaps(spark)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are, whatever their keys."""
-        self._insert(self._to_stored(rows), overwrite=False)
+        self._insert(with_value_count(rows), overwrite=False)
 
     def upsert(self, updates: DataFrame, null_safe: bool = True, check_keys: bool = True) -> None:
-        """Overwrite the rows that share a key with ``updates`` and insert the others.
-
-        This is ``upsert_rows`` or, with ``null_safe=False``, ``merge_once``; both can be repeated.
-        Only the partitions of ``updates`` are read and written. The updates are scanned several
-        times, so cache them if they are costly. Those that hold a key twice are refused; turn
-        ``check_keys`` off for the result of a group-by, which cannot.
-        """
-        spark, updates = updates.sparkSession, updates.select(*self.columns)
-        rewrites = self._complete_rewrites(spark)
-        touched = self._partitions_of(updates, check_keys)
-        if touched is None:
+        """Reads and writes only the partitions of ``updates``, each once."""
+        spark = updates.sparkSession
+        updates = with_value_count(updates).select(*self.columns, VALUE_COUNT)
+        self._complete_swaps(spark)
+        if not (touched := self._partitions_of(updates, check_keys)):
             return
-        stored = self._read_partitions(spark, touched)
-        if stored.isEmpty():
-            self._insert(self._to_stored(updates), overwrite=True)
-        else:
-            merge = upsert_rows if null_safe else merge_once
-            self._rewrite(merge(stored, updates, self.keys), rewrites)
-
-    def compact(self, spark: SparkSession, keep_from: datetime) -> None:
-        """Expire windows before ``keep_from``, keep each key's newest row and unite small files."""
-        rewrites = self._complete_rewrites(spark)
-        first_day = keep_from.astimezone(UTC).date()
-        recent = self._read_partitions(spark, F.col("window_date") >= first_day)
-        kept = latest_per_key(recent.where(F.col("window_start") >= keep_from), self.keys)
-        self._rewrite(kept, rewrites)
-        expired = (
-            spark.table(self.name)
-            .where(F.col("window_date") <= first_day)
-            .groupBy(*self._folders)
-            .agg(F.max("window_start").alias("newest"))
-            .where(F.col("newest") < keep_from)
-            .select(*(F.col(name).cast("string") for name in self._folders))
-        )
-        catalog.drop_partitions(spark, self.name, [row.asDict() for row in expired.collect()])
+        stored = self._stored(spark).where(self._is_in(touched)).select(*updates.columns)
+        merge = upsert_rows if null_safe else merge_once
+        merged = merge(stored, updates, self.keys) if stored.inputFiles() else updates
+        self._insert(merged, overwrite=True)
+
+    def compact(self, spark: SparkSession, keep_from: datetime | None = None) -> None:
+        """Also unites small files. A partition that needs none of this is left alone."""
+        self._complete_swaps(spark)
+        stored, is_kept = self._stored(spark), is_kept_from(keep_from)
+        files = F.collect_set(F.struct("_metadata.file_name", "_metadata.file_size"))
+        size = F.aggregate(files["file_size"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+        is_scattered = (F.size(files) > 1) & (size / F.size(files) < _SMALL_FILE_BYTES)
+        kept = F.count_distinct(F.when(is_kept, F.struct(*self.keys)))
+        needs = kept.alias("kept"), ((kept < F.count("*")) | is_scattered).alias("is_due")
+        due = stored.groupBy(*self._partition).agg(*needs).where("is_due").collect()
+        if rewritten := [partition for partition in due if partition.kept]:
+            rows = stored.where(self._is_in(rewritten) & is_kept).select(*self.columns, VALUE_COUNT)
+            self._insert(latest_per_key(rows, self.keys), overwrite=True)
+        expired = [{name: row[name] for name in self._folders} for row in due if not row.kept]
+        catalog.drop_partitions(spark, self.name, expired)
 
     @property
-    def _is_typed(self) -> bool:
-        return "sensor_type" in self.columns
+    def _folders(self) -> tuple[str, ...]:
+        return PARTITION_COLUMNS if "sensor_type" in self.columns else PARTITION_COLUMNS[:1]
 
     @property
-    def _folders(self) -> tuple[str, ...]:
-        return PARTITION_COLUMNS if self._is_typed else PARTITION_COLUMNS[:1]
+    def _partition(self) -> list[Column]:
+        return [F.col(name).cast("string").alias(name) for name in self._folders]
+
+    def _register(self, spark: SparkSession) -> bool:
+        folders = ("window_date DATE", "type_key STRING")[: len(self._folders)]
+        stored = ", ".join([self.schema, f"{VALUE_COUNT} BIGINT", *folders])
+        return catalog.create_file_table(
+            spark, self.name, stored, self._folders, self.provider, self.warehouse
+        )
 
-    def _to_stored(self, rows: DataFrame) -> DataFrame:
-        layout = {"window_date": utc_date("window_start")}
-        if self._is_typed:
-            exact = F.col("sensor_type")
-            folder = _type_folder(exact)
-            layout |= {"sensor_type": folder, "irregular_type": F.when(folder != exact, exact)}
-        return rows.withColumns(layout)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        places = {"window_date": utc_date("window_start"), "type_key": type_key("sensor_type")}
+        return rows.withColumns({name: places[name] for name in self._folders})
 
-    def _read_partitions(self, spark: SparkSession, wanted: Column) -> DataFrame:
-        # Streaming jobs write through a session of their own, behind this one's file cache.
-        spark.catalog.refreshTable(self.name)
-        stored = spark.table(self.name).where(wanted)
-        if self._is_typed:
-            stored = stored.withColumn("sensor_type", F.coalesce("irregular_type", "sensor_type"))
-        return stored.select(*self.columns)
+    def _is_of_type(self, sensor_type: str) -> Column:
+        return F.col("type_key") == type_key(F.lit(sensor_type))
+
+    def _may_match(self, wanted: DataFrame) -> Column:
+        return self._is_in(self._partitions_of(wanted, check_keys=False))
 
-    def _partitions_of(self, updates: DataFrame, check_keys: bool) -> Column | None:
-        """A filter for the partitions that ``updates`` touch, or None if there are no updates."""
+    def _partitions_of(self, updates: DataFrame, check_keys: bool) -> list[Row]:
         counted = (
             updates.groupBy(*self.keys).count()
             if check_keys
             else updates.withColumn("count", F.lit(1))
         )
-        day = F.col("window_date").cast("string")
-        label = F.concat_ws("/", day, *self._folders[1:])
-        partitions = (
-            self._to_stored(counted)
-            .groupBy(day.alias("day"), label.alias("label"))
-            .agg(F.max("count").alias("copies"))
-            .collect()
-        )
-        if repeated := sorted(row.label for row in partitions if row.copies > 1):
+        copies = F.max("count").alias("copies")
+        partitions = self._placed(counted).groupBy(*self._partition).agg(copies).collect()
+        if repeated := sorted(self._label(row) for row in partitions if row.copies > 1):
             raise DuplicateKeyError(f"updates to {self.name} repeat a key in {repeated}")
-        if not partitions:
-            return None
-        days = [F.lit(text).cast("date") for text in sorted({row.day for row in partitions})]
-        return F.col("window_date").isin(days) & label.isin([row.label for row in partitions])
-
-    def _insert(self, stored: DataFrame, overwrite: bool) -> None:
-        spark = stored.sparkSession
-        by_position = stored.select(*spark.table(self.name).columns)
+        return partitions
+
+    def _label(self, partition: Row) -> str:
+        return "/".join(filter(None, (partition[name] for name in self._folders)))
+
+    def _is_in(self, partitions: Sequence[Row]) -> Column:
+        days = [F.lit(day).cast("date") for day in {row.window_date for row in partitions}]
+        labels = [self._label(partition) for partition in partitions]
+        return F.col("window_date").isin(days) & F.concat_ws("/", *self._folders).isin(labels)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        by_position = self._placed(rows.select(*self.columns, VALUE_COUNT))
+        dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
         with (
-            session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}),
+            session_settings(rows.sparkSession, dynamic),
             arranged_by_partition(by_position, *self._folders) as arranged,
         ):
             arranged.write.insertInto(self.name, overwrite=overwrite)
 
-    def _rewrite(self, rows: DataFrame, rewrites: Folder) -> None:
-        """Replace the partitions of ``rows``, which were computed from those very partitions.
+    def _complete_swaps(self, spark: SparkSession) -> None:
+        """Move in the partitions that a crashed overwrite had finished but not yet swapped.
 
-        Spark swaps a partition by deleting it and renaming another in. So the rows are saved beside
-        the table first; after a crash between the two steps, the next run swaps them in again.
+        Spark stages all new partitions, then deletes each old one and renames the new one in.
         """
-        saved = rewrites / uuid.uuid4().hex
-        self._to_stored(rows).write.parquet(f"{saved.uri}/rows")
-        saved.mark("ready")
-        self._swap_in(rows.sparkSession, saved)
-        (saved / "ready").remove()
-        saved.remove()
-
-    def _complete_rewrites(self, spark: SparkSession) -> Folder:
-        """Swap in what a crashed run had saved, and return the folder for such rows."""
-        rewrites = Folder(spark, f"{catalog.table_location(spark, self.name)}/_rewrites")
-        for marker in rewrites.matching("*/ready"):
-            saved = Folder(spark, marker.removesuffix("/ready"))
-            if not (saved / "done").exists():
-                self._swap_in(spark, saved)
-                saved.mark("done")
-        return rewrites
-
-    def _swap_in(self, spark: SparkSession, saved: Folder) -> None:
-        rows = spark.read.schema(spark.table(self.name).schema).parquet(f"{saved.uri}/rows")
-        self._insert(rows, overwrite=True)
-
-
-def _type_folder(sensor_type: Column) -> Column:
-    is_irregular = ~sensor_type.rlike(_FOLDER_SAFE_TYPE)
-    return F.when(is_irregular, _IRREGULAR_PARTITION).otherwise(sensor_type)
+        table = catalog.table_folder(spark, self.name)
+        partitions = "/".join(f"{name}=*" for name in self._folders)
+        for staging in table.children(".spark-staging-*"):
+            if not (staging / "_SUCCESS").exists() or (staging / _SWAPPED).exists():
+                continue
+            for staged in staging.children(partitions):
+                if not (place := table / staged.uri.removeprefix(f"{staging.uri}/")).exists():
+                    staged.move_to(place)
+            spark.catalog.recoverPartitions(self.name)
+            if waiting := staging.matching(partitions):
+                reader = spark.read.schema(f"{self.schema}, {VALUE_COUNT} BIGINT")
+                self._insert(reader.load(waiting, self.provider), overwrite=True)
+            staging.mark(_SWAPPED)
+
+
+def type_key(sensor_type: Column | str) -> Column:
+    """A folder's name for any type, and for no other: its plain beginning and its digest."""
+    plain = F.regexp_replace(F.substring(sensor_type, 1, 24), "[^A-Za-z0-9]", "_")
+    return F.concat(plain, F.lit("-"), F.substring(F.sha2(sensor_type, 256), 1, 32))
+
+
+def scratch_name(spark: SparkSession) -> str:
+    """A new name in ``SCRATCH_NAMESPACE``, which lies in the shared folder."""
+    catalog.create_namespace(spark, SCRATCH_NAMESPACE, scratch_folder(spark, "warehouse"))
+    return f"{SCRATCH_NAMESPACE}.stats_{uuid.uuid4().hex}"
+
+
+def with_value_count(stats: DataFrame) -> DataFrame:
+    """``stats`` with a null ``VALUE_COUNT`` unless they have one."""
+    if VALUE_COUNT in stats.columns:
+        return stats
+    return stats.withColumn(VALUE_COUNT, F.lit(None).cast("bigint"))
+
+
+def is_kept_from(keep_from: datetime | None) -> Column:
+    """Whether a row outlives an expiry of the windows before ``keep_from``."""
+    return F.col("window_start") >= keep_from if keep_from else F.lit(True)

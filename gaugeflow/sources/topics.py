@@ -3,18 +3,23 @@
 Both deliver rows of ``schemas.MESSAGE`` and accept rows with ``msg_key`` and ``payload``.
 """
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.folders import Folder
+from gaugeflow.runtime import broadcast_if_small, cached
 
 DEFAULT_TOPIC = "sensor-raw"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 class Topic(Protocol):
     """A log of keyed messages."""
@@ -22,8 +27,11 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest."""
 
-    def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The messages that arrive after the first start of the query at ``checkpoint``."""
+    def tail(self, spark: SparkSession, checkpoint: str, skipped: BatchHandler) -> DataFrame:
+        """The messages that arrive after the first start of the query at ``checkpoint``.
+
+        Saved progress always wins. If the backlog takes up a batch, that is shown to ``skipped``.
+        """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, as a batch."""
@@ -32,14 +40,21 @@ class Topic(Protocol):
         """Append ``messages``."""
 
 
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(
+    address: str,
+    batch_limit: int | None = None,
+    min_partitions: int | None = None,
+    group: str | None = None,
+) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name`` or at any other URI of message files.
 
-    ``batch_limit`` caps a micro-batch, in messages for Kafka and in files for a folder.
+    ``batch_limit`` caps a micro-batch, in messages for Kafka and in files for a folder. Kafka is
+    read by at least ``min_partitions`` tasks, and under a consumer id that begins with ``group``.
     """
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC, batch_limit)
+        name = parts.path.strip("/") or DEFAULT_TOPIC
+        return KafkaTopic(parts.netloc, name, batch_limit, min_partitions, group)
     return FolderTopic(address, files_per_batch=batch_limit)
 
 
@@ -69,13 +84,17 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, schemas.MESSAGE, self.files_per_batch)
 
-    def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """At the first start, record the files that are there as consumed without opening them."""
-        progress, marker = Folder(spark, checkpoint), "backlog-skipped"
-        if not (progress / marker).exists():
-            skip = self.stream(spark).writeStream.foreachBatch(lambda messages, batch_id: None)
-            skip.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
-            progress.mark(marker)
+    def tail(self, spark: SparkSession, checkpoint: str, skipped: BatchHandler) -> DataFrame:
+        """The backlog is the checkpoint's first batch: the files there at the first start."""
+        progress = Folder(spark, checkpoint)
+        if not (progress / "offsets").numbers():
+            progress.mark("skips-backlog")
+        if (progress / "skips-backlog").exists() and not (progress / "backlog-skipped").exists():
+            if not (progress / "commits").numbers():
+                # After a crash, this trigger repeats the batch as it was planned, and no other.
+                skip = self.stream(spark).writeStream.foreachBatch(skipped).trigger(once=True)
+                skip.start(checkpointLocation=checkpoint).awaitTermination()
+            progress.mark("backlog-skipped")
         return self.stream(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -84,25 +103,50 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages`` behind all earlier ones. One publisher writes at a time.
 
-        A key always lands in one partition. Offsets are unique but not consecutive, which spares
-        the shuffle that would bring a busy sensor's messages to one task.
+        A key always lands in one partition, whose offsets go on without a hole. Each task takes a
+        range of them, which spares the shuffle that would bring a busy sensor's messages together.
         """
         spark = messages.sparkSession
-        Folder(spark, self.path).create()
-        end = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
-        placed = messages.withColumn("msg_offset", F.monotonically_increasing_id() + end)
-        route = F.nvl2("msg_key", F.xxhash64("msg_key"), F.col("msg_offset"))
+        ends = self._end_offsets(spark)
+        partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "payload")), self.partitions)
+        routed = messages.withColumn("msg_partition", partition)
+        ordered = routed.sortWithinPartitions("msg_partition")
+        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        share, size = ["msg_partition", "task"], F.count("*")
+        taken = F.sum(size).over(Window.partitionBy("msg_partition").orderBy("task"))
+        end = F.lit(ends)[F.col("msg_partition").cast("int")] + taken
+        ranges = end.alias("end"), (end - size - F.min("place")).alias("shift")
         stamps = {
             "topic": F.lit(self.name),
-            "msg_partition": F.pmod(route, self.partitions),
+            "msg_offset": F.col("place") + F.col("shift"),
             "broker_time": F.current_timestamp(),
         }
-        self.deliver(placed.withColumns(stamps))
+        with (
+            cached(ordered.withColumns(places)) as placed,
+            cached(placed.groupBy(*share).agg(*ranges)) as shares,
+        ):
+            self.deliver(placed.join(broadcast_if_small(shares), share).withColumns(stamps))
+            reached = dict(shares.groupBy("msg_partition").max("end").collect())
+        ends = [reached.get(number, unmoved) for number, unmoved in enumerate(ends)]
+        self._noted_ends(spark).write_text(json.dumps(ends))
 
     def deliver(self, recorded: DataFrame) -> None:
         """Append messages that were recorded from a topic, keeping their offsets and times."""
+        self._noted_ends(recorded.sparkSession).write_text("")
         recorded.select(*schemas.ENVELOPE).write.mode("append").parquet(self.path)
 
+    def _noted_ends(self, spark: SparkSession) -> Folder:
+        return Folder(spark, self.path) / "_end_offsets"
+
+    def _end_offsets(self, spark: SparkSession) -> list[int]:
+        """Each partition's next offset. The topic is scanned only if its writer left no note."""
+        noted = json.loads(self._noted_ends(spark).read_text() or "[]")
+        if len(noted) == self.partitions:
+            return noted
+        Folder(spark, self.path).create()
+        last = dict(self.read(spark).groupBy("msg_partition").max("msg_offset").collect())
+        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -129,7 +173,7 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.readStream.load(format="kafka", **self.reader_options("earliest")))
 
-    def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def tail(self, spark: SparkSession, checkpoint: str, skipped: BatchHandler) -> DataFrame:
         return from_kafka(spark.readStream.load(format="kafka", **self.reader_options("latest")))
 
     def read(self, spark: SparkSession) -> DataFrame:

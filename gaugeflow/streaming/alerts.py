@@ -18,7 +18,7 @@ from gaugeflow.sources import console
 from gaugeflow.sources.alert_files import AlertFiles
 from gaugeflow.sources.batch_log import BatchLog
 from gaugeflow.sources.rules import read_rules
-from gaugeflow.streaming.base import BatchOutput, TopicJob, with_batch_time
+from gaugeflow.streaming.base import BatchOutput, ConsumerJob, with_batch_time
 
 _LOGGED_ALERT = (
     "msg_partition BIGINT, msg_offset BIGINT, alert_id STRING, sensor_id STRING, "
@@ -38,26 +38,22 @@ def quarantine_log(path: str) -> BatchLog:
 
 
 @dataclass(frozen=True, kw_only=True)
-class AlertJob(TopicJob):
+class AlertJob(ConsumerJob):
     """Writes one alert per out-of-range message and sets invalid messages aside.
 
-    The rules are read anew for every batch, so they can change while the job runs. With
-    ``from_latest``, the messages that are in the topic at the very first start never alert.
+    The rules are read anew for every batch, so they can change while the job runs.
     """
 
     alerts: AlertFiles | BatchLog
     quarantine: BatchLog
     rules_path: str | None = None
-    from_latest: bool = False
     echo: bool = False
 
     def outputs(self) -> Sequence[BatchOutput]:
         return self.alerts, self.quarantine
 
     def source(self, spark: SparkSession) -> DataFrame:
-        if self.from_latest:
-            return with_batch_time(self.topic.tail(spark, self.checkpoint))
-        return with_batch_time(self.topic.stream(spark))
+        return with_batch_time(super().source(spark))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rules = read_rules(batch.sparkSession, self.rules_path)

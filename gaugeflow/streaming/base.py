@@ -4,16 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.folders import Folder
 from gaugeflow.runtime import spread
 from gaugeflow.schemas import MESSAGE_ID
 from gaugeflow.sources.topics import Topic
+from gaugeflow.streaming.progress import Progress
 
 COMMIT_INTERVAL = timedelta(seconds=60)
 
@@ -54,7 +55,7 @@ class StreamJob(ABC):
 
     def prepare(self, spark: SparkSession) -> None:
         """Make the outputs ready; called at every start."""
-        if (Folder(spark, self.checkpoint) / "offsets").exists():
+        if Progress(spark, self.checkpoint).last_planned() >= 0:
             return
         for output in self.outputs():
             if not output.is_empty(spark):
@@ -62,8 +63,11 @@ class StreamJob(ABC):
 
     def last_committed(self, spark: SparkSession) -> int:
         """The id of the last batch whose progress was saved, or -1."""
-        commits = (Folder(spark, self.checkpoint) / "commits").matching("[0-9]*")
-        return max((int(uri.rpartition("/")[2]) for uri in commits), default=-1)
+        return Progress(spark, self.checkpoint).last_committed()
+
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        """Take one batch from the stream."""
+        self.process(spread(batch, *self.identity) if self.identity else batch, batch_id)
 
     def start(
         self,
@@ -77,7 +81,7 @@ class StreamJob(ABC):
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.process(spread(batch, *self.identity) if self.identity else batch, batch_id)
+            self.consume(batch, batch_id)
             if after_batch:
                 after_batch(batch_id)
 
@@ -106,6 +110,30 @@ class TopicJob(StreamJob):
         return self.topic.stream(spark)
 
 
+@dataclass(frozen=True, kw_only=True)
+class ConsumerJob(TopicJob):
+    """A job that can start at the end of the topic, and can note how far it has read.
+
+    With ``from_latest``, the messages that are in the topic at the very first start are skipped.
+    """
+
+    from_latest: bool = False
+    notes_position: bool = False
+
+    def source(self, spark: SparkSession) -> DataFrame:
+        if not self.from_latest:
+            return self.topic.stream(spark)
+        return self.topic.tail(spark, self.checkpoint, partial(self._note, was_read=False))
+
+    def consume(self, batch: DataFrame, batch_id: int) -> None:
+        super().consume(batch, batch_id)
+        self._note(batch, batch_id, was_read=True)
+
+    def _note(self, batch: DataFrame, batch_id: int, was_read: bool) -> None:
+        if self.notes_position:
+            Progress(batch.sparkSession, self.checkpoint).advance(batch, batch_id, was_read)
+
+
 @dataclass(frozen=True, kw_only=True)
 class FolderJob(TopicJob):
     """A job that keeps its result in the folder ``output``."""

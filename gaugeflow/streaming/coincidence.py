@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.instants import MINUTE
 from gaugeflow.operators.alerts import detect_alerts
 from gaugeflow.operators.messages import usable_readings
+from gaugeflow.runtime import cached
+from gaugeflow.schemas import column_names
 from gaugeflow.skewsafe.band_join import join_within
-from gaugeflow.sources.batch_log import BatchLog, days_around
+from gaugeflow.sources.batch_log import BatchLog, HourlyLog
 from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.base import BatchOutput, FolderJob
 
@@ -48,14 +50,17 @@ class CoincidenceJob(FolderJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         climate = usable_readings(batch).where(F.col("sensor_type").isin(*_SIDES))
-        log = BatchLog(f"{self.checkpoint}/alerts", _ALERT, "event_time")
-        log.append(detect_alerts(climate, read_rules(spark, self.rules_path)), batch_id)
-        nearby = log.read_days(spark, days_around(log.days_of(spark, batch_id), self.reach))
-        is_new = F.col("batch_id") == batch_id
-        pairs = self._match(nearby.where(is_new), nearby)
-        if batch_id > 0:
-            pairs = pairs.unionByName(self._match(nearby.where(~is_new), nearby.where(is_new)))
-        self.pairs.append(pairs, batch_id)
+        alerts = detect_alerts(climate, read_rules(spark, self.rules_path))
+        log = HourlyLog(f"{self.checkpoint}/alerts", _ALERT, "event_time")
+        with (
+            cached(alerts.select(*column_names(_ALERT))) as new,
+            cached(log.earlier(new, batch_id, ["location"], self.reach)) as old,
+        ):
+            pairs = self._match(new, new.unionByName(old))
+            if batch_id > 0:
+                pairs = pairs.unionByName(self._match(old, new))
+            self.pairs.append(pairs, batch_id)
+            log.append(new, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.pairs.read(spark).drop("batch_id")

@@ -7,24 +7,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.instants import HOUR
+from gaugeflow.functions.instants import HOUR, micros, shift_time
 from gaugeflow.operators.alerts import detect_alerts
 from gaugeflow.operators.messages import accepted, validate_readings
-from gaugeflow.runtime import cached
-from gaugeflow.schemas import MESSAGE_ID
+from gaugeflow.runtime import materialized
+from gaugeflow.schemas import MESSAGE_ID, column_names
 from gaugeflow.skewsafe.series import Series
 from gaugeflow.skewsafe.throttle import throttle
-from gaugeflow.sources.batch_log import BatchLog
+from gaugeflow.sources.batch_log import BatchLog, no_rows
 from gaugeflow.sources.batch_state import BatchState
 from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.base import BatchOutput, FolderJob
 
 _KEY = ["sensor_id", "alert_type"]
-_NOTIFICATION = (
+_ALERT = (
     "msg_partition BIGINT, msg_offset BIGINT, sensor_id STRING, alert_type STRING, "
-    "broker_time TIMESTAMP, value DOUBLE, suppressed_before BIGINT"
+    "broker_time TIMESTAMP, value DOUBLE"
+)
+_NOTIFICATION = f"{_ALERT}, suppressed_before BIGINT"
+_COOLDOWN = (
+    "sensor_id STRING, alert_type STRING, notified_at TIMESTAMP, suppressed BIGINT, "
+    "alerted_at TIMESTAMP"
 )
-_COOLDOWN = "sensor_id STRING, alert_type STRING, notified_at TIMESTAMP, suppressed BIGINT"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -33,6 +37,9 @@ class CooldownJob(FolderJob):
 
     Time is the broker's. Suppressed alerts do not extend the wait; the next notification counts
     them. Notifications go to ``output``.
+
+    An alert that arrives after later ones takes its sensor back to that time. The notifications
+    that this overturns are withdrawn, so the result does not depend on the order of the batches.
     """
 
     rules_path: str | None = None
@@ -40,7 +47,8 @@ class CooldownJob(FolderJob):
 
     @property
     def notifications(self) -> BatchLog:
-        return BatchLog(self.output, _NOTIFICATION)
+        """Each notification with the ``change`` 1, and again with -1 if it is withdrawn."""
+        return BatchLog(self.output, f"{_NOTIFICATION}, change INT", "broker_time")
 
     def outputs(self) -> Sequence[BatchOutput]:
         return (self.notifications,)
@@ -48,19 +56,63 @@ class CooldownJob(FolderJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = BatchState(f"{self.checkpoint}/cooldowns", _COOLDOWN)
-        cooldowns = state.after(spark, batch_id - 1)
         rules = read_rules(spark, self.rules_path)
-        alerts = detect_alerts(accepted(validate_readings(batch)), rules)
+        found = detect_alerts(accepted(validate_readings(batch)), rules)
+        self._alerts.append(found, batch_id)
+        arrived = self._alerts.read_batches(spark, batch_id)
+        before = state.after(spark, batch_id - 1)
+        rewound, alerts, undone = self._rewound(before, arrived, batch_id)
         per_instant = alerts.groupBy(*_KEY, F.unix_micros("broker_time").alias("at")).agg(
             F.count("*").alias("alerts"), F.min(F.struct(*MESSAGE_ID, "value")).alias("first")
         )
-        with cached(per_instant) as instants:
-            self.notifications.append(self._notify(instants, cooldowns), batch_id)
-            sent = self.notifications.read_batches(spark, batch_id)
+        with (
+            materialized(rewound, "cooldowns") as cooldowns,
+            materialized(per_instant, "instants") as instants,
+            materialized(self._notify(instants, cooldowns), "notifications") as sent,
+        ):
             state.write(_advance(cooldowns, instants, sent), batch_id)
+            withdrawals = undone.withColumn("change", F.lit(-1))
+            changes = sent.withColumn("change", F.lit(1)).unionByName(withdrawals)
+            self.notifications.append(_netted(changes), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.notifications.read(spark).drop("batch_id")
+        return _netted(self.notifications.read(spark)).drop("change")
+
+    @property
+    def _alerts(self) -> BatchLog:
+        return BatchLog(f"{self.checkpoint}/alerts", _ALERT, "broker_time")
+
+    def _rewound(
+        self, cooldowns: DataFrame, arrived: DataFrame, batch_id: int
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each key's cooldown before its first new alert, and alerts and notifications since."""
+        spark, time, since = arrived.sparkSession, F.col("broker_time"), F.col("since")
+        firsts = arrived.groupBy(*_KEY).agg(F.min(time).alias("since"))
+        overtaken = firsts.join(cooldowns, _KEY).where(since <= F.col("alerted_at"))
+        earliest = overtaken.agg(F.min(F.unix_micros(since))).first()[0]
+        if earliest is None:
+            return cooldowns, arrived, no_rows(spark, _NOTIFICATION)
+
+        horizon = F.timestamp_micros(F.lit(earliest - micros(self.cooldown)))
+        alerts, changes = (
+            log.read_since(spark, horizon).where(F.col("batch_id") < batch_id)
+            for log in (self._alerts, self.notifications)
+        )
+        alerts = alerts.join(overtaken, _KEY).where(time >= since).select(*arrived.columns)
+        notified = _netted(changes).join(overtaken, _KEY)
+        # Any notification before the horizon acts like one whose cooldown has just run out.
+        rewound = _summed(
+            cooldowns.join(overtaken.select(*_KEY), _KEY, "left_anti"),
+            overtaken.withColumn("notified_at", shift_time(since, -self.cooldown)),
+            alerts.withColumn("suppressed", F.lit(-1)),
+            notified.select(
+                *_KEY,
+                F.when(time < since, time).alias("notified_at"),
+                F.when(time >= since, F.col("suppressed_before") + 1).alias("suppressed"),
+            ),
+        )
+        undone = notified.where(time >= since).select(*column_names(_NOTIFICATION))
+        return rewound, arrived.unionByName(alerts), undone
 
     def _notify(self, instants: DataFrame, cooldowns: DataFrame) -> DataFrame:
         """The notifications among a batch's alerts, which come grouped by key and instant.
@@ -91,15 +143,28 @@ class CooldownJob(FolderJob):
 
 def _advance(cooldowns: DataFrame, instants: DataFrame, sent: DataFrame) -> DataFrame:
     """The cooldowns after a batch, whose alerts are suppressed until a notification covers them."""
-    arrived = instants.select(*_KEY, F.col("alerts").alias("suppressed"))
+    arrived = instants.select(
+        *_KEY, F.col("alerts").alias("suppressed"), F.timestamp_micros("at").alias("alerted_at")
+    )
     covered = sent.select(
         *_KEY,
         F.col("broker_time").alias("notified_at"),
         (-1 - F.col("suppressed_before")).alias("suppressed"),
     )
-    return (
-        cooldowns.unionByName(covered)
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*_KEY)
-        .agg(F.max("notified_at").alias("notified_at"), F.sum("suppressed").alias("suppressed"))
+    return _summed(cooldowns, arrived, covered)
+
+
+def _summed(cooldowns: DataFrame, *adjustments: DataFrame) -> DataFrame:
+    for adjustment in adjustments:
+        cooldowns = cooldowns.unionByName(adjustment, allowMissingColumns=True)
+    return cooldowns.groupBy(*_KEY).agg(
+        F.max("notified_at").alias("notified_at"),
+        F.sum("suppressed").alias("suppressed"),
+        F.max("alerted_at").alias("alerted_at"),
     )
+
+
+def _netted(changes: DataFrame) -> DataFrame:
+    """The notifications whose changes do not cancel out."""
+    net = F.sum("change").cast("int").alias("change")
+    return changes.groupBy(*column_names(_NOTIFICATION)).agg(net).where("change <> 0")

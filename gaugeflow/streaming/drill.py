@@ -54,12 +54,11 @@ class RunLedger:
         return self._spark.createDataFrame(numbered, _RUN)
 
     def _changes(self) -> DataFrame:
-        is_new = F.col("batch_id") > self._last_batch
-        partials = self._job.partials.read(self._spark)
-        panes = partials.groupBy("pane_start", *self._job.grain.keys).agg(
+        history = self._job.history
+        written = history.log.read(self._spark).where(F.col("batch_id") > self._last_batch)
+        rows = written.groupBy(*self._job.grain.row_key).agg(
             F.max("batch_id").alias("last_batch"),
-            F.sum(F.when(is_new, F.col("reading_count"))).alias("gained"),
-            F.bool_or(~is_new & F.isnotnull("pane_start")).alias("was_in_table"),
+            F.sum("added").alias("added"),
+            (F.max("reading_count") > F.sum("added")).alias("was_in_table"),
         )
-        updated = F.count_if(F.col("was_in_table") & F.isnotnull("gained"))
-        return panes.agg(F.max("last_batch"), F.sum("gained"), updated)
+        return rows.agg(F.max("last_batch"), history.messages(), F.count_if("was_in_table"))

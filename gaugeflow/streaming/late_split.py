@@ -13,12 +13,13 @@ from gaugeflow.operators.messages import usable_readings
 from gaugeflow.operators.readings import with_hour
 from gaugeflow.runtime import cached
 from gaugeflow.sources.batch_log import BatchLog
-from gaugeflow.sources.batch_state import DailyTable
 from gaugeflow.streaming.base import BatchOutput, FolderJob
 
 _KEY = ("window_start", "sensor_id")
-_COUNTS = "window_start TIMESTAMP, sensor_id STRING, on_time_count BIGINT, late_count BIGINT"
-_EXTREMES = "min_value DOUBLE, max_value DOUBLE"
+_PARTIAL = (
+    "window_start TIMESTAMP, sensor_id STRING, on_time_count BIGINT, late_count BIGINT, "
+    "total DOUBLE, min_value DOUBLE, max_value DOUBLE"
+)
 _LATE = f"msg_partition BIGINT, msg_offset BIGINT, broker_time TIMESTAMP, {schemas.MEASUREMENT}"
 
 
@@ -26,16 +27,15 @@ _LATE = f"msg_partition BIGINT, msg_offset BIGINT, broker_time TIMESTAMP, {schem
 class LateSplitJob(FolderJob):
     """Describes the messages that reach the broker within ``grace`` of their hour's end.
 
-    Lateness goes by the broker's clock, not by a watermark, so batch cuts do not affect it.
+    Lateness goes by the broker's clock, not by a watermark, so batch cuts do not affect it. A batch
+    only appends its own figures, which ``result`` pools.
     """
 
     grace: timedelta = 15 * MINUTE
 
     @property
-    def figures(self) -> DailyTable:
-        return DailyTable(
-            f"{self.output}/figures", f"{_COUNTS}, avg_value DOUBLE, {_EXTREMES}", "window_start"
-        )
+    def figures(self) -> BatchLog:
+        return BatchLog(f"{self.output}/figures", _PARTIAL)
 
     @property
     def late_messages(self) -> BatchLog:
@@ -46,19 +46,14 @@ class LateSplitJob(FolderJob):
         return self.figures, self.late_messages
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = BatchLog(
-            f"{self.checkpoint}/partials", f"{_COUNTS}, total DOUBLE, {_EXTREMES}", "window_start"
-        )
         readings = with_hour(usable_readings(batch).select(*schemas.column_names(_LATE)))
         is_late = F.col("broker_time") >= shift_time("window_start", HOUR + self.grace)
         with cached(readings.withColumn("is_late", is_late)) as split:
             self.late_messages.append(split.where("is_late"), batch_id)
-            log.append(_partials(split), batch_id)
-        self.figures.replace_days(_pooled(log.read_days(spark, log.days_of(spark, batch_id))))
+            self.figures.append(_partials(split), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.figures.read(spark)
+        return _pooled(self.figures.read(spark))
 
 
 def _partials(split: DataFrame) -> DataFrame:

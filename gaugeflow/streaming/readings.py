@@ -16,7 +16,7 @@ from gaugeflow.operators.messages import (
     without_valid_payloads,
 )
 from gaugeflow.runtime import cached
-from gaugeflow.sources.batch_log import BatchLog, days_in
+from gaugeflow.sources.batch_log import BatchLog, HourlyLog
 from gaugeflow.sources.batch_state import BatchState
 from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.alerts import quarantine_log
@@ -29,12 +29,12 @@ _MEASUREMENT = schemas.column_names(schemas.MEASUREMENT)
 class DeduplicationJob(FolderJob):
     """Stores each distinct reading once, however late its repeats come, below ``output``.
 
-    A repeat has the time of its original, so a batch is checked only against its own event days.
+    A repeat has the time of its original, so a batch is checked only against its own event hours.
     """
 
     @property
-    def readings(self) -> BatchLog:
-        return BatchLog(f"{self.output}/readings", schemas.MEASUREMENT, "event_time")
+    def readings(self) -> HourlyLog:
+        return HourlyLog(f"{self.output}/readings", schemas.MEASUREMENT, "event_time")
 
     @property
     def quarantine(self) -> BatchLog:
@@ -47,8 +47,7 @@ class DeduplicationJob(FolderJob):
         with cached(without_valid_payloads(validate_readings(batch, timed=True))) as judged:
             self.quarantine.append(rejected_messages(judged), batch_id)
             arrived = accepted(judged).select(*_MEASUREMENT)
-            same_days = self.readings.read_days(batch.sparkSession, days_in(arrived, "event_time"))
-            known = same_days.where(F.col("batch_id") < batch_id)
+            known = self.readings.earlier(arrived, batch_id, ["sensor_id", "event_time"])
             self.readings.append(
                 arrived.distinct().join(known, _MEASUREMENT, "left_anti"), batch_id
             )

@@ -6,12 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.functions.instants import MINUTE, utc_date
+from gaugeflow.functions.instants import MINUTE
 from gaugeflow.operators.alerts import counts_by_direction, detect_alerts
 from gaugeflow.operators.messages import usable_readings
 from gaugeflow.skewsafe.bursts import merge_spans, slot_spans
 from gaugeflow.sources.batch_log import BatchLog
-from gaugeflow.sources.batch_state import DailyTable
 from gaugeflow.sources.rules import read_rules
 from gaugeflow.streaming.base import BatchOutput, FolderJob
 
@@ -25,16 +24,16 @@ _COUNTS = ("low_alerts", "high_alerts")
 class AlertSessionJob(FolderJob):
     """Keeps the sessions of alerts that end after more than ``gap`` of quiet, at ``output``.
 
-    A session is stored in one piece per day. So a batch rewrites only the days that it touches,
-    even if a session has gone on for weeks; ``result`` joins the pieces across midnight.
+    A batch appends the sessions of its own alerts and reads nothing, even if a session has gone on
+    for weeks; ``result`` joins the pieces.
     """
 
     rules_path: str | None = None
     gap: timedelta = 30 * MINUTE
 
     @property
-    def pieces(self) -> DailyTable:
-        return DailyTable(self.output, _SPAN, "first_at")
+    def pieces(self) -> BatchLog:
+        return BatchLog(self.output, _SPAN)
 
     def outputs(self) -> Sequence[BatchOutput]:
         return (self.pieces,)
@@ -43,11 +42,7 @@ class AlertSessionJob(FolderJob):
         spark = batch.sparkSession
         alerts = detect_alerts(usable_readings(batch), read_rules(spark, self.rules_path))
         spans = slot_spans(alerts, ["sensor_id"], "event_time", self.gap, *counts_by_direction())
-        log = BatchLog(f"{self.checkpoint}/spans", _SPAN, "first_at")
-        log.append(spans, batch_id)
-        touched = log.read_days(spark, log.days_of(spark, batch_id))
-        dated = touched.withColumn("day", utc_date("first_at"))
-        self.pieces.replace_days(merge_spans(dated, ["sensor_id", "day"], self.gap, _COUNTS))
+        self.pieces.append(merge_spans(spans, ["sensor_id"], self.gap, _COUNTS), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         sessions = merge_spans(self.pieces.read(spark), ["sensor_id"], self.gap, _COUNTS)

@@ -14,13 +14,15 @@ from gaugeflow.sources.batch_log import BatchLog
 from gaugeflow.sources.batch_state import BatchState
 from gaugeflow.streaming.base import BatchOutput, FolderJob
 
+_PERIOD = "sensor_id STRING, first_at TIMESTAMP, last_at TIMESTAMP"
+
 
 @dataclass(frozen=True, kw_only=True)
 class SilenceJob(FolderJob):
     """Keeps below ``output`` the pauses of more than ``patience`` between a key's messages.
 
-    Batches are expected in the order of the broker's clock. The latest message of any sensor sets
-    the current time, so a silence shows while it lasts.
+    The latest message of any sensor sets the current time, so a silence shows while it lasts.
+    Messages may come in any order: one that falls into a past silence shortens or ends it.
     """
 
     patience: timedelta = 2 * HOUR
@@ -28,21 +30,17 @@ class SilenceJob(FolderJob):
     identity = ()
 
     @property
-    def ended(self) -> BatchLog:
-        """The silences that are over."""
-        return BatchLog(
-            f"{self.output}/ended", "sensor_id STRING, silent_since TIMESTAMP, resumed_at TIMESTAMP"
-        )
+    def past_periods(self) -> BatchLog:
+        """The periods of sending that are not, or no longer, their sensor's latest."""
+        return BatchLog(f"{self.output}/past_periods", _PERIOD)
 
     @property
     def last_seen(self) -> BatchState:
-        """Each sensor's latest sign of life, and whether it is silent now."""
-        return BatchState(
-            f"{self.output}/last_seen", "sensor_id STRING, last_at TIMESTAMP, is_silent BOOLEAN"
-        )
+        """Each sensor's latest period of sending, and whether it is silent now."""
+        return BatchState(f"{self.output}/last_seen", f"{_PERIOD}, is_silent BOOLEAN")
 
     def outputs(self) -> Sequence[BatchOutput]:
-        return self.ended, self.last_seen
+        return self.past_periods, self.last_seen
 
     def source(self, spark: SparkSession) -> DataFrame:
         return self.topic.stream(spark).select(
@@ -53,9 +51,9 @@ class SilenceJob(FolderJob):
         # Messages without a key are tracked under a null id: they move the clock and nothing else.
         is_sensor = F.isnotnull("sensor_id")
         known = self.last_seen.after(batch.sparkSession, batch_id - 1)
-        with cached(self._active_periods(batch, known)) as periods:
-            ended = periods.where(is_sensor & F.isnotnull("resumed_at"))
-            self.ended.append(ended.withColumnRenamed("last_at", "silent_since"), batch_id)
+        arrived = slot_spans(batch, ["sensor_id"], "broker_time", self.patience)
+        with cached(self._periods(known, arrived)) as periods:
+            self.past_periods.append(periods.where(is_sensor & F.isnotnull("resumed_at")), batch_id)
             now = periods.agg(F.max(F.unix_micros("last_at"))).first()[0]
             is_silent = is_sensor & (F.unix_micros("last_at") + micros(self.patience) < F.lit(now))
             latest = periods.where(F.isnull("resumed_at"))
@@ -63,14 +61,14 @@ class SilenceJob(FolderJob):
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All silences; those that still last have no ``resumed_at``."""
-        lasting = self.last_seen.read(spark).where("is_silent")
-        since = lasting.select("sensor_id", F.col("last_at").alias("silent_since"))
-        return self.ended.read(spark).drop("batch_id").unionByName(since, allowMissingColumns=True)
-
-    def _active_periods(self, batch: DataFrame, known: DataFrame) -> DataFrame:
-        """Each sensor's periods of sending since it was last ``known``, and when the next began."""
-        arrived = slot_spans(batch, ["sensor_id"], "broker_time", self.patience).drop("slot")
-        earlier = known.select("sensor_id", F.col("last_at").alias("first_at"), "last_at")
-        periods = merge_spans(arrived.unionByName(earlier), ["sensor_id"], self.patience)
+        latest = self.last_seen.read(spark)
+        ended = self._periods(self.past_periods.read(spark), latest).dropna(subset="resumed_at")
+        silences = ended.unionByName(latest.where("is_silent"), allowMissingColumns=True)
+        return silences.select("sensor_id", F.col("last_at").alias("silent_since"), "resumed_at")
+
+    def _periods(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        """The periods of sending that two sets of spans make, and when each next one began."""
+        spans = some.unionByName(others, allowMissingColumns=True)
         along = Window.partitionBy("sensor_id").orderBy("first_at")
+        periods = merge_spans(spans, ["sensor_id"], self.patience)
         return periods.withColumn("resumed_at", F.lead("first_at").over(along))

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.folders import Folder
-from gaugeflow.functions.instants import micros
 from gaugeflow.operators.messages import decode_readings
-from gaugeflow.operators.stats import HOURLY, Grain, combine_stats, finish_stats, partial_stats
+from gaugeflow.operators.stats import (
+    HOURLY,
+    Grain,
+    add_to_stats,
+    finish_stats,
+    partial_stats,
+    windows_of,
+)
 from gaugeflow.runtime import cached
-from gaugeflow.sources.batch_log import BatchLog, days_around
-from gaugeflow.sources.merge_table import MergeStatsTable
-from gaugeflow.sources.stats_table import StatsTable
-from gaugeflow.streaming.base import TopicJob, with_batch_time
+from gaugeflow.sources.batch_log import BatchLog
+from gaugeflow.sources.stats_table import VALUE_COUNT, StatsStore
+from gaugeflow.streaming.base import ConsumerJob, with_batch_time
+from gaugeflow.streaming.progress import Progress
+from gaugeflow.streaming.stats_history import StatsHistory
 
 logger = logging.getLogger(__name__)
 
@@ -24,70 +31,92 @@ _LOGGED_ROWS = 5
 
 
 @dataclass(frozen=True, kw_only=True)
-class _StatsJob(TopicJob):
-    table: StatsTable | MergeStatsTable
+class _StatsJob(ConsumerJob):
+    table: StatsStore
     grain: Grain = HOURLY
     decode: Callable[[DataFrame], DataFrame] = decode_readings
 
     null_safe: ClassVar[bool] = True
 
+    @property
+    def history(self) -> StatsHistory:
+        return StatsHistory(self.checkpoint, self.grain)
+
     def prepare(self, spark: SparkSession) -> None:
-        progress, grain = Folder(spark, self.checkpoint), self.grain
-        marker = f"grain-{micros(grain.length)}-{micros(grain.pane)}-{'-'.join(grain.keys)}"
-        if not (progress / marker).exists():
-            if progress.matching("grain-*"):
-                raise ValueError(f"{self.checkpoint} belongs to a job with other windows or keys")
-            progress.mark(marker)
+        self.history.claim(spark)
         self.table.create(spark)
 
-    def _upsert(self, partials: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Write ``rows``, the result of the batch with ``partials``, unless the batch is empty."""
-        messages = partials.agg(F.sum("reading_count")).first()[0]
+    def _upsert(self, rows: DataFrame, messages: int | None, batch_id: int) -> None:
+        """Write ``rows``, the result of a batch of so many ``messages``, unless it is empty."""
         if not messages:
             logger.info("batch %d is empty", batch_id)
             return
         self.table.upsert(rows, self.null_safe, check_keys=False)
         logger.info("batch %d: merged %d messages into %s", batch_id, messages, self.table.name)
-        for (row,) in rows.select(F.to_json(F.struct("*"))).take(_LOGGED_ROWS):
-            logger.info("batch %d: %s", batch_id, row)
+        if logger.isEnabledFor(logging.INFO):
+            for (row,) in rows.select(F.to_json(F.struct(*self.table.columns))).take(_LOGGED_ROWS):
+                logger.info("batch %d: %s", batch_id, row)
 
 
 @dataclass(frozen=True, kw_only=True)
 class AccumulatingStatsJob(_StatsJob):
-    """Counts every message exactly once, however late it is and however the stream is cut.
+    """Adds every message to its stored row exactly once, however late it is or the stream is cut.
 
-    Adding a batch onto the table would count it twice on replay. Instead the batch's moments go
-    into a log beside the checkpoint, and the windows that it touches are pooled afresh from there.
+    Adding a batch onto the table would count it twice on replay. So the rows that it leads to go
+    into the ``history`` first, and a replay writes those again. A batch reads no other's log.
+
+    ``replays`` is the checkpoint of a job that has read the topic before and noted its position.
+    What that job has put into the same table is not counted again.
     """
 
-    @property
-    def partials(self) -> BatchLog:
-        """The moments of every batch so far."""
-        return BatchLog(f"{self.checkpoint}/partials", self.grain.partial_schema, "pane_start")
+    replays: str | None = None
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, log = batch.sparkSession, self.partials
-        log.append(partial_stats(self.decode(batch), self.grain), batch_id)
-        own = log.read_batches(spark, batch_id)
-        if batch_id == 0 and not self.grain.slide:
-            # The backlog, by far the largest batch, has nothing to be pooled with.
-            self._upsert(own, finish_stats(own, self.grain), batch_id)
+    def prepare(self, spark: SparkSession) -> None:
+        super().prepare(spark)
+        if VALUE_COUNT not in spark.table(self.table.name).columns:
+            raise ValueError(f"add the column {VALUE_COUNT} BIGINT to {self.table.name} first")
+        table_note = Folder(spark, self.checkpoint) / "table"
+        if table_note.read_text():
             return
-        days = days_around(log.days_of(spark, batch_id), self.grain.length - self.grain.pane)
-        is_own = F.col("batch_id") == batch_id
-        pooled = combine_stats(log.read_days(spark, days), self.grain, touched_by=is_own)
-        with cached(pooled):
-            self._upsert(own, pooled, batch_id)
+        if not (found := self.table.read(spark)).isEmpty():
+            self.history.begin_with(found)
+            replayed_table = self.replays and Folder(spark, f"{self.replays}/table").read_text()
+            if replayed_table == self.table.name:
+                read = Progress(spark, self.replays).position().dropna()
+                inherited = _counted(self.replays).read(spark)
+                _counted(self.checkpoint).append(inherited.unionByName(read, True), batch_id=0)
+        table_note.write_text(self.table.name)
 
-    def batch_counts(self, spark: SparkSession) -> DataFrame:
-        """The ``input_rows`` that the decoder passed on in each batch, timeless ones included."""
-        batches = self.partials.read(spark).groupBy("batch_id")
-        return batches.agg(F.sum("reading_count").alias("input_rows"))
-
-    def stats_after(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The statistics as they stood after an earlier batch."""
-        so_far = self.partials.read(spark).where(F.col("batch_id") <= batch_id)
-        return combine_stats(so_far, self.grain)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark, log = batch.sparkSession, self.history.log
+        if not log.has_batch(spark, batch_id):
+            partials = partial_stats(self.decode(self._uncounted(batch)), self.grain)
+            if batch_id == 0 and self.table.read(spark).isEmpty():
+                # The backlog, by far the largest batch, has nothing to be pooled with.
+                log.append(add_to_stats(None, partials, self.grain), batch_id)
+            else:
+                with cached(partials):
+                    stored = self.table.matching(windows_of(partials, self.grain))
+                    log.append(add_to_stats(stored, partials, self.grain), batch_id)
+        rows = log.read_batches(spark, batch_id)
+        messages = rows.agg(self.history.messages()).first()[0]
+        self._upsert(rows.where(F.isnotnull("window_start")), messages, batch_id)
+
+    def _uncounted(self, batch: DataFrame) -> DataFrame:
+        counted = _counted(self.checkpoint)
+        if counted.is_empty(batch.sparkSession):
+            return batch
+        # One row per partition of the topic and earlier pass over it.
+        ranges = F.broadcast(counted.read(batch.sparkSession))
+        is_inside = batch.msg_offset.between(ranges.first_read, ranges.next_offset - 1)
+        is_counted = (batch.msg_partition == ranges.msg_partition) & is_inside
+        return batch.join(ranges, is_counted, "left_anti")
+
+
+def _counted(checkpoint: str) -> BatchLog:
+    """The ranges of offsets that the table held before the job of this checkpoint began."""
+    schema = "msg_partition BIGINT, first_read BIGINT, next_offset BIGINT"
+    return BatchLog(f"{checkpoint}/counted", schema)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -101,11 +130,12 @@ class ReplacingStatsJob(_StatsJob):
     null_safe = False
 
     def source(self, spark: SparkSession) -> DataFrame:
-        return with_batch_time(self.topic.stream(spark))
+        return with_batch_time(super().source(spark))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # By this stamp, a replay recognises the rows that its first attempt inserted.
         stamp = batch.select(F.unix_micros("batch_time")).first()
         now = F.timestamp_micros(F.lit(stamp[0])) if stamp else None
         with cached(partial_stats(self.decode(batch), self.grain)) as partials:
-            self._upsert(partials, finish_stats(partials, self.grain, now), batch_id)
+            messages = partials.agg(F.sum("reading_count")).first()[0]
+            self._upsert(finish_stats(partials, self.grain, now), messages, batch_id)

@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.folders import Folder
 from gaugeflow.functions.instants import HOUR, MINUTE
 from gaugeflow.operators import alerts
 from gaugeflow.operators.messages import usable_readings
@@ -111,6 +111,42 @@ def test_files_stay_within_their_size_whatever_the_lines(spark, tmp_path):
     assert documents[0]["detectedAt"] == "2025-03-10T01:00:00Z"
 
 
+def test_a_few_long_alerts_do_not_shrink_the_other_files(spark, tmp_path):
+    long = payload(value=99, location="x" * 40_000)
+    found = alerts_of(spark, [long if n % 668 == 0 else HOT for n in range(20_030)])
+    for _ in range(2):
+        AlertFiles(str(tmp_path)).append(found, batch_id=0)
+    sizes = [path.stat().st_size for path in tmp_path.rglob("*.json")]
+    assert len(lines_in(tmp_path)) == 20_030
+    assert len(sizes) <= 12 and max(sizes) <= MEBIBYTE
+
+
+def test_a_crash_while_the_backlog_is_skipped_loses_no_later_alert(spark, tmp_path):
+    def die(backlog, batch_id):
+        raise OSError("crash")
+
+    job = AlertJob(alerts=alert_log(str(tmp_path / "log")), from_latest=True, **wiring(tmp_path))
+    job.topic.deliver(messages(spark, [HOT] * 2))
+    with pytest.raises(StreamingQueryException, match="crash"):
+        job.topic.tail(spark, job.checkpoint, die)
+    job.topic.deliver(messages(spark, [HOT], first_offset=2))
+    job.run(spark)
+    # As if the crash had come between the skip and its note.
+    Path(job.checkpoint, "backlog-skipped").unlink()
+    job.topic.deliver(messages(spark, [HOT], first_offset=3))
+    job.run(spark)
+    assert_same_rows(job.alerts.read(spark).select("msg_offset"), [(2,), (3,)])
+
+
+def test_saved_progress_wins_over_starting_at_the_end(spark, tmp_path):
+    log = alert_log(str(tmp_path / "log"))
+    for offset, from_latest in enumerate([False, True]):
+        job = AlertJob(alerts=log, from_latest=from_latest, **wiring(tmp_path))
+        job.topic.deliver(messages(spark, [HOT], offset))
+        job.run(spark)
+    assert log.read(spark).count() == 2
+
+
 def test_tailing_an_empty_topic_misses_nothing(spark, tmp_path, capsys):
     (tmp_path / "topic").mkdir()
     job = AlertJob(
@@ -151,11 +187,11 @@ class TestRolling:
         assert self.commit(spark, tmp_path, 5).roll(spark)
         assert len(lines_in(tmp_path / "files")) == 9
 
-    def test_a_roll_that_crashed_is_not_published_twice(self, spark, tmp_path, monkeypatch):
+    def test_a_roll_that_crashed_is_not_published_twice(self, spark, tmp_path):
         job = self.commit(spark, tmp_path, 2)
-        with monkeypatch.context() as patched:
-            patched.setattr(Folder, "mark", lambda self, name: None)
-            job.roll(spark, closing=True)
+        job.roll(spark, closing=True)
+        # As if the crash had come after the files were moved in, but before that was noted.
+        Path(job.checkpoint, "rolled/0").unlink()
         self.commit(spark, tmp_path, 1).run(spark)
         assert len({line["alertId"] for line in lines_in(tmp_path / "files")}) == 3
         assert len(lines_in(tmp_path / "files")) == 3

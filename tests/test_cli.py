@@ -13,7 +13,7 @@ from gaugeflow.sources.alert_files import AlertFiles
 from gaugeflow.sources.dataset import Dataset
 from gaugeflow.sources.stats_table import StatsTable
 from tests.building import utc
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -38,8 +38,13 @@ def test_published_readings_feed_both_jobs_once(spark, recorded, tmp_path, run,
     for _ in range(2):
         run("publish {data}/sensor_readings.parquet @topic --checkpoint @published")
     echoed = run(f"fanout --source @topic --checkpoint @progress {table} --output @alerts --echo")
-    run("alerts --source @topic --checkpoint @progress/alerts --output @alerts")
-    run(f"stats --source @topic --checkpoint @progress/stats {table}")
+    run("alerts --source @topic --checkpoint @progress --group alerts --output @alerts")
+    run("reset stats --checkpoint @progress")
+    assert run("groups --source @topic --checkpoint @progress").count("NULL") == 3
+    run(f"stats --source @topic --checkpoint @progress --group stats --start latest {table}")
+    run("groups --source @topic --checkpoint @progress --output @lags")
+    lags = spark.read.parquet(str(tmp_path / "lags"))
+    assert lags.where("lag = 0 AND consumed = end_offset").count() == 6
 
     counted = StatsTable(table_name).read(spark).agg(F.sum("reading_count")).first()[0]
     assert counted == Dataset(spark, recorded).readings().dropna(subset="event_time").count()
@@ -47,16 +52,20 @@ def test_published_readings_feed_both_jobs_once(spark, recorded, tmp_path, run,
     assert table_name in run("tables")
 
 
-def test_the_grain_is_a_parameter(spark, run, table_name):
+def test_the_grain_is_a_parameter_and_the_history_knows_it(spark, tmp_path, run, table_name):
     grain = "--window-minutes 1 --group-by location"
     source = "--source {data}/sensor_messages.parquet"
     run(f"stats {source} --checkpoint @progress --table {table_name} {grain}")
     minutes = StatsTable(table_name, schema=Grain(keys=("location",)).schema).read(spark)
     assert {end - start for start, end, *_ in rows_of(minutes)} == {MINUTE}
+    assert f"|{minutes.count()}" in run("history --checkpoint @progress")
+    run("as-of 1 --checkpoint @progress --output @first")
+    first = spark.read.parquet(str(tmp_path / "first"))
+    assert_same_rows(first.drop("written_in"), rows_of(minutes))
 
 
-def test_backfill_compact_and_show(spark, recorded, run, table_name):
-    table = f"--table {table_name} --warehouse @warehouse"
+def test_backfill_compact_show_and_drop(spark, recorded, tmp_path, run, table_name):
+    table = f"--table {table_name} --warehouse @warehouse --format orc"
     hours = history_stats(Dataset(spark, recorded).readings())
     for _ in range(2):
         run(f"backfill {{data}}/sensor_readings.parquet {table}")
@@ -67,6 +76,10 @@ def test_backfill_compact_and_show(spark, recorded, run, table_name):
         == hours.where(F.col("window_start") >= utc("2025-03-04T12:00")).count()
     )
     assert run(f"show {table} --sensor-type temperature --limit 3").count("|temperature") == 3
+    for _ in range(2):
+        run(f"drop {table}")
+        assert not spark.catalog.tableExists(table_name)
+        assert not list((tmp_path / "warehouse").iterdir())
 
 
 def test_word_count_reports_and_never_overwrites(spark, tmp_path, run):

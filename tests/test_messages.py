@@ -27,6 +27,11 @@ NOT_AN_OBJECT = [
     payload() + b" junk",
     payload() + b"," + payload(),
     payload() + b"]",
+    payload() + b'],"x":[',
+    payload() + b'],"x":[{}',
+    payload() + b',{}],"x":[{}',
+    payload() + b'],"_closed":true} junk',
+    payload() + b",{}]} junk",
     payload().replace(b'"', b"'"),
     payload().replace(b"hall", b"h\xffll"),
     payload().replace(b"25.5", b"NaN"),
@@ -140,18 +145,22 @@ def test_encoding_rounds_to_even_and_writes_nulls_out(spark):
     assert json.loads(empty) == dict.fromkeys(schemas.PAYLOAD_FIELDS) | {"sensor_id": ""}
 
 
-def test_publishing_keeps_a_key_in_its_partition_and_never_reuses_an_offset(spark, tmp_path):
+def test_publishing_keeps_a_key_in_its_partition_and_leaves_no_hole(spark, tmp_path, monkeypatch):
     topic = FolderTopic(str(tmp_path / "topic"))
-    batch = frame(
-        spark,
-        [(b"a", b"1"), (b"b", b"2"), (b"a", b"3"), (None, b"4")],
-        "msg_key BINARY, payload BINARY",
-    )
-    topic.publish(batch)
-    topic.publish(batch)
+    key = F.when(F.col("id") % 7 > 0, F.col("id") % 7).cast("string").cast("binary")
+    batch = spark.range(0, 90, 1, 4).select(key, F.col("id").cast("string").cast("binary"))
+    topic.deliver(messages(spark, [b"recorded"], first_offset=40))
+    topic.publish(batch.toDF("msg_key", "payload"))
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(FolderTopic, "read")
+        topic.publish(batch.toDF("msg_key", "payload"))
+
     published = topic.read(spark).collect()
-    assert len({(row.msg_partition, row.msg_offset) for row in published}) == 8
-    assert len({row.msg_partition for row in published if row.msg_key == b"a"}) == 1
+    assert len(published) == 181
+    assert len({row.msg_partition for row in published if row.msg_key == b"1"}) == 1
+    for partition, first in enumerate([40, 0, 0]):
+        offsets = sorted(row.msg_offset for row in published if row.msg_partition == partition)
+        assert offsets == list(range(first, first + len(offsets)))
 
 
 def test_addresses_choose_the_kind_of_topic():
@@ -159,11 +168,13 @@ def test_addresses_choose_the_kind_of_topic():
         "s3a://bucket/topic", files_per_batch=5
     )
     assert open_topic("kafka://a:9092") == KafkaTopic("a:9092", "sensor-raw")
-    assert open_topic("kafka://a:9092,b:9092/raw", 100).reader_options("latest") == {
+    assert open_topic("kafka://a:9092,b:9092/raw", 100, 8, "alerts").reader_options("latest") == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "raw",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "100",
+        "minPartitions": "8",
+        "groupIdPrefix": "alerts",
     }
 
 

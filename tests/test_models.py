@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from gaugeflow.models import faults
 from gaugeflow.models.anomaly import AnomalyModel
 from gaugeflow.models.forecast import forecast_day
+from gaugeflow.operators.alerts import judge_readings
 from gaugeflow.plans import learning
+from gaugeflow.schemas import MESSAGE_ID
 from gaugeflow.sources.dataset import Dataset
 from tests.building import utc
 from tests.comparing import assert_same_rows, rows_of
@@ -66,13 +68,25 @@ def test_fault_model_without_verdicts_is_undecided(spark):
     )
 
 
-def test_learned_scores_flag_error_codes_and_little_else(spark, recorded_fleet):
+def test_learned_scores_flag_error_codes_and_rank_faults_within_range(spark, recorded_fleet):
     scores = learning.learned_anomaly_scores(spark, recorded_fleet)
     flagged = F.avg(F.col("is_anomaly").cast("double"))
     shares = dict(scores.groupBy(F.col("value") == -999).agg(flagged).collect())
     assert shares[True] == 1
     assert 0 < shares[False] < 0.03
 
+    labels = spark.read.parquet(Dataset(spark, recorded_fleet).path("message_labels"))
+    ruled = judge_readings(scores, Dataset(spark, recorded_fleet).rules())
+    in_range = ruled.where("alert_type IS NULL").join(labels, list(MESSAGE_ID))
+    by_label = dict(
+        in_range.dropna(subset="label").groupBy("label").agg(F.collect_list("score")).collect()
+    )
+    sound = np.sort(by_label["sound"])
+    areas = {
+        label: np.searchsorted(sound, by_label[label]).mean() / len(sound) for label in by_label
+    }
+    assert areas["spike"] > 0.85 and areas["drift"] > 0.74, areas
+
 
 def test_anomaly_model_is_saved_whole(spark, awkward, tight_limits, tmp_path):
     fitted = AnomalyModel.fit(Dataset(spark, awkward).readings(), str(tmp_path))

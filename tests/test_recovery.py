@@ -12,11 +12,12 @@ from gaugeflow.models.baselines import learn_baselines
 from gaugeflow.operators.messages import usable_readings
 from gaugeflow.plans import alert_jobs_sql, cluster_sql, learning_sql, sensors_sql, stats_jobs_sql
 from gaugeflow.plans.alerts import alert_incidents
-from gaugeflow.plans.replay import Replay
+from gaugeflow.plans.replay import Replay, drain_recorded
 from gaugeflow.plans.sensors import rolling_spikes
 from gaugeflow.plans.stats_jobs import MOVING_HOUR_PER_PLACE
 from gaugeflow.schemas import MESSAGE, MESSAGE_ID
 from gaugeflow.sources.alert_files import AlertFiles
+from gaugeflow.sources.batch_log import HourlyLog
 from gaugeflow.sources.dataset import Dataset
 from gaugeflow.sources.stats_table import StatsTable
 from gaugeflow.streaming.alerts import AlertJob, quarantine_log
@@ -130,13 +131,52 @@ def test_baseline_scores(spark, drill, tmp_path):
     assert_matches_sql(job.result(spark), learning_sql.STREAM_BASELINE_SCORES, drill.data.folder)
 
 
-def test_learned_scores_cover_each_known_reading_once(spark, drill, tmp_path):
-    model = AnomalyModel.fit(drill.data.readings(), str(tmp_path / "model"))
-    job = AnomalyScoreJob(model_path=str(tmp_path / "model"), output=drill.output, **drill.wiring)
+def test_learned_scores_cover_every_usable_message_whatever_the_cuts(spark, drill, tmp_path):
+    model_path = str(tmp_path / "model")
+    AnomalyModel.fit(drill.data.readings(), model_path)
+    job = AnomalyScoreJob(model_path=model_path, output=drill.output, **drill.wiring)
     drill.run(job)
-    known = usable_readings(drill.data.envelopes()).join(model.habits, "sensor_id", "left_semi")
-    scored = job.result(spark).where(F.col("score").between(0, 1e6))
-    assert_same_rows(scored.select(*MESSAGE_ID), rows_of(known.select(*MESSAGE_ID)))
+    scores = job.result(spark)
+    assert_same_rows(
+        scores, rows_of(drain_recorded(drill.data, AnomalyScoreJob, model_path=model_path))
+    )
+    usable = usable_readings(drill.data.envelopes()).select(*MESSAGE_ID)
+    explained = scores.where(F.col("score").between(0, 1e6) | (F.col("basis") == "none"))
+    assert_same_rows(explained.select(*MESSAGE_ID), rows_of(usable))
+
+
+@pytest.mark.parametrize("cut", ["msg_offset % 3", "msg_partition % 3"])
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (SilenceJob, sensors_sql.STREAM_SILENT_SENSORS),
+        (CooldownJob, alert_jobs_sql.STREAM_ALERT_COOLDOWN),
+    ],
+    ids=["silences", "cooldown"],
+)
+def test_batches_need_not_follow_the_brokers_clock(spark, awkward, tmp_path, job_type, sql, cut):
+    drill = Drill(Dataset(spark, awkward), tmp_path)
+    rules = {"rules_path": drill.data.rules_path} if job_type is CooldownJob else {}
+    job = job_type(output=drill.output, **rules, **drill.wiring)
+    for part in range(3):
+        job.topic.deliver(drill.data.envelopes().where(F.expr(cut) == part))
+        if part == 1:
+            assert crash_after_writing(spark, job)
+        else:
+            job.run(spark)
+    assert_matches_sql(job.result(spark), sql, awkward)
+
+
+def test_a_lookup_reads_only_the_hours_that_its_batch_touches(spark, tmp_path):
+    log = HourlyLog(str(tmp_path / "log"), "key STRING, time TIMESTAMP", "time")
+    day = [(key, at("2025-03-09T00:00") + n * 30 * MINUTE) for key in "ab" for n in range(48)]
+    log.append(frame(spark, day, log.schema), 0)
+    batch = frame(spark, [("a", at("2025-03-09T22:10"))], log.schema)
+    log.append(batch, 1)
+    earlier = log.earlier(batch, 1, ["key"])
+    assert_same_rows(earlier, day[44:46])
+    assert len(earlier.inputFiles()) <= 2
+    assert_same_rows(log.earlier(batch, 1, ["key"], reach=MINUTE), day[42:48])
 
 
 def test_snapshot_ingest(spark, awkward, tmp_path):
@@ -175,6 +215,7 @@ def test_a_silence_shows_while_it_lasts(spark, drill):
     assert silences_after((b"a", 0), (None, 120)) == []
     assert silences_after((None, 121)) == [("a", start, None)]
     assert silences_after((b"a", 130)) == [("a", start, start + 130 * MINUTE)]
+    assert silences_after((b"a", 119)) == []
 
 
 def test_a_new_checkpoint_may_not_take_over_an_old_output(spark, drill, tmp_path):

@@ -4,7 +4,9 @@ import logging
 import statistics
 from dataclasses import replace
 from random import Random
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,11 +15,20 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas
 from gaugeflow.functions.instants import HOUR, MINUTE
 from gaugeflow.operators.messages import decode_readings
-from gaugeflow.operators.stats import Grain, combine_stats, partial_stats, window_stats
+from gaugeflow.operators.stats import (
+    Grain,
+    combine_stats,
+    history_stats,
+    partial_stats,
+    window_stats,
+)
+from gaugeflow.sources.batch_log import BatchLog
 from gaugeflow.sources.stats_table import StatsTable
 from gaugeflow.sources.topics import FolderTopic
 from gaugeflow.streaming.drill import crash_after_writing
+from gaugeflow.streaming.groups import ConsumerGroup, group_lags
 from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
+from gaugeflow.streaming.stats_history import StatsHistory, UnknownVersionError
 from tests.building import at, frame, messages, payload, utc
 from tests.comparing import assert_same_rows, rows_of
 
@@ -145,7 +156,78 @@ def test_the_job_accounts_for_its_batches_and_keeps_foreign_rows(spark, tmp_path
     assert_same_rows(
         figures(job.table.read(spark)), [WHOLE_FIRST_HOUR, SECOND_HOUR, *rows_of(figures(foreign))]
     )
-    assert_same_rows(job.batch_counts(spark), [(0, 6), (2, 2)])
-    assert_same_rows(figures(job.stats_after(spark, 0)), [FIRST_HOUR, SECOND_HOUR])
+    history = StatsHistory.at(spark, job.checkpoint)
+    versions = history.versions(spark).select("version", "rows_written", "messages")
+    assert_same_rows(versions, [(0, 1, None), (1, 2, 6), (3, 1, 2)])
+    assert_same_rows(figures(history.as_of(spark, 0)), rows_of(figures(foreign)))
+    assert_same_rows(
+        figures(history.as_of(spark, 2)), [FIRST_HOUR, SECOND_HOUR, *rows_of(figures(foreign))]
+    )
+    with pytest.raises(UnknownVersionError, match="latest is 3"):
+        history.as_of(spark, 4)
     for logged in ("batch 0: merged 6 messages", "batch 1 is empty", '"avg_value":24.0'):
         assert logged in caplog.text
+
+
+@pytest.mark.parametrize("writer", ["backfill", "another"])
+def test_a_stored_hour_gains_a_streamed_reading_once_even_after_a_crash(spark, tmp_path, writer):
+    job = new_job(spark, tmp_path, AccumulatingStatsJob)
+    readings = decode_readings(delivery(spark, ON_TIME)).withColumnRenamed(
+        "msg_offset", "reading_id"
+    )
+    if writer == "backfill":
+        job.table.upsert(history_stats(readings))
+    else:
+        job.table.append(window_stats(readings.dropna(subset="value")))
+    job.topic.deliver(delivery(spark, LATE))
+    assert crash_after_writing(spark, job)
+    job.run(spark)
+    pooled = (*WHOLE_FIRST_HOUR[:-1], 5 if writer == "backfill" else 4)
+    assert_same_rows(figures(job.table.read(spark)), [pooled, SECOND_HOUR])
+
+
+def test_a_reset_counts_what_was_skipped_and_nothing_twice(spark, tmp_path):
+    template = new_job(spark, tmp_path, AccumulatingStatsJob)
+    group = ConsumerGroup(spark, str(tmp_path / "groups"), "stats")
+
+    def job(**options):
+        return replace(
+            template, replays=group.previous_checkpoint(), **group.job_options(), **options
+        )
+
+    def lags():
+        return rows_of(group_lags(spark, group.root, template.topic))
+
+    template.topic.deliver(delivery(spark, ON_TIME))
+    job(from_latest=True).run(spark)
+    template.topic.deliver(delivery(spark, LATE, first_offset=10))
+    assert crash_after_writing(spark, job())
+    assert lags() == [("stats", 0, 0, 2, 6, 12)]
+    with pytest.raises(RuntimeError, match="middle of a batch"):
+        group.reset()
+    job().run(spark)
+
+    for table in (template.table, template.table, StatsTable.scratch(spark)):
+        group.reset()
+        job(table=table).run(spark)
+        assert_same_rows(figures(table.read(spark)), [WHOLE_FIRST_HOUR, SECOND_HOUR])
+    assert lags() == [("stats", 0, 8, 0, 12, 12)]
+
+
+def test_the_log_that_a_batch_reads_does_not_grow_with_the_day(spark, tmp_path, monkeypatch):
+    def read_and_note(log, session, folders):
+        rows = read(log, session, folders)
+        read_rows.append(
+            sum(pq.read_metadata(urlsplit(file).path).num_rows for file in rows.inputFiles())
+        )
+        return rows
+
+    job, read, read_rows = new_job(spark, tmp_path, AccumulatingStatsJob), BatchLog._read, []
+    monkeypatch.setattr(BatchLog, "_read", read_and_note)
+    job.prepare(spark)
+    values = {f"{n // 3:02}:{n % 3}0:00": n * n % 7 or None for n in range(50)}
+    for batch_id, (time, value) in enumerate(values.items()):
+        job.process(delivery(spark, {time: value}).coalesce(1), batch_id)
+    assert read_rows == [2] * 50
+    expected = window_stats(decode_readings(delivery(spark, values)))
+    assert_same_rows(figures(job.table.read(spark)), rows_of(figures(expected)))

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.functions.instants import HOUR
 from gaugeflow.sources import catalog
 from gaugeflow.sources.batch_log import BatchLog
+from gaugeflow.sources.foreign_table import ForeignStatsTable, open_stats_table
 from gaugeflow.sources.merge_table import MergeStatsTable
 from gaugeflow.sources.stats_table import DuplicateKeyError, StatsTable
 from tests.building import at, frame, utc
@@ -33,11 +35,9 @@ def stats(spark, *rows):
     return frame(spark, list(rows), schemas.STATS)
 
 
-def open_table(spark, warehouse: Path) -> StatsTable:
+def open_table(spark, warehouse: Path, provider: str = "parquet"):
     """The table in ``warehouse``, under a name that the catalog does not know yet."""
-    table = StatsTable(f"test_{uuid.uuid4().hex}.hourly", str(warehouse))
-    table.create(spark)
-    return table
+    return open_stats_table(spark, f"test_{uuid.uuid4().hex}.hourly", provider, str(warehouse))
 
 
 @pytest.fixture
@@ -59,6 +59,24 @@ def test_creating_and_dropping_can_be_repeated(spark, table, tmp_path):
     assert not (tmp_path / "hourly").exists()
 
 
+def test_a_table_that_a_later_session_drops_stays_dropped(spark, table, tmp_path, caplog):
+    table.append(stats(spark, hour("08T10")))
+    catalog.drop_table(spark, open_table(spark, tmp_path).name)
+    assert str(tmp_path / "hourly") in caplog.text
+    open_table(spark, tmp_path).upsert(stats(spark, hour("08T11")))
+    assert_same_rows(open_table(spark, tmp_path).read(spark), [hour("08T11")])
+
+
+def test_unusual_types_spare_each_others_files_and_show_in_plain_sql(spark, table):
+    types = ["온도", "습도", "x" * 65, "x" * 66]
+    table.append(stats(spark, *(hour("08T10", sensor_type=name) for name in types)))
+    before = [table.read(spark, name).inputFiles() for name in types]
+    table.upsert(stats(spark, hour("08T10", sensor_type="온도", version=2)))
+    after = [table.read(spark, name).inputFiles() for name in types]
+    assert before[0] != after[0] and before[1:] == after[1:]
+    assert_same_rows(spark.sql(f"SELECT sensor_type FROM {table.name}"), [(t,) for t in types])
+
+
 def test_every_type_reads_back_exactly_and_from_its_own_partition(spark, table):
     types = [
         "temperature",
@@ -109,30 +127,55 @@ def test_updates_with_a_repeated_key_are_refused(spark, table):
     assert table.read(spark).isEmpty()
 
 
-@pytest.mark.parametrize("operation", ["upsert", "compact"])
-def test_a_crash_in_the_middle_of_a_swap_loses_no_row(
-    spark, table, tmp_path, monkeypatch, operation
+def test_a_crash_in_the_middle_of_a_swap_loses_no_row(spark, table, tmp_path):
+    # What a killed overwrite leaves: day 8 is deleted but not yet replaced, and day 9 is still old.
+    table.append(stats(spark, hour("07T10"), hour("09T10")))
+    written = [hour("08T10"), hour("08T11", version=2), hour("09T10", version=2)]
+    open_table(spark, tmp_path / "other").append(stats(spark, *written))
+    staging = (tmp_path / "other/hourly").rename(tmp_path / "hourly/.spark-staging-killed")
+    (staging / "_SUCCESS").touch()
+
+    restarted = open_table(spark, tmp_path)
+    assert_same_rows(restarted.read(spark), [hour("07T10"), *written])
+    assert not list(staging.glob("window_date=2025-03-08/*"))
+    restarted.upsert(stats(spark, hour("09T10", version=3)))
+    expected = [hour("07T10"), *written[:2], hour("09T10", version=3)]
+    assert_same_rows(open_table(spark, tmp_path).read(spark), expected)
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):
+    table.append(stats(spark, hour("08T10")))
+    failing = F.raise_error(F.concat("location", F.lit(" failed"))).cast("double")
+    with pytest.raises(Exception, match="hall failed"):
+        table.upsert(stats(spark, hour("08T11")).repartition(2).withColumn("avg_value", failing))
+    assert_same_rows(table.read(spark), [hour("08T10")])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(("provider", "partition_by"), [("parquet", []), ("orc", ["sensor_type"])])
+def test_another_writers_table_keeps_its_form_through_a_crash(
+    spark, tmp_path, monkeypatch, provider, partition_by
 ):
-    def lose_the_partition(self, stored, overwrite):
-        catalog.drop_partitions(
-            spark, self.name, [{"window_date": "2025-03-08", "sensor_type": "temperature"}]
+    def lose_the_rows(self, spark, copy):
+        spark.createDataFrame([], spark.table(self.name).schema).write.insertInto(
+            self.name, overwrite=True
         )
         raise OSError("crash")
 
-    table.append(stats(spark, hour("08T10"), hour("08T11"), hour("08T11", version=2)))
+    found = [
+        hour("07T10", sensor_type="co2"), hour("08T10"), hour("08T10", version=2), hour("08T11")
+    ]
+    stats(spark, *found).write.partitionBy(*partition_by).save(str(tmp_path / "hourly"), provider)
+    open_table(spark, tmp_path, provider).upsert(stats(spark, hour("08T12", None)))
     with monkeypatch.context() as patched, pytest.raises(OSError, match="crash"):
-        patched.setattr(StatsTable, "_insert", lose_the_partition)
-        if operation == "upsert":
-            table.upsert(stats(spark, hour("08T11", version=2)))
-        else:
-            table.compact(spark, utc("2025-03-01T00:00"))
-
-    restarted = open_table(spark, tmp_path)
-    assert_same_rows(restarted.read(spark), [hour("08T10"), hour("08T11", version=2)])
-    restarted.upsert(stats(spark, hour("08T10", version=3)))
-    assert_same_rows(
-        open_table(spark, tmp_path).read(spark),
-        [hour("08T10", version=3), hour("08T11", version=2)],
+        patched.setattr(ForeignStatsTable, "_overwrite", lose_the_rows)
+        open_table(spark, tmp_path, provider).upsert(stats(spark, hour("08T11", version=3)))
+    open_table(spark, tmp_path, provider).compact(spark, utc("2025-03-08T00:00"))
+
+    table = open_table(spark, tmp_path, provider)
+    assert_same_rows(table.read(spark), [found[2], hour("08T11", version=3), hour("08T12", None)])
+    assert sorted(spark.read.load(str(tmp_path / "hourly"), provider).columns) == sorted(
+        table.columns
     )
 
 
@@ -141,11 +184,13 @@ def test_compaction_is_repeatable_and_expired_rows_stay_gone(spark, table, tmp_p
     expired = [hour("07T23", sensor_type=None), hour("08T11"), hour("08T11", sensor_type="it's")]
     table.append(stats(spark, *kept, *expired))
     table.append(stats(spark, hour("08T12", None)))
+    files = set()
     for _ in range(2):
         open_table(spark, tmp_path).compact(spark, utc("2025-03-08T12:00"))
         remaining = open_table(spark, tmp_path).read(spark)
         assert_same_rows(remaining, kept)
-        assert len(remaining.inputFiles()) == 2
+        files.update(remaining.inputFiles())
+        assert len(files) == 2
 
 
 def test_log_takes_a_new_column_and_a_repeated_batch(spark, tmp_path):
@@ -174,3 +219,5 @@ def test_native_merge_gets_as_far_as_the_table_format(spark):
         native.upsert(stats(spark, hour("08T10"), hour("08T10")))
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
         native.upsert(stats(spark, hour("08T10")))
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        native.compact(spark)
