@@ -45,6 +45,7 @@ def assert_same_rows(
 def assert_matches_sql(result: DataFrame, sql: str, folder: str, free: Sequence[str] = ()):
     """Fail unless ``result``, apart from its ``free`` columns, equals that of ``sql``."""
     expected = run_sql(sql, folder)
+    assert expected.num_rows > 0, "the tables give this comparison nothing to compare"
     determined = result.drop(*free)
     assert determined.columns == expected.column_names
     assert_same_rows(determined, rows_of(expected))

@@ -30,13 +30,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """The smallest folder of recorded tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def recorded_fleet() -> str:
     """Recorded tables with enough sensors to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def folder(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("tight_limits")
     return request.getfixturevalue(request.param)
+
+
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
