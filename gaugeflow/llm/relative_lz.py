@@ -10,7 +10,7 @@ it. The directory compares fingerprints, the parse compares the words themselves
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -74,31 +74,30 @@ def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(size // SHARD_TEXT_BYTES + 1, 2 * cores)
 
-    def pack_needs(needs: np.ndarray) -> pa.RecordBatch:
-        return parcels(scramble(needs[0].view(np.uint64)) % shards, needs)
-
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A slice settles its own repeats, so it lists a window once however common that is.
+        # A slice settles its own repeats, so it lists a window once however common that is. Their
+        # needs go to the window's shard too, as a task that is run again may slice differently.
         for piece in slices(batches):
             words = Words(piece["text"])
             fingerprints, counts = words.windows(window)
             doc_ids = np.repeat(piece["doc_id"].to_numpy(), counts)
             entries = (fingerprints.view(np.int64), doc_ids, ranges(0, counts) // BLOCK_WINDOWS)
-            is_first, needs = _first_occurrences(*entries)
             # With the first word mixed in, the shard adds to the bits of the fingerprint.
             first_words = words.hashes[ranges(words.offsets[:-1], counts)]
-            shard = scramble(fingerprints + first_words) % shards
+            shard = (scramble(fingerprints + first_words) % shards).view(np.int64)
+            is_first, later, needs = _first_occurrences(*entries)
+            need_shard, *needs = _distinct([shard[later], *needs])
             listed = parcels(shard[is_first], [column[is_first] for column in entries])
-            for is_need, packed in ((False, listed), (True, pack_needs(needs))):
+            for is_need, packed in ((False, listed), (True, parcels(need_shard, needs))):
                 yield packed.append_column("is_need", pa.repeat(is_need, packed.num_rows))
 
     def settle(shard: pa.Table) -> pa.Table:
-        _, needs = _first_occurrences(*unpack(shard.filter(pc.invert(shard["is_need"])), 3))
-        settled = shard.filter(shard["is_need"]).drop_columns("is_need")
-        return pa.concat_tables([settled, pa.table(pack_needs(needs)).cast(settled.schema)])
+        *_, needs = _first_occurrences(*unpack(shard.filter(pc.invert(shard["is_need"])), 3))
+        needs = _distinct(np.hstack([needs, unpack(shard.filter(shard["is_need"]), 3)]))
+        return pa.table(parcels(scramble(needs[0].view(np.uint64)) % shards, needs))
 
     def list_needs(shard: pa.Table) -> pa.Table:
-        return pa.table(list(_distinct(unpack(shard, 3))), names=["doc_id", "source", "block"])
+        return pa.table(_distinct(unpack(shard, 3)), names=["doc_id", "source", "block"])
 
     needs = (
         texts.mapInArrow(list_windows, f"{PARCEL}, is_need BOOLEAN")
@@ -112,8 +111,8 @@ def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
 
 def _first_occurrences(
     fingerprints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries are the first of their window, and the blocks that later documents need."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which entries are the first of their window, those of later documents, and their needs."""
     order = np.argsort(fingerprints)
     sizes = np.diff(run_offsets(fingerprints[order]))
     repeated, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
@@ -123,13 +122,14 @@ def _first_occurrences(
     is_first = np.ones(len(order), bool)
     is_first[repeated] = False
     is_first[firsts] = True
-    sources = np.repeat(firsts, sizes)[is_later]
-    return is_first, _distinct(np.stack([holders[is_later], doc_ids[sources], blocks[sources]]))
+    later, sources = repeated[is_later], np.repeat(firsts, sizes)[is_later]
+    return is_first, later, np.stack([doc_ids[later], doc_ids[sources], blocks[sources]])
 
 
-def _distinct(columns: np.ndarray) -> np.ndarray:
-    ordered = columns[:, np.lexsort(columns[::-1])]
-    return np.ascontiguousarray(ordered[:, run_offsets(*ordered)[:-1]])
+def _distinct(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    order = np.lexsort(columns[::-1])
+    kept = order[run_offsets(*(column[order] for column in columns))[:-1]]
+    return [column[kept] for column in columns]
 
 
 def _reference_blocks(texts: DataFrame, needs: DataFrame, window: int) -> DataFrame:
