@@ -3,7 +3,8 @@
 A task reduces its texts to their distinct words and lays these out as one linked list of tokens. An
 inverted index holds the positions of every adjacent pair that has a merge. The merges run in the
 order of their ranks, each once for all words, and only the neighbours of merged positions are
-indexed anew. The ids are those of ``tiktoken``. Nothing is shuffled.
+indexed anew. Nothing is shuffled. The ids are those of ``tiktoken``, except for letters and digits
+that are newer than its Unicode tables.
 """
 
 import base64

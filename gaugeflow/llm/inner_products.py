@@ -29,10 +29,12 @@ _LEADING_ENERGY = 0.9
 _SLACK = 1e-9
 # Products of shorter vectors fit into 64 bits.
 _LONGEST = 2.0**31
+# A query can stop at no more than this many places among the blocks.
+_MOST_STOPS = 4096
 _STRIP, _PAIRS_AT_ONCE = 512, 8192
 _NO_FLOOR = -(2**63) + 1
 _FOUND = (
-    "query_id BIGINT, floor BIGINT, blocks BIGINT, "
+    "query_id BIGINT, floor BIGINT, stops BIGINT, "
     "best ARRAY<STRUCT<vec_id: BIGINT, score: BIGINT>>"
 )
 
@@ -65,7 +67,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     by_length = candidates.repartitionByRange(n_blocks, F.desc("length"), "vec_id")
     block = F.spark_partition_id().cast("bigint")
     blocks = materialize(by_length.withColumn("block", block), "blocks")
-    search = _Search(k, *_rotation(blocks, width), _longest_from(blocks))
+    stride = n_blocks // _MOST_STOPS + 1
+    search = _Search(k, *_rotation(blocks, width), _longest_from(blocks, stride))
     bundles = 4 * n_queries // block_vectors + 1
 
     def visit(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     queries = queries.withColumnRenamed("vec_id", "query_id")
     start = {"block": F.lit(0).cast("bigint"), "floor": F.lit(_NO_FLOOR)}
     first = materialize(visit(queries.withColumns(start), blocks.where("block = 0")), "floors")
-    further = F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block")
-    unfinished = first.where("blocks > 1").join(queries, "query_id")
+    further = F.explode(F.sequence(F.lit(1), F.col("stops") * stride - 1)).alias("block")
+    unfinished = first.where(F.col("stops") * stride > 1).join(queries, "query_id")
     unfinished = unfinished.select(*queries.columns, "floor", further)
     found = first.unionByName(visit(unfinished, blocks.where("block > 0")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -119,10 +122,10 @@ def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return rotation, int(np.searchsorted(np.cumsum(energies), _LEADING_ENERGY * energies.sum())) + 1
 
 
-def _longest_from(blocks: DataFrame) -> np.ndarray:
-    """For each block, the greatest length in it or in a later one."""
-    longest = dict(blocks.groupBy("block").max("length").collect())
-    backwards = [longest.get(block, 0.0) for block in range(max(longest, default=0), -1, -1)]
+def _longest_from(blocks: DataFrame, stride: int) -> np.ndarray:
+    """For every ``stride``-th block, the greatest length in it or in a later one."""
+    longest = dict(blocks.groupBy(F.expr(f"block DIV {stride}")).max("length").collect())
+    backwards = [longest.get(stop, 0.0) for stop in range(max(longest, default=0), -1, -1)]
     return np.maximum.accumulate(backwards)[::-1]
 
 
@@ -136,7 +139,7 @@ class _Search:
     longest_from: np.ndarray
 
     def within(self, queries: pa.Table, block: pa.Table) -> pa.Table:
-        """Each query's best candidates that reach its floor, its new floor and blocks to visit."""
+        """Each query's best candidates that reach its floor, its new floor and stops to visit."""
         block = block.sort_by([("length", "descending"), ("vec_id", "ascending")])
         query_ids, query_lengths = (queries[name].to_numpy() for name in ("query_id", "length"))
         ids, lengths = (block[name].to_numpy() for name in ("vec_id", "length"))
@@ -168,7 +171,7 @@ class _Search:
             {
                 "query_id": query_ids,
                 "floor": floors,
-                "blocks": np.searchsorted(-self.longest_from, -least_length, "right"),
+                "stops": np.searchsorted(-self.longest_from, -least_length, "right"),
                 "best": list_array(entries, offsets_of(np.bincount(query, minlength=len(floors)))),
             }
         )
