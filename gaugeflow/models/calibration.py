@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.readings import hourly_medians
-from gaugeflow.runtime import materialize
+from gaugeflow.runtime import Steps, materialize
 from gaugeflow.skewsafe.groups import split_by_size
 from gaugeflow.skewsafe.lookup import look_up
 
@@ -73,13 +73,13 @@ def _solve_in_steps(cells: DataFrame, tolerance: float) -> DataFrame:
     """Solve all groups as one block-diagonal system, whose vectors have a row per sensor."""
     bias, residual, direction, response = map(F.col, ("bias", "residual", "direction", "response"))
     scaled = residual / (F.col("hours") + 1)
-    state, last_energy = _starting_point(cells), 1.0
+    state, last_energy, states = _starting_point(cells), 1.0, Steps("biases")
     while True:
         squares, energy = state.agg(F.sum(residual * residual), F.sum(residual * scaled)).first()
         if squares is None or not squares > tolerance**2:
             return state.select(*_SENSOR, "hours", "bias")
         state = state.withColumn("direction", scaled + energy / last_energy * direction)
-        state = materialize(_with_response(state, cells), "biases")
+        state = states.advance(_with_response(state, cells))
         step = energy / state.agg(F.sum(direction * response)).first()[0]
         state = state.withColumn("bias", bias + step * direction)
         state = state.withColumn("residual", residual - step * response)

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugeflow.functions.moments import pooled_mean, pooled_squares, sample_deviation
 from gaugeflow.operators.readings import measured, once_each
-from gaugeflow.runtime import broadcast_if_small, materialize
+from gaugeflow.runtime import Steps, broadcast_if_small
 from gaugeflow.skewsafe.groups import split_by_size
 
 _RANGE = pa.schema(
@@ -64,8 +64,9 @@ def _clip_in_passes(histograms: DataFrame, deviations: float) -> DataFrame:
     ranges = _describe(histograms).withColumns(
         {"rounds": F.lit(0), "dropped": F.lit(0).cast("bigint")}
     )
+    steps = Steps("ranges")
     while True:
-        ranges = materialize(ranges.select(*_RANGE.names), "ranges")
+        ranges = steps.advance(ranges.select(*_RANGE.names))
         mean, reach = F.col("mean_value"), deviations * F.col("stddev_value")
         extent = F.greatest(mean - F.col("range_min"), F.col("range_max") - mean)
         has_outliers = ((reach > 0) & (extent > reach)).eqNullSafe(True)

@@ -77,6 +77,21 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Steps:
+    """Materialises the successive states of an iteration, of which only the latest is kept."""
+
+    def __init__(self, purpose: str):
+        self._purpose, self._latest = purpose, None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        folder, written = _write(state, self._purpose)
+        folder.remove_at_exit()
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return written
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a stored ``table`` and mark it for broadcast if it is within ``IN_TASK_ROWS``.
 
