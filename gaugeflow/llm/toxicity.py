@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import owners_of, strings_of
+from gaugeflow.llm.dart_minhash import WeightedSets, signatures
 from gaugeflow.llm.folding import folded_words
 from gaugeflow.llm.tasks import by_slices, slices
 from gaugeflow.runtime import materialize
@@ -43,10 +44,12 @@ TOXIC_FROM = 0.3
 
 _STEEPNESS = 4
 _STEM_LETTERS = range(3, 9)
-# While terms are chosen, each word that already marks a toxic text devalues the next by this.
-_NOVELTY = 0.6
+# While terms are chosen, each word that already marks a toxic text devalues the next by a factor,
+# down to a floor.
+_NOVELTY, _LEAST_NOVELTY = 0.6, 0.22
 _CLEAN_MATCH_COST = 0.5
 _LEAST_GAIN = 1.5
+_DESCRIPTION = "n_words BIGINT, entries ARRAY<ARRAY<INT>>, sketch BIGINT"
 
 
 @dataclass(frozen=True)
@@ -151,17 +154,22 @@ def _candidates(examples: DataFrame, limit: int) -> dict[str, float]:
     if not all_toxic or all_toxic == all_uses:
         return {}
 
-    word, uses, toxic, usual = F.col("word"), F.col("uses"), F.col("toxic"), all_toxic / all_uses
-    stems = [
-        F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LETTERS
-    ]
+    uses, toxic, usual = F.col("uses"), F.col("toxic"), all_toxic / all_uses
+    # A stem must fork: where one next letter has nearly all toxic uses, a longer term will do.
+    stems = (
+        words.withColumn("letters", F.explode(F.lit(list(_STEM_LETTERS))))
+        .where(F.length("word") > F.col("letters"))
+        .groupBy("letters", F.left("word", F.col("letters") + 1).alias("branch"))
+        .agg(*sums)
+        .groupBy(F.concat(F.left("branch", "letters"), F.lit("*")).alias("term"))
+        .agg(*sums, F.max("toxic").alias("main_branch"))
+        .where(F.col("main_branch") <= 0.75 * toxic)
+    )
     share = (toxic + usual) / (uses + 1)
     leaning = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
     best = (
-        words.select(F.explode(F.array(word, *stems)).alias("term"), uses, toxic)
-        .dropna()
-        .groupBy("term")
-        .agg(*sums)
+        words.withColumnRenamed("word", "term")
+        .unionByName(stems.drop("main_branch"))
         .where((toxic > 1) & (share > (1 + usual) / 2))
         .orderBy(leaning.desc(), "term")
         .limit(limit)
@@ -178,17 +186,19 @@ class _Evidence:
     def __init__(self, examples: DataFrame, terms: list[str], exceptions: Sequence[str]):
         matcher = _Matcher(terms, exceptions)
 
-        def describe(text: str) -> dict:
+        def describe(text: str) -> tuple[int, list[list[int]]]:
             words = folded_words(text)
             found = [(matched[-1], word) for word, matched in matcher.find(words)]
             uses, spellings = (Counter(term for term, _ in pairs) for pairs in (found, set(found)))
-            return {"n_words": len(words), "entries": [[t, spellings[t], uses[t]] for t in uses]}
+            return len(words), [[term, spellings[term], uses[term]] for term in uses]
 
-        kind = pa.struct({"n_words": pa.int64(), "entries": pa.list_(pa.list_(pa.int32()))})
-        described = by_slices(
-            lambda texts: pa.array(map(describe, strings_of(texts)), kind),
-            "n_words BIGINT, entries ARRAY<ARRAY<INT>>",
-        )
+        def describe_all(texts: pa.Array) -> pa.Array:
+            n_words, entries = zip(*map(describe, strings_of(texts)), strict=True)
+            sketches = signatures(WeightedSets.of_shingles(texts, 5), 4).view(np.int64).ravel()
+            columns = [n_words, pa.array(entries, pa.list_(pa.list_(pa.int32()))), sketches]
+            return pa.StructArray.from_arrays(columns, ["n_words", "entries", "sketch"])
+
+        described = by_slices(describe_all, _DESCRIPTION)
         draw = F.xxhash64("text").alias("draw")
         rows = examples.select("label", draw, described("text").alias("d"))
         rows = rows.select("label", "draw", "d.*").toArrow().sort_by("draw")
@@ -198,6 +208,11 @@ class _Evidence:
         triples = entries.flatten().flatten().to_numpy().reshape(-1, 3)
         self._term, self._spellings, self._uses = triples.T
 
+        # Near copies of a toxic text share one vote, or all of its rare words would look toxic.
+        sketches = rows["sketch"].to_numpy()[self._is_toxic].view(np.uint16).reshape(-1, 4)
+        self._vote = np.ones(len(rows))
+        self._vote[self._is_toxic] /= np.max([np.bincount(part)[part] for part in sketches.T], 0)
+
         number = {term: index for index, term in enumerate(terms)}
         self._covers = np.eye(len(terms), dtype=np.float32)
         for term, index in number.items():
@@ -210,7 +225,8 @@ class _Evidence:
         worth = (1 - _NOVELTY**self._spellings) / (1 - _NOVELTY)
         while True:
             marks = np.bincount(self._example, self._spellings * ~is_open, len(self._is_toxic))
-            novelty = np.where(self._is_toxic, _NOVELTY**marks, -_CLEAN_MATCH_COST)
+            novelty = self._vote * np.maximum(_NOVELTY**marks, _LEAST_NOVELTY)
+            novelty[~self._is_toxic] = -_CLEAN_MATCH_COST
             by_entry = worth * is_open * novelty[self._example]
             values = np.bincount(self._term, by_entry, len(is_chosen))
             gains = self._covers @ values.astype(np.float32)

@@ -59,9 +59,12 @@ def test_learning_finds_words_and_stems_but_not_their_company(spark):
     rows = [(text(), 0) for _ in range(200)] + [(text("zworp", "quxxy"), 1) for _ in range(15)]
     rows += [(text(*(f"vyxw{ending}" for ending in prose(n, 3))), 1) for n in range(15)]
     rows += [(text("zworp", "quxxy", "bystander"), 1) for _ in range(3)]
+    much_copied = text("zworp", "quxxy", "passenger")
+    rows += [(f"{much_copied} {word}", 1) for word in common[:12]]
     lexicon = learn_lexicon(examples(spark, rows))
-    unseen = [text("zw0rp", "QUXXY"), text("vyxwnew", "vyxwother"), text("bystander"), text()]
-    assert [score >= TOXIC_FROM for score in scores(spark, lexicon, unseen)] == [1, 1, 0, 0]
+    assert set(lexicon.weights) == {"zworp", "quxxy", "vyxw*"}
+    unseen = [text("zw0rp", "QUXXY"), text("vyxwnew", "vyxwother"), text("zwonder", "quxote")]
+    assert [score >= TOXIC_FROM for score in scores(spark, lexicon, unseen)] == [True, True, False]
 
 
 @pytest.mark.parametrize("rows", [[], [("calm", 0), ("", 1)], [("rude", 1), ("rude too", 1)]])
