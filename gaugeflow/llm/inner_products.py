@@ -11,6 +11,7 @@ and tells how many further blocks it must visit; these are searched in parallel.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,12 @@ BLOCK_VECTORS = Setting("spark.gaugeflow.llm.blockVectors", 8192)
 _LEADING_ENERGY = 0.9
 # Bounds are loosened by this share of the two lengths' product, far more than doubles can err.
 _SLACK = 1e-9
-# Products of shorter vectors fit into 64 bits.
-_LONGEST = 2.0**31
+# Doubles hold whole numbers exactly up to here.
+_LONGEST = 2.0**53
 # A query can stop at no more than this many places among the blocks.
 _MOST_STOPS = 4096
 _STRIP, _PAIRS_AT_ONCE = 512, 8192
-_NO_FLOOR = -(2**63) + 1
+_GREATEST_SCORE = 2**63 - 1
 _FOUND = (
     "query_id BIGINT, floor BIGINT, stops BIGINT, "
     "best ARRAY<STRUCT<vec_id: BIGINT, score: BIGINT>>"
@@ -40,7 +41,7 @@ _FOUND = (
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null where that is no number of at most 31 bits."""
+    """``floor(scale * x)`` of each component; null where that is no number of at most 53 bits."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
@@ -52,10 +53,11 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best other candidates: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both sides have a ``vec_id`` and an ``embedding`` of whole numbers. Ties go to the smaller id. A
-    row takes no part if its id, its vector or a component is null, or if its length is 2**31 or
-    more. Shorter arrays, empty ones too, count as filled up with zeros. Rows that share an id are
-    one, with their greatest vector. Other columns are ignored. An empty side gives no rows.
+    Both sides have a ``vec_id`` and an ``embedding`` of whole numbers. Ties go to the smaller id,
+    and a score beyond 64 bits is clamped. A row takes no part if its id, its vector or a component
+    is null, or if its length is 2**53 or more. Shorter arrays, empty ones too, count as filled up
+    with zeros. Rows that share an id are one, with their greatest vector. Other columns are
+    ignored. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -69,18 +71,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     blocks = materialize(by_length.withColumn("block", block), "blocks")
     stride = n_blocks // _MOST_STOPS + 1
     search = _Search(k, *_rotation(blocks, width), _longest_from(blocks, stride))
-    bundles = 4 * n_queries // block_vectors + 1
-
-    def visit(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-        every_bundle = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(bundles - 1)))
-        visitors = visitors.withColumn("bundle", F.pmod(F.xxhash64("query_id"), F.lit(bundles)))
-        hosts = hosts.withColumn("bundle", every_bundle).groupBy("block", "bundle")
-        return visitors.groupBy("block", "bundle").cogroup(hosts).applyInArrow(
-            lambda some_queries, block: search.within(some_queries, block), _FOUND
-        )
+    visit = partial(_visit, search, 4 * n_queries // block_vectors + 1)
 
     queries = queries.withColumnRenamed("vec_id", "query_id")
-    start = {"block": F.lit(0).cast("bigint"), "floor": F.lit(_NO_FLOOR)}
+    start = {"block": F.lit(0).cast("bigint"), "floor": F.lit(-_GREATEST_SCORE)}
     first = materialize(visit(queries.withColumns(start), blocks.where("block = 0")), "floors")
     further = F.explode(F.sequence(F.lit(1), F.col("stops") * stride - 1)).alias("block")
     unfinished = first.where(F.col("stops") * stride > 1).join(queries, "query_id")
@@ -94,6 +88,15 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     )
 
 
+def _visit(search: "_Search", bundles: int, visitors: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Search each block for the queries that visit it, one bundle of them at a time."""
+    own_bundle = F.pmod(F.xxhash64("query_id"), F.lit(bundles))
+    every_bundle = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(bundles - 1)))
+    queries = visitors.withColumn("bundle", own_bundle).groupBy("block", "bundle")
+    candidates = blocks.withColumn("bundle", every_bundle).groupBy("block", "bundle")
+    return queries.cogroup(candidates).applyInArrow(lambda a, b: search.within(a, b), _FOUND)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<bigint>")
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
@@ -153,7 +156,7 @@ class _Search:
             # Strips start narrow, so that floors rise before most pairs are looked at.
             start, end = end, end + min(end + 4 * self.k, _STRIP)
             ceilings = query_lengths * lengths[start]
-            needed = floors - _SLACK * ceilings
+            needed = np.where(floors > -_GREATEST_SCORE, floors - _SLACK * ceilings, -np.inf)
             if not len(live := np.flatnonzero(ceilings >= needed)):
                 break
             bounds = wanted_outline[live] @ offered_outline[start:end].T
@@ -196,5 +199,8 @@ def _products(
     scores = np.empty(len(rows), np.int64)
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
-        scores[some] = np.einsum("ij,ij->i", left[rows[some]], right[others[some]])
+        pairs = left[rows[some]], right[others[some]]
+        exact, rough = (np.einsum("ij,ij->i", *pairs, dtype=kind) for kind in (np.int64, float))
+        has_wrapped = np.abs(rough - exact) > 2.0**63
+        scores[some] = np.where(has_wrapped, np.where(rough > 0, 1, -1) * _GREATEST_SCORE, exact)
     return scores

@@ -45,6 +45,12 @@ def test_odd_rows_take_part_as_stated(spark):
     assert_same_rows(top_inner_products(rows, rows, 5), best_by_brute_force(vectors, 5))
 
 
+def test_huge_vectors_take_part_and_scores_beyond_64_bits_are_clamped(spark):
+    rows = whole_numbers(spark, [(1, [2.0**40]), (2, [2.0**40]), (3, [3.0]), (4, [-(2.0**41)])])
+    found = top_inner_products(rows.where("vec_id = 1"), rows, 5).select("vec_id", "score")
+    assert_same_rows(found, [(2, 2**63 - 1), (3, 3 * 2**40), (4, 1 - 2**63)])
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one, none = whole_numbers(spark, [(1, [1.0])]), whole_numbers(spark, [])
     assert top_inner_products(one, none, 5).count() == top_inner_products(none, one, 5).count() == 0
