@@ -33,8 +33,9 @@ class StatsHistory:
     @classmethod
     def at(cls, spark: SparkSession, checkpoint: str) -> "StatsHistory":
         """The history of the job that has run with ``checkpoint``."""
-        if not (markers := Folder(spark, checkpoint).children("grain-*")):
-            raise UnknownVersionError(f"no statistics job has run with {checkpoint}")
+        markers = Folder(spark, checkpoint).children("grain-*")
+        if not markers or not Folder(spark, f"{checkpoint}/versions").exists():
+            raise UnknownVersionError(f"no statistics job has left a version in {checkpoint}")
         _, length, pane, *keys = markers[0].name.split("-")
         slide = None if pane == length else int(pane) * MICROSECOND
         return cls(checkpoint, Grain(int(length) * MICROSECOND, tuple(filter(None, keys)), slide))
