@@ -10,18 +10,19 @@ it. The directory compares fingerprints, the parse compares the words themselves
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import binary_array, offsets_of, owners_of, ranges, run_offsets, scramble
 from gaugeflow.llm.numbering import unused_name
-from gaugeflow.llm.tasks import PARCEL, by_slices, parcels, slices, unpack
+from gaugeflow.llm.parcels import FAN_OUT, PARCEL, Route
+from gaugeflow.llm.tasks import by_slices, slices
 from gaugeflow.llm.words import Words
 from gaugeflow.runtime import materialize
 
@@ -70,66 +71,60 @@ def remove_repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
 
 def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
     """For each repeated window of ``doc_id``, a ``block`` of an earlier ``source`` that has it."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    shards = max(size // SHARD_TEXT_BYTES + 1, 2 * cores)
+    spark, size = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(size // SHARD_TEXT_BYTES + 1, 2 * spark.sparkContext.defaultParallelism)
+    route = Route(4, shards, FAN_OUT.of(spark))
+
+    def shard_of(keys: np.ndarray) -> np.ndarray:
+        return (scramble(keys.view(np.uint64)) % shards).view(np.int64)
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A slice settles its own repeats, so it lists a window once however common that is. Their
-        # needs go to the window's shard too, as a task that is run again may slice differently.
         for piece in slices(batches):
             words = Words(piece["text"])
             fingerprints, counts = words.windows(window)
-            doc_ids = np.repeat(piece["doc_id"].to_numpy(), counts)
-            entries = (fingerprints.view(np.int64), doc_ids, ranges(0, counts) // BLOCK_WINDOWS)
             # With the first word mixed in, the shard adds to the bits of the fingerprint.
-            first_words = words.hashes[ranges(words.offsets[:-1], counts)]
-            shard = (scramble(fingerprints + first_words) % shards).view(np.int64)
-            is_first, later, needs = _first_occurrences(*entries)
-            need_shard, *needs = _distinct([shard[later], *needs])
-            listed = parcels(shard[is_first], [column[is_first] for column in entries])
-            for is_need, packed in ((False, listed), (True, parcels(need_shard, needs))):
-                yield packed.append_column("is_need", pa.repeat(is_need, packed.num_rows))
-
-    def settle(shard: pa.Table) -> pa.Table:
-        *_, needs = _first_occurrences(*unpack(shard.filter(pc.invert(shard["is_need"])), 3))
-        needs = _distinct(np.hstack([needs, unpack(shard.filter(shard["is_need"]), 3)]))
-        return pa.table(parcels(scramble(needs[0].view(np.uint64)) % shards, needs))
-
-    def list_needs(shard: pa.Table) -> pa.Table:
-        return pa.table(_distinct(unpack(shard, 3)), names=["doc_id", "source", "block"])
-
-    needs = (
-        texts.mapInArrow(list_windows, f"{PARCEL}, is_need BOOLEAN")
-        .groupBy("shard")
-        .applyInArrow(settle, PARCEL)
-        .groupBy("shard")
-        .applyInArrow(list_needs, "doc_id BIGINT, source BIGINT, block BIGINT")
-    )
+            shard = shard_of(fingerprints + words.hashes[ranges(words.offsets[:-1], counts)])
+            doc_ids = np.repeat(piece["doc_id"].to_numpy(), counts)
+            blocks = ranges(0, counts) // BLOCK_WINDOWS
+            entries = np.stack([shard, doc_ids, fingerprints.view(np.int64), blocks])
+            yield route.send(_settle(entries), TaskContext.get().partitionId())
+
+    def send_to_documents(settled: np.ndarray, shard: int) -> pa.RecordBatch:
+        _, doc_ids, sources, blocks = settled.compress(settled[3] < 0, axis=1)
+        return route.send(np.stack([shard_of(doc_ids), doc_ids, sources, ~blocks]), shard)
+
+    def list_needs(needs: np.ndarray, shard: int) -> pa.RecordBatch:
+        return pa.record_batch(list(needs[1:]), names=["doc_id", "source", "block"])
+
+    sent = route.deliver(texts.mapInArrow(list_windows, PARCEL), _settle, send_to_documents, PARCEL)
+    needs = route.deliver(sent, _distinct, list_needs, "doc_id BIGINT, source BIGINT, block BIGINT")
     return materialize(needs, "needed-blocks")
 
 
-def _first_occurrences(
-    fingerprints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which entries are the first of their window, those of later documents, and their needs."""
-    order = np.argsort(fingerprints)
-    sizes = np.diff(run_offsets(fingerprints[order]))
-    repeated, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    starts, holders = offsets_of(sizes)[:-1], doc_ids[repeated]
+def _settle(records: np.ndarray) -> np.ndarray:
+    """Keep one entry per window, however common, and turn those of later documents into needs.
+
+    An entry is (shard, document, fingerprint, block), and a need (shard, document, source, ~block).
+    A need stays in its window's shard, so each shard is complete however a task sliced its texts.
+    """
+    entries = np.flatnonzero(records[3] >= 0)
+    entries = entries[np.argsort(records[2].take(entries))]
+    sizes = np.diff(run_offsets(records[2].take(entries)))
+    repeated, sizes = entries[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    starts, holders = offsets_of(sizes)[:-1], records[1, repeated]
     is_later = holders > np.repeat(np.minimum.reduceat(holders, starts), sizes)
-    firsts = np.minimum.reduceat(np.where(is_later, len(order), repeated), starts)
-    is_first = np.ones(len(order), bool)
-    is_first[repeated] = False
-    is_first[firsts] = True
-    later, sources = repeated[is_later], np.repeat(firsts, sizes)[is_later]
-    return is_first, later, np.stack([doc_ids[later], doc_ids[sources], blocks[sources]])
-
-
-def _distinct(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-    order = np.lexsort(columns[::-1])
-    kept = order[run_offsets(*(column[order] for column in columns))[:-1]]
-    return [column[kept] for column in columns]
+    firsts = np.maximum.reduceat(np.where(is_later, -1, repeated), starts)
+    is_kept = np.ones(records.shape[1], bool)
+    is_kept[repeated] = False
+    is_kept[firsts] = True
+    sources = np.repeat(firsts, sizes)[is_later]
+    needs = np.vstack([records[:2, repeated[is_later]], records[1, sources], ~records[3, sources]])
+    return np.hstack([records.compress(is_kept, axis=1), _distinct(needs)])
+
+
+def _distinct(records: np.ndarray) -> np.ndarray:
+    ordered = records.take(np.lexsort(records[::-1]), axis=1)
+    return ordered.take(run_offsets(*ordered)[:-1], axis=1)
 
 
 def _reference_blocks(texts: DataFrame, needs: DataFrame, window: int) -> DataFrame:

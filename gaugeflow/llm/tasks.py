@@ -1,18 +1,14 @@
-"""Running NumPy code inside Spark tasks with bounded memory, and moving its arrays between them."""
+"""Running NumPy code inside Spark tasks with bounded memory, and adding up what it finds."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import run_offsets
-
 # The input that a task works on at once. Only a single row can be larger.
 SLICE_BYTES = 4 << 20
-PARCEL = "shard INT, n_rows INT, data BINARY"
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -67,35 +63,3 @@ def sum_over_tasks(
     if not sums:
         return np.zeros(size)
     return np.concatenate([np.frombuffer(row.numbers) for row in sorted(sums)])
-
-
-def parcels(shard: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Rows of whole numbers as one compressed ``PARCEL`` per shard, ready for a shuffle.
-
-    A Spark row for each would take several times the bytes and the time.
-    """
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    offsets = run_offsets(shard[order])
-    numbers = np.stack([column.astype(np.int64, copy=False)[order] for column in columns])
-    # Bytes of equal significance go together, since most high bytes are alike.
-    planes = numbers.view(np.uint8).reshape(len(columns), len(order), 8).transpose(0, 2, 1)
-    codec = pa.Codec("zstd", 1)
-    data = [codec.compress(planes[..., a:b].flatten(), asbytes=True) for a, b in pairwise(offsets)]
-    return pa.record_batch(
-        {
-            "shard": shard[order[offsets[:-1]]].astype(np.int32),
-            "n_rows": np.diff(offsets).astype(np.int32),
-            "data": pa.array(data, pa.binary()),
-        }
-    )
-
-
-def unpack(packed: pa.Table, width: int) -> np.ndarray:
-    """The ``width`` columns of all rows in the given parcels."""
-    counts = packed["n_rows"].to_numpy().tolist()
-    numbers, start, codec = np.empty((width, sum(counts), 8), np.uint8), 0, pa.Codec("zstd")
-    for count, data in zip(counts, packed["data"], strict=True):
-        planes = np.frombuffer(codec.decompress(data.as_buffer(), width * 8 * count), np.uint8)
-        numbers[:, start : start + count] = planes.reshape(width, 8, count).transpose(0, 2, 1)
-        start += count
-    return numbers.view(np.int64)[..., 0]

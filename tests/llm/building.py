@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Limits low enough for a few dozen rows to need several chunks, tiles and blocks.
+# Limits low enough for a few dozen rows to need several chunks, tiles, blocks and hops.
 SMALL_PIECES = {
     "spark.gaugeflow.llm.chunkMembers": "3",
     "spark.gaugeflow.llm.blockVectors": "32",
     "spark.gaugeflow.llm.tileVectors": "24",
+    "spark.gaugeflow.llm.fanOut": "3",
 }
 # Names that the operators use for their working columns and results.
 CLASHING_NAMES = (

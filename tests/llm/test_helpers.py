@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.labels import training_examples
-from gaugeflow.llm.tasks import parcels, slices, sum_over_tasks, unpack
+from gaugeflow.llm.parcels import Route, pack, unpack
+from gaugeflow.llm.tasks import slices, sum_over_tasks
 from gaugeflow.llm.tiles import map_tiles, tiled
 from gaugeflow.llm.words import Words
 from gaugeflow.runtime import session_settings
@@ -40,11 +41,17 @@ def test_slices_keep_the_order_and_the_limit():
 def test_parcels_hold_each_shards_rows():
     numbers = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, 1000))
     shard = numbers[0] % 300
-    packed = pa.table(parcels(shard, numbers))
-    assert packed["shard"].to_pylist() == sorted(set(shard))
+    packed = pa.table(pack(shard, numbers))
+    assert packed["stop"].to_pylist() == sorted(set(shard))
     assert (unpack(packed, 2) == numbers[:, np.argsort(shard, kind="stable")]).all()
 
 
+def test_senders_share_the_stops_when_there_are_too_many_shards_for_one_hop():
+    route, records = Route(width=1, shards=100, fan_out=10), np.arange(100)[None]
+    stops = [route.send(records, sender)["stop"].to_pylist() for sender in range(10)]
+    assert stops == [list(range(sender, 100, 10)) for sender in range(10)]
+
+
 def test_sums_cover_every_task(spark):
     def histogram(pieces):
         return sum((np.bincount(p["id"].to_numpy() % 7, minlength=7) for p in pieces), np.zeros(7))

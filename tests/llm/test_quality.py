@@ -60,9 +60,8 @@ def test_without_a_bad_example_every_text_with_words_is_good(spark):
 
 def test_the_query_is_right_and_calibrated_on_held_out_documents(spark, recorded_fleet):
     labels = spark.read.parquet(f"{recorded_fleet}/labels.parquet")
-    judged = quality_scores(spark, recorded_fleet).where("held_out").join(
-        labels, "doc_id"
-    ).toPandas()
+    held_out = quality_scores(spark, recorded_fleet).where("held_out")
+    judged = held_out.join(labels, "doc_id").toPandas()
     kept = judged.groupby("quality").predicted.mean()
     assert kept[1] > 0.98 and kept[0] < 0.05
     assert judged.score.mean() == pytest.approx(judged.quality.mean(), abs=0.01)

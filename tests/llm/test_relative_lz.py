@@ -32,7 +32,7 @@ def kept_words(rows, window):
 
 
 @pytest.mark.parametrize(("window", "alphabet"), [(1, 3000), (3, 14), (13, 2)])
-def test_the_parse_finds_every_repeated_window(spark, window, alphabet):
+def test_the_parse_finds_every_repeated_window(spark, small_pieces, window, alphabet):
     # So few words make matches overlap and cross the boundaries of factors and blocks all the time.
     chance = random.Random(window)
     rows = [
