@@ -17,7 +17,7 @@ from gaugeflow.runtime import Setting
 
 PARCEL = "stop INT, n_records INT, data BINARY"
 # The most parcels that a sender makes of its records.
-FAN_OUT = Setting("spark.gaugeflow.llm.fanOut", 1024)
+FAN_OUT = Setting("spark.gaugeflow.llm.fanOut", 16_384)
 
 
 @dataclass(frozen=True)
