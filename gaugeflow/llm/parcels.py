@@ -50,7 +50,10 @@ class Route:
         def handle(arrived: pa.Table) -> pa.Table:
             return pa.table(take(combine(unpack(arrived, self.width)), arrived["stop"][0].as_py()))
 
-        handled = parcels.groupBy("stop").applyInArrow(handle, schema if is_last else PARCEL)
+        # Stops are few and equally large, so hashing them would give some tasks several shares.
+        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_stop = parcels.repartitionById(tasks, "stop").groupBy("stop")
+        handled = by_stop.applyInArrow(handle, schema if is_last else PARCEL)
         return handled if is_last else onward.deliver(handled, combine, receive, schema)
 
     @property

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.labels import training_examples
@@ -10,7 +11,7 @@ from gaugeflow.llm.tasks import slices, sum_over_tasks
 from gaugeflow.llm.tiles import map_tiles, tiled
 from gaugeflow.llm.words import Words
 from gaugeflow.runtime import session_settings
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm.building import documents, words_of
 
 
@@ -52,6 +53,18 @@ def test_senders_share_the_stops_when_there_are_too_many_shards_for_one_hop():
     assert stops == [list(range(sender, 100, 10)) for sender in range(10)]
 
 
+def test_every_task_receives_equally_many_shards(spark):
+    def receiving_task(records, shard):
+        return pa.record_batch({"task": [TaskContext.get().partitionId()]})
+
+    route = Route(width=1, shards=12, fan_out=12)
+    parcels = spark.createDataFrame(pa.table(route.send(np.arange(12)[None], 0)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        tasks = route.deliver(parcels, np.asarray, receiving_task, "task BIGINT")
+        assert physical_plan(tasks).count("Exchange") == 1
+        assert_same_rows(tasks, [(task,) for task in range(6)] * 2)
+
+
 def test_sums_cover_every_task(spark):
     def histogram(pieces):
         return sum((np.bincount(p["id"].to_numpy() % 7, minlength=7) for p in pieces), np.zeros(7))
