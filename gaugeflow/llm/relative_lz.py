@@ -24,7 +24,7 @@ from gaugeflow.llm.numbering import unused_name
 from gaugeflow.llm.parcels import FAN_OUT, PARCEL, Route
 from gaugeflow.llm.tasks import by_slices, slices
 from gaugeflow.llm.words import Words
-from gaugeflow.runtime import materialize
+from gaugeflow.runtime import broadcast_if_small, materialize
 
 # The number of windows that start in one reference block.
 BLOCK_WINDOWS = 64
@@ -149,6 +149,7 @@ def _reference_blocks(texts: DataFrame, needs: DataFrame, window: int) -> DataFr
     wanted = needs.groupBy("source").agg(F.collect_set("block").alias("blocks"))
     passages = (
         texts.toDF("source", "text")
+        .join(broadcast_if_small(wanted.select("source")), "source", "left_semi")
         .join(wanted, "source")
         .mapInArrow(cut, "source BIGINT, block BIGINT, passage BINARY")
     )
