@@ -151,7 +151,8 @@ class DartMinHash:
         distinct = materialize(distinct, "distinct-texts")
 
         families = linked_classes(self._shared_buckets(distinct), self._signature_comparer)
-        relatives = families.toDF("node", "group").join(texts.toDF("node", "payload"), "node")
+        families = broadcast_if_small(families.toDF("node", "group"))
+        relatives = families.join(texts.toDF("node", "payload"), "node")
         linked = named_by_least(linked_classes(relatives.distinct(), self._text_comparer))
 
         by_digest = distinct.join(linked, "node", "left").select("digest", "node", "component")
