@@ -162,10 +162,21 @@ class DartMinHash:
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """One whole row for each id that ``classes`` keeps, and the rows without an id."""
-        kept = self.classes(documents).where("kept").select("doc_id")
-        first_copies = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        return documents.where("doc_id IS NULL").unionByName(first_copies)
+        """One whole row for each id that ``classes`` keeps, and the rows without an id.
+
+        Of rows that share an id, one with the greatest text stays. Only the ids that lose a row are
+        joined to the documents, which are not shuffled while these ids are few.
+        """
+        by_id = self.classes(documents).dropna().groupBy("doc_id")
+        verdicts = by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+        losing = materialize(verdicts.where("NOT kept OR copies > 1"), "losing-ids")
+        rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+        staying = rows.join(broadcast_if_small(losing), "doc_id", "left_anti").select("row")
+        if not (repeated := losing.where("kept")).isEmpty():
+            copies = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+            greatest = F.max_by("row", F.struct("text")).alias("row")
+            staying = staying.union(copies.groupBy("doc_id").agg(greatest).select("row"))
+        return staying.select("row.*")
 
     def _sign(self, texts: pa.Array) -> pa.Array:
         sets = WeightedSets.of_shingles(texts, self.shingle_words)

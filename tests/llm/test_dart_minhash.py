@@ -3,10 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.llm.dart_minhash import DartMinHash, WeightedSets, signatures
 from gaugeflow.llm.queries import near_duplicate_classes
-from tests.comparing import assert_same_rows, rows_of
+from gaugeflow.runtime import IN_TASK_ROWS, session_settings
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm.brute_force import least_reachable
 from tests.llm.building import (
     LONG_TEXT,
@@ -81,6 +83,25 @@ def test_odd_rows_have_the_stated_classes(spark):
     assert_same_rows(DartMinHash().classes(with_clashing_columns(documents(spark, rows))), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", ["0", "100"])
+def test_of_rows_that_share_an_id_the_greatest_text_stays(spark, broadcast_rows):
+    staying = [(1, "b"), (2, "y"), (4, None), (5, "alone"), (None, "b"), (None, "b")]
+    rows = [(1, "a"), (1, None), *staying, (2, "x"), (3, "b"), (3, "b"), (4, None)]
+    given = documents(spark, rows).select(F.create_map(F.lit(1), "text").alias("row"), "*")
+    with session_settings(spark, {IN_TASK_ROWS.key: broadcast_rows}):
+        result = DartMinHash().deduplicate(given)
+    assert result.dtypes == given.dtypes
+    assert_same_rows(result.select("doc_id", "text"), staying)
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    given = documents(spark, [(1, "the same"), (2, "the same"), (3, "another")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = DartMinHash().deduplicate(given)
+        assert "hashpartitioning" not in physical_plan(result)
+    assert_same_rows(result, [(1, "the same"), (3, "another")])
+
+
 def test_no_rows_give_no_rows(spark):
     assert DartMinHash().classes(documents(spark, [])).count() == 0
 
