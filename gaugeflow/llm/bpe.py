@@ -3,13 +3,12 @@
 A task reduces its texts to their distinct words and lays these out as one linked list of tokens. An
 inverted index holds the positions of every adjacent pair that has a merge. The merges run in the
 order of their ranks, each once for all words, and only the neighbours of merged positions are
-indexed anew. Nothing is shuffled. The ids are those of ``tiktoken``, except for letters and digits
-that are newer than its Unicode tables.
+indexed anew. Nothing is shuffled. The ids are those of ``tiktoken``.
 """
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -41,6 +40,20 @@ REPLAY_BYTES = 8 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+# The letters and digits that Unicode gained after version 16. To ``tiktoken`` they are neither.
+_RECENT = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
 _NONE = -1
 
 
@@ -105,8 +118,7 @@ class Tokenizer:
         cuts = np.flatnonzero(is_cut)
         stretches = binary_array(data, cuts).dictionary_encode()
 
-        split = map(regex.compile(SPLIT_PATTERN).findall, strings_of(stretches.dictionary))
-        matches = pa.array(split, pa.list_(pa.binary()))
+        matches = pa.array(_split(strings_of(stretches.dictionary)), pa.list_(pa.binary()))
         words = matches.flatten().dictionary_encode()
         by_match = self._encode_words(words.dictionary).take(words.indices)
         by_stretch = _joined(by_match, matches.offsets.to_numpy()).take(stretches.indices)
@@ -198,6 +210,13 @@ class _Replay:
             self._positions.setdefault(rank, []).append(at[a:b])
 
 
+def _split(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The words of each text by Unicode 16. ASCII text is spared the slower, narrowed classes."""
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{_RECENT}]]", SPLIT_PATTERN)
+    of_ascii, of_any = regex.compile(SPLIT_PATTERN), regex.compile(narrowed, regex.VERSION1)
+    return ((of_ascii if text.isascii() else of_any).findall(text) for text in texts)
+
+
 def _before_last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """Merge a token's bytes until two parts are left, or no merge is.
 

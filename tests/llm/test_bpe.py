@@ -16,6 +16,8 @@ from tests.llm.building import ODD_DOCUMENTS, documents, odd_documents
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 FRAGMENTS = [*"aab  \n\t'.=0é日😀\0\x1c\x85\xa0\u2003\u3000", "'s", "'ll", " the", "<|endoftext|>"]
+# A letter and a digit that are newer than Unicode 16.
+FRAGMENTS += ["\ua7ce", "\U00011de0"]
 
 
 def yardstick(ranks):
@@ -53,6 +55,15 @@ def test_runs_of_one_token_merge_from_the_left(both):
     assert ids.to_pylist() == expected.encode_ordinary_batch(texts)
 
 
+def test_every_character_is_classed_as_tiktoken_classes_it():
+    # Only after a letter, a digit or white space does the apostrophe stay with the "s".
+    ranks = BYTES | {b"'s": 256}
+    texts = [f"{chr(code)}'s" for code in (*range(0xD800), *range(0xE000, 0x40000))]
+    ids = Tokenizer.from_ranks(ranks).encode_all(pa.array(texts)).to_pylist()
+    expected = map(yardstick(ranks).encode_ordinary, texts)
+    assert sum(ours != theirs for ours, theirs in zip(ids, expected, strict=True)) == 0
+
+
 def test_a_token_that_no_merge_makes_is_used_for_a_whole_word_only():
     ranks = BYTES | {b"xyz": 256, b"bc": 257, b"ab": 258, b"abc": 300}
     texts = ["xyz", "xyzz", "abcab"]
