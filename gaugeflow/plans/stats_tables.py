@@ -62,8 +62,7 @@ def stats_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     table = StatsTable.scratch(spark)
     table.append(data.stored_stats())
-    for _, load in _deliveries(data.stats_batches()):
-        table.upsert(load)
+    table.upsert_in_turn(data.stats_batches())
     return table.read(spark)
 
 

@@ -9,6 +9,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -129,15 +131,22 @@ class StatsTable(StatsStore):
 
     def upsert(self, updates: DataFrame, null_safe: bool = True, check_keys: bool = True) -> None:
         """Reads and writes only the partitions of ``updates``, each once."""
-        spark = updates.sparkSession
-        updates = with_value_count(updates).select(*self.columns, VALUE_COUNT)
-        self._complete_swaps(spark)
-        if not (touched := self._partitions_of(updates, check_keys)):
-            return
-        stored = self._stored(spark).where(self._is_in(touched)).select(*updates.columns)
-        merge = upsert_rows if null_safe else merge_once
-        merged = merge(stored, updates, self.keys) if stored.inputFiles() else updates
-        self._insert(merged, overwrite=True)
+        self._complete_swaps(updates.sparkSession)
+        if touched := self._partitions_of(updates, check_keys):
+            self._merge_into(touched, updates, null_safe)
+
+    def upsert_in_turn(self, loads: DataFrame, by: str = "batch_id") -> None:
+        """Upsert each load, in the order of its number ``by``, which must not be null.
+
+        One scan finds the partitions and checks the keys of all loads. The first load that holds a
+        key twice is refused, and those before it stay applied.
+        """
+        partitions, number_of = self._partitions_of(loads, True, [by]), itemgetter(by)
+        if None in map(number_of, partitions):
+            raise ValueError(f"a load for {self.name} has no {by}")
+        self._complete_swaps(loads.sparkSession)
+        for number, touched in groupby(sorted(partitions, key=number_of), number_of):
+            self._merge_into(list(touched), loads.where(F.col(by) == number), null_safe=True)
 
     def compact(self, spark: SparkSession, keep_from: datetime | None = None) -> None:
         """Also unites small files. A partition that needs none of this is left alone."""
@@ -180,17 +189,26 @@ class StatsTable(StatsStore):
     def _may_match(self, wanted: DataFrame) -> Column:
         return self._is_in(self._partitions_of(wanted, check_keys=False))
 
-    def _partitions_of(self, updates: DataFrame, check_keys: bool) -> list[Row]:
+    def _partitions_of(
+        self, updates: DataFrame, check_keys: bool, within: Sequence[str] = ()
+    ) -> list[Row]:
         counted = (
-            updates.groupBy(*self.keys).count()
+            updates.groupBy(*within, *self.keys).count()
             if check_keys
             else updates.withColumn("count", F.lit(1))
         )
         copies = F.max("count").alias("copies")
-        partitions = self._placed(counted).groupBy(*self._partition).agg(copies).collect()
-        if repeated := sorted(self._label(row) for row in partitions if row.copies > 1):
+        return self._placed(counted).groupBy(*within, *self._partition).agg(copies).collect()
+
+    def _merge_into(self, touched: Sequence[Row], updates: DataFrame, null_safe: bool) -> None:
+        if repeated := sorted(self._label(row) for row in touched if row.copies > 1):
             raise DuplicateKeyError(f"updates to {self.name} repeat a key in {repeated}")
-        return partitions
+        spark = updates.sparkSession
+        updates = with_value_count(updates).select(*self.columns, VALUE_COUNT)
+        stored = self._stored(spark).where(self._is_in(touched)).select(*updates.columns)
+        merge = upsert_rows if null_safe else merge_once
+        merged = merge(stored, updates, self.keys) if stored.inputFiles() else updates
+        self._insert(merged, overwrite=True)
 
     def _label(self, partition: Row) -> str:
         return "/".join(filter(None, (partition[name] for name in self._folders)))

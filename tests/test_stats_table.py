@@ -35,6 +35,11 @@ def stats(spark, *rows):
     return frame(spark, list(rows), schemas.STATS)
 
 
+def loads(spark, *numbered):
+    rows = [(number, *row) for number, row in numbered]
+    return frame(spark, rows, f"batch_id BIGINT, {schemas.STATS}")
+
+
 def open_table(spark, warehouse: Path, provider: str = "parquet"):
     """The table in ``warehouse``, under a name that the catalog does not know yet."""
     return open_stats_table(spark, f"test_{uuid.uuid4().hex}.hourly", provider, str(warehouse))
@@ -127,6 +132,21 @@ def test_updates_with_a_repeated_key_are_refused(spark, table):
     assert table.read(spark).isEmpty()
 
 
+def test_loads_are_applied_in_order_up_to_one_that_repeats_a_key(spark, table):
+    newest, other_day, twice = hour("08T10", None, version=2), hour("09T10"), hour("10T10")
+    numbered = [(10, newest), (9, hour("08T10", None)), (9, other_day), (11, twice), (11, twice)]
+    with pytest.raises(DuplicateKeyError, match="2025-03-10/temperature"):
+        table.upsert_in_turn(loads(spark, *numbered, (12, hour("11T10"))))
+    assert_same_rows(table.read(spark), [newest, other_day])
+
+
+def test_no_loads_change_nothing_and_unnumbered_ones_are_refused(spark, table):
+    table.upsert_in_turn(loads(spark))
+    with pytest.raises(ValueError, match="no batch_id"):
+        table.upsert_in_turn(loads(spark, (1, hour("08T10")), (None, hour("08T11"))))
+    assert table.read(spark).isEmpty()
+
+
 def test_a_crash_in_the_middle_of_a_swap_loses_no_row(spark, table, tmp_path):
     # What a killed overwrite leaves: day 8 is deleted but not yet replaced, and day 9 is still old.
     table.append(stats(spark, hour("07T10"), hour("09T10")))
