@@ -3,7 +3,8 @@
 A window network sees the words on both sides of a masked word and predicts it. A text's score is
 the sum of these conditional log-probabilities over all its words. The network learns from every
 word of the corpus: each task trains a copy on its own texts, and the copies are averaged in
-between.
+between. A less common word is predicted in two steps: its frequency class by the network, and the
+word within the class by its count.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from gaugeflow.llm.numbering import unused_name
 from gaugeflow.llm.tasks import by_slices, sum_over_tasks
 from gaugeflow.llm.vocabulary import RARE, Vocabulary
 from gaugeflow.llm.words import Words
+from gaugeflow.runtime import materialize, spread
 
 # An epoch takes the texts in turns, which end at these sixteenths of the corpus. The first turns
 # are short, because copies of a fresh network drift apart quickly.
@@ -33,8 +35,8 @@ _SCORED_AT_ONCE = 3000
 class Architecture:
     """The sizes of the network, which sees ``reach`` words on either side.
 
-    Its first softmax chooses among ``head_symbols`` common symbols and ``groups`` of less common
-    ones. Each group has a softmax of its own over ``group_symbols``.
+    Its first softmax chooses among frequency ``classes``, ``head_symbols`` common symbols and
+    ``groups`` of less common ones. Each group has a softmax of its own over ``group_symbols``.
     """
 
     reach: int = 2
@@ -43,30 +45,48 @@ class Architecture:
     head_symbols: int = 48
     groups: int = 16
     group_symbols: int = 128
+    classes: int = 16
+
+    @property
+    def ungrouped_symbols(self) -> int:
+        return self.classes + self.head_symbols
 
     @property
     def symbols(self) -> int:
-        return self.head_symbols + self.groups * self.group_symbols
+        return self.ungrouped_symbols + self.groups * self.group_symbols
+
+    @property
+    def inputs(self) -> int:
+        """The symbols, every shape in every frequency class, and the edge of a text."""
+        return self.symbols + (self.classes + 1) * _SHAPES + 1
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
         """Embeddings, weights and biases of the hidden layer, and the weights of both levels."""
         return [
-            (self.symbols + _SHAPES + 1, self.embedding_width),
+            (self.inputs, self.embedding_width),
             (2 * self.reach * self.embedding_width, self.hidden_units),
             (self.hidden_units,),
-            (1, self.head_symbols + self.groups, self.hidden_units),
+            (1, self.ungrouped_symbols + self.groups, self.hidden_units),
             (self.groups, self.group_symbols, self.hidden_units),
         ]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, and the ``parameters`` of a network over its symbols."""
+    """A vocabulary, and the ``parameters`` of a network over its symbols.
+
+    ``corpus`` has the ``doc_id``, ``text`` and joined ``uses`` of the documents it learned from.
+    """
 
     architecture: Architecture
     vocabulary: Vocabulary
     parameters: np.ndarray
+    corpus: DataFrame
+
+    def __getstate__(self) -> dict:
+        """Everything but the corpus, which cannot travel to a task."""
+        return {**self.__dict__, "corpus": None}
 
     @classmethod
     def train(
@@ -82,12 +102,15 @@ class MaskedModel:
         Null and blank texts teach nothing, repeated ones teach again. The model depends on how the
         texts are partitioned. Without any word, it spells everything out.
         """
-        vocabulary = Vocabulary.count(documents, architecture.symbols)
-        model = cls(architecture, vocabulary, _initial_parameters(architecture, vocabulary.counts))
+        vocabulary = Vocabulary.count(documents, architecture.symbols, architecture.classes)
+        corpus = vocabulary.with_joined_uses(documents.select("doc_id", "text"), "uses")
+        corpus = spread(materialize(corpus, "counted-texts"), "doc_id")
+        parameters = _initial_parameters(architecture, vocabulary.counts)
+        model = cls(architecture, vocabulary, parameters, corpus)
         for epoch in range(epochs):
             turn = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(_TURNS[-1]))
             for start, end in pairwise(_TURNS):
-                texts = documents.where(turn.between(start, end - 1)).select("text")
+                texts = corpus.where(turn.between(start, end - 1)).select("text", "uses")
                 model = model._trained_on(texts, batch_words, rate)
         return model
 
@@ -98,6 +121,25 @@ class MaskedModel:
         perplexity. Rows are scored one by one, whatever their ids. Other columns pass through,
         unless they have the name of a result. No rows give no rows.
         """
+        uses = unused_name(documents, "uses")
+        return self._scored(self.vocabulary.with_joined_uses(documents, uses), uses)
+
+    def score_corpus(self) -> DataFrame:
+        """``score`` of the ``doc_id`` and ``text`` that were learned from, without a new join."""
+        return self._scored(self.corpus, "uses")
+
+    def log_probabilities(self, words: Words, joined: pa.Array | None = None) -> np.ndarray:
+        """The log-probability of each word, given its neighbours. See ``Vocabulary.uses``."""
+        network = WindowNetwork(self.architecture, self.parameters)
+        uses = self.vocabulary.uses(words, joined)
+        line, places, symbols = self._encode(words, uses)
+        result = self.vocabulary.log_shares(words, uses, symbols)
+        for start in range(0, len(symbols), _SCORED_AT_ONCE):
+            some = slice(start, start + _SCORED_AT_ONCE)
+            result[some] += network.predict(line, places[some], symbols[some])
+        return result
+
+    def _scored(self, documents: DataFrame, uses: str) -> DataFrame:
         name = unused_name(documents, "scored")
         scored, score = F.col(name), by_slices(self._score_all, "n_tokens BIGINT, total DOUBLE")
         results = {
@@ -105,29 +147,19 @@ class MaskedModel:
             "pseudo_log_likelihood": scored.total,
             "pseudo_perplexity": F.exp(-F.try_divide(scored.total, scored.n_tokens)),
         }
-        return documents.withColumn(name, score("text")).withColumns(results).drop(name)
-
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """The log-probability of each word, given its neighbours."""
-        network = WindowNetwork(self.architecture, self.parameters)
-        line, places, symbols = self._encode(words)
-        result = np.where(symbols == RARE, self.vocabulary.spelling_log_probabilities(words), 0.0)
-        for start in range(0, len(symbols), _SCORED_AT_ONCE):
-            some = slice(start, start + _SCORED_AT_ONCE)
-            result[some] += network.predict(line, places[some], symbols[some])
-        return result
+        return documents.withColumn(name, score("text", uses)).withColumns(results).drop(name, uses)
 
-    def _score_all(self, texts: pa.Array) -> pa.Array:
+    def _score_all(self, texts: pa.Array, joined: pa.Array) -> pa.Array:
         words = Words(texts)
-        totals = row_sums(self.log_probabilities(words), words.counts)
+        totals = row_sums(self.log_probabilities(words, joined), words.counts)
         return pa.StructArray.from_arrays([words.counts, totals], ["n_tokens", "total"])
 
-    def _encode(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The network's input, in which rare words show their shape, and the places and symbols."""
-        first_shape, symbols = self.architecture.symbols, self.vocabulary.symbols(words)
-        shapes = first_shape + (words.shapes().astype(np.uint16) % _SHAPES).astype(np.int32)
-        shown = np.where(symbols == RARE, shapes, symbols)
-        line, firsts = words.spaced(shown, self.architecture.reach, first_shape + _SHAPES)
+    def _encode(self, words: Words, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The network's input, the places and the symbols. Words of a class add their shape."""
+        sizes, symbols = self.architecture, self.vocabulary.symbols(words, uses)
+        shapes = sizes.symbols + (words.shapes().astype(np.uint16) % _SHAPES).astype(np.int32)
+        shown = np.where(symbols <= sizes.classes, shapes + symbols * _SHAPES, symbols)
+        line, firsts = words.spaced(shown, sizes.reach, sizes.inputs - 1)
         return line, ranges(firsts, words.counts), symbols
 
     def _trained_on(self, texts: DataFrame, batch_words: int, rate: float) -> "MaskedModel":
@@ -138,7 +170,9 @@ class MaskedModel:
             network = WindowNetwork(self.architecture, parameters)
             optimiser = Adam(parameters, rate)
             for piece in pieces:
-                line, places, symbols = self._encode(Words(piece["text"]))
+                words = Words(piece["text"])
+                uses = self.vocabulary.uses(words, piece["uses"])
+                line, places, symbols = self._encode(words, uses)
                 order, seen = random.permutation(len(symbols)), seen + len(symbols)
                 for start in range(0, len(order), batch_words):
                     batch = order[start : start + batch_words]
@@ -205,7 +239,7 @@ class WindowNetwork:
 
     def _route(self, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, list[int]]]]:
         """An order by group, and for each level the right choices and where its softmaxes begin."""
-        common, groups = self._sizes.head_symbols, self._sizes.groups
+        common, groups = self._sizes.ungrouped_symbols, self._sizes.groups
         member, group = np.divmod(symbols - common, groups)
         is_common = member < 0
         order = np.argsort(np.where(is_common, groups, group).astype(np.uint16), kind="stable")
@@ -233,10 +267,13 @@ def _initial_parameters(architecture: Architecture, counts: np.ndarray) -> np.nd
     parameters, random = zeros_for(architecture.shapes), np.random.default_rng(0)
     embeddings, inner, _, head, groups = layers(parameters, architecture.shapes)
     embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+    # A shape starts out alike in all frequency classes.
+    by_class = embeddings[architecture.symbols : -1].reshape(architecture.classes + 1, _SHAPES, -1)
+    by_class[1:] = by_class[0]
     inner[:] = random.normal(0, len(inner) ** -0.5, inner.shape)
     # One rare word is always expected, and symbols without a word next to never.
     counts = counts + np.where(np.arange(len(counts)) == RARE, 1, 1e-6)
-    common, others = np.split(counts, [architecture.head_symbols])
+    common, others = np.split(counts, [architecture.ungrouped_symbols])
     by_group = others.reshape(architecture.group_symbols, architecture.groups).T
     head[..., 0] = np.log(np.append(common, by_group.sum(axis=1)) / counts.sum())
     groups[..., 0] = np.log(by_group / by_group.sum(axis=1, keepdims=True))

@@ -84,7 +84,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked model trained on all documents."""
     documents = Corpus(spark, folder).documents().select("doc_id", "text")
-    return MaskedModel.train(documents).score(documents).drop("text")
+    return MaskedModel.train(documents).score_corpus().drop("text")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""An open vocabulary: the commonest words of a corpus, and a way to spell all the others."""
+"""An open vocabulary: every word of a corpus with its count, and a way to spell unseen ones.
+
+The commonest words have a symbol each. Every other word has the symbol of its frequency class, and
+its count gives its probability within that class (Goodman, 2001).
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,29 +13,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import bytes_of, row_sums
-from gaugeflow.llm.tasks import slices, sum_over_tasks
+from gaugeflow.llm.arrays import bytes_of, list_array, offsets_of, row_sums
+from gaugeflow.llm.numbering import unused_name
+from gaugeflow.llm.tasks import by_slices, slices, sum_over_tasks
 from gaugeflow.llm.words import Words
-from gaugeflow.runtime import materialize
+from gaugeflow.runtime import IN_TASK_ROWS, materialize
 
-# The symbol of every word that has none of its own.
+# The symbol of the lowest frequency class, which also takes the words that the corpus lacks.
 RARE = 0
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``words[i]`` has the symbol ``i + 1``, and ``counts`` tells how often each symbol occurs.
+    """``table`` has the ``uses`` of every ``word``, and ``counts`` those of every symbol.
 
-    ``spelling`` holds the log-probability of each byte after each other, a blank ending the word.
+    The frequency class ``i + 1`` begins above ``ceilings[i]`` uses, and the symbols of ``words``
+    follow those of the classes. Tasks hold the table's most used rows, ``held``, and get the others
+    by a join. Unseen words count as ``unseen_uses`` together, and share them by ``spelling``: the
+    log-probability of each byte after each other, a blank ending the word.
     """
 
+    table: DataFrame
+    held: pa.Table
     words: pa.Array
+    ceilings: np.ndarray
     counts: np.ndarray
+    unseen_uses: int
     spelling: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Everything but the table, which cannot travel to a task."""
+        return {**self.__dict__, "table": None}
+
     @classmethod
-    def count(cls, documents: DataFrame, symbols: int) -> "Vocabulary":
-        """Count all words of every ``text`` exactly. Equal counts rank by spelling."""
+    def count(cls, documents: DataFrame, symbols: int, classes: int = 0) -> "Vocabulary":
+        """Count all words of every ``text`` exactly. Equal counts rank by spelling.
+
+        Of the ``symbols``, ``RARE`` and ``classes`` more go to classes with about equal uses.
+        """
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in slices(batches, 8 << 20):
@@ -42,25 +61,100 @@ class Vocabulary:
             pairs = (_byte_pairs(piece["word"])[0] for piece in pieces)
             return sum((np.bincount(some, minlength=1 << 16) for some in pairs), np.zeros(1 << 16))
 
-        uses = documents.select("text").mapInArrow(count_words, "word BINARY, uses BIGINT")
-        uses = materialize(uses.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
-        common = uses.orderBy(F.desc("uses"), "word").limit(symbols - 1).collect()
-        counts = np.zeros(symbols)
-        counts[1 : len(common) + 1] = [row.uses for row in common]
-        counts[RARE] = (uses.agg(F.sum("uses")).first()[0] or 0) - counts.sum()
-        pairs = sum_over_tasks(uses.select("word"), count_byte_pairs, 1 << 16)
+        table = documents.select("text").mapInArrow(count_words, "word BINARY, uses BIGINT")
+        table = materialize(table.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
+        # A corpus of n words has fewer than sqrt(2 n) different counts.
+        histogram = table.groupBy("uses").count().toArrow().sort_by("uses")
+        uses, n_words = histogram["uses"].to_numpy(), histogram["count"].to_numpy()
+        is_joined = np.cumsum(n_words[::-1])[::-1] > IN_TASK_ROWS.of(table.sparkSession)
+        held = table.where(F.col("uses") > int(uses[is_joined].max(initial=0))).toArrow()
+
+        common = table.orderBy(F.desc("uses"), "word").take(symbols - classes - 1)
+        words = pa.array([bytes(row.word) for row in common], pa.binary())
+        own_uses = np.array([row.uses for row in common], np.int64)
+        shared = uses * (n_words - np.bincount(uses.searchsorted(own_uses), minlength=len(uses)))
+        ceilings = _class_ceilings(uses, shared, classes)
+        counts = np.bincount(ceilings.searchsorted(uses), shared, symbols)
+        counts[classes + 1 :][: len(words)] = own_uses
+
+        # New words are about as likely as those that were seen once (Good, 1953).
+        unseen_uses = int(n_words[uses == 1].sum()) + 1
+        pairs = sum_over_tasks(table.select("word"), count_byte_pairs, 1 << 16)
         pairs = pairs.reshape(256, 256) + 0.1
         spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(pa.array([bytes(row.word) for row in common], pa.binary()), counts, spelling)
-
-    def symbols(self, words: Words) -> np.ndarray:
-        """The symbol of each word."""
-        return (pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy() + 1)[words.ids]
-
-    def spelling_log_probabilities(self, words: Words) -> np.ndarray:
-        """How likely a rare word is to be spelt as each of ``words`` is."""
-        pairs, counts = _byte_pairs(words.distinct)
-        return row_sums(self.spelling.ravel()[pairs], counts)[words.ids]
+        return cls(table, held.combine_chunks(), words, ceilings, counts, unseen_uses, spelling)
+
+    def with_joined_uses(self, documents: DataFrame, name: str) -> DataFrame:
+        """Every row with an array ``name``: the uses of the words of ``text`` that are not held.
+
+        They are in the order of the text, and 0 for an unseen word. No such words give null.
+        """
+
+        def list_missing(texts: pa.Array) -> pa.Array:
+            words = Words(texts)
+            is_missing = _uses_in(self.held, words) == 0
+            missing = words.distinct.take(words.ids[is_missing])
+            return list_array(missing, offsets_of(is_missing)[words.offsets])
+
+        key, digest = unused_name(documents, "digest"), F.unhex(F.sha2("text", 256)).substr(1, 16)
+        missing = by_slices(list_missing, "ARRAY<BINARY>")("text")
+        found = F.struct("place", F.coalesce("uses", F.lit(0)).alias("uses"))
+        by_text = (
+            documents.select(digest.alias(key), missing.alias("missing"))
+            .select(key, F.posexplode("missing").alias("place", "word"))
+            .join(self.table, "word", "left")
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_set(found))["uses"].alias(name))
+        )
+        by_text = materialize(by_text, "joined-uses")
+        return documents.withColumn(key, digest).join(by_text, key, "left").drop(key)
+
+    def uses(self, words: Words, joined: pa.Array | None = None) -> np.ndarray:
+        """How often the corpus has each word.
+
+        A task passes its texts' arrays from ``with_joined_uses``; without them the table is read.
+        """
+        uses = _uses_in(self.held, words)
+        is_missing = uses == 0
+        if joined is not None:
+            uses[is_missing] = joined.flatten().to_numpy()
+        elif is_missing.any():
+            wanted = self.table.sparkSession.createDataFrame(pa.table({"word": words.distinct}))
+            rows = self.table.join(wanted, "word", "left_semi").toArrow()
+            uses = _uses_in(rows, words)
+        return uses
+
+    def symbols(self, words: Words, uses: np.ndarray) -> np.ndarray:
+        """The symbol of each word, given its ``uses``."""
+        rank = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
+        by_spelling = np.zeros(len(rank), np.int64)
+        by_spelling[words.ids] = uses
+        classes = self.ceilings.searchsorted(by_spelling).astype(np.int32)
+        return np.where(rank < 0, classes, len(self.ceilings) + 1 + rank)[words.ids]
+
+    def log_shares(self, words: Words, uses: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The log-probability of each word among all words of its symbol."""
+        totals = self.counts + self.unseen_uses * (np.arange(len(self.counts)) == RARE)
+        is_unseen = uses == 0
+        result = np.log(np.where(is_unseen, self.unseen_uses, uses) / totals[symbols])
+        pairs, lengths = _byte_pairs(words.distinct.take(words.ids[is_unseen]))
+        result[is_unseen] += row_sums(self.spelling.ravel()[pairs], lengths)
+        return result
+
+
+def _uses_in(rows: pa.Table, words: Words) -> np.ndarray:
+    """The ``uses`` that ``rows`` give each word, or 0."""
+    places = pc.index_in(words.distinct, rows["word"].combine_chunks().cast(pa.binary()))
+    return rows["uses"].take(places).fill_null(0).to_numpy()[words.ids]
+
+
+def _class_ceilings(uses: np.ndarray, masses: np.ndarray, classes: int) -> np.ndarray:
+    """Cut the rising ``uses`` so that each class takes an even share of the ``masses`` left."""
+    below, ceilings, end = offsets_of(masses), np.zeros(classes, np.int64), 0
+    for number in range(classes):
+        end = below.searchsorted(below[end] + (below[-1] - below[end]) / (classes + 1 - number))
+        ceilings[number] = uses[:end].max(initial=0)
+    return ceilings
 
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from gaugeflow.llm.masked_lm import Architecture, MaskedModel, WindowNetwork
 from gaugeflow.llm.queries import pseudo_likelihoods
 from gaugeflow.llm.vocabulary import Vocabulary
 from gaugeflow.llm.words import Words
+from gaugeflow.runtime import IN_TASK_ROWS, session_settings
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.building import (
     ODD_DOCUMENTS,
@@ -80,6 +81,39 @@ def test_the_vocabulary_counts_every_word(spark):
     assert np.exp(vocabulary.spelling).sum(axis=1) == pytest.approx(np.ones(256), abs=1e-4)
 
 
+@pytest.mark.parametrize("held_rows", [0, 30, 1000])
+def test_every_word_starts_from_its_own_frequency(spark, held_rows):
+    uses = {f"w{n}": n for n in range(2, 102)}
+    words = [word for word, n in uses.items() for _ in range(n)]
+    random.Random(0).shuffle(words)
+    corpus = documents(spark, [(n, " ".join(words[n::20])) for n in range(20)])
+    with session_settings(spark, {IN_TASK_ROWS.key: str(held_rows)}):
+        model = MaskedModel.train(corpus, TINY, epochs=0)
+    scored = model.score(documents(spark, enumerate(uses))).select("text", "pseudo_log_likelihood")
+    expected = {word: math.log(n / len(words)) for word, n in uses.items()}
+    assert dict(scored.collect()) == pytest.approx(expected, abs=1e-3)
+
+
+def test_words_without_a_symbol_of_their_own_are_predicted_from_their_neighbours(spark):
+    chance = random.Random(0)
+
+    def phrase():
+        cue, letter, kinds = chance.choice([("few", "a", 30), ("many", "b", 300)])
+        return f"{cue} {letter}{chance.randrange(kinds):03} filler{chance.randrange(20)}"
+
+    corpus = documents(spark, [(n, " ".join(phrase() for _ in range(60))) for n in range(200)])
+    with session_settings(spark, {IN_TASK_ROWS.key: "40"}):
+        model = MaskedModel.train(corpus, TINY, batch_words=64)
+    texts = ["few a007 filler1", "many a007 filler1", "many b007 filler1", "few b007 filler1"]
+    middle = model.log_probabilities(Words(pa.array(texts)))[1::3]
+    assert middle[0] > middle[1] + 2 and middle[2] > middle[3] + 2
+
+    texts = ["b001 unseen few b002 a003 b001", None, "few", "b001 unseen few b002 a003 b001"]
+    scored = model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    alone = [model.log_probabilities(Words(pa.array([text or ""]))).sum() for text in texts]
+    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(alone, rel=1e-5)
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     scored = MaskedModel.train(odd_documents(spark), TINY).score(odd_documents(spark))
     assert passes_clashing_columns(scored, replaced=["n_tokens"])
