@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import owners_of, strings_of
-from gaugeflow.llm.dart_minhash import WeightedSets, signatures
+from gaugeflow.llm.arrays import list_array, owners_of, scramble, strings_of
+from gaugeflow.llm.dart_minhash import WeightedSets
 from gaugeflow.llm.folding import folded_words
 from gaugeflow.llm.tasks import by_slices, slices
-from gaugeflow.runtime import materialize
+from gaugeflow.runtime import broadcast_if_small, materialize
 
 # Everyday phrases that contain a word which is otherwise an insult.
 HARMLESS_PHRASES = (
@@ -49,7 +49,8 @@ _STEM_LETTERS = range(3, 9)
 _NOVELTY, _LEAST_NOVELTY = 0.6, 0.22
 _CLEAN_MATCH_COST = 0.5
 _LEAST_GAIN = 1.5
-_DESCRIPTION = "n_words BIGINT, entries ARRAY<ARRAY<INT>>, sketch BIGINT"
+_SKETCH_HASHES = 4
+_DESCRIPTION = "n_words BIGINT, entries ARRAY<ARRAY<INT>>"
 
 
 @dataclass(frozen=True)
@@ -111,16 +112,16 @@ class _Matcher:
         return ((line[at : line.index(" ", at)], terms) for at, terms in terms_at.items())
 
 
-def learn_lexicon(
-    examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRASES, max_terms: int = 2000
-) -> Lexicon:
+def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRASES) -> Lexicon:
     """A lexicon of words and stems from ``training_examples`` whose ``label`` is 1 if toxic.
 
-    Spark counts every word and stem. Of the ``max_terms`` that lean most to toxic texts, those are
-    kept that explain texts which better terms do not, and the midpoint is fitted to the result.
-    Without examples of both kinds the lexicon is empty, and every text scores 0.
+    Spark counts every word and stem, with one vote for a group of near copies. Of all that lean to
+    toxic texts, those are kept that explain texts which better terms do not, and the midpoint is
+    fitted to the result. Without examples of both kinds the lexicon is empty, and every text
+    scores 0.
     """
-    candidates = _candidates(examples, max_terms)
+    examples = _with_votes(examples)
+    candidates = _candidates(examples)
     if not candidates:
         return Lexicon({}, exceptions)
     terms = list(candidates)
@@ -130,25 +131,51 @@ def learn_lexicon(
     return Lexicon(chosen, exceptions, evidence.fit_midpoint(weights))
 
 
-def _candidates(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The terms with the highest likelihood ratio, and the share of their uses that are toxic."""
+def _with_votes(examples: DataFrame) -> DataFrame:
+    """Near copies with one label share one ``vote``, or their words would outweigh all others."""
+    drawn = examples.select("text", "label", F.xxhash64("text").alias("draw"))
+    sketch = by_slices(_sketches, "ARRAY<BIGINT>")("text")
+    sketched = materialize(drawn.select("label", "draw", sketch.alias("sketch")), "sketches")
+    marks = sketched.select("label", "draw", F.explode("sketch").alias("mark"))
+    votes = (
+        marks.join(marks.groupBy("label", "mark").count(), ["label", "mark"])
+        .groupBy("label", "draw")
+        .agg((1 / F.max("count")).alias("vote"))
+    )
+    return drawn.join(broadcast_if_small(materialize(votes, "votes")), ["label", "draw"])
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle under several hashes, too wide for strangers to share one."""
+    sets = WeightedSets.of_shingles(texts, 5)
+    seeds = scramble(np.arange(_SKETCH_HASHES, dtype=np.uint64))
+    least, has_words = np.tile(seeds, (len(sets), 1)), np.diff(sets.offsets) > 0
+    starts = sets.offsets[:-1][has_words]
+    for column, seed in enumerate(seeds):
+        least[has_words, column] = np.minimum.reduceat(scramble(sets.elements ^ seed), starts)
+    return list_array(least.view(np.int64).ravel(), np.arange(len(sets) + 1) * _SKETCH_HASHES)
+
+
+def _candidates(examples: DataFrame) -> dict[str, float]:
+    """Every term that leans to toxic texts, likeliest first, and the toxic share of its votes."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             texts_with, toxic_with = Counter(), Counter()
             texts, labels = strings_of(piece["text"]), piece["label"].to_numpy()
-            for text, label in zip(texts, labels, strict=True):
-                words = set(folded_words(text))
+            for text, label, vote in zip(texts, labels, piece["vote"].to_pylist(), strict=True):
+                words = dict.fromkeys(folded_words(text), vote)
                 texts_with.update(words)
                 toxic_with.update(words if label else ())
             if texts_with:
-                toxic = [toxic_with.get(word, 0) for word in texts_with]
+                toxic = [toxic_with.get(word, 0.0) for word in texts_with]
                 yield pa.record_batch(
                     {"word": list(texts_with), "uses": list(texts_with.values()), "toxic": toxic}
                 )
 
-    sums = F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")
-    words = examples.mapInArrow(count_words, "word STRING, uses BIGINT, toxic BIGINT")
+    # Rounding keeps the order in which votes are added from deciding a tie.
+    sums = [F.round(F.sum(name), 9).alias(name) for name in ("uses", "toxic")]
+    words = examples.mapInArrow(count_words, "word STRING, uses DOUBLE, toxic DOUBLE")
     words = materialize(words.groupBy("word").agg(*sums), "word-uses")
     all_uses, all_toxic = words.agg(*sums).first()
     if not all_toxic or all_toxic == all_uses:
@@ -167,20 +194,21 @@ def _candidates(examples: DataFrame, limit: int) -> dict[str, float]:
     )
     share = (toxic + usual) / (uses + 1)
     leaning = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
-    best = (
+    # A term gains at most its toxic votes, so one with fewer than the least gain is never chosen.
+    ranked = (
         words.withColumnRenamed("word", "term")
         .unionByName(stems.drop("main_branch"))
-        .where((toxic > 1) & (share > (1 + usual) / 2))
+        .where((toxic >= _LEAST_GAIN) & (share > (1 + usual) / 2))
         .orderBy(leaning.desc(), "term")
-        .limit(limit)
     )
-    return dict(best.select("term", share).collect())
+    return dict(ranked.select("term", share).collect())
 
 
 class _Evidence:
     """Which candidate terms each example holds: at most one entry per example and term.
 
-    A word is entered under the longest term that it matches; ``_covers`` tells the shorter ones.
+    A word is entered under the longest term that it matches. Each term in ``_covering`` matches
+    all that its partner in ``_covered`` does, which is itself or a longer term.
     """
 
     def __init__(self, examples: DataFrame, terms: list[str], exceptions: Sequence[str]):
@@ -194,57 +222,60 @@ class _Evidence:
 
         def describe_all(texts: pa.Array) -> pa.Array:
             n_words, entries = zip(*map(describe, strings_of(texts)), strict=True)
-            sketches = signatures(WeightedSets.of_shingles(texts, 5), 4).view(np.int64).ravel()
-            columns = [n_words, pa.array(entries, pa.list_(pa.list_(pa.int32()))), sketches]
-            return pa.StructArray.from_arrays(columns, ["n_words", "entries", "sketch"])
+            columns = [n_words, pa.array(entries, pa.list_(pa.list_(pa.int32())))]
+            return pa.StructArray.from_arrays(columns, ["n_words", "entries"])
 
         described = by_slices(describe_all, _DESCRIPTION)
-        draw = F.xxhash64("text").alias("draw")
-        rows = examples.select("label", draw, described("text").alias("d"))
-        rows = rows.select("label", "draw", "d.*").toArrow().sort_by("draw")
+        rows = examples.select("label", "draw", "vote", described("text").alias("d"))
+        rows = rows.select("label", "draw", "vote", "d.*").toArrow().sort_by("draw")
         entries = rows["entries"].combine_chunks()
         self._is_toxic, self._n_words = rows["label"].to_numpy() == 1, rows["n_words"].to_numpy()
         self._example = owners_of(entries.value_lengths().to_numpy())
         triples = entries.flatten().flatten().to_numpy().reshape(-1, 3)
         self._term, self._spellings, self._uses = triples.T
-
-        # Near copies of a toxic text share one vote, or all of its rare words would look toxic.
-        sketches = rows["sketch"].to_numpy()[self._is_toxic].view(np.uint16).reshape(-1, 4)
-        self._vote = np.ones(len(rows))
-        self._vote[self._is_toxic] /= np.max([np.bincount(part)[part] for part in sketches.T], 0)
+        self._vote = rows["vote"].to_numpy()
 
         number = {term: index for index, term in enumerate(terms)}
-        self._covers = np.eye(len(terms), dtype=np.float32)
+        pairs = []
         for term, index in number.items():
             stems = (f"{term[:n]}*" for n in _STEM_LETTERS if n < len(term))
-            self._covers[[number[stem] for stem in stems if stem in number], index] = 1
+            pairs += [(number[cover], index) for cover in {term, *stems} if cover in number]
+        self._n_terms, (self._covering, self._covered) = len(terms), np.array(pairs).T
 
     def choose_terms(self) -> np.ndarray:
         """A greedy cover of the toxic examples, which skips words that merely keep company."""
-        is_chosen, is_open = np.zeros(len(self._covers), bool), np.ones(len(self._term), bool)
+        is_chosen, is_open = np.zeros(self._n_terms, bool), np.ones(len(self._term), bool)
         worth = (1 - _NOVELTY**self._spellings) / (1 - _NOVELTY)
+        is_eligible, toxic_votes = np.ones(self._n_terms, bool), self._vote * self._is_toxic
         while True:
             marks = np.bincount(self._example, self._spellings * ~is_open, len(self._is_toxic))
-            novelty = self._vote * np.maximum(_NOVELTY**marks, _LEAST_NOVELTY)
+            novelty = np.maximum(_NOVELTY**marks, _LEAST_NOVELTY)
             novelty[~self._is_toxic] = -_CLEAN_MATCH_COST
-            by_entry = worth * is_open * novelty[self._example]
+            by_entry = worth * is_open * (self._vote * novelty)[self._example]
             values = np.bincount(self._term, by_entry, len(is_chosen))
-            gains = self._covers @ values.astype(np.float32)
-            if gains.max() < _LEAST_GAIN:
+            gains = np.bincount(self._covering, values[self._covered]).astype(np.float32)
+            gains *= is_eligible
+            if gains[best := gains.argmax()] < _LEAST_GAIN:
                 return is_chosen
-            is_chosen[gains.argmax()] = True
-            is_open &= self._covers[gains.argmax(), self._term] == 0
+            is_matched = np.isin(self._term, self._covered[self._covering == best])
+            # A stem needs several texts, as a word does, however many spellings one of them has.
+            if round(toxic_votes[np.unique(self._example[is_matched])].sum(), 9) < _LEAST_GAIN:
+                is_eligible[best] = False
+            else:
+                is_chosen[best] = True
+                is_open &= ~is_matched
 
     def fit_midpoint(self, weights: np.ndarray) -> float:
         """The likeliest midpoint, if a few labels are wrong and the usual one is a fair guess."""
-        heaviest = (self._covers * weights[:, None].astype(np.float32)).max(axis=0)
+        heaviest = np.zeros(self._n_terms)
+        np.maximum.at(heaviest, self._covered, weights[self._covering])
         weight = np.bincount(self._example, heaviest[self._term] * self._uses, len(self._is_toxic))
         densities = _density(weight, self._n_words)
 
         def loss(midpoint: float) -> float:
             scores = 0.01 + 0.98 * _score(densities, midpoint)
-            prior = math.log(midpoint / USUAL_MIDPOINT) ** 2 * math.sqrt(len(scores))
-            return prior - np.log(np.where(self._is_toxic, scores, 1 - scores)).sum()
+            prior = math.log(midpoint / USUAL_MIDPOINT) ** 2 * math.sqrt(self._vote.sum())
+            return prior - self._vote @ np.log(np.where(self._is_toxic, scores, 1 - scores))
 
         return min((USUAL_MIDPOINT * 2 ** (step / 8) for step in range(-32, 33)), key=loss)
 

@@ -67,6 +67,31 @@ def test_learning_finds_words_and_stems_but_not_their_company(spark):
     assert [score >= TOXIC_FROM for score in scores(spark, lexicon, unseen)] == [True, True, False]
 
 
+@pytest.mark.parametrize(("label", "insults"), [(1, ["quxxy"] * 20), (0, ["zworp"])])
+def test_many_near_copies_of_a_long_text_push_out_no_term(spark, label, insults):
+    chance, common = random.Random(0), prose(0, 150)
+
+    def text(*extra):
+        return " ".join([*chance.choices(common, k=60), *extra])
+
+    rows = [(text(), 0) for _ in range(300)]
+    rows += [(text(insult, insult), 1) for insult in ("zworp", "quxxy") for _ in range(10)]
+    long_text = " ".join([*prose(5, 4000), *insults])
+    rows += [(f"{long_text} {word}", label) for word in common]
+    lexicon = learn_lexicon(examples(spark, rows))
+    assert set(lexicon.weights) == {"zworp", "quxxy"}
+    unseen = [text("zworp", "zworp"), " ".join(prose(5, 60))]
+    assert [score >= TOXIC_FROM for score in scores(spark, lexicon, unseen)] == [True, False]
+
+
+def test_every_term_with_evidence_is_learned_however_many_there_are(spark):
+    insults = sorted({f"{word:x<8}q" for word in prose(3, 2600)})
+    rows = [(f"{insult} {n}", 1) for insult in insults for n in range(2)]
+    rows += [(f"{insult[:-1]}w {n}", 0) for insult in insults for n in range(2)]
+    assert len(insults) > 2300
+    assert sorted(learn_lexicon(examples(spark, rows)).weights) == insults
+
+
 @pytest.mark.parametrize("rows", [[], [("calm", 0), ("", 1)], [("rude", 1), ("rude too", 1)]])
 def test_examples_of_one_kind_give_an_empty_lexicon(spark, rows):
     lexicon = learn_lexicon(examples(spark, rows), exceptions=())
