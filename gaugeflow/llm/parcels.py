@@ -5,7 +5,6 @@ for each record would take several times the bytes and the time.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -13,65 +12,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeflow.llm.arrays import run_offsets
-from gaugeflow.runtime import Setting
 
-PARCEL = "stop INT, n_records INT, data BINARY"
-# The most parcels that a sender makes of its records.
-FAN_OUT = Setting("spark.gaugeflow.llm.fanOut", 16_384)
+PARCEL = "shard INT, n_records INT, data BINARY"
 
 
-@dataclass(frozen=True)
-class Route:
-    """The way of records of ``width`` numbers to one of so many ``shards``.
+def deliver(
+    parcels: DataFrame, width: int, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``receive`` makes of each shard's records, which have ``width`` numbers."""
 
-    With more shards than ``fan_out``, parcels would be nearly empty. The records then go by way of
-    stops that each serve a range of shards for a share of the senders, and so are as large as one.
-    """
+    def handle(arrived: pa.Table) -> pa.Table:
+        return pa.table(receive(unpack(arrived, width)))
 
-    width: int
-    shards: int
-    fan_out: int
+    # Shards are few and equally large, so hashing them would give some tasks several shares.
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(handle, schema)
 
-    def send(self, records: np.ndarray, sender: int) -> pa.RecordBatch:
-        """The ``records`` of one numbered ``sender`` as rows of ``PARCEL``."""
-        return pack(records[0] // self._span * self._span + sender % self._span, records)
 
-    def deliver(
-        self,
-        parcels: DataFrame,
-        combine: Callable[[np.ndarray], np.ndarray],
-        receive: Callable[[np.ndarray, int], pa.RecordBatch],
-        schema: str,
-    ) -> DataFrame:
-        """What ``receive(records, shard)`` makes of each shard. Every stop applies ``combine``."""
-        onward, is_last = replace(self, shards=self._span), self._span == 1
-        take = receive if is_last else onward.send
-
-        def handle(arrived: pa.Table) -> pa.Table:
-            return pa.table(take(combine(unpack(arrived, self.width)), arrived["stop"][0].as_py()))
-
-        # Stops are few and equally large, so hashing them would give some tasks several shares.
-        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_stop = parcels.repartitionById(tasks, "stop").groupBy("stop")
-        handled = by_stop.applyInArrow(handle, schema if is_last else PARCEL)
-        return handled if is_last else onward.deliver(handled, combine, receive, schema)
-
-    @property
-    def _span(self) -> int:
-        return -(-self.shards // self.fan_out)
-
-
-def pack(stops: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One parcel with the records of each stop."""
-    order = np.argsort(stops.astype(np.min_scalar_type(stops.max(initial=0))), kind="stable")
-    offsets = run_offsets(stops[order])
+def pack(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row of ``PARCEL`` with the records of each shard."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    offsets = run_offsets(shards[order])
     # Bytes of equal significance go together, since most high bytes are alike.
     planes = records.take(order, axis=1).view(np.uint8).reshape(*records.shape, 8).swapaxes(1, 2)
     codec = pa.Codec("zstd", 1)
     data = [codec.compress(planes[..., a:b].flatten(), asbytes=True) for a, b in pairwise(offsets)]
     return pa.record_batch(
         {
-            "stop": stops[order[offsets[:-1]]].astype(np.int32),
+            "shard": shards[order[offsets[:-1]]].astype(np.int32),
             "n_records": np.diff(offsets).astype(np.int32),
             "data": pa.array(data, pa.binary()),
         }

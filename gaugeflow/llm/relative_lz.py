@@ -15,13 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import binary_array, offsets_of, owners_of, ranges, run_offsets, scramble
 from gaugeflow.llm.numbering import unused_name
-from gaugeflow.llm.parcels import FAN_OUT, PARCEL, Route
+from gaugeflow.llm.parcels import PARCEL, deliver, pack
 from gaugeflow.llm.tasks import by_slices, slices
 from gaugeflow.llm.words import Words
 from gaugeflow.runtime import broadcast_if_small, materialize
@@ -73,7 +72,6 @@ def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
     """For each repeated window of ``doc_id``, a ``block`` of an earlier ``source`` that has it."""
     spark, size = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(size // SHARD_TEXT_BYTES + 1, 2 * spark.sparkContext.defaultParallelism)
-    route = Route(4, shards, FAN_OUT.of(spark))
 
     def shard_of(keys: np.ndarray) -> np.ndarray:
         return (scramble(keys.view(np.uint64)) % shards).view(np.int64)
@@ -86,18 +84,20 @@ def _needed_blocks(texts: DataFrame, window: int) -> DataFrame:
             shard = shard_of(fingerprints + words.hashes[ranges(words.offsets[:-1], counts)])
             doc_ids = np.repeat(piece["doc_id"].to_numpy(), counts)
             blocks = ranges(0, counts) // BLOCK_WINDOWS
-            entries = np.stack([shard, doc_ids, fingerprints.view(np.int64), blocks])
-            yield route.send(_settle(entries), TaskContext.get().partitionId())
+            settled = _settle(np.stack([shard, doc_ids, fingerprints.view(np.int64), blocks]))
+            yield pack(settled[0], settled)
 
-    def send_to_documents(settled: np.ndarray, shard: int) -> pa.RecordBatch:
+    def send_to_documents(records: np.ndarray) -> pa.RecordBatch:
+        settled = _settle(records)
         _, doc_ids, sources, blocks = settled.compress(settled[3] < 0, axis=1)
-        return route.send(np.stack([shard_of(doc_ids), doc_ids, sources, ~blocks]), shard)
+        needs = np.stack([shard_of(doc_ids), doc_ids, sources, ~blocks])
+        return pack(needs[0], needs)
 
-    def list_needs(needs: np.ndarray, shard: int) -> pa.RecordBatch:
-        return pa.record_batch(list(needs[1:]), names=["doc_id", "source", "block"])
+    def list_needs(needs: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(_distinct(needs)[1:]), names=["doc_id", "source", "block"])
 
-    sent = route.deliver(texts.mapInArrow(list_windows, PARCEL), _settle, send_to_documents, PARCEL)
-    needs = route.deliver(sent, _distinct, list_needs, "doc_id BIGINT, source BIGINT, block BIGINT")
+    sent = deliver(texts.mapInArrow(list_windows, PARCEL), 4, send_to_documents, PARCEL)
+    needs = deliver(sent, 4, list_needs, "doc_id BIGINT, source BIGINT, block BIGINT")
     return materialize(needs, "needed-blocks")
 
 

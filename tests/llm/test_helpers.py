@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.labels import training_examples
-from gaugeflow.llm.parcels import Route, pack, unpack
+from gaugeflow.llm.parcels import deliver, pack, unpack
 from gaugeflow.llm.tasks import slices, sum_over_tasks
 from gaugeflow.llm.tiles import map_tiles, tiled
 from gaugeflow.llm.words import Words
@@ -43,24 +43,29 @@ def test_parcels_hold_each_shards_rows():
     numbers = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, 1000))
     shard = numbers[0] % 300
     packed = pa.table(pack(shard, numbers))
-    assert packed["stop"].to_pylist() == sorted(set(shard))
+    assert packed["shard"].to_pylist() == sorted(set(shard))
     assert (unpack(packed, 2) == numbers[:, np.argsort(shard, kind="stable")]).all()
 
 
-def test_senders_share_the_stops_when_there_are_too_many_shards_for_one_hop():
-    route, records = Route(width=1, shards=100, fan_out=10), np.arange(100)[None]
-    stops = [route.send(records, sender)["stop"].to_pylist() for sender in range(10)]
-    assert stops == [list(range(sender, 100, 10)) for sender in range(10)]
+def test_very_many_shards_arrive_whole_after_one_exchange(spark):
+    def describe(records):
+        return pa.record_batch({"shard": records[0, :1], "senders": [sorted(records[1].tolist())]})
+
+    shards = np.arange(0, 100_000, 2500)
+    sent = [pack(shards, np.stack([shards, shards * 0 + sender])) for sender in range(3)]
+    parcels = spark.createDataFrame(pa.Table.from_batches(sent))
+    arrived = deliver(parcels, 2, describe, "shard BIGINT, senders ARRAY<BIGINT>")
+    assert physical_plan(arrived).count("Exchange") == 1
+    assert dict(arrived.collect()) == {shard: [0, 1, 2] for shard in shards.tolist()}
 
 
 def test_every_task_receives_equally_many_shards(spark):
-    def receiving_task(records, shard):
+    def receiving_task(records):
         return pa.record_batch({"task": [TaskContext.get().partitionId()]})
 
-    route = Route(width=1, shards=12, fan_out=12)
-    parcels = spark.createDataFrame(pa.table(route.send(np.arange(12)[None], 0)))
+    parcels = spark.createDataFrame(pa.table(pack(np.arange(12), np.arange(12)[None])))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "6"}):
-        tasks = route.deliver(parcels, np.asarray, receiving_task, "task BIGINT")
+        tasks = deliver(parcels, 1, receiving_task, "task BIGINT")
         assert physical_plan(tasks).count("Exchange") == 1
         assert_same_rows(tasks, [(task,) for task in range(6)] * 2)
 
