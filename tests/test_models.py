@@ -1,21 +1,26 @@
 """The learned models do well on data that they have not seen, and never look ahead."""
 
 from datetime import date
+from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.instants import MINUTE
 from gaugeflow.models import faults
-from gaugeflow.models.anomaly import AnomalyModel
+from gaugeflow.models.anomaly import AnomalyModel, arrivals, with_angles
 from gaugeflow.models.forecast import forecast_day
 from gaugeflow.operators.alerts import judge_readings
 from gaugeflow.plans import learning
-from gaugeflow.schemas import MESSAGE_ID
+from gaugeflow.runtime import IN_TASK_ROWS, session_settings
+from gaugeflow.schemas import MESSAGE_ID, READING
 from gaugeflow.sources.dataset import Dataset
-from tests.building import utc
+from tests.building import at, frame, utc
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import cost_of
 
 
 def test_forecast_beats_the_plain_average(spark, recorded_fleet):
@@ -93,3 +98,44 @@ def test_anomaly_model_is_saved_whole(spark, awkward, tight_limits, tmp_path):
     loaded = AnomalyModel.load(spark, str(tmp_path))
     assert (loaded.mean, loaded.whitening) == (fitted.mean, fitted.whitening)
     assert loaded.cutoff == pytest.approx(fitted.cutoff) and np.isfinite(loaded.cutoff)
+
+
+def two_halls(minutes_apart: list[int]) -> list[tuple]:
+    """A day of readings from one sensor for each of ``minutes_apart``."""
+    random, start = Random(3), at("2025-03-09T00:00")
+    points = [
+        (f"t-{sensor}", "temperature", f"hall-{sensor % 2}", random.gauss(20, 2), "celsius", time)
+        for sensor, step in enumerate(minutes_apart)
+        for time in (start + minute * MINUTE for minute in range(sensor, 1440, step))
+    ]
+    return [(number, *point) for number, point in enumerate(points)]
+
+
+def test_anomaly_model_shuffles_each_reading_once_even_without_broadcasts(spark, tmp_path):
+    rows = two_halls([1] * 8)
+    history = frame(spark, rows, READING)
+    large_fleet = {IN_TASK_ROWS.key: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, large_fleet):
+        cost = cost_of(spark, lambda: AnomalyModel.fit(history, str(tmp_path)))
+    assert len(rows) <= cost.shuffled_rows < 1.5 * len(rows)
+
+
+def test_peers_are_the_other_sensors_of_the_four_periods_before(spark, tight_limits, tmp_path):
+    readings = frame(spark, two_halls([2, 7, 20, 35, 50, 80, 100, 110, 300]), READING)
+    habits = AnomalyModel.fit(readings, str(tmp_path)).habits
+    on_time = readings.withColumn("arrived_at", F.col("event_time"))
+    with arrivals(on_time, ["reading_id"]).settled() as heard:
+        period = F.floor(F.unix_seconds("arrived_at") / 900)
+        rows = with_angles(heard, habits).withColumn("period", period).collect()
+
+    def shared(own) -> float:
+        others = {}
+        for row in rows:
+            is_peer = row.location == own.location and row.sensor_id != own.sensor_id
+            if is_peer and 1 <= own.period - row.period <= 4:
+                others.setdefault(row.sensor_id, []).append(row.time_of_day)
+        votes = [np.clip(fmean(departures), -3, 3) for departures in others.values()]
+        return fmean(votes) if len(votes) >= 2 else 0.0
+
+    assert len(rows) == readings.count()
+    assert [row.time_of_day - row.peers for row in rows] == pytest.approx(list(map(shared, rows)))
