@@ -81,9 +81,7 @@ def stuck_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:
         "stuck_from": (at_start, "event_time"),
         "stuck_to": (at_end, "event_time"),
     }
-    runs = sensor_series(readings).runs(
-        F.col("value"), extent, keep=F.col("length") >= min_readings
-    )
+    runs = sensor_series(readings).runs(F.col("value"), extent, min_length=min_readings)
     return runs.select(
         "sensor_id", *extent, F.col("label").alias("value"), F.col("length").alias("readings")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.instants import MICROSECOND, MINUTE
+from gaugeflow.operators.sensor_health import stuck_stretches
 from gaugeflow.runtime import IN_TASK_ROWS, SEGMENT_ROWS, session_settings
 from gaugeflow.skewsafe import segments
 from gaugeflow.skewsafe.band_join import join_within
@@ -19,6 +20,7 @@ from gaugeflow.skewsafe.throttle import throttle
 from tests.brute_force import connected_sets, grouped
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, physical_plan, rows_of
+from tests.measuring import cost_of_rows
 
 POINT = "key STRING, step BIGINT, value DOUBLE"
 
@@ -100,6 +102,30 @@ def test_runs(series, points):
     assert_same_rows(series.runs(F.col("value"), ends, keep=F.col("length") > 2), expected)
 
 
+@pytest.mark.parametrize("min_length", [2, 4, 91])
+def test_a_least_length_loses_no_run_that_crosses_a_cut(series, points, min_length):
+    runs = [list(rows) for _, rows in itertools.groupby(points, lambda p: p[::2])]
+    expected = [
+        (*run[0][::2], len(run), run[0][1], run[-1][1]) for run in runs if len(run) >= min_length
+    ]
+    assert expected
+    ends = {"first": (at_start, "step"), "last": (at_end, "step")}
+    assert_same_rows(series.runs(F.col("value"), ends, min_length=min_length), expected)
+
+
+@pytest.mark.parametrize("run_length", [1, 5])
+def test_runs_too_short_to_be_stuck_take_no_memory_beyond_the_sort(spark, run_length):
+    number = F.col("id")
+    readings = spark.range(40_000).select(
+        number.alias("reading_id"),
+        F.floor(number / 10_000).cast("string").alias("sensor_id"),
+        F.timestamp_seconds(number).alias("event_time"),
+        F.floor(number / run_length).cast("double").alias("value"),
+    )
+    sort = cost_of_rows(readings.repartition("sensor_id").sortWithinPartitions("event_time"))
+    assert cost_of_rows(stuck_stretches(readings)).task_memory < 1.5 * sort.task_memory
+
+
 def test_empty_segments_do_no_harm(spark, points, tight_limits):
     rows = frame(spark, points, POINT)
     sparse = rows.where(~F.col("step").between(100, 400))
