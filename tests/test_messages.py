@@ -14,6 +14,7 @@ from gaugeflow.plans.messages import sort_messages
 from gaugeflow.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 from tests.building import ABSENT, at, frame, messages, payload
 from tests.comparing import rows_of
+from tests.measuring import cost_of
 
 NOT_AN_OBJECT = [
     None,
@@ -163,6 +164,16 @@ def test_publishing_keeps_a_key_in_its_partition_and_leaves_no_hole(spark, tmp_p
         assert offsets == list(range(first, first + len(offsets)))
 
 
+def test_publishing_does_not_read_its_messages_back_at_full_size(spark, tmp_path):
+    topic, count = FolderTopic(str(tmp_path / "topic")), 20_000
+    body = F.concat(F.lit(payload()), F.col("id").cast("string").cast("binary"))
+    batch = spark.range(0, count, 1, 1).select(F.lit(b"t-1"), body).toDF("msg_key", "payload")
+    cost = cost_of(spark, lambda: topic.publish(batch))
+    assert cost.task_input < count * len(payload()) / 3
+    published = topic.read(spark).orderBy("msg_offset").select("msg_offset", "payload")
+    assert rows_of(published) == [(n, payload() + b"%d" % n) for n in range(count)]
+
+
 def test_addresses_choose_the_kind_of_topic():
     assert open_topic("s3a://bucket/topic", 5) == FolderTopic(
         "s3a://bucket/topic", files_per_batch=5
