@@ -1,29 +1,36 @@
 """Aggregates that pool the means and deviations of parts into those of their union.
 
 The pooled sum of squared deviations is that within the parts plus that between their means (Chan,
-Golub and LeVeque, 1979).
+Golub and LeVeque, 1979). The parts are the rows of a group or, if one is given, of a ``frame``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def pooled_mean(count: Column, mean: Column) -> Column:
+def pooled_mean(count: Column, mean: Column, frame: WindowSpec | None = None) -> Column:
     """The mean of all values, from each part's ``count`` and ``mean``."""
-    return F.try_divide(F.sum(count * mean), F.sum(count))
+    return F.try_divide(within(F.sum(count * mean), frame), within(F.sum(count), frame))
 
 
-def pooled_squares(count: Column, mean: Column, squares: Column) -> Column:
+def pooled_squares(
+    count: Column, mean: Column, squares: Column, frame: WindowSpec | None = None
+) -> Column:
     """The sum of squared deviations of all values, from each part's own sum ``squares``.
 
     The term between the parts, sum(n * (mean - M)^2), seems to need a first pass for M. Written
     with two covariances it takes one pass that combines map-side, and it avoids the cancellation
     that a plain sum of squares suffers for values far from zero, such as air pressure.
     """
-    between = F.count(count * mean) * (
-        F.covar_pop(count * mean, mean) - pooled_mean(count, mean) * F.covar_pop(count, mean)
-    )
-    return F.sum(squares) + F.greatest(between, F.lit(0.0))
+    parts = within(F.count(count * mean), frame)
+    with_sum, with_count = (within(F.covar_pop(x, mean), frame) for x in (count * mean, count))
+    between = parts * (with_sum - pooled_mean(count, mean, frame) * with_count)
+    return within(F.sum(squares), frame) + F.greatest(between, F.lit(0.0))
+
+
+def within(aggregate: Column, frame: WindowSpec | None) -> Column:
+    """``aggregate`` over ``frame`` or, without one, over the group."""
+    return aggregate if frame is None else aggregate.over(frame)
 
 
 def sample_deviation(count: Column, squares: Column, least: Column, greatest: Column) -> Column:

@@ -7,7 +7,7 @@ pools moments from any number of batches, so the result does not depend on how t
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
@@ -19,11 +19,15 @@ from gaugeflow.functions.instants import (
     shift_time,
     utc_date,
 )
-from gaugeflow.functions.moments import pooled_mean, pooled_squares, sample_deviation
+from gaugeflow.functions.moments import pooled_mean, pooled_squares, sample_deviation, within
 from gaugeflow.functions.numbers import finite_or_null, floor_divide, is_finite
 from gaugeflow.operators.readings import once_each
 from gaugeflow.schemas import SENSOR_COLUMNS
 
+_MOMENTS = ("reading_count", "value_count", "avg_value", "squares", "min_value", "max_value")
+# A key's sliding windows are divided among the tasks in stretches of so many window lengths.
+_STRETCH_LENGTHS = 24
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -119,12 +123,14 @@ def combine_stats(
 ) -> DataFrame:
     """Pool ``partials`` into the statistics of whole windows."""
     timed = partials.where(F.isnotnull("pane_start"))
-    return _from_moments(_pooled(_by_window(timed, grain), grain), grain, now)
+    moments = _by_window(timed, grain)
+    return _from_moments(moments if grain.slide else _pooled(moments, grain), grain, now)
 
 
 def windows_of(partials: DataFrame, grain: Grain = HOURLY) -> DataFrame:
-    """The key of each window that ``partials`` belong to, as often as it has one of them."""
-    return _by_window(partials.where(F.isnotnull("pane_start")), grain).select(*grain.row_key)
+    """The key of each window that one result of ``partial_stats`` belongs to."""
+    timed = partials.where(F.isnotnull("pane_start"))
+    return _by_window(timed, grain).select(*grain.row_key)
 
 
 def add_to_stats(stored: DataFrame | None, partials: DataFrame, grain: Grain = HOURLY) -> DataFrame:
@@ -137,7 +143,6 @@ def add_to_stats(stored: DataFrame | None, partials: DataFrame, grain: Grain = H
     moments = _by_window(partials, grain).withColumn("added", F.col("reading_count"))
     if stored is not None:
         moments = moments.unionByName(_stored_moments(stored), allowMissingColumns=True)
-    if stored is not None or grain.slide:
         moments = _pooled(moments, grain, F.sum("added").alias("added"))
     return _from_moments(moments, grain, None, "value_count", "added")
 
@@ -215,25 +220,58 @@ def _deviation() -> Column:
 
 
 def _by_window(partials: DataFrame, grain: Grain) -> DataFrame:
-    """Each pane once for every window that it is part of; the null pane once."""
-    starts = [shift_time("pane_start", -n * grain.pane) for n in range(grain.length // grain.pane)]
-    windows = F.explode(F.array_distinct(F.array(*starts)))
-    return partials.withColumn("window_start", windows).drop("pane_start")
+    """The moments by ``window_start``. Sliding windows are pooled; the null pane stays as it is."""
+    if grain.slide:
+        return _sliding_windows(partials, grain)
+    return partials.withColumnRenamed("pane_start", "window_start")
+
+
+def _sliding_windows(partials: DataFrame, grain: Grain) -> DataFrame:
+    """Pool the panes in a frame that moves along them, without a copy for each of their windows."""
+    pane, reach = micros(grain.pane), micros(grain.length - grain.pane)
+    time, start = F.unix_micros("pane_start"), F.col("_start")
+
+    def stretch_of(instant: Column) -> Column:
+        return instant - F.pmod(instant, _STRETCH_LENGTHS * micros(grain.length))
+
+    # The first panes of a stretch also belong to the last windows of the one before.
+    stretches = F.array_distinct(F.array(stretch_of(time), stretch_of(time - reach)))
+    along = Window.partitionBy(*grain.keys, "_stretch")
+    panes = partials.withColumn("_stretch", F.explode(stretches)).withColumn(
+        "_first", F.greatest(time - reach, F.lag(time).over(along.orderBy("pane_start")) + pane)
+    )
+
+    # A pane opens the windows, from _first on, of which it is the earliest; each gets one row.
+    opened = F.greatest(floor_divide(time - F.col("_first"), pane), F.lit(0))
+    steps = F.explode(F.sequence(F.lit(0), opened))
+    rows = panes.withColumn("_back", steps).select(
+        *grain.keys,
+        "_stretch",
+        (time - F.col("_back") * pane).alias("_start"),
+        F.coalesce(F.col("_first") <= time, F.lit(True)).alias("_opens"),
+        *(F.when(F.col("_back") == 0, F.col(name)).alias(name) for name in _MOMENTS),
+    )
+    frame = along.orderBy("_start").rangeBetween(0, reach)
+    return (
+        rows.select(*grain.keys, "_stretch", "_start", "_opens", *_pooled_moments(frame))
+        .where(F.col("_opens") & stretch_of(start).eqNullSafe(F.col("_stretch")))
+        .select(F.timestamp_micros(start).alias("window_start"), *grain.keys, *_MOMENTS)
+    )
 
 
 def _pooled(moments: DataFrame, grain: Grain, *further: Column) -> DataFrame:
     return moments.groupBy(*grain.row_key).agg(*_pooled_moments(), *further)
 
 
-def _pooled_moments() -> list[Column]:
+def _pooled_moments(frame: WindowSpec | None = None) -> list[Column]:
     count, mean = F.col("value_count"), F.col("avg_value")
     return [
-        F.sum("reading_count").alias("reading_count"),
-        F.sum(count).alias("value_count"),
-        pooled_mean(count, mean).alias("avg_value"),
-        pooled_squares(count, mean, F.col("squares")).alias("squares"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
+        within(F.sum("reading_count"), frame).alias("reading_count"),
+        within(F.sum(count), frame).alias("value_count"),
+        pooled_mean(count, mean, frame).alias("avg_value"),
+        pooled_squares(count, mean, F.col("squares"), frame).alias("squares"),
+        within(F.min("min_value"), frame).alias("min_value"),
+        within(F.max("max_value"), frame).alias("max_value"),
     ]
 
 

@@ -17,11 +17,13 @@ from gaugeflow.functions.instants import HOUR, MINUTE
 from gaugeflow.operators.messages import decode_readings
 from gaugeflow.operators.stats import (
     Grain,
+    add_to_stats,
     combine_stats,
     history_stats,
     partial_stats,
     window_stats,
 )
+from gaugeflow.runtime import session_settings
 from gaugeflow.sources.batch_log import BatchLog
 from gaugeflow.sources.stats_table import StatsTable
 from gaugeflow.sources.topics import FolderTopic
@@ -31,6 +33,7 @@ from gaugeflow.streaming.stats import AccumulatingStatsJob, ReplacingStatsJob
 from gaugeflow.streaming.stats_history import StatsHistory, UnknownVersionError
 from tests.building import at, frame, messages, payload, utc
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import cost_of_rows
 
 ON_TIME = {"10:00:00": 20, "10:20:00": 22, "10:30:00": None, "10:59:59.999999": 24, "11:00:00": 25}
 LATE = {"10:45:00": 30}
@@ -98,6 +101,39 @@ def test_pooling_keeps_its_precision_far_from_zero(spark):
     assert pooled.stddev_value == pytest.approx(statistics.stdev(values), rel=1e-6)
 
 
+@pytest.mark.parametrize("slide", [5, 15, 60])
+def test_sliding_windows_span_gaps_stretches_and_repeated_panes(spark, slide):
+    random, epoch, grain = Random(2), at("1970-01-01T00:00"), Grain(HOUR, ("unit",), slide * MINUTE)
+    rows, windows = [(None, None, None, 1.0, "a", None)] * 2, {}
+    for minute in [*range(-70, 70, 7), *random.choices(range(-3000, 3000), k=300)]:
+        unit, value = random.choice(["a", None]), random.gauss(1000, 5)
+        rows.append((None, None, None, value, unit, epoch + minute * MINUTE))
+        for start in range(minute // slide * slide, minute - 60, -slide):
+            windows.setdefault((unit, epoch + start * MINUTE), []).append(value)
+    expected = [
+        (*key, statistics.fmean(v), min(v), max(v), statistics.stdev(v) if v[1:] else None, len(v))
+        for key, v in windows.items()
+    ]
+
+    def partials(part: list[tuple]):
+        return partial_stats(frame(spark, part, schemas.MEASUREMENT), grain)
+
+    columns = ["unit", "window_start", *schemas.STATS_FIGURES]
+    halves = partials(rows[::2]).union(partials(rows[1::2]))
+    assert_same_rows(combine_stats(halves, grain)[columns], expected)
+    untimed = ("a", None, 1.0, 1.0, 1.0, 0.0, 2)
+    assert_same_rows(add_to_stats(None, partials(rows), grain)[columns], [*expected, untimed])
+
+
+def test_a_pane_is_not_copied_for_each_of_its_sliding_windows(spark):
+    panes, every_quarter = 2000, F.timestamp_seconds(F.col("id") * 900).alias("event_time")
+    readings = spark.range(panes).select(every_quarter, F.col("id").cast("double").alias("value"))
+    stats = window_stats(readings, Grain(HOUR, (), slide=15 * MINUTE))
+    assert stats.count() == panes + 3
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert cost_of_rows(stats).shuffled_rows < 2.1 * panes
+
+
 @pytest.mark.parametrize("slide", [25 * MINUTE, 2 * HOUR, -MINUTE])
 def test_a_slide_must_divide_the_window(slide):
     with pytest.raises(ValueError, match="multiple of the slide"):
