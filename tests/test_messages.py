@@ -97,6 +97,13 @@ def test_quarantine_keeps_the_raw_payload(spark, tmp_path):
     assert in_order(quarantine, "payload", "reject_reason") == [(b"\xff{", "malformed_json")]
 
 
+def test_messages_reach_their_verdicts_without_being_held_in_memory(spark, tmp_path):
+    raw, output = messages(spark, [payload(), b"{bad"] * 50), str(tmp_path / "sorted")
+    assert cost_of(spark, lambda: sort_messages(raw, output)).task_memory == 0
+    counts = spark.read.parquet(output).groupBy("verdict").count()
+    assert dict(rows_of(counts)) == {"valid": 50, "quarantined": 50}
+
+
 def test_only_real_dates_with_a_time_are_instants(spark):
     same = [
         "2025-03-09T02:30:00",
